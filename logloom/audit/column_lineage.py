@@ -28,9 +28,9 @@ _USAGES = {
 
 # SQL words that may stand where a column could.
 _KEYWORDS = (
-    "all and any asc between by case cross desc distinct else end escape except exists false full"
-    " in inner intersect is left like not null or outer over partition right then top true union"
-    " when"
+    "all and any as asc between by case cross desc distinct else end escape except exists false"
+    " full in inner intersect is left like not null or outer over partition right then top true"
+    " union when"
 ).split()
 
 _MAX_NESTING = 12

@@ -36,10 +36,13 @@ _READINGS = {
 def expected_sql(job: Callable) -> str | None:
     """One self-contained statement for the rows of ``job``; None if it has no fixed result."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not path.exists():
-        return None
+    return standalone(path.read_text()) if path.exists() else None
+
+
+def standalone(query: str) -> str:
+    """The query with the common tables, readings and inclusions written out."""
     common = (_LIBRARY / "crosscheck" / "common.sql").read_text()
-    return _expand(f"{common}SELECT * FROM (\n{path.read_text()})")
+    return _expand(f"{common}SELECT * FROM (\n{query})")
 
 
 def _expand(sql: str) -> str:

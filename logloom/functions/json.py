@@ -25,11 +25,20 @@ from logloom.session import configure
 # From the end of the last match, over whole strings, to the next number (group 2).
 _UP_TO_NUMBER = r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"|[^"\d-]+)*+)([\d-][\d.eE+-]*)'
 
+# A Unicode noncharacter, which tells wrapped numbers from a document's own strings.
+_NUMBER_MARK = "﷐"
 
-def quote_numbers(text: str, prefix: str = "") -> str:
-    """SQL that turns each number in valid JSON ``text`` into a string of its spelling."""
-    replacement = f'$1"{prefix}$2"'
-    return f"regexp_replace({text}, {sql_string(_UP_TO_NUMBER)}, {sql_string(replacement)})"
+
+def wrap_numbers(text: str) -> str:
+    """SQL that turns each number in valid JSON ``text`` into a marked string of its spelling."""
+    replacement = sql_string(f'$1"{_NUMBER_MARK}$2"')
+    return f"regexp_replace({text}, {sql_string(_UP_TO_NUMBER)}, {replacement})"
+
+
+def unwrap_numbers(text: str) -> str:
+    """SQL that undoes ``wrap_numbers``."""
+    wrapped = sql_string(f'"{_NUMBER_MARK}([-+.eE0-9]+)"')
+    return f"regexp_replace({text}, {wrapped}, '$1')"
 
 
 @dataclass(frozen=True)
@@ -47,9 +56,14 @@ class Value:
     def as_type(self, sql_type: str) -> str:
         return f"try_variant_get({self.variant}, {sql_string(self.path)}, '{sql_type}')"
 
+    @property
+    def string(self) -> str:
+        """Any value as a string: a scalar's text, or else its JSON."""
+        return f"trim(LEADING '{_NUMBER_MARK}' FROM {self.as_type('string')})"
+
     def matched(self, pattern: str, group: int = 0) -> str:
         """The part of the value's text that ``pattern`` captures; empty if it does not match."""
-        return f"regexp_extract({self.as_type('string')}, {sql_string(pattern)}, {group})"
+        return f"regexp_extract({self.string}, {sql_string(pattern)}, {group})"
 
     @property
     def is_object(self) -> str:
@@ -91,7 +105,7 @@ class Text(Field):
     """A string unescaped; a number, true or false as written. Objects and arrays give null."""
 
     def _read(self, value: Value) -> str:
-        text = value.as_type("string")
+        text = value.string
         return f"if({text} IS NULL OR {value.is_object} OR {value.is_array}, NULL, {text})"
 
     def spelling_tests(self, parent: Value) -> list[str]:
@@ -134,14 +148,14 @@ class Flag(Field):
 
     def _read(self, value: Value) -> str:
         spellings = "map('true', true, '1', true, 'false', false, '0', false)"
-        return f"if({value.is_fractional}, NULL, {spellings}[{value.as_type('string')}])"
+        return f"if({value.is_fractional}, NULL, {spellings}[{value.string}])"
 
 
 class Uuid(Field):
     """8-4-4-4-12 hex digits in any case, given in lower case."""
 
     def _read(self, value: Value) -> str:
-        text, pattern = value.as_type("string"), sql_string(rf"\A{UUID_PATTERN}\z")
+        text, pattern = value.string, sql_string(rf"\A{UUID_PATTERN}\z")
         return f"if({text} RLIKE {pattern}, lower({text}), NULL)"
 
 
@@ -156,14 +170,14 @@ class Time(Field):
         clock = f"try_cast({value.matched(TIME_PATTERN, 1)} AS TIMESTAMP_NTZ)"
         if self.unset is None:
             return clock
-        return f"if({value.as_type('string')} = {sql_string(self.unset)}, NULL, {clock})"
+        return f"if({value.string} = {sql_string(self.unset)}, NULL, {clock})"
 
 
 class Json(Field):
     """Any value but null, as JSON text."""
 
     def _read(self, value: Value) -> str:
-        return f"nullif(to_json({value.as_type('variant')}), 'null')"
+        return unwrap_numbers(f"nullif(to_json({value.as_type('variant')}), 'null')")
 
 
 class Size(Field):
@@ -198,6 +212,7 @@ class JsonType(Field):
         )
         return (
             f"CASE WHEN {value.is_object} THEN 'object' WHEN {value.is_array} THEN 'array'"
+            f" WHEN startswith({value.as_type('string')}, '{_NUMBER_MARK}') THEN 'number'"
             f" ELSE {scalars}[substring_index({value.type_name}, '(', 1)] END"
         )
 
@@ -305,7 +320,7 @@ class Extraction:
         document = parsed.variant
         # Parsing turns 1.50 into 1.5. The few texts where that would show are parsed again.
         if respelled := _any_spelling_test(self.fields.values(), parsed.at("[0]")):
-            as_written = f"try_parse_json(concat('[', {quote_numbers(self.column)}, ']'))"
+            as_written = f"try_parse_json(concat('[', {wrap_numbers(self.column)}, ']'))"
             document = f"if({respelled}, {as_written}, {document})"
         expressions = {
             parsed.variant: f"try_parse_json(concat('[', {self.column}, ',', {seal}, ']'))",

@@ -107,18 +107,20 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
         F.sum(F.octet_length(text)).alias("bytes"),
     )
     in_file = Window.partitionBy("file_name").orderBy("block")
-    nothing_before = F.lag(F.col("blank_head") & (last == 0), default=True).over(in_file)
-    head_begins = F.when(nothing_before, ~F.col("blank_head")).otherwise(
-        F.col("opens") & F.lag("allows").over(in_file)
-    )
     # The reader drops a byte order mark (3 bytes) and a "{" that ends the file (1 byte).
     unread = F.col("file_size") - F.sum("bytes").over(in_file)
+    lost_brace = F.lead("block").over(in_file).isNull() & unread.isin(1, 4)
+    # A file's first text is a record whatever it looks like, unless it is only white space.
+    nothing_before = F.lag(F.col("blank_head") & (last == 0), default=True).over(in_file)
+    has_text = ~F.col("blank_head") | (lost_brace & (last == 0))
+    at_beginning = F.col("opens") & F.lag("allows").over(in_file)
+    head_begins = F.when(nothing_before, has_text).otherwise(at_beginning)
     blocks = blocks.withColumn("begun", last + head_begins.cast("int")).select(
         "file_name",
         "block",
         last,
         (F.sum("begun").over(in_file) - last).alias("head_record_no"),
-        (F.lead("block").over(in_file).isNull() & unread.isin(1, 4)).alias("lost_brace"),
+        lost_brace.alias("lost_brace"),
     )
     restored = F.when(F.col("lost_brace") & (fragment == last), F.concat(text, F.lit("{")))
     numbered = fragments.join(write_scratch(blocks)[0], ["file_name", "block"]).withColumns(

@@ -5,7 +5,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.json import IsObject, Json, JsonType, Text, quote_numbers, with_fields
+from logloom.functions.json import (
+    IsObject,
+    Json,
+    JsonType,
+    Text,
+    unwrap_numbers,
+    with_fields,
+    wrap_numbers,
+)
 from logloom.functions.text import blank_to_null
 from logloom.functions.times import to_utc, written_clock, written_offset_minutes
 from logloom.messages import IGNORED_TEMPLATES
@@ -29,9 +37,6 @@ RECORD = {
     **_TEXT_COLUMNS,
 }
 
-# A Unicode noncharacter, which tells quoted numbers from a record's own strings.
-_NUMBER_MARK = "﷐"
-
 
 def parse_records(records: DataFrame, ignored: Collection[str] = IGNORED_TEMPLATES) -> DataFrame:
     """Add to each record_text its ``fate``, the ``reason`` if rejected, and an entry's columns.
@@ -72,9 +77,8 @@ def _properties_text() -> Column:
     otherwise the numbers are wrapped in strings for the time of copying.
     """
     copied = F.get_json_object("record_text", "$.Properties")
-    wrapped = F.get_json_object(F.expr(quote_numbers("record_text", _NUMBER_MARK)), "$.Properties")
-    unwrapped = F.regexp_replace(wrapped, f'"{_NUMBER_MARK}([-+.eE0-9]+)"', "$1")
-    return F.when(F.contains("record_text", copied), copied).otherwise(unwrapped)
+    exact = unwrap_numbers(f"get_json_object({wrap_numbers('record_text')}, '$.Properties')")
+    return F.when(F.contains("record_text", copied), copied).otherwise(F.expr(exact))
 
 
 def prepare_records(

@@ -36,6 +36,10 @@ LOADED_FILES: schema.Columns = {
 }
 
 
+class MissingTableError(LookupError):
+    """The usage table has not been created."""
+
+
 class UsageTable:
     """The table ``name``, and beside it ``<name>_quarantine`` and ``<name>_files``.
 
@@ -66,15 +70,19 @@ class UsageTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(sql_name(self.name))
 
-    def open(self) -> "UsageTable":
-        """Get ready for a load. Fails if the table is missing or has the wrong columns."""
+    def require(self) -> None:
+        """Fail if the table is missing or has the wrong columns."""
         if not self.exists():
-            raise LookupError(f"The table {self.name} does not exist")
+            raise MissingTableError(f"The table {self.name} does not exist")
+        schema.check_columns(self.entries(), schema.USAGE_LOG, self.name)
+
+    def open(self) -> "UsageTable":
+        """Get ready for a load, and see what other applications have written so far."""
+        self.require()
         self._declare(self._quarantine, QUARANTINE)
         self._declare(self._files, LOADED_FILES)
         for name in (self.name, self._quarantine, self._files):
             self.spark.catalog.refreshTable(sql_name(name))
-        schema.check_columns(self.entries(), schema.USAGE_LOG, self.name)
         return self
 
     def entries(self) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logloom.crosscheck import expected_sql
+from logloom.crosscheck import expected_sql, standalone
 from logloom.sources.tables import TABLES
 
 
@@ -22,6 +22,12 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def exact_rows(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may use the cross-checks' common tables and readings."""
+    table = run_duckdb(standalone(query), data_dir)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_matches_sql(job: Callable, result: DataFrame, data_dir: str) -> None:
     """The job's result has the columns, types and rows of its SQL, in any order.
 
