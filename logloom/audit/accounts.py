@@ -7,6 +7,7 @@ from logloom.functions.aggregates import time_span
 from logloom.functions.times import day_of
 from logloom.messages import Kind
 from logloom.operators.graph import connected_components
+from logloom.operators.joins import join_aggregate
 from logloom.operators.ordered import accumulate
 from logloom.plans.access import refusals
 from logloom.plans.entries import count_requests, entries, known
@@ -34,10 +35,9 @@ def refused_users(log: DataFrame) -> DataFrame:
             *time_span("first_refused_at", "last_refused_at"),
         )
     )
+    logins = entries(log, Kind.LOGIN).selectExpr("lower(user_name) AS refused_user", "logged_at")
     admitted = (
-        entries(log, Kind.LOGIN)
-        .select(F.lower("user_name").alias("refused_user"), "logged_at")
-        .join(refused, "refused_user")
+        join_aggregate(logins, refused, "refused_user")
         .where(F.col("logged_at") > F.col("first_refused_at"))
         .groupBy("refused_user")
         .agg(F.min("logged_at").alias("admitted_at"))
@@ -103,7 +103,8 @@ def linked_sessions(log: DataFrame) -> DataFrame:
     # Linking a connection's sessions to one of them connects the same sessions as all pairs do.
     connected = uses.where(known("connection_id"))
     hubs = connected.groupBy("connection_id").agg(F.min("session_id").alias("target"))
-    links = connected.join(hubs, "connection_id").selectExpr("session_id AS source", "target")
+    links = join_aggregate(connected, hubs, "connection_id")
+    links = links.selectExpr("session_id AS source", "target")
 
     components = connected_components(links).withColumnRenamed("node", "session_id")
     members, _ = write_scratch(
@@ -116,4 +117,5 @@ def linked_sessions(log: DataFrame) -> DataFrame:
         F.count_distinct("session_id").alias("group_sessions"),
         F.count_distinct("user_key").alias("group_users"),
     )
-    return members.select("session_id", "label").distinct().join(groups, "label").drop("label")
+    sessions = members.select("session_id", "label").distinct()
+    return join_aggregate(sessions, groups, "label").drop("label")

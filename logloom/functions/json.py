@@ -7,109 +7,63 @@ value there::
 
 Keys are case-sensitive and positions count from 0. Whatever is missing or does not fit reads as
 null. A text is *readable* if it is exactly one valid JSON object; otherwise all its paths are
-missing. Each text is parsed once into a VARIANT, however many fields are read.
+missing. Each text is parsed once, however many fields are read.
 
-Fields render as Spark SQL, so that one declaration serves DataFrames and stored views alike.
+``from_json`` cannot serve here: it does not tell an object from a string that looks like one, and
+it refuses a lone object where a list is declared. Fields are built on Spark's VARIANT instead.
+They render as Spark SQL, so that one declaration serves DataFrames and stored views alike.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from logloom.functions.text import UUID_PATTERN, sql_name, sql_string
+from logloom.functions.text import UUID_PATTERN, sql_identifier, sql_string
 from logloom.functions.times import TIME_PATTERN
+from logloom.functions.variants import Path, Value, parse_path, unwrap_numbers, wrap_numbers
 from logloom.session import configure
 
-# From the end of the last match, over whole strings, to the next number (group 2).
-_UP_TO_NUMBER = r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"|[^"\d-]+)*+)([\d-][\d.eE+-]*)'
+_ANY_KEY = "_"
 
-# A Unicode noncharacter, which tells wrapped numbers from a document's own strings.
-_NUMBER_MARK = "﷐"
-
-
-def wrap_numbers(text: str) -> str:
-    """SQL that turns each number in valid JSON ``text`` into a marked string of its spelling."""
-    replacement = sql_string(f'$1"{_NUMBER_MARK}$2"')
-    return f"regexp_replace({text}, {sql_string(_UP_TO_NUMBER)}, {replacement})"
-
-
-def unwrap_numbers(text: str) -> str:
-    """SQL that undoes ``wrap_numbers``."""
-    wrapped = sql_string(f'"{_NUMBER_MARK}([-+.eE0-9]+)"')
-    return f"regexp_replace({text}, {wrapped}, '$1')"
-
-
-@dataclass(frozen=True)
-class Value:
-    """A place in a parsed document: the SQL of a VARIANT, and a path inside it."""
-
-    variant: str
-    path: str = "$"
-
-    def at(self, path: str) -> "Value":
-        """The value at ``path`` below this one. The empty path is the value itself."""
-        dot = "" if not path or path.startswith("[") else "."
-        return Value(self.variant, f"{self.path}{dot}{path}")
-
-    def as_type(self, sql_type: str) -> str:
-        return f"try_variant_get({self.variant}, {sql_string(self.path)}, '{sql_type}')"
-
-    @property
-    def string(self) -> str:
-        """Any value as a string: a scalar's text, or else its JSON."""
-        return f"trim(LEADING '{_NUMBER_MARK}' FROM {self.as_type('string')})"
-
-    def matched(self, pattern: str, group: int = 0) -> str:
-        """The part of the value's text that ``pattern`` captures; empty if it does not match."""
-        return f"regexp_extract({self.string}, {sql_string(pattern)}, {group})"
-
-    @property
-    def is_object(self) -> str:
-        return f"isnotnull({self.as_type('struct<>')})"
-
-    @property
-    def is_array(self) -> str:
-        return f"isnotnull({self.as_type('array<struct<>>')})"
-
-    @property
-    def type_name(self) -> str:
-        return f"schema_of_variant({self.as_type('variant')})"
-
-    @property
-    def is_fractional(self) -> str:
-        """Whether it was written with a fraction or exponent, which makes a DECIMAL or DOUBLE."""
-        return f"startswith({self.type_name}, 'D')"
+# Where ``_parse`` puts the hash of the text.
+_SEAL = (1, _ANY_KEY)
 
 
 class Field(ABC):
-    """How to read the value at a path."""
+    """How to read the value at a path. The empty path is the value itself."""
 
     def __init__(self, path: str = ""):
         self.path = path
+        self.steps = parse_path(path)
 
     def sql(self, parent: Value) -> str:
         """The SQL expression that reads this field from ``parent``."""
-        return self._read(parent.at(self.path))
+        return self._read(parent.at(self.steps))
+
+    def paths(self) -> list[Path]:
+        """The paths along which ``parent`` must be unpacked."""
+        return [self.steps]
 
-    def spelling_tests(self, parent: Value) -> list[str]:
-        """SQL conditions under which this field would show a number that parsing has respelled."""
-        return []
+    def spelling_test(self, parent: Value) -> str | None:
+        """The SQL condition under which it would show a number that parsing has respelled."""
+        return None
 
     @abstractmethod
     def _read(self, value: Value) -> str: ...
 
 
 class Text(Field):
-    """A string unescaped; a number, true or false as written. Objects and arrays give null."""
+    """A string unescaped; a number, true or false as written. Objects and arrays give null.
+
+    The one spelling that is not kept is the integer ``-0``, which reads as ``0``.
+    """
 
     def _read(self, value: Value) -> str:
-        text = value.string
-        return f"if({text} IS NULL OR {value.is_object} OR {value.is_array}, NULL, {text})"
+        return f"if({value.is_object} OR {value.is_array}, NULL, {value.string})"
 
-    def spelling_tests(self, parent: Value) -> list[str]:
-        return [parent.at(self.path).is_fractional]
+    def spelling_test(self, parent: Value) -> str:
+        return parent.at(self.steps).is_fractional
 
 
 class TextBefore(Field):
@@ -135,6 +89,13 @@ class StartsWith(Field):
         return f"(startswith({Text().sql(value)}, {sql_string(self.prefix)}) IS TRUE)"
 
 
+class HasText(Field):
+    """Whether ``Text`` finds something here."""
+
+    def _read(self, value: Value) -> str:
+        return f"isnotnull({Text().sql(value)})"
+
+
 class Int(Field):
     """Digits with an optional minus, as a number or a string, within 32 bits."""
 
@@ -155,8 +116,8 @@ class Uuid(Field):
     """8-4-4-4-12 hex digits in any case, given in lower case."""
 
     def _read(self, value: Value) -> str:
-        text, pattern = value.string, sql_string(rf"\A{UUID_PATTERN}\z")
-        return f"if({text} RLIKE {pattern}, lower({text}), NULL)"
+        pattern = sql_string(rf"\A{UUID_PATTERN}\z")
+        return f"if({value.string} RLIKE {pattern}, lower({value.string}), NULL)"
 
 
 class Time(Field):
@@ -177,29 +138,26 @@ class Json(Field):
     """Any value but null, as JSON text."""
 
     def _read(self, value: Value) -> str:
-        return unwrap_numbers(f"nullif(to_json({value.as_type('variant')}), 'null')")
+        return unwrap_numbers(f"nullif(to_json({value.sql}), 'null')")
 
 
 class Size(Field):
     """The number of an array's elements or an object's keys."""
 
     def _read(self, value: Value) -> str:
-        elements, members = value.as_type("array<struct<>>"), value.as_type("map<string,struct<>>")
+        elements, members = value.cast("array<struct<>>"), value.cast("map<string, struct<>>")
         return f"coalesce(array_size({elements}), array_size(map_keys({members})))"
 
 
 class IsObject(Field):
     """Whether the value is an object. With the empty path: whether the text is readable."""
 
-    def _read(self, value: Value) -> str:
-        return value.is_object
-
-
-class HasText(Field):
-    """Whether ``Text`` finds something here."""
+    def paths(self) -> list[Path]:
+        # Asking for any key makes the value a struct, which is null unless it was an object.
+        return [(*self.steps, _ANY_KEY)]
 
     def _read(self, value: Value) -> str:
-        return f"isnotnull({Text().sql(value)})"
+        return value.is_object
 
 
 class JsonType(Field):
@@ -212,29 +170,40 @@ class JsonType(Field):
         )
         return (
             f"CASE WHEN {value.is_object} THEN 'object' WHEN {value.is_array} THEN 'array'"
-            f" WHEN startswith({value.as_type('string')}, '{_NUMBER_MARK}') THEN 'number'"
-            f" ELSE {scalars}[substring_index({value.type_name}, '(', 1)] END"
+            f" WHEN {value.is_wrapped_number} THEN 'number'"
+            f" ELSE {scalars}[substring_index(schema_of_variant({value.sql}), '(', 1)] END"
         )
 
 
-class Case(Field):
-    """One of several fields of the same type, chosen by the text in another column."""
+class Struct(Field):
+    """Several fields of the value, side by side."""
 
-    def __init__(self, column: str, fields: Mapping[str, Field]):
-        super().__init__()
-        self.column = column
+    def __init__(self, path: str = "", /, **fields: Field):
+        super().__init__(path)
         self.fields = fields
 
-    def _choose(self, branches: Mapping[str, str]) -> str:
-        cases = " ".join(f"WHEN {sql_string(key)} THEN {sql}" for key, sql in branches.items())
-        return f"CASE {self.column} {cases} END"
+    def paths(self) -> list[Path]:
+        return [self.steps + path for field in self.fields.values() for path in field.paths()]
+
+    def spelling_test(self, parent: Value) -> str | None:
+        tests = (field.spelling_test(parent.at(self.steps)) for field in self.fields.values())
+        return " OR ".join(filter(None, tests)) or None
 
     def _read(self, value: Value) -> str:
-        return self._choose({key: field.sql(value) for key, field in self.fields.items()})
+        members = (f"{sql_string(name)}, {field.sql(value)}" for name, field in self.fields.items())
+        return f"named_struct({', '.join(members)})"
+
 
-    def spelling_tests(self, parent: Value) -> list[str]:
-        tests = {key: _any_spelling_test([field], parent) for key, field in self.fields.items()}
-        return [self._choose({key: test or "false" for key, test in tests.items()})]
+class Case(Struct):
+    """One of several fields of the same type, chosen by the text in another column."""
+
+    def __init__(self, column: str, fields: Mapping[str, Field]):
+        super().__init__(**fields)
+        self.column = column
+
+    def _read(self, value: Value) -> str:
+        cases = (f"WHEN {sql_string(key)} THEN {it.sql(value)}" for key, it in self.fields.items())
+        return f"CASE {self.column} {' '.join(cases)} END"
 
 
 class _Collection(Field):
@@ -242,20 +211,16 @@ class _Collection(Field):
 
     def __init__(self, path: str = "", /, **fields: Field):
         super().__init__(path)
-        self.fields = fields
+        self._struct = Struct(**fields)
+        self._part = Value("part", tuple(self._struct.paths()))
 
     @abstractmethod
     def _parts(self, value: Value) -> str:
         """SQL for the array of the value's parts."""
 
-    def _struct_arguments(self, part: Value) -> str:
-        return ", ".join(
-            f"{sql_string(name)}, {field.sql(part)}" for name, field in self.fields.items()
-        )
-
-    def spelling_tests(self, parent: Value) -> list[str]:
-        test = _any_spelling_test(self.fields.values(), Value("part"))
-        return [f"exists({self._parts(parent.at(self.path))}, part -> {test})"] if test else []
+    def spelling_test(self, parent: Value) -> str | None:
+        test = self._struct.spelling_test(self._part)
+        return test and f"exists({self._parts(parent.at(self.steps))}, part -> {test})"
 
 
 class Each(_Collection):
@@ -265,80 +230,88 @@ class Each(_Collection):
     """
 
     def _parts(self, value: Value) -> str:
-        lone, elements = value.as_type("variant"), value.as_type("array<variant>")
+        part_type = self._part.sql_type
+        lone, elements = value.cast(part_type), value.cast(f"array<{part_type}>")
         return f"if({value.is_object}, array({lone}), coalesce({elements}, array()))"
 
     def _read(self, value: Value) -> str:
-        arguments = self._struct_arguments(Value("part"))
-        return f"transform({self._parts(value)}, part -> named_struct({arguments}))"
+        return f"transform({self._parts(value)}, part -> {self._struct.sql(self._part)})"
 
 
 class Members(_Collection):
-    """A map from each key of an object to one struct. Null for anything but an object."""
+    """A map from each key of an object to one struct. Null for anything but an object.
 
-    def _parts(self, value: Value) -> str:
-        return f"map_values({value.as_type('map<string,variant>')})"
+    ``only`` is a SQL condition on ``key`` that saves reading the members which are not needed.
+    """
 
-    def _read(self, value: Value) -> str:
-        members = value.as_type("map<string,variant>")
-        arguments = self._struct_arguments(Value("part"))
-        return f"transform_values({members}, (name, part) -> named_struct({arguments}))"
+    def __init__(self, path: str = "", /, *, only: str = "true", **fields: Field):
+        super().__init__(path, **fields)
+        self.only = only
 
+    def _members(self, value: Value) -> str:
+        members = value.cast(f"map<string, {self._part.sql_type}>")
+        return f"map_filter({members}, (key, part) -> {self.only})"
 
-def _any_spelling_test(fields: Iterable[Field], parent: Value) -> str:
-    return " OR ".join(test for field in fields for test in field.spelling_tests(parent))
+    def _parts(self, value: Value) -> str:
+        return f"map_values({self._members(value)})"
+
+    def _read(self, value: Value) -> str:
+        struct = self._struct.sql(self._part)
+        return f"transform_values({self._members(value)}, (key, part) -> {struct})"
 
 
-@dataclass(frozen=True)
 class Extraction:
-    """The SQL pieces that read ``fields`` from the JSON text in ``column``."""
+    """The three steps of SQL that read ``fields`` from the JSON text in ``column``.
 
-    column: str
-    fields: Mapping[str, Field]
+    First ``parsing`` is projected, then each of ``generators`` is applied, and last
+    ``select_list`` is projected. The generators yield one row each. Unlike a projection, a
+    generator is never inlined into the filters and fields that use it, which would repeat the
+    parsing for each of them. The column ``document`` is null where the text is not readable.
+    """
 
-    @property
-    def document(self) -> str:
-        """The name of the parsed column, which is null where the text is not readable."""
-        return f"_{self.column}_document"
+    def __init__(self, column: str, fields: Mapping[str, Field]):
+        wanted = Struct(**fields)
+        packed = Value(f"_{column}_packed")
+        parsed = Value(f"_{column}_parsed", (_SEAL, *((0, *path) for path in wanted.paths())))
+        self.parsing = [
+            f"{_parse(column)} AS {packed.sql}",
+            f"{packed.cast(parsed.sql_type)} AS {parsed.sql}",
+        ]
+        self.document = f"_{column}_document"
 
-    @property
-    def _root(self) -> Value:
-        return Value(self.document).at("[0]")
+        # Parsing turns 1.50 into 1.5. The few texts where that would show are parsed again.
+        root = parsed.at([0])
+        content = root.sql
+        if respelled := wanted.spelling_test(root):
+            as_written = Value(f"try_parse_json({wrap_numbers(column)})").cast(root.sql_type)
+            content = f"if({respelled}, {as_written}, {content})"
+        generated = {self.document: f"if({is_readable(column, parsed)}, {content}, NULL)"}
+
+        self.select_list = []
+        for position, (name, field) in enumerate(fields.items()):
+            sql = field.sql(Value(self.document, root.paths))
+            if isinstance(field, _Collection):
+                helper = f"_{column}_field_{position}"
+                generated[helper], sql = sql, helper
+            self.select_list.append(f"{sql} AS {sql_identifier(name)}")
+        self.generators = [f"explode(array({sql})) AS {name}" for name, sql in generated.items()]
 
-    def generators(self) -> dict[str, str]:
-        """One-row generators that parse the text and its lists, by the column that each makes.
 
-        Unlike a projection, a generator is never inlined into the filters and fields that use
-        it, which would repeat the parsing for each of them.
+def _parse(column: str) -> str:
+    """SQL that parses ``column`` as the first of two objects; the second holds its hash.
+
+    Spark's parser stops after one value and overlooks what follows. This way, the text is known
+    to be one whole value if its hash comes out second.
+    """
+    seal = f"""',{{"{_ANY_KEY}":', xxhash64({column}), '}}'"""
+    return f"try_parse_json(concat('[', {column}, {seal}, ']'))"
 
-        Spark's parser stops after the first value and overlooks what follows. So the text is
-        parsed as ``[text, its hash]``, and is one whole value only if the hash comes second.
-        """
-        parsed = Value(f"_{self.column}_parsed")
-        seal = f"xxhash64({self.column})"
-        readable = f"{parsed.at('[1]').as_type('bigint')} = {seal} AND {parsed.at('[0]').is_object}"
-        document = parsed.variant
-        # Parsing turns 1.50 into 1.5. The few texts where that would show are parsed again.
-        if respelled := _any_spelling_test(self.fields.values(), parsed.at("[0]")):
-            as_written = f"try_parse_json(concat('[', {wrap_numbers(self.column)}, ']'))"
-            document = f"if({respelled}, {as_written}, {document})"
-        expressions = {
-            parsed.variant: f"try_parse_json(concat('[', {self.column}, ',', {seal}, ']'))",
-            self.document: f"if({readable}, {document}, NULL)",
-        }
-        for position, field in enumerate(self.fields.values()):
-            if isinstance(field, _Collection):
-                expressions[f"{self.document}_{position}"] = field.sql(self._root)
-        return {name: f"explode(array({sql}))" for name, sql in expressions.items()}
 
-    def select_list(self) -> list[str]:
-        """One named expression per field, over the columns that the generators make."""
-        expressions = []
-        for position, (name, field) in enumerate(self.fields.items()):
-            generated = isinstance(field, _Collection)
-            sql = f"{self.document}_{position}" if generated else field.sql(self._root)
-            expressions.append(f"{sql} AS {sql_name(name)}")
-        return expressions
+def is_readable(column: str, parsed: Value | None = None) -> str:
+    """The SQL condition that the text in ``column`` is exactly one valid JSON object."""
+    parsed = parsed or Value(_parse(column))
+    is_whole = f"{parsed.at(_SEAL).cast('bigint')} = xxhash64({column})"
+    return f"({is_whole} AND {parsed.at([0]).is_object})"
 
 
 def with_fields(
@@ -347,9 +320,9 @@ def with_fields(
     """Add one column per field, read from the JSON text in ``column``."""
     configure(frame.sparkSession)
     extraction = Extraction(column, fields)
-    generators = extraction.generators()
-    for name, generator in generators.items():
-        frame = frame.selectExpr("*", f"{generator} AS {name}")
+    parsed = frame
+    for step in (*extraction.parsing, *extraction.generators):
+        parsed = parsed.selectExpr("*", step)
     if readable_only:
-        frame = frame.where(f"{extraction.document} IS NOT NULL")
-    return frame.selectExpr(f"* EXCEPT ({', '.join(generators)})", *extraction.select_list())
+        parsed = parsed.where(f"{extraction.document} IS NOT NULL")
+    return parsed.selectExpr(*map(sql_identifier, frame.columns), *extraction.select_list)

@@ -1,5 +1,7 @@
 """Text expressions. *White space* means space, tab, CR and LF throughout the library."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def sql_string(value: str) -> str:
     return f"'{escaped}'"
 
 
+def sql_list(values: Iterable[str]) -> str:
+    """The values as comma-separated string literals."""
+    return ", ".join(map(sql_string, values))
+
+
+def sql_identifier(name: str) -> str:
+    """A single name, quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_name(name: str) -> str:
-    """A column name or a dotted table name, quoted for Spark SQL."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    """A table name, perhaps dotted with its database, quoted for Spark SQL."""
+    return ".".join(map(sql_identifier, name.split(".")))

@@ -21,7 +21,10 @@ WHOLE_FILE_BYTES = 64 * 2**20
 
 _BYTE_ORDER_MARK = "﻿"
 _OPENING = rf'\{{{WHITE_SPACE_PATTERN}*"Timestamp"{WHITE_SPACE_PATTERN}*:'
-_BETWEEN_RECORDS = rf"(?:\n|(?<=\}}){WHITE_SPACE_PATTERN}*+)(?={_OPENING})"
+# Text up to and including the next line feed or "}" behind which a record begins.
+_UP_TO_NEXT_RECORD = (
+    rf"(?:[^\n}}]+|\n(?!{_OPENING})|\}}(?!{WHITE_SPACE_PATTERN}*+{_OPENING}))*+[\n}}]?"
+)
 
 # SQL for the name of the file being read. Spark reports it URL-escaped, except for a plus sign.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -35,7 +38,8 @@ def frame_records(files: DataFrame) -> DataFrame:
     """
     text = F.col("file_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    records = F.array_remove(F.transform(F.split(unmarked, _BETWEEN_RECORDS), strip), "")
+    pieces = F.regexp_extract_all(unmarked, F.lit(_UP_TO_NEXT_RECORD), 0)
+    records = F.array_remove(F.transform(pieces, strip), "")
     return files.select("file_name", F.posexplode(records)).selectExpr(
         "file_name", "pos + 1L AS record_no", "col AS record_text"
     )

@@ -5,17 +5,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.json import (
-    IsObject,
-    Json,
-    JsonType,
-    Text,
-    unwrap_numbers,
-    with_fields,
-    wrap_numbers,
-)
+from logloom.functions.json import IsObject, Json, Text, with_fields
 from logloom.functions.text import blank_to_null
 from logloom.functions.times import to_utc, written_clock, written_offset_minutes
+from logloom.functions.variants import unwrap_numbers, wrap_numbers
 from logloom.messages import IGNORED_TEMPLATES
 from logloom.schema import LIFTED_KEYS
 
@@ -32,7 +25,7 @@ _TEXT_COLUMNS = {
 RECORD = {
     "well_formed": IsObject(),
     "timestamp_text": Text("Timestamp"),
-    "properties_type": JsonType("Properties"),
+    "has_properties": IsObject("Properties"),
     "renderings_json": Json("Renderings"),
     **_TEXT_COLUMNS,
 }
@@ -54,11 +47,11 @@ def parse_records(records: DataFrame, ignored: Collection[str] = IGNORED_TEMPLAT
             **{name: blank_to_null(F.col(name)) for name in _TEXT_COLUMNS},
         }
     )
-    properties_type = F.coalesce("properties_type", F.lit("null"))
+    is_absent = F.get_json_object("record_text", "$.Properties").isNull()
+    misshapen = F.when(is_absent, "no_properties").otherwise("properties_not_object")
     reason = (
         F.when(~F.col("well_formed"), "malformed")
-        .when(properties_type == "null", "no_properties")
-        .when(properties_type != "object", "properties_not_object")
+        .when(~F.col("has_properties"), misshapen)
         .when(F.col("logged_at").isNull(), "bad_timestamp")
     )
     fate = (
@@ -67,7 +60,7 @@ def parse_records(records: DataFrame, ignored: Collection[str] = IGNORED_TEMPLAT
         .otherwise(LOADED)
     )
     checked = parsed.withColumns({"reason": reason, "fate": fate})
-    return checked.drop("well_formed", "properties_type")
+    return checked.drop("well_formed", "has_properties")
 
 
 def _properties_text() -> Column:

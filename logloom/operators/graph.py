@@ -3,15 +3,25 @@
 Every loop runs until its own stopping rule holds, and writes its state to the shared folder.
 """
 
-from collections.abc import Iterator
-from itertools import count, islice
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.sources.scratch import write_scratch
+from logloom.operators.joins import join_aggregate
+from logloom.session import temporary_settings
+from logloom.sources.scratch import cached, write_scratch
 
-_RANK_STEPS_PER_WRITE = 7
+_RANK_STEPS_PER_WRITE = 6
+_LINKS_PER_TASK = 2_000_000
+
+# Adaptive execution would forget how cached links are partitioned, and deriving constraints
+# through a chain of joins takes longer than running it.
+_FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         renaming = chosen.selectExpr("node", "first.name AS component")
         renamings.append(renaming)
         for end in ("source", "target"):
-            links = links.withColumnRenamed(end, "node").join(renaming, "node")
+            links = join_aggregate(links.withColumnRenamed(end, "node"), renaming, "node")
             links = links.drop("node").withColumnRenamed("component", end)
 
     components = links.selectExpr("source AS node", "target AS component")
@@ -75,62 +85,74 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(node, neighbours, score) of an undirected graph whose links have a positive ``weight``.
 
     Each link is given once. Iteration stops when no node's equation is off by more than
     ``tolerance`` times the jump probability, which bounds every score's relative error by
-    ``tolerance``. Chebyshev acceleration gets there in about a quarter of the usual steps.
+    ``tolerance``. The links are partitioned once, and each step shuffles only partial sums.
     """
-    moves = both_ways(write_scratch(links)[0])
-    nodes, figures = write_scratch(
-        moves.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("all"))
+    spark = links.sparkSession
+    links, size = write_scratch(links)
+    links = both_ways(links)
+    degrees = links.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    node_count = max(figures["rows"], 1)
-    jump = (1 - damping) / node_count
-    # A move of share 0 from each node to itself hands the node its own last two scores.
-    stays = nodes.selectExpr("source", "source AS target", "0D AS share")
-    shares = moves.join(nodes, "source").selectExpr("source", "target", "weight / `all` AS share")
-    moves = shares.unionByName(stays)
-
-    start = F.lit(1 / node_count)
-    ranks = nodes.select("source", start.alias("score"), start.alias("last_score"))
-    boosts = _chebyshev_boosts(damping)
-    while True:
-        for boost in islice(boosts, _RANK_STEPS_PER_WRITE):
-            ranks = _rank_step(moves, ranks, jump, damping, boost)
-        ranks, figures = write_scratch(ranks, worst=F.max("last_residual"))
-        if not figures["rows"] or figures["worst"] <= tolerance * jump:
-            return nodes.join(ranks, "source").selectExpr(
-                "source AS node", "neighbours", "last_score AS score"
-            )
-
-
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """The factors by which successive steps overshoot the plain power iteration."""
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes, totals = write_scratch(numbered, strength=F.sum("strength"))
+    jump = (1 - damping) / max(totals["rows"], 1)
+    guess = jump + damping * F.col("strength") / F.lit(totals["strength"])
+    ranks = nodes.select(F.col("id").alias("source"), guess.alias("score"), guess.alias("earlier"))
+
+    tasks = max(spark.sparkContext.defaultParallelism, size["rows"] // _LINKS_PER_TASK)
+    with (
+        temporary_settings(spark, {**_FIXED_PLANS, "spark.sql.shuffle.partitions": str(tasks)}),
+        cached(_moves(links, nodes).repartition("source")) as moves,
+    ):
+        while True:
+            for _ in range(_RANK_STEPS_PER_WRITE):
+                ranks = _rank_step(moves, ranks, jump, damping)
+            ranks, figures = write_scratch(ranks, worst=F.max("earlier_residual"))
+            if not figures["rows"] or figures["worst"] < tolerance * jump:
+                break
+    scores = ranks.selectExpr("source AS id", "earlier AS score")
+    return nodes.join(scores, "id").select("node", "neighbours", "score")
+
+
+def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(source, target, share) by node id: which share of a node's score moves where.
+
+    A move of share 0 from each node to itself hands the node its own last two scores.
+    """
+    sources = nodes.selectExpr("node AS source", "id AS source_id", "strength")
+    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    return (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .selectExpr("source_id AS source", "target_id AS target", "weight / strength AS share")
+        .unionByName(nodes.selectExpr("id AS source", "id AS target", "0D AS share"))
+    )
+
 
+def _rank_step(moves: DataFrame, ranks: DataFrame, jump: float, damping: float) -> DataFrame:
+    """One step of the walk, with momentum.
 
-def _rank_step(
-    moves: DataFrame, ranks: DataFrame, jump: float, damping: float, boost: float
-) -> DataFrame:
-    stay = F.col("source") == F.col("target")
+    On an undirected graph this overshoot is known to converge, in about a quarter of the steps of
+    the plain power iteration (second-order Richardson iteration).
+    """
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
     arrived = (
-        moves.join(ranks, "source")
+        moves.join(ranks.hint("shuffle_hash"), "source")
         .groupBy("target")
         .agg(
-            (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("walked"),
-            F.max(F.when(stay, F.col("score"))).alias("score"),
-            F.max(F.when(stay, F.col("last_score"))).alias("last_score"),
+            F.expr(f"{jump}D + {damping}D * sum(share * score) AS walked"),
+            F.expr("max(if(source = target, score, NULL)) AS score"),
+            F.expr("max(if(source = target, earlier, NULL)) AS earlier"),
         )
     )
-    return arrived.select(
-        F.col("target").alias("source"),
-        (boost * F.col("walked") + (1 - boost) * F.col("last_score")).alias("score"),
-        F.col("score").alias("last_score"),
-        F.abs(F.col("walked") - F.col("score")).alias("last_residual"),
+    return arrived.selectExpr(
+        "target AS source",
+        f"earlier + {overshoot}D * (walked - earlier) AS score",
+        "score AS earlier",
+        "abs(walked - score) AS earlier_residual",
     )

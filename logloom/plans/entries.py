@@ -1,13 +1,14 @@
 """Selecting entries of the usage table by kind, with typed properties."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.json import Field, with_fields
-from logloom.functions.text import sql_string
+from logloom.functions.text import sql_list, sql_string
 from logloom.messages import KIND_OF_TEMPLATE, TEMPLATES, Kind
+from logloom.operators.joins import join_aggregate
 
 
 def template_filter(templates: Sequence[str], table_columns: Sequence[str]) -> str:
@@ -15,17 +16,13 @@ def template_filter(templates: Sequence[str], table_columns: Sequence[str]) -> s
 
     On a table that is partitioned by event_kind it also prunes the partitions.
     """
-    condition = f"message_template IN ({_sql_list(templates)})"
+    condition = f"message_template IN ({sql_list(templates)})"
     kinds = [KIND_OF_TEMPLATE.get(template) for template in templates]
     if "event_kind" in table_columns and all(kinds):
-        condition += f" AND event_kind IN ({_sql_list(kinds)})"
+        condition += f" AND event_kind IN ({sql_list(kinds)})"
     return condition
 
 
-def _sql_list(values: Iterable[str]) -> str:
-    return ", ".join(map(sql_string, values))
-
-
 def entries(
     log: DataFrame, *kinds: Kind, readable_only: bool = False, **properties: Field
 ) -> DataFrame:
@@ -56,7 +53,7 @@ def request_ids(messages: DataFrame) -> DataFrame:
 def flag_requests(rows: DataFrame, messages: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: whether any of ``messages`` belongs to the row's request."""
     flags = request_ids(messages).withColumn(name, F.lit(True))
-    return rows.join(flags, "request_id", "left").fillna({name: False})
+    return join_aggregate(rows, flags, "request_id", "left").fillna({name: False})
 
 
 def count_requests(log: DataFrame, key: str, kinds: Mapping[str, Kind]) -> DataFrame:

@@ -1,11 +1,9 @@
 """Faults in the log that the views would hide."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.json import Case, Field, Flag, Int, Text, Uuid, Value
+from logloom.functions.json import Case, Flag, Int, Struct, Text, Uuid
 from logloom.messages import FAMILIES, ROLES, Kind
 from logloom.plans.entries import entries
 from logloom.plans.runs import has_role, request_messages
@@ -43,32 +41,21 @@ def request_integrity(log: DataFrame) -> DataFrame:
     return requests.withColumn("problems", found).where(is_request & (F.size("problems") > 0))
 
 
-class _Misfits(Field):
-    """For each typed field: its path, its type, and its text if that does not convert."""
-
-    def __init__(self, typed: Sequence[Field]):
-        super().__init__()
-        self.typed = typed
-
-    def _read(self, value: Value) -> str:
-        checks = (
-            f"struct('{field.path}' AS json_path,"
-            f" '{type(field).__name__.lower()}' AS expected_type,"
-            f" if({field.sql(value)} IS NULL, {Text(field.path).sql(value)}, NULL) AS raw_text)"
-            for field in self.typed
-        )
-        return f"array({', '.join(checks)})"
-
-    def spelling_tests(self, parent: Value) -> list[str]:
-        return [test for field in self.typed for test in Text(field.path).spelling_tests(parent)]
-
-
 def unconvertible_values(log: DataFrame) -> DataFrame:
     """The logged values that do not fit their type, which the views would show as null."""
-    checks = Case("event_kind", {kind: _Misfits(typed) for kind, typed in TYPED_VALUES.items()})
+    readings, checks = {}, []
+    for kind, typed_fields in TYPED_VALUES.items():
+        for typed in typed_fields:
+            name = f"reading_{len(readings)}"
+            readings[name] = Case("event_kind", {kind: Struct(text=Text(typed.path), typed=typed)})
+            checks.append(
+                f"'{typed.path}', '{type(typed).__name__.lower()}',"
+                f" if({name}.typed IS NULL, {name}.text, NULL)"
+            )
+    one_row_each = f"stack({len(checks)}, {', '.join(checks)})"
     return (
-        entries(log, *TYPED_VALUES, checks=checks)
-        .select("entry_id", "event_kind", F.inline_outer("checks"))
+        entries(log, *TYPED_VALUES, **readings)
+        .selectExpr("*", f"{one_row_each} AS (json_path, expected_type, raw_text)")
         # A count query that was never saved logs an empty id.
         .where("raw_text IS NOT NULL AND NOT (json_path = 'QueryId' AND raw_text = '')")
         .select("entry_id", "json_path", "event_kind", "expected_type", "raw_text")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.json import JsonType, Members, Size, Text, with_fields
+from logloom.functions.text import sql_list
 from logloom.schema import LIFTED_KEYS
 
 # A hole in a template. Group 1 is its name, group 2 its format with the colon.
@@ -13,11 +14,11 @@ _TEMPLATE_TOKEN = r"\{\{|\}\}|" + _HOLE + r"|[^{}]+|[{}]"
 
 def flatten_properties(log: DataFrame) -> DataFrame:
     """One row per top-level property that has no column of its own, with type and value."""
-    members = Members(json_type=JsonType(), text_value=Text(), element_count=Size())
+    not_lifted = f"key NOT IN ({sql_list(LIFTED_KEYS.values())})"
+    members = Members(only=not_lifted, json_type=JsonType(), text_value=Text(), element_count=Size())
     return (
         with_fields(log, "properties_json", {"members": members})
         .select("entry_id", "message_template", F.explode("members"))
-        .where(~F.col("key").isin(*LIFTED_KEYS.values()))
         .selectExpr("entry_id", "key AS property_name", "message_template", "value.*")
     )
 
@@ -29,7 +30,8 @@ def render_messages(log: DataFrame) -> DataFrame:
     property has no text stays as written. The template is cut into tokens first, so inserted text
     is never read as a template.
     """
-    log = with_fields(log, "properties_json", {"values": Members(text=Text())})
+    values = Members(only="contains(message_template, key)", text=Text())
+    log = with_fields(log, "properties_json", {"values": values})
     log = with_fields(log, "renderings_json", {"renderings": Members(text=Text("[0].Rendering"))})
 
     def fill(token: Column) -> Column:

@@ -1,6 +1,7 @@
 """The Spark session and the settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ _TUNING = {
     # Most joins here feed another join or an aggregate on the same key. Without this setting
     # Spark would leave a hot key in one task to save the shuffle in between.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Log entries compress well and are costly to parse, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A load names thousands of files; by default each would be looked up in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
@@ -31,6 +34,22 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the actions that run inside the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was built elsewhere. Calling this again is harmless."""
     for name, value in _REQUIRED.items():

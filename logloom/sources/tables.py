@@ -24,15 +24,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the table is a single file that one task could read."""
+    return StoragePath(spark, table_path(data_dir, name)).is_file_below(_SMALL_FILE_BYTES)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """An input table with its declared schema, plus any columns that it is partitioned by.
 
-    Jobs that do much work per row ask to ``spread`` it. A table that is one small file, which a
-    single task would read, is then dealt out to all cores. Larger tables are never shuffled.
+    Jobs that do much work per row ask to ``spread`` it. A small table is then dealt out to all
+    cores; larger ones are never shuffled for this.
     """
-    path = table_path(data_dir, name)
-    table = configure(spark).read.schema(schema.ddl(TABLES[name])).parquet(path)
-    if spread and StoragePath(spark, path).is_file_below(_SMALL_FILE_BYTES):
+    reader = configure(spark).read.schema(schema.ddl(TABLES[name]))
+    table = reader.parquet(table_path(data_dir, name))
+    if spread and is_small(spark, data_dir, name):
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 

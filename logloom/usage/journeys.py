@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import epoch_micros
 from logloom.messages import ACTIONS, Kind
+from logloom.operators.joins import join_aggregate
 from logloom.operators.ordered import accumulate
 from logloom.plans.entries import entries, known
 
@@ -29,8 +30,7 @@ def session_funnel(log: DataFrame, stages: Sequence[Kind] = FUNNEL) -> DataFrame
     progress = reached.withColumn("stage_no", F.lit(1))
     for stage_no, kind in enumerate(stages[1:], start=2):
         reached = (
-            entries(log, kind)
-            .join(reached, "session_id")
+            join_aggregate(entries(log, kind), reached, "session_id")
             .where(F.col("logged_at") > F.col("reached_at"))
             .groupBy("session_id", "entered_at")
             .agg(F.min("logged_at").alias("reached_at"))

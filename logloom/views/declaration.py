@@ -21,12 +21,17 @@ REQUEST = ("request_id", "action_id", "action_name", "request_path", "source_con
 
 @dataclass(frozen=True)
 class Message:
-    """The entries of one template, with fields from their properties and renderings."""
+    """The entries of one template, with fields from their properties and renderings.
+
+    ``row_per`` may name an ``Each`` field, to get one row per element of it, with that element's
+    fields as columns.
+    """
 
     template: str
     properties: Mapping[str, Field] = field(default_factory=dict)
     renderings: Mapping[str, Field] = field(default_factory=dict)
     readable_only: bool = True
+    row_per: str | None = None
 
     def __post_init__(self) -> None:
         names = [name.lower() for name in self.columns]
@@ -43,17 +48,19 @@ class Message:
         extractions = [properties] if self.properties or self.readable_only else []
         if self.renderings:
             extractions.append(Extraction("renderings_json", self.renderings))
-        fields = [column for extraction in extractions for column in extraction.select_list()]
-        parsing = [
-            f"LATERAL VIEW {generator} AS {name}"
-            for extraction in extractions
-            for name, generator in extraction.generators().items()
-        ]
-        condition = template_filter([self.template], table_columns)
+        parsing = ", ".join(["*", *(sql for each in extractions for sql in each.parsing)])
+        generators = [f"LATERAL VIEW {sql}" for each in extractions for sql in each.generators]
+        fields = [sql for each in extractions for sql in each.select_list]
+        query = (
+            f"SELECT {', '.join(['entry_id', *WHO, *fields, *REQUEST])}"
+            f" FROM (SELECT {parsing} FROM {sql_name(table)}"
+            f" WHERE {template_filter([self.template], table_columns)}) {' '.join(generators)}"
+        )
         if self.readable_only:
-            condition += f" AND {properties.document} IS NOT NULL"
-        columns = ", ".join(["entry_id", *WHO, *fields, *REQUEST])
-        return f"SELECT {columns} FROM {sql_name(table)} {' '.join(parsing)} WHERE {condition}"
+            query += f" WHERE {properties.document} IS NOT NULL"
+        if self.row_per:
+            query = f"SELECT * EXCEPT ({self.row_per}), inline({self.row_per}) FROM ({query})"
+        return query
 
 
 @dataclass(frozen=True)

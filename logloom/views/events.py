@@ -13,6 +13,7 @@ CONCEPT_CHILDREN = View(
     in_context("expansion", "concept") + " FROM expansion",
 )
 
+# The sums pass through ``inline`` for the reason given in ``operators.joins``.
 CONCEPT_SEARCH = View(
     "v_concept_search",
     "What users searched for and how many hints each search found.",
@@ -23,8 +24,8 @@ CONCEPT_SEARCH = View(
     in_context("search", "search_term", "coalesce(hints, 0) AS hints_found")
     + """
     FROM search
-    LEFT JOIN (SELECT request_id, sum(hints) AS hints FROM answer GROUP BY request_id)
-    USING (request_id)
+    LEFT JOIN (SELECT inline(array(struct(request_id, sum(hints) AS hints)))
+               FROM answer GROUP BY request_id) USING (request_id)
     """,
 )
 
@@ -39,14 +40,14 @@ _ATTESTATIONS = Each(
 LOGIN = View(
     "v_login",
     "Who logged in, for what kind of session, and under which approval document.",
-    {"login": Message(TEMPLATES[Kind.LOGIN], {"attestations": _ATTESTATIONS})},
+    {"login": Message(TEMPLATES[Kind.LOGIN], {"attested": _ATTESTATIONS}, row_per="attested")},
     in_context(
         "login",
         "session_type, is_identified",
         f"nullif(expires, {NO_EXPIRY}) AS doc_expiration_date",
         "doc_institution, doc_title",
     )
-    + " FROM login LATERAL VIEW inline(attestations) attestation",
+    + " FROM login",
 )
 
 UNAUTHORIZED_LOGIN = View(

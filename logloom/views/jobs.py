@@ -1,10 +1,13 @@
 """The views over the usage table of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.json import Flag, Int, Text
-from logloom.sources.tables import table_path, usage_log
+from logloom.sources.tables import is_small, table_path, usage_log
 from logloom.views import criteria, events, registry, requests
+from logloom.views.correlation import RequestView
 from logloom.views.declaration import Message, message_view
 
 REQUEST_SERVED = message_view(
@@ -38,22 +41,22 @@ def custom_message_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def v_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort count queries: who ran them, their SQL, patient count, run time and error."""
-    return requests.COUNT_QUERY.over(usage_log(spark, data_dir))
+    return _request_rows(requests.COUNT_QUERY, spark, data_dir)
 
 
 def v_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset fetches: who ran them, their SQL, date range, counts, run time and error."""
-    return requests.DATASET_QUERY.over(usage_log(spark, data_dir))
+    return _request_rows(requests.DATASET_QUERY, spark, data_dir)
 
 
 def v_demographics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographics fetches: who ran them, their counts, run time and error."""
-    return requests.DEMOGRAPHICS_QUERY.over(usage_log(spark, data_dir))
+    return _request_rows(requests.DEMOGRAPHICS_QUERY, spark, data_dir)
 
 
 def v_count_query_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single criteria of all cohort count queries."""
-    return criteria.COUNT_QUERY_DETAIL.over(usage_log(spark, data_dir))
+    return criteria.COUNT_QUERY_DETAIL.over(usage_log(spark, data_dir, spread=True))
 
 
 def v_concept_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +81,7 @@ def v_unauthorized_login(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def v_query_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves of queries, with name, version and outcome."""
-    return requests.QUERY_SAVE.over(usage_log(spark, data_dir))
+    return _request_rows(requests.QUERY_SAVE, spark, data_dir)
 
 
 def v_query_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +92,9 @@ def v_query_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def v_export_redcap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports to a study database."""
     return events.EXPORT_REDCAP.over(usage_log(spark, data_dir))
+
+
+def _request_rows(view: RequestView, spark: SparkSession, data_dir: str) -> DataFrame:
+    if is_small(spark, data_dir, "usage_log"):
+        view = replace(view, part_rows=None)
+    return view.over(usage_log(spark, data_dir))

@@ -8,20 +8,14 @@ row per request with an honest status instead.
 from logloom.functions.json import Each, Int, Text, Time, Uuid
 from logloom.messages import TEMPLATES, Kind
 from logloom.plans.saved_queries import PAYLOAD
-from logloom.views.declaration import Message, View, in_context
-
-
-def _correlated(*optional: str, detail: str = "detail") -> str:
-    """A FROM clause: every combination of a request's start, detail and ``optional`` messages."""
-    joins = "".join(f" LEFT JOIN {name} USING (request_id)" for name in optional)
-    return f" FROM start JOIN {detail} USING (request_id){joins}"
+from logloom.views.correlation import RequestView
+from logloom.views.declaration import Message, in_context
 
 
 def _millis(time: str) -> str:
     return f"floor(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6)) * 1000)"
 
 
-_DETAIL_PER_CONTEXT = "(SELECT request_id, logged_at, inline(contexts) FROM compiled) AS detail"
 _END_TIME = "coalesce(failure.logged_at, completion.logged_at)"
 _SUCCESS = "failure.error IS NULL AS success"
 
@@ -38,7 +32,7 @@ _OUTCOME = (
 
 _ERROR = {"error": Text("Error")}
 
-COUNT_QUERY = View(
+COUNT_QUERY = RequestView(
     "v_count_query",
     "Who ran which cohort count query, with its SQL, patient count, run time and error.",
     {
@@ -51,8 +45,7 @@ COUNT_QUERY = View(
         ),
         "failure": Message(TEMPLATES[Kind.COUNT_FAILED], _ERROR),
     },
-    in_context("start", "sql_statement", "patient_count", *_OUTCOME)
-    + _correlated("completion", "failure"),
+    in_context("start", "sql_statement", "patient_count", *_OUTCOME),
 )
 
 _DATASET_CONTEXTS = Each(
@@ -67,12 +60,14 @@ _DATASET_CONTEXTS = Each(
     second_date=Time("Parameters[2].Value"),
 )
 
-DATASET_QUERY = View(
+DATASET_QUERY = RequestView(
     "v_dataset_query",
     "Who fetched which dataset, with its SQL, date range, counts, run time and error.",
     {
         "start": Message(TEMPLATES[Kind.DATASET_START], readable_only=False),
-        "compiled": Message(TEMPLATES[Kind.DATASET_COMPILED], {"contexts": _DATASET_CONTEXTS}),
+        "detail": Message(
+            TEMPLATES[Kind.DATASET_COMPILED], {"contexts": _DATASET_CONTEXTS}, row_per="contexts"
+        ),
         "completion": Message(
             TEMPLATES[Kind.DATASET_COMPLETE],
             {"patient_count": Int("Patients"), "record_count": Int("Records")},
@@ -87,18 +82,18 @@ DATASET_QUERY = View(
         "coalesce(second_date, first_date) AS end_date_param",
         "patient_count, record_count",
         *_OUTCOME,
-    )
-    + _correlated("completion", "failure", detail=_DETAIL_PER_CONTEXT),
+    ),
 )
 
-DEMOGRAPHICS_QUERY = View(
+DEMOGRAPHICS_QUERY = RequestView(
     "v_demographics_query",
     "Who fetched a cohort's demographics, with exported and total counts, run time and error.",
     {
         "start": Message(TEMPLATES[Kind.DEMOGRAPHICS_START], readable_only=False),
-        "compiled": Message(
+        "detail": Message(
             TEMPLATES[Kind.DEMOGRAPHICS_COMPILED],
             {"contexts": Each("Context", shape=Text("Shape"))},
+            row_per="contexts",
         ),
         "completion": Message(
             TEMPLATES[Kind.DEMOGRAPHICS_COMPLETE],
@@ -106,11 +101,10 @@ DEMOGRAPHICS_QUERY = View(
         ),
         "failure": Message(TEMPLATES[Kind.DATASET_FAILED], _ERROR),
     },
-    in_context("start", "shape", "exported_count", "total_aggregated_count", *_OUTCOME)
-    + _correlated("completion", "failure", detail=_DETAIL_PER_CONTEXT),
+    in_context("start", "shape", "exported_count", "total_aggregated_count", *_OUTCOME),
 )
 
-QUERY_SAVE = View(
+QUERY_SAVE = RequestView(
     "v_query_save",
     "Who saved which query, under what name and version, and whether saving failed.",
     {
@@ -121,6 +115,5 @@ QUERY_SAVE = View(
         ),
         "failure": Message(TEMPLATES[Kind.SAVE_FAILED], _ERROR, readable_only=False),
     },
-    in_context("start", "query_id, universal_id, name, category, version", _SUCCESS, "error")
-    + _correlated("failure"),
+    in_context("start", "query_id, universal_id, name, category, version", _SUCCESS, "error"),
 )

@@ -87,6 +87,27 @@ def test_reading(spark, field):
     assert found == [*READINGS[field].values(), None, None, None]
 
 
+def test_paths_may_overlap_or_differ_only_in_case(spark):
+    fields = {
+        "upper": Text("a.User"),
+        "lower": Text("a.user"),
+        "whole": Size("b"),
+        "by_key": Int("b.n"),
+        "by_position": Int("b[1]"),
+        "is_object": IsObject("b"),
+    }
+    texts = ['{"a": {"User": "X", "user": "y"}, "b": {"n": 5}}', '{"b": [6, 7]}']
+    assert [list(row.values()) for row in read(spark, texts, **fields)] == [
+        ["X", "y", 1, 5, None, True],
+        [None, None, 2, None, 7, False],
+    ]
+
+
+def test_a_faulty_path_is_refused():
+    with pytest.raises(ValueError, match="not a JSON path"):
+        Text("a[first]")
+
+
 def test_a_lone_object_is_a_list_of_one(spark):
     values = ['[{"n": 1}, null, 5, {"n": 2.50}]', '{"n": 3}', "{}", "[]", '"x"', "null"]
     found = read(spark, [f'{{"a": {value}}}' for value in values], parts=Each("a", n=Text("n")))

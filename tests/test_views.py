@@ -1,5 +1,6 @@
 """The views on logs built by hand, and setting them up for SQL."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,8 +8,9 @@ import pytest
 
 from logloom.functions.json import Int, Text
 from logloom.ingest import UsageTable
-from logloom.messages import Kind
+from logloom.messages import COUNT, Kind
 from logloom.schema import SchemaError
+from logloom.session import temporary_settings
 from logloom.views import Message, attach_usage_log, create_views, events, message_view, requests
 from logloom.views.criteria import COUNT_QUERY_DETAIL
 from tests.builders import at, entry, log_of, rows_of
@@ -43,6 +45,20 @@ def test_count_queries_show_the_log_as_it_is(spark):
     ]
 
 
+@pytest.mark.parametrize("kind", COUNT.roles.values())
+def test_a_huge_request_is_joined_in_parts_with_the_same_result(spark, kind):
+    copies = [entry(kind, 3, request_id="hot") for _ in range(200)]
+    unreadable = [entry(Kind.COUNT_FAILED, 4, BROKEN, request_id="noisy") for _ in range(200)]
+    others = [*count_query("hot"), *count_query("noisy"), *count_query("calm", (kind, 5, {}))]
+    log = log_of(spark, *copies, *unreadable, *others)
+    split, whole = (replace(requests.COUNT_QUERY, part_rows=n).over(log) for n in (25, None))
+    assert rows_of(split) == rows_of(whole)
+
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = rows_of(split.selectExpr("request_id", "spark_partition_id() AS task").distinct())
+    assert len([task for request_id, task in tasks if request_id == "hot"]) > 1
+
+
 def test_a_lone_date_parameter_is_the_end_of_the_range(spark):
     dates = [{"Value": "x"}, {"Value": "2020-01-01T00:00:00-07:00"}, {"Value": "2021-01-01T00:00:00"}]
     contexts = [{"Parameters": dates[:count]} for count in (1, 2, 3)]
