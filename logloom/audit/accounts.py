@@ -7,7 +7,7 @@ from logloom.functions.aggregates import time_span
 from logloom.functions.times import day_of
 from logloom.messages import Kind
 from logloom.operators.graph import connected_components
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.operators.ordered import accumulate
 from logloom.plans.access import refusals
 from logloom.plans.entries import count_requests, entries, known
@@ -37,7 +37,7 @@ def refused_users(log: DataFrame) -> DataFrame:
     )
     logins = entries(log, Kind.LOGIN).selectExpr("lower(user_name) AS refused_user", "logged_at")
     admitted = (
-        join_aggregate(logins, refused, "refused_user")
+        skew_join(logins, refused, "refused_user")
         .where(F.col("logged_at") > F.col("first_refused_at"))
         .groupBy("refused_user")
         .agg(F.min("logged_at").alias("admitted_at"))
@@ -103,7 +103,7 @@ def linked_sessions(log: DataFrame) -> DataFrame:
     # Linking a connection's sessions to one of them connects the same sessions as all pairs do.
     connected = uses.where(known("connection_id"))
     hubs = connected.groupBy("connection_id").agg(F.min("session_id").alias("target"))
-    links = join_aggregate(connected, hubs, "connection_id")
+    links = skew_join(connected, hubs, "connection_id")
     links = links.selectExpr("session_id AS source", "target")
 
     components = connected_components(links).withColumnRenamed("node", "session_id")
@@ -118,4 +118,4 @@ def linked_sessions(log: DataFrame) -> DataFrame:
         F.count_distinct("user_key").alias("group_users"),
     )
     sessions = members.select("session_id", "label").distinct()
-    return join_aggregate(sessions, groups, "label").drop("label")
+    return skew_join(sessions, groups, "label").drop("label")

@@ -56,7 +56,8 @@ def _select_blocks(statement: str) -> Column:
     block = rf"\b(?=(select\b(?:[^\w()]++|(?!select\b)\w++|{group})*+))"
     sub_query = rf"(?=\([( ]*select\b){group}"
     blocks = F.regexp_extract_all(plain, F.lit(block), 1)
-    return F.array_distinct(F.transform(blocks, lambda text: F.regexp_replace(text, sub_query, "?")))
+    own_text = F.transform(blocks, lambda text: F.regexp_replace(text, sub_query, "?"))
+    return F.array_distinct(own_text)
 
 
 def _columns_of(blocks: DataFrame) -> DataFrame:
@@ -69,6 +70,7 @@ def _columns_of(blocks: DataFrame) -> DataFrame:
             F.regexp_extract(text, pattern, 2).alias("body"),
         )
 
+    clauses = F.transform(F.split("block", f"(?={_CLAUSE_KEYWORD})"), clause)
     from_clauses = F.filter("clauses", lambda each: each["keyword"].isin("from", "join"))
     from_list = F.array_join(from_clauses["body"], ",")
     sources = F.arrays_zip(
@@ -78,7 +80,7 @@ def _columns_of(blocks: DataFrame) -> DataFrame:
     references = F.regexp_extract_all("body", F.lit(f"{_ALL_COLUMNS}|{_NAMED_COLUMN}"), 0)
     owner, table = F.regexp_extract("reference", r"(.*)\.", 1), F.col("table_name")
     return (
-        blocks.withColumn("clauses", F.transform(F.split("block", f"(?={_CLAUSE_KEYWORD})"), clause))
+        blocks.withColumn("clauses", clauses)
         .select("block", sources.alias("sources"), F.inline("clauses"))
         .where(F.col("keyword").isin(*_USAGES))
         .withColumn("reference", F.explode(references))

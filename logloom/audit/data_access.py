@@ -7,7 +7,7 @@ from logloom.functions.aggregates import earliest
 from logloom.functions.json import Each, Int, Text, Uuid
 from logloom.functions.times import day_of
 from logloom.messages import Kind
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.operators.ordered import accumulate, as_of_join
 from logloom.plans.access import APPROVAL, NO_EXPIRY
 from logloom.plans.entries import entries, known
@@ -72,7 +72,7 @@ def export_provenance(log: DataFrame) -> DataFrame:
     )
     in_time = F.filter("fetched", lambda fetch: fetch["fetched_at"] <= F.col("logged_at"))
     exports = steps.where(F.col("dataset").isNull())
-    return join_aggregate(exports, datasets, "cohort_id", "left").select(
+    return skew_join(exports, datasets, "cohort_id", "left").select(
         *_ENTRY,
         "project",
         F.col("cohort.request_id").alias("cohort_request_id"),

@@ -9,9 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How the service writes a time. Group 1 is the clock, group 2 the offset from UTC, if any.
-TIME_PATTERN = (
-    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,7})?)(Z|[+-]\d\d:\d\d)?\z"
-)
+TIME_PATTERN = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,7})?)(Z|[+-]\d\d:\d\d)?\z"
 
 MILLIS_PER_HOUR = 3_600_000
 

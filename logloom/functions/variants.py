@@ -19,7 +19,7 @@ _STEP = re.compile(r"\[(?P<position>\d+)\]|\['(?P<quoted>[^']*)'\]|\.?(?P<key>[^
 _UP_TO_NUMBER = r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"|[^"\d-]+)*+)([\d-][\d.eE+-]*)'
 
 # A Unicode noncharacter, which tells wrapped numbers from a document's own strings.
-_NUMBER_MARK = "﷐"
+_NUMBER_MARK = chr(0xFDD0)
 
 
 def parse_path(text: str) -> Path:

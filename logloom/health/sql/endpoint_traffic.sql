@@ -1,6 +1,7 @@
 WITH routed AS (
     SELECT *, array_to_string(
-        [if(regexp_full_match(part, '[0-9]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'), '{id}', part)
+        [if(regexp_full_match(part, '[0-9]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'),
+            '{id}', part)
          FOR part IN string_split(rtrim(lower(split_part(request_path, '?', 1)), '/'), '/')],
         '/') AS route
     FROM timed WHERE request_path IS NOT NULL AND request_id IS NOT NULL

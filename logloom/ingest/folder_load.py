@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -173,11 +174,11 @@ class FolderLoad:
             stored = self.table.loaded_files().selectExpr("file_name", "size", "true AS is_stored")
             files = self._qualifying(self._source)
             files = files.join(stored.distinct(), ["file_name", "size"], "left")
-        files = files.withColumn("origin", F.lit("source"))
-        for copies in fetched:
-            files = files.join(copies.selectExpr("file_name", "'remote' AS via"), "file_name", "left")
-            files = files.withColumn("origin", F.coalesce("via", "origin")).drop("via")
-        return files
+        if fetched:
+            remote = reduce(DataFrame.union, fetched).selectExpr("file_name", "'remote' AS origin")
+            files = files.join(remote.distinct(), "file_name", "left")
+            return files.fillna({"origin": "source"})
+        return files.withColumn("origin", F.lit("source"))
 
     def _qualifying(self, folder: StoragePath, local: DataFrame | None = None) -> DataFrame:
         listing, archived = self._list(folder), self._list(self._archive)

@@ -19,7 +19,7 @@ from logloom.sources.scratch import write_scratch
 # Larger files are read in blocks by many tasks.
 WHOLE_FILE_BYTES = 64 * 2**20
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPENING = rf'\{{{WHITE_SPACE_PATTERN}*"Timestamp"{WHITE_SPACE_PATTERN}*:'
 # Text up to and including the next line feed or "}" behind which a record begins.
 _UP_TO_NEXT_RECORD = (

@@ -18,6 +18,7 @@ from logloom.ingest.records import (
 )
 from logloom.ingest.usage_table import UsageTable, days_of
 from logloom.messages import IGNORED_TEMPLATES
+from logloom.operators.joins import skew_join
 from logloom.sources.scratch import cached, checkpoint
 
 logger = logging.getLogger(__name__)
@@ -67,11 +68,13 @@ def merge_lines(
         lines = records.where(has_fate(LOADED))
         held = table.entries_on(days_of(lines))
         from_elsewhere = held.join(lines.select("entry_id"), "entry_id", "anti")
+        seen = from_elsewhere.select(event, F.lit(True).alias("seen")).distinct()
+        merged = held.selectExpr("entry_id", "true AS merged")
+        checked = lines.select("line_id", "entry_id", event).join(merged, "entry_id", "left")
         outcomes = checkpoint(
-            lines.select("line_id", "entry_id", event)
-            .join(held.selectExpr("entry_id", "true AS merged"), "entry_id", "left")
-            .join(from_elsewhere.select(event, F.lit(True).alias("seen")).distinct(), "event", "left")
-            .selectExpr("line_id", "event.*", "if(merged OR seen, 'present', 'inserted') AS outcome")
+            skew_join(checked, seen, "event", "left").selectExpr(
+                "line_id", "event.*", "if(merged OR seen, 'present', 'inserted') AS outcome"
+            )
         )
         table.append(lines.join(outcomes.where("outcome = 'inserted'"), "line_id", "semi"))
         table.quarantine(records.where(has_fate(REJECTED)))

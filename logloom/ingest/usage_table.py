@@ -118,7 +118,12 @@ class UsageTable:
 
     def quarantine(self, records: DataFrame) -> None:
         """Keep rejected records for repair, each one once."""
-        unseen = records.join(self.quarantined().select("entry_id"), "entry_id", "anti")
+        first, last = records.agg(F.min("file_name"), F.max("file_name")).first()
+        if first is None:
+            return
+        # Names begin with their day, so Parquet's statistics rule out most of the quarantine.
+        held = self.quarantined().where(F.col("file_name").between(first, last))
+        unseen = records.join(held.select("entry_id"), "entry_id", "anti")
         self._insert(self._quarantine, unseen.hint("rebalance", "file_name"))
 
     def note_loaded(self, files: DataFrame) -> None:

@@ -2,7 +2,8 @@
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,11 @@ PACKAGES = (
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job under its name, package by package."""
-    modules = (importlib.import_module(f"logloom.{package}.jobs") for package in PACKAGES)
+    return jobs_in(importlib.import_module(f"logloom.{package}.jobs") for package in PACKAGES)
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
     return {
         name: function
         for module in modules

@@ -12,8 +12,8 @@ def partition_usage_log(spark: SparkSession, data_dir: str, output: str | None =
     """Rewrite the usage table by message kind and day, and summarise the partitions."""
     target = ResultTable(spark, output or new_folder(spark, "partitioned_log"))
     kinds = read_table(spark, data_dir, "message_kinds")
-    rewrite.partition_log(usage_log(spark, data_dir), kinds, target)
-    return rewrite.partition_summary(target.read())
+    partitioned = rewrite.partition_log(usage_log(spark, data_dir), kinds, target)
+    return rewrite.partition_summary(partitioned)
 
 
 def remove_reloaded_entries(

@@ -15,8 +15,8 @@ logger = logging.getLogger(__name__)
 PARTITION_COLUMNS = ("event_kind", "log_date")
 
 
-def partition_log(log: DataFrame, message_kinds: DataFrame, target: ResultTable) -> None:
-    """Replace ``target`` with all entries, partitioned by kind and day.
+def partition_log(log: DataFrame, message_kinds: DataFrame, target: ResultTable) -> DataFrame:
+    """Replace ``target`` with all entries, partitioned by kind and day, and return it.
 
     Views and reports that are given this table read only the partitions of their own kinds. The
     new version is published only after its entry ids have been checked against the input's.
@@ -34,7 +34,7 @@ def partition_log(log: DataFrame, message_kinds: DataFrame, target: ResultTable)
             raise RuntimeError(f"Entries were lost or doubled: read {expected}, wrote {found}")
 
     # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-    target.replace(labelled.hint("rebalance", *PARTITION_COLUMNS), PARTITION_COLUMNS, verify)
+    return target.replace(labelled.hint("rebalance", *PARTITION_COLUMNS), PARTITION_COLUMNS, verify)
 
 
 def _fingerprint(log: DataFrame) -> tuple:
@@ -60,7 +60,7 @@ def distinct_entries(log: DataFrame) -> DataFrame:
 
 def remove_reloaded(log: DataFrame, target: ResultTable) -> int:
     """Replace ``target`` with the distinct entries, and return how many were left out."""
-    target.replace(distinct_entries(log))
-    removed = target.read().agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    kept = target.replace(distinct_entries(log))
+    removed = kept.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     logger.info("Removed %d reloaded entries", removed)
     return removed

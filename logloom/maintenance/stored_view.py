@@ -1,24 +1,28 @@
 """A stored copy of a request view that is kept current load by load."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logloom.operators.joins import skew_join
 from logloom.plans.entries import known, request_ids, template_filter
 from logloom.schema import USAGE_LOG
 from logloom.sources.journal import append_to_journal, matching
 from logloom.sources.results import ResultTable
 from logloom.sources.scratch import write_scratch
-from logloom.views import View
+from logloom.views.correlation import RequestView
 from logloom.views.requests import COUNT_QUERY
 
 
 class StoredView:
-    """The rows of a view from ``views.requests``, stored in ``folder``.
+    """The rows of a request view, stored in ``folder``.
 
     A request's messages may come in different loads and in any order. So the view's messages are
-    kept, and each load computes again just the requests that it touches.
+    kept by load, and each load computes again just the requests that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, view: View = COUNT_QUERY):
+    def __init__(self, spark: SparkSession, folder: str, view: RequestView = COUNT_QUERY):
         self._view = view
         self._journal = f"{folder}/messages"
         self._rows = ResultTable(spark, f"{folder}/rows", ["request_id"])
@@ -26,11 +30,31 @@ class StoredView:
     def refresh(self, load: DataFrame) -> None:
         """Take in newly loaded entries. Doing so again changes nothing."""
         templates = [message.template for message in self._view.messages.values()]
-        arrived = load.where(template_filter(templates, load.columns)).where(known("request_id"))
-        messages = append_to_journal(arrived.select(*USAGE_LOG), self._journal)
-        touched, _ = write_scratch(request_ids(arrived))
-        self._rows.upsert(self._view.over(matching(messages, touched)), touched)
+        wanted = load.where(template_filter(templates, load.columns)).where(known("request_id"))
+        load_id = f"load-{uuid.uuid4().hex}"
+        labelled = wanted.select(*USAGE_LOG, F.lit(load_id).alias("load_id"))
+        journal = append_to_journal(labelled, self._journal, ["load_id"])
+
+        is_new = F.col("load_id") == load_id
+        arrived = journal.where(is_new)
+        messages = arrived.unionByName(_earlier_messages(journal.where(~is_new), arrived))
+        self._rows.upsert(self._view.over(messages))
 
     def read(self) -> DataFrame:
         """What the view gives over all entries so far."""
         return self._rows.read()
+
+
+def _earlier_messages(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The other messages of the requests that have just arrived.
+
+    Few requests span loads. They are found from the history's request ids alone, and whole
+    messages are then read only from the loads that hold some.
+    """
+    held = history.select("request_id", "load_id")
+    continued, found = write_scratch(
+        skew_join(held, request_ids(arrived), "request_id", "semi"), loads=F.collect_set("load_id")
+    )
+    in_those_loads = history.where(F.col("load_id").isin(found["loads"]))
+    recalled = matching(in_those_loads, continued.select("request_id"))
+    return write_scratch(recalled.join(arrived.select("entry_id"), "entry_id", "anti"))[0]

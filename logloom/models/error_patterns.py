@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logloom.functions.aggregates import time_span
 from logloom.functions.json import Text, with_fields
 from logloom.functions.text import squeeze
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.sources.scratch import checkpoint
 
 FIELD = "<*>"
@@ -38,7 +38,7 @@ def _with_pattern(lines: DataFrame) -> DataFrame:
     )
     supports = words.groupBy(*place).agg(F.count("*").alias("support"))
     rated = (
-        join_aggregate(words, supports, place)
+        skew_join(words, supports, place)
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
         .withColumn("typical", F.expr("sort_array(words.support)[int(size(words) / 2)]"))

@@ -47,7 +47,8 @@ def recommend_concepts(log: DataFrame, test_from: date, count: int = 10) -> Eval
     )
 
     overall = used.groupBy("concept_id").agg((F.count("*") / figures["rows"]).alias("score"))
-    suggested, _ = write_scratch(_suggest(users, _segment_scores(users, used, overall), used, count))
+    scores = _segment_scores(users, used, overall)
+    suggested, _ = write_scratch(_suggest(users, scores, used, count))
     everyone = {"segment": F.lit(0)}
     popular = _suggest(users.withColumns(everyone), overall.withColumns(everyone), used, count)
 
@@ -63,7 +64,7 @@ def _segment_scores(users: DataFrame, used: DataFrame, overall: DataFrame) -> Da
     Every segment gets one further, average user, so that it ranks all concepts.
     """
     votes = used.join(users, "user_name").selectExpr("segment", "concept_id", "1D AS score")
-    average_user = overall.selectExpr("*", f"explode(sequence(0, {_TASTE_SEGMENTS - 1})) AS segment")
+    average_user = overall.withColumn("segment", F.explode(F.lit(list(range(_TASTE_SEGMENTS)))))
     sizes = users.groupBy("segment").agg((F.count("*") + 1).alias("voters"))
     return (
         votes.unionByName(average_user)

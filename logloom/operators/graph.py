@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.session import temporary_settings
 from logloom.sources.scratch import cached, write_scratch
 
@@ -73,7 +73,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         renaming = chosen.selectExpr("node", "first.name AS component")
         renamings.append(renaming)
         for end in ("source", "target"):
-            links = join_aggregate(links.withColumnRenamed(end, "node"), renaming, "node")
+            links = skew_join(links.withColumnRenamed(end, "node"), renaming, "node")
             links = links.drop("node").withColumnRenamed("component", end)
 
     components = links.selectExpr("source AS node", "target AS component")

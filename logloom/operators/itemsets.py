@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.sources.scratch import write_scratch
 
 # How many of a basket's items one row combines with the items after them.
@@ -31,7 +31,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     """
     if min_baskets > 1:
         common = item_counts(members).where(F.col("baskets") >= min_baskets)
-        members = join_aggregate(members, common, "item", "semi")
+        members = skew_join(members, common, "item", "semi")
     no_items = F.slice(F.array("item"), 1, 0)
     members = members.select("basket", no_items.alias("prefix"), "item", F.lit(1).alias("weight"))
 

@@ -1,17 +1,15 @@
-"""Joining many rows to one aggregated row per key."""
+"""A join in which Spark is free to split hot keys."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
 
-from pyspark.sql import DataFrame
 
-
-def join_aggregate(
-    rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str], how: str = "inner"
+def skew_join(
+    rows: DataFrame, keyed: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table that was just grouped by the join key, with hot keys split.
+    """Join ``rows`` to a table that has just been grouped or joined by the same key.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle. It would read the aggregate where it lies, and leave all of the key's rows in one
-    task. Passing the aggregate through a generator makes Spark shuffle that small side afresh.
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
+    It would use ``keyed`` where it lies, and leave all of the key's rows in one task. Passing
+    ``keyed`` through a generator makes Spark shuffle that smaller side afresh.
     """
-    return rows.join(aggregate.selectExpr("inline(array(struct(*)))"), on, how)
+    return rows.join(keyed.selectExpr("inline(array(struct(*)))"), on, how)

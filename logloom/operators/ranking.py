@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.operators.ordered import accumulate
 
 
@@ -37,4 +37,4 @@ def exact_percentiles(
         return F.min(F.when(F.col("_covered") * 100 >= F.col("_size") * percent, F.col(value)))
 
     named = [percentile(percent).alias(name) for name, percent in percents.items()]
-    return join_aggregate(walked, sizes, list(keys)).groupBy(*keys).agg(*named)
+    return skew_join(walked, sizes, list(keys)).groupBy(*keys).agg(*named)

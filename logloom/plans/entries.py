@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.json import Field, with_fields
 from logloom.functions.text import sql_list, sql_string
 from logloom.messages import KIND_OF_TEMPLATE, TEMPLATES, Kind
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 
 
 def template_filter(templates: Sequence[str], table_columns: Sequence[str]) -> str:
@@ -53,7 +53,7 @@ def request_ids(messages: DataFrame) -> DataFrame:
 def flag_requests(rows: DataFrame, messages: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: whether any of ``messages`` belongs to the row's request."""
     flags = request_ids(messages).withColumn(name, F.lit(True))
-    return join_aggregate(rows, flags, "request_id", "left").fillna({name: False})
+    return skew_join(rows, flags, "request_id", "left").fillna({name: False})
 
 
 def count_requests(log: DataFrame, key: str, kinds: Mapping[str, Kind]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.profiling import integrity, properties, schema_catalog, templates
+from logloom.profiling import completeness, integrity, properties, schema_catalog, templates
 from logloom.sources.tables import read_table, usage_log
 
 
@@ -40,3 +40,17 @@ def request_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts, ids and flags that do not fit their declared type."""
     return integrity.unconvertible_values(usage_log(spark, data_dir, spread=True))
+
+
+def lifted_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each lifted column is filled, and whether it agrees with the properties."""
+    return completeness.lifted_column_quality(usage_log(spark, data_dir, spread=True))
+
+
+def missing_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a server has no log file in the source, remote or archive folder."""
+    source, remote, archived = (
+        read_table(spark, data_dir, name).select("file_name")
+        for name in ("source_files", "remote_files", "archived_files")
+    )
+    return completeness.missing_days(source.union(remote).union(archived))

@@ -15,7 +15,9 @@ _TEMPLATE_TOKEN = r"\{\{|\}\}|" + _HOLE + r"|[^{}]+|[{}]"
 def flatten_properties(log: DataFrame) -> DataFrame:
     """One row per top-level property that has no column of its own, with type and value."""
     not_lifted = f"key NOT IN ({sql_list(LIFTED_KEYS.values())})"
-    members = Members(only=not_lifted, json_type=JsonType(), text_value=Text(), element_count=Size())
+    members = Members(
+        only=not_lifted, json_type=JsonType(), text_value=Text(), element_count=Size()
+    )
     return (
         with_fields(log, "properties_json", {"members": members})
         .select("entry_id", "message_template", F.explode("members"))

@@ -7,7 +7,8 @@ WITH tokens AS (
 filled AS (
     SELECT *, nullif(regexp_extract(token, '^\{@?(\w+)', 1), '') AS name,
            json_extract(doc, '$.' || name) AS value,
-           json_extract(try_cast(renderings_json AS JSON), '$.' || name || '[0].Rendering') AS shown,
+           json_extract(try_cast(renderings_json AS JSON),
+                        '$.' || name || '[0].Rendering') AS shown,
            CASE WHEN token IN ('{{', '}}') THEN token[1]
                 ELSE coalesce(if(token LIKE '%:%', json_text(shown, ''), NULL),
                               json_text(value, ''), token) END AS text

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from logloom.operators.joins import skew_join
+
 
 def append_to_journal(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append ``rows``, and return all rows so far with any repeats still among them."""
@@ -18,4 +20,4 @@ def append_to_journal(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
 def matching(journal: DataFrame, keys: DataFrame) -> DataFrame:
     """The messages that match a row of ``keys``, each one once."""
-    return journal.join(keys, keys.columns, "semi").dropDuplicates(["entry_id"])
+    return skew_join(journal, keys.distinct(), keys.columns, "semi").dropDuplicates(["entry_id"])

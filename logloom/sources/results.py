@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logloom.operators.joins import skew_join
 from logloom.sources.paths import StoragePath
 from logloom.sources.scratch import new_folder
 
@@ -44,9 +45,9 @@ class ResultTable:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make ``rows`` the whole table, unless ``verify`` raises on what was written."""
-        self._write(rows, _FULL, partition_by, verify)
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return it, unless ``verify`` raises on the files."""
+        return self._write(rows, _FULL, partition_by, verify)
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Replace all rows of the keys in ``rows``; other keys in ``touched`` lose theirs.
@@ -58,11 +59,11 @@ class ResultTable:
         if touched is not None:
             removals = touched.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(self._next_version())), _CHANGES)
+        written = self._write(changes.withColumn("_version", F.lit(self._next_version())), _CHANGES)
         _, changed = self._current()
         if len(changed) >= self._max_changes:
             self.replace(self.read())
-        return self._scan(changed[-1:]).select(*self.key)
+        return written.select(*self.key)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, those that match a row of it in some key columns."""
@@ -75,10 +76,16 @@ class ResultTable:
         rows = changes.where(~F.col("_removed")).drop("_removed")
         if full:
             rows = rows.unionByName(self._scan(full, only).withColumn("_version", F.lit(0)))
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        superseded = [F.col(f"kept.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        superseded.append(F.col("kept._version") < F.col("new._version"))
-        return rows.alias("kept").join(newest.alias("new"), superseded, "anti").drop("_version")
+        newest = changes.groupBy(F.struct(*self.key).alias("_key")).agg(
+            F.max("_version").alias("_newest")
+        )
+        superseded = [F.struct(*self.key) == F.col("_key"), F.col("_version") < F.col("_newest")]
+        return skew_join(rows, newest, superseded, "anti").drop("_version")
+
+    def snapshot_folder(self) -> str | None:
+        """The plain Parquet folder of the current rows, if no upsert has followed its writing."""
+        full, changed = self._current()
+        return f"{self._folder}/{full[0]}" if full and not changed else None
 
     def obsolete_folders(self) -> list[str]:
         """Published folders that no new reader needs, for a retention job to clear."""
@@ -99,7 +106,7 @@ class ResultTable:
         declared = json.loads((self._folder / f"{names[-1]}/_schema.json").read_text())
         reader = self.spark.read.schema(StructType.fromJson(declared))
         rows = reader.parquet(*(f"{self._folder}/{name}" for name in names))
-        return rows if only is None else rows.join(only, only.columns, "semi")
+        return rows if only is None else rows.join(only.distinct(), only.columns, "semi")
 
     def _write(
         self,
@@ -107,18 +114,18 @@ class ResultTable:
         content: str,
         partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    ) -> DataFrame:
         name = f"{self._next_version():010d}-{content}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/{name}")
         (self._folder / f"{name}/_schema.json").create(rows.schema.json())
+        written = self._scan([name])
         if verify is not None:
-            verify(self._scan([name]))
+            verify(written)
         (self._markers / name).create()
+        return written
 
 
 def publish(rows: DataFrame, folder: str | None, purpose: str = "result") -> DataFrame:
     """Store ``rows`` as the table in ``folder``, or else in a new one, and read them back."""
     spark = rows.sparkSession
-    table = ResultTable(spark, folder or new_folder(spark, purpose))
-    table.replace(rows)
-    return table.read()
+    return ResultTable(spark, folder or new_folder(spark, purpose)).replace(rows)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom import schema
 from logloom.session import configure
 from logloom.sources.paths import StoragePath
+from logloom.sources.results import ResultTable
 
 TABLES = {
     "usage_log": schema.USAGE_LOG,
@@ -24,6 +25,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table's rows lie, also if a maintenance job has published it in versions."""
+    path = table_path(data_dir, name)
+    return ResultTable(spark, path).snapshot_folder() or path
+
+
 def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the table is a single file that one task could read."""
     return StoragePath(spark, table_path(data_dir, name)).is_file_below(_SMALL_FILE_BYTES)
@@ -36,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     cores; larger ones are never shuffled for this.
     """
     reader = configure(spark).read.schema(schema.ddl(TABLES[name]))
-    table = reader.parquet(table_path(data_dir, name))
+    table = reader.parquet(current_path(spark, data_dir, name))
     if spread and is_small(spark, data_dir, name):
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import latest
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.plans.entries import known
 from logloom.plans.saved_queries import deletes, save_attempts, save_failures
 from logloom.sources.journal import append_to_journal
@@ -44,8 +44,8 @@ def _only(events: DataFrame, event: str) -> DataFrame:
 def _catalog(journal: DataFrame, queries: DataFrame) -> DataFrame:
     """The catalog's rows for some queries. Repeats in the journal make no difference to them."""
     failed = _only(journal, "failure").select("request_id").distinct()
-    events = join_aggregate(journal, queries, "query_id", "semi")
-    events = join_aggregate(events, failed, "request_id", "anti")
+    events = skew_join(journal, queries, "query_id", "semi")
+    events = skew_join(events, failed, "request_id", "anti")
     is_save = F.col("event") == "save"
     return (
         events.groupBy("query_id")

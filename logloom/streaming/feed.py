@@ -36,7 +36,7 @@ class FeedHealth(Monitor):
                 F.count_if(has_fate(REJECTED)).alias("rejected"),
                 F.count_if(has_fate(IGNORED)).alias("ignored"),
                 F.count_if(is_late).alias("late_lines"),
-                (F.coalesce(F.max("line_no"), F.lit(0)) - F.count("line_no")).alias("missing_lines"),
+                F.expr("coalesce(max(line_no), 0) - count(line_no)").alias("missing_lines"),
                 F.max("logged_at").alias("newest_logged_at"),
             )
         )

@@ -35,7 +35,7 @@ class Monitor(ABC):
         self.table.upsert(batch)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` from where the last run stopped: at every ``interval``, or just once."""
+        """Follow ``stream`` from where the last run stopped: at every ``interval``, or once."""
         changes = self.changes(stream)
         return run_batches(changes, self.store, f"{self.folder}/progress", interval=interval)
 

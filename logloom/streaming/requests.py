@@ -9,6 +9,7 @@ from logloom.functions.aggregates import earliest
 from logloom.functions.json import Case, Int, Text
 from logloom.functions.times import elapsed_millis, week_of
 from logloom.messages import COUNT, END_ROLES, Kind
+from logloom.operators.joins import skew_join
 from logloom.plans.entries import entries, known
 from logloom.plans.runs import first_time, has_role, request_messages
 from logloom.sources.journal import append_to_journal, matching
@@ -95,11 +96,12 @@ class FinishedCountQueries(Monitor):
         def in_time(role: str) -> str:
             return f"{role}.logged_at BETWEEN start.logged_at AND start.logged_at + {self.horizon}"
 
+        begun = in_role("start", Kind.COUNT_START).join(
+            in_role("detail", Kind.COUNT_SQL), "request_id"
+        )
+        endings = in_role("ending", Kind.COUNT_COMPLETE, Kind.COUNT_FAILED)
         return (
-            in_role("start", Kind.COUNT_START)
-            .join(in_role("detail", Kind.COUNT_SQL), "request_id")
-            .where(in_time("detail"))
-            .join(in_role("ending", Kind.COUNT_COMPLETE, Kind.COUNT_FAILED), "request_id")
+            skew_join(endings, begun.where(in_time("detail")), "request_id")
             .where(in_time("ending"))
             .withColumn(
                 "duration_ms", elapsed_millis(F.col("detail.logged_at"), F.col("ending.logged_at"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import epoch_micros
 from logloom.messages import ACTIONS, Kind
-from logloom.operators.joins import join_aggregate
+from logloom.operators.joins import skew_join
 from logloom.operators.ordered import accumulate
 from logloom.plans.entries import entries, known
 
@@ -30,7 +30,7 @@ def session_funnel(log: DataFrame, stages: Sequence[Kind] = FUNNEL) -> DataFrame
     progress = reached.withColumn("stage_no", F.lit(1))
     for stage_no, kind in enumerate(stages[1:], start=2):
         reached = (
-            join_aggregate(entries(log, kind), reached, "session_id")
+            skew_join(entries(log, kind), reached, "session_id")
             .where(F.col("logged_at") > F.col("reached_at"))
             .groupBy("session_id", "entered_at")
             .agg(F.min("logged_at").alias("reached_at"))
@@ -56,7 +56,8 @@ def action_transitions(log: DataFrame) -> DataFrame:
     actions = entries(log.where(known("session_id", "logged_at")), *ACTIONS)
     # The distinct step leaves each action once, and one closing step per session.
     steps = actions.selectExpr(
-        "session_id", "stack(2, false, logged_at, event_kind, true, NULL, 'end') AS (last, at, kind)"
+        "session_id",
+        "stack(2, false, logged_at, event_kind, true, NULL, 'end') AS (last, at, kind)",
     ).distinct()
     walked = accumulate(
         steps, ["session_id"], ["last", "at", "kind"], previous={"before": F.col("kind")}

@@ -29,7 +29,7 @@ class RequestView(View):
     part_rows: int | None = 100_000
 
     def sql(self, table: str, table_columns: Sequence[str]) -> str:
-        tables = {role: message.sql(table, table_columns) for role, message in self.messages.items()}
+        tables = {role: each.sql(table, table_columns) for role, each in self.messages.items()}
         key = "request_id"
         if self.part_rows:
             in_parts = {role: self._in_parts(role, query) for role, query in tables.items()}

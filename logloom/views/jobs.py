@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.json import Flag, Int, Text
-from logloom.sources.tables import is_small, table_path, usage_log
+from logloom.sources.tables import current_path, is_small, usage_log
 from logloom.views import criteria, events, registry, requests
 from logloom.views.correlation import RequestView
 from logloom.views.declaration import Message, message_view
@@ -27,14 +27,14 @@ REQUEST_SERVED = message_view(
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the usage table and its eleven views for SQL, and summarise what each view shows."""
-    registry.attach_usage_log(spark, table_path(data_dir, "usage_log"))
+    registry.attach_usage_log(spark, current_path(spark, data_dir, "usage_log"))
     registry.create_views(spark)
     return registry.summarise_views(spark, (view.name for view in registry.STANDARD_VIEWS))
 
 
 def custom_message_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a declared view beside the standard ones: served requests with status and time taken."""
-    registry.attach_usage_log(spark, table_path(data_dir, "usage_log"))
+    registry.attach_usage_log(spark, current_path(spark, data_dir, "usage_log"))
     REQUEST_SERVED.create(spark, "usage_log")
     return spark.table(REQUEST_SERVED.name)
 

@@ -18,7 +18,8 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -64,7 +65,7 @@ def assert_matches_sql(job: Callable, result: DataFrame, data_dir: str) -> None:
 
 
 def _types(table: pa.Table) -> dict[str, str]:
-    return {
-        field.name: f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type)
-        for field in table.schema
-    }
+    def type_name(kind: pa.DataType) -> str:
+        return f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind)
+
+    return {field.name: type_name(field.type) for field in table.schema}

@@ -23,11 +23,12 @@ _SCRIPTS = [
     [Kind.LOGIN, _SERVED],
     [Kind.UNAUTHORIZED] * 5,
     [Kind.CONCEPT_CHILDREN, Kind.REDCAP_EXPORT, Kind.QUERY_DELETE],
-    [None, "", "{{Error}} {@Error} {Terms:l} {} {", " cte sqlstatement:{sql}", IGNORED_TEMPLATES[0]],
+    [None, "", "{{Id}} {@Error} {Terms:l} {} {", " cte sqlstatement:{sql}", IGNORED_TEMPLATES[0]],
 ]
 _TEXTS = ["a b", " A\tB ", "", "{", '{"a": 1}', "[]", "größe", 7, 1.5, True, None, [1], {"a": 1}]
 _NUMBERS = [0, 3, 5, 12, 14, 900, "12", "007", -4, 2**31, "n/a", "", " 5", 12.5, None, [5]]
 _FLAGS = [True, False, 1, 0, "true", "0", "True", 2, None]
+_URNS = ["urn:portal:query:{}:h", "urn:portal:query:{}", "x urn:portal:query: {}:a:b"]
 _TIMES = [
     "2024-03-10T02:30:00",
     "2024-03-09T23:59:59.9999999-05:00",
@@ -104,7 +105,7 @@ class _Maker:
             "Shape": self.pick(_TEXTS),
             "CompiledQuery": self.pick(_STATEMENTS),
             "Parameters": [{"Value": self.pick(_TIMES)} for _ in range(self.random.randrange(4))],
-            "DatasetQuery": {"Name": self.pick(["n", "m", None]), "Category": self.pick(["c", None])},
+            "DatasetQuery": {key: self.pick(["a", "b", None]) for key in ("Name", "Category")},
         }
 
     def attestation(self) -> dict:
@@ -112,7 +113,7 @@ class _Maker:
         return {"IsIdentified": self.pick([True, *_FLAGS]), "Documentation": document}
 
     def properties(self, kind: str | None) -> dict:
-        urn = self.pick(["urn:portal:query:{}:h", "urn:portal:query:{}", "x urn:portal:query: {}:a:b"])
+        urn = self.pick(_URNS)
         numbers = ("Patients", "Records", "Exported", "Total", "Status", "Elapsed")
         return {
             **{name: self.pick(_NUMBERS) for name in numbers},
@@ -158,7 +159,8 @@ class _Maker:
         return entries
 
     def record(self, entry: dict) -> str:
-        lifted = {key: entry.get(name, self.pick([" ", " ", 5])) for name, key in LIFTED_KEYS.items()}
+        filler = self.pick([" ", "\u00a0", 5])
+        lifted = {key: entry.get(name, filler) for name, key in LIFTED_KEYS.items()}
         time = f"{entry.get('logged_at', self.time()).isoformat()}{self.pick(['', 'Z', '-00:30'])}"
         members = {
             "Timestamp": self.pick([time] * 12 + _TIMES[:4] + [5]),
@@ -177,18 +179,17 @@ def write_tables(folder: Path, requests: int, seed: int = 1) -> str:
     make.random.shuffle(entries)
     records = [make.record(entry) for entry in entries]
 
+    def file(number: int) -> dict:
+        day, ending = make.pick(["09", "09", "10"]), make.pick([".log"] * 5 + [".LOG", ".log.tmp"])
+        head, gap = make.pick(["", "\ufeff", "# opened\n", "\n\n"]), make.pick(["", "\n", "\r\n"])
+        return {
+            "file_name": f"api-202411{day}-{number}{ending}",
+            "modified_at": make.time(),
+            "file_text": head + gap.join(make.random.sample(records, make.pick([0, 90]))),
+        }
+
     def files(count: int) -> list[dict]:
-        endings = [".log"] * 5 + [".LOG", ".log.tmp"]
-        names = {f"api-202411{make.pick(['09', '09', '10'])}-{n}{make.pick(endings)}" for n in range(count)}
-        return [
-            {
-                "file_name": name,
-                "modified_at": make.time(),
-                "file_text": make.pick(["", "﻿", "# opened\n", "\n\n"])
-                + make.pick(["", "\n", "\r\n"]).join(make.random.sample(records, make.pick([0, 90]))),
-            }
-            for name in sorted(names)
-        ]
+        return [file(number) for number in range(count)]
 
     lines = [
         {

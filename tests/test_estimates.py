@@ -1,7 +1,6 @@
 """Sketches, samples and iterated scores stay within their bounds of the exact answers."""
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -40,7 +39,8 @@ def test_active_users(spark, data_dir):
 
 
 def test_latency_quantiles(spark, data_dir):
-    durations = dict(exact_rows("SELECT family, list(duration_ms) FROM timed_runs GROUP BY 1", data_dir))
+    query = "SELECT family, list(duration_ms) FROM timed_runs GROUP BY family"
+    durations = dict(exact_rows(query, data_dir))
     found = rows_of(approx_latency_quantiles(spark, data_dir))
     assert len(found) == 6 * len(durations)
     for family, percentile, runs, duration in found:
@@ -52,7 +52,8 @@ def test_latency_quantiles(spark, data_dir):
 
 def assert_frequent_terms(found, counts):
     total = sum(counts.values())
-    assert {term for term, count in counts.items() if count >= 0.002 * total} <= {r[0] for r in found}
+    required = {term for term, count in counts.items() if count >= 0.002 * total}
+    assert required <= {row[0] for row in found}
     for term, estimate, reported_total in found:
         assert reported_total == total and counts[term] >= 0.001 * total
         assert abs(estimate - counts[term]) <= 0.001 * total
@@ -71,7 +72,7 @@ def test_top_search_terms(spark, data_dir):
 
 
 def test_top_search_terms_with_more_terms_than_counters(spark):
-    counts = {f"rare {number}": 1 for number in range(40_000)} | {"hot": 20_000, "in": 121, "out": 59}
+    counts = {f"rare {n}": 1 for n in range(40_000)} | {"hot": 20_000, "in": 121, "out": 59}
     terms = [term for term, count in counts.items() for _ in range(count)][::-1]
     log = log_of(spark, *(entry(Kind.HINTS_SEARCH, 0, {"Terms": term}) for term in terms))
     assert_frequent_terms(rows_of(frequent_terms(log)), counts)
@@ -100,7 +101,8 @@ def test_concept_centrality(spark, data_dir):
     weights = np.zeros((len(index), len(index)))
     for first, second, queries in links:
         weights[index[first], index[second]] = queries
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), np.ones(len(index)))
+    walk = np.eye(len(index)) - 0.85 * weights / weights.sum(0)
+    exact = np.linalg.solve(walk, np.ones(len(index)))
 
     found = rows_of(concept_centrality(spark, data_dir))
     assert [row[:2] for row in found] == list(zip(index, (weights > 0).sum(0)))

@@ -39,7 +39,7 @@ UUID = "ABCDEF00-0000-0000-0000-00000000000A"
 
 READINGS = {
     Text: {
-        r'"a\\b é\n"': "a\\b é\n",
+        json.dumps("a\\b é\n"): "a\\b é\n",
         '""': "",
         r'"{\"a\": 1}"': '{"a": 1}',
         "true": "true",

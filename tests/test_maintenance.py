@@ -15,12 +15,12 @@ from tests.plans import plan_of
 
 def test_partitioning_again_replaces_and_lets_views_prune(spark, tmp_path, empty_data):
     log = log_of(spark, entry(Kind.REDCAP_EXPORT), entry(Kind.LOGIN), entry(None, None))
-    target = ResultTable(spark, str(tmp_path))
+    target = ResultTable(spark, str(tmp_path / "usage_log.parquet"))
     for _ in range(2):
         rewrite.partition_log(log, read_table(spark, empty_data, "message_kinds"), target)
     assert rows_of(target.read(), *log.columns) == rows_of(log)
 
-    exports = events.EXPORT_REDCAP.over(target.read())
+    exports = events.EXPORT_REDCAP.over(usage_log(spark, str(tmp_path)))
     assert exports.count() == 1
     assert "redcap_export" in plan_of(exports).partition("PartitionFilters")[2].splitlines()[0]
 

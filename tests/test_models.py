@@ -74,7 +74,9 @@ def test_failures_get_higher_risks(spark, large_data, tmp_path):
 
 
 @pytest.mark.parametrize("train", [query_outcomes.train_runtime, query_outcomes.train_failure])
-@pytest.mark.parametrize("ends", [[], [Kind.COUNT_COMPLETE], [Kind.COUNT_FAILED, Kind.COUNT_COMPLETE]])
+@pytest.mark.parametrize(
+    "ends", [[], [Kind.COUNT_COMPLETE], [Kind.COUNT_FAILED, Kind.COUNT_COMPLETE]]
+)
 def test_few_and_alike_examples_still_give_finite_predictions(spark, tmp_path, train, ends):
     def query(day, end):
         steps = {Kind.COUNT_START: 0, Kind.COUNT_SQL: 1, end: 2 + day}
@@ -121,7 +123,7 @@ def test_suggestions_beat_the_most_popular_concepts(spark, large_data, tmp_path)
 
 def test_with_few_concepts_all_unused_ones_are_suggested(spark):
     used = {"ann": (1, 2, 3), "bo": (1,), "cy": (1, 2)}
-    starts = [entry(Kind.COUNT_START, 0, cohort(*ids), user_name=user) for user, ids in used.items()]
+    starts = [entry(Kind.COUNT_START, 0, cohort(*ids), user_name=who) for who, ids in used.items()]
     suggested = recommend_concepts(log_of(spark, *starts), jobs.TEST_FROM).rows
     expected = [("bo", 1, uuid_of(2)), ("bo", 2, uuid_of(3)), ("cy", 1, uuid_of(3))]
     assert rows_of(suggested, "user_name", "place", "concept_id") == expected
@@ -135,7 +137,7 @@ def test_segments_explain_much_of_the_spread(spark, large_data, tmp_path):
         """,
         large_data,
     )
-    profiles = np.array([[kinds.count(kind) / len(kinds) for kind in ACTIONS] for _, kinds in counts])
+    profiles = np.array([[did.count(kind) / len(did) for kind in ACTIONS] for _, did in counts])
     found = rows_of(jobs.cluster_user_profiles(spark, large_data, str(tmp_path)))
     assert [row[:2] for row in found] == [(user, len(kinds)) for user, kinds in counts]
 
@@ -180,7 +182,11 @@ def test_the_forecast_beats_the_mean(spark, large_data, tmp_path):
 def test_the_forecast_repeats_a_steady_week_and_never_looks_ahead(spark):
     week = [3, 1, 2, 2, 1, 0, 0]
     loads = week * 3 + [9]
-    requests = [entry("x", d * DAY, request_id=str(n)) for d, k in enumerate(loads) for n in range(k)]
+    requests = [
+        entry("x", day * DAY, request_id=str(number))
+        for day, load in enumerate(loads)
+        for number in range(load)
+    ]
     found = rows_of(forecast_load(log_of(spark, *requests), date(2024, 9, 23), 7).rows)
     assert [row[1] for row in found] == [9, 0, 0, 0, 0, 0, 0]
     assert [row[2] for row in found] == pytest.approx(week)

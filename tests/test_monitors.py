@@ -35,7 +35,8 @@ def feed(spark, tmp_path):
 
 def test_level_counts_take_in_late_entries(feed):
     feed(streaming.LevelCounts, entry("x", 5, log_level="ERROR"), entry("x", 864_000))
-    monitor = feed(streaming.LevelCounts, entry("x", log_level="Error"), entry("x", None), crash=True)
+    late = [entry("x", log_level="Error"), entry("x", None)]
+    monitor = feed(streaming.LevelCounts, *late, crash=True)
     assert rows_of(monitor.read()) == [
         (at(0), None, "error", 2, at(5)),
         (at(864_000), None, None, 1, at(864_000)),
@@ -70,7 +71,8 @@ def test_a_timely_end_that_arrives_late_withdraws_the_alert(feed):
     ends = {"timely": 10, "late": 10.000001, "unknown": 50}
     ended = [entry(Kind.COUNT_FAILED, time, request_id=name) for name, time in ends.items()]
     alerts = feed(streaming.StalledRequests, *ended, crash=True).read()
-    assert rows_of(alerts, "request_id", "state") == [("late", "ended_late"), ("never", "never_ended")]
+    states = dict(rows_of(alerts, "request_id", "state"))
+    assert states == {"late": "ended_late", "never": "never_ended"}
 
 
 def test_messages_match_across_batches_and_weeks(feed):

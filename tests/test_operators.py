@@ -25,7 +25,8 @@ def any_slices(request, spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_accumulate_does_not_depend_on_the_slices(spark, any_slices, keys):
     pick = random.Random(1).choice
-    rows = [(n, pick(["hot", "hot", "a", "z", None]), pick([None] * 9 + [-2, 5])) for n in range(300)]
+    names, values = ["hot", "hot", "a", "z", None], [None] * 9 + [-2, 5]
+    rows = [(position, pick(names), pick(values)) for position in range(300)]
     totals, seen, expected = Counter(), {}, []
     for position, key, value in rows:
         group = key if keys else None
@@ -90,7 +91,8 @@ def distances_from(start, links):
 
 
 def test_shortest_paths_through_chains_cycles_and_shortcuts(spark):
-    links = [(n, n + 1) for n in range(21)] + [(3, 6), (12, 10), (30, 30), (0, 1), (40, 41), (41, 40)]
+    links = [(n, n + 1) for n in range(21)]
+    links += [(3, 6), (12, 10), (30, 30), (0, 1), (40, 41), (41, 40)]
     expected = {
         (start, end, distance)
         for start, _ in links
@@ -141,5 +143,6 @@ def test_frequent_sets_with_long_and_equal_baskets(spark, min_baskets, max_size)
         for items in combinations(sorted(basket), size)
     )
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_sets(spark.createDataFrame(rows, "basket int, item int"), min_baskets, max_size)
+    members = spark.createDataFrame(rows, "basket int, item int")
+    found = frequent_sets(members, min_baskets, max_size)
     assert rows_of(found) == sorted((list(i), n) for i, n in counts.items() if n >= min_baskets)

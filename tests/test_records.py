@@ -15,6 +15,7 @@ from tests.builders import line, lines_of, record, rows_of
 TRICKY = record(Sql='x}{ "{" }{"Timestamp":1} größe', Probes=[{"Timestamp": 1}, {"Timestamp": 2}])
 INDENTED = json.dumps(json.loads(TRICKY), indent=2)
 CUT_OFF = record()[:40]
+MARK = "\N{BYTE ORDER MARK}"
 
 
 def framed(spark, text):
@@ -25,7 +26,7 @@ def framed(spark, text):
 @pytest.mark.parametrize("gap", ["", "\n", "\r\n", " \t\n\n  "])
 def test_records_come_back_whatever_lies_between_them(spark, gap):
     records = [TRICKY, INDENTED, record(), record()]
-    assert framed(spark, f"﻿{gap}{gap.join(records)}{gap}") == list(enumerate(records, 1))
+    assert framed(spark, MARK + gap + gap.join(records) + gap) == list(enumerate(records, 1))
 
 
 def test_framing_recovers_after_damage(spark):
@@ -37,13 +38,13 @@ def test_framing_recovers_after_damage(spark):
 def test_large_files_give_the_same_records_in_blocks_as_whole(spark, tmp_path, block_bytes):
     pick = random.Random(block_bytes).choice
     parts = ['{"Timestamp":1}', '{ "Timestamp"\n:', "{", "}", "\n", "\r\n ", "é", '"Timestamp":']
-    texts = ["", "{", " \n", "﻿", "﻿{", "\n{", f"\n\n{record()}\n{{", f"  {{x}}{record()}"]
+    texts = ["", "{", " \n", MARK, MARK + "{", "\n{", f"\n\n{record()}\n{{", f"  {{x}}{record()}"]
     texts += ["".join(pick(parts) for _ in range(30)) for _ in range(12)] + [INDENTED * 2]
     sizes, expected = {}, []
     for number, text in enumerate(texts):
         path = tmp_path / f"{number:02d} a+b%20[1].log"
         sizes[str(path)] = path.write_bytes(text.encode())
-        marked = re.sub(r'(\n|\}\s*)(?=\{\s*"Timestamp"\s*:)', "\\1\0", text.removeprefix("﻿"))
+        marked = re.sub(r'(\n|\}\s*)(?=\{\s*"Timestamp"\s*:)', "\\1\0", text.removeprefix(MARK))
         pieces = filter(None, map(str.strip, marked.split("\0")))
         expected += [(path.name, *numbered) for numbered in enumerate(pieces, 1)]
 
@@ -79,8 +80,8 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
 
 def test_a_record_becomes_an_entry(spark):
     time = "2024-03-10T02:00:00.1234569-00:30"
-    text = record("{Only}", time, User=" ann ", SessionId="  ", ActionId=7, requestid="r")
-    columns = ["logged_at", "message_template", "user_name", "session_id", "action_id", "request_id"]
+    text = record("{Only}", time, User=" ann ", SessionId=" \xa0", ActionId=7, requestid="r")
+    columns = "logged_at message_template user_name session_id action_id request_id".split()
     assert parsed(spark, [text], *columns) == [
         (datetime(2024, 3, 10, 2, 30, 0, 123456), "{Only}", " ann ", None, "7", None)
     ]

@@ -60,7 +60,7 @@ def test_a_huge_request_is_joined_in_parts_with_the_same_result(spark, kind):
 
 
 def test_a_lone_date_parameter_is_the_end_of_the_range(spark):
-    dates = [{"Value": "x"}, {"Value": "2020-01-01T00:00:00-07:00"}, {"Value": "2021-01-01T00:00:00"}]
+    dates = [{"Value": text} for text in ("x", "2020-01-01T00:00:00-07:00", "2021-01-01T00:00:00")]
     contexts = [{"Parameters": dates[:count]} for count in (1, 2, 3)]
     log = log_of(
         spark, entry(Kind.DATASET_START), entry(Kind.DATASET_COMPILED, 1, {"Context": contexts})
@@ -79,7 +79,8 @@ def test_criteria_keep_their_numbers_as_written(spark):
 
 
 def test_the_id_of_a_deleted_query_is_cut_from_its_urn(spark):
-    ids = {"urn:portal:query: A:b :h": "A:b", "urn:portal:query:a": None, "urn:portal:query::h": None}
+    prefix = "urn:portal:query:"
+    ids = {f"{prefix} A:b :h": "A:b", f"{prefix}a": None, f"{prefix}:h": None}
     log = log_of(spark, *(entry(Kind.QUERY_DELETE, 0, {"Query": urn}) for urn in ids))
     assert dict(rows_of(events.QUERY_DELETE.over(log), "universal_id", "query_id")) == ids
 
@@ -112,7 +113,8 @@ def test_data_of_another_shape_is_refused(spark, tmp_path):
 def test_a_declared_view_takes_any_template(spark):
     template = "It's ${Amount} in C:\\{Folder}"
     message = Message(template, {"amount": Int("Amount"), "from": Text("['a b.c']")})
-    log = log_of(spark, entry(template, 0, {"Amount": "5", "a b.c": "x"}), entry(template, 0, BROKEN))
+    paid = entry(template, 0, {"Amount": "5", "a b.c": "x"})
+    log = log_of(spark, paid, entry(template, 0, BROKEN))
     assert rows_of(message_view("v_paid", message).over(log), "amount", "from") == [(5, "x")]
 
 
