@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from logloom.functions.text import UUID_PATTERN, sql_identifier, sql_string
 from logloom.functions.times import TIME_PATTERN
-from logloom.functions.variants import Path, Value, parse_path, unwrap_numbers, wrap_numbers
+from logloom.functions.variants import Layout, Path, Value, parse_path, unwrap_numbers, wrap_numbers
 from logloom.session import configure
 
 _ANY_KEY = "_"
@@ -45,8 +45,8 @@ class Field(ABC):
         """The paths along which ``parent`` must be unpacked."""
         return [self.steps]
 
-    def spelling_test(self, parent: Value) -> str | None:
-        """The SQL condition under which it would show a number that parsing has respelled."""
+    def spelling_test(self, parent: Value, text: str) -> str | None:
+        """The SQL condition under which it may show a number otherwise than ``text`` spells it."""
         return None
 
     @abstractmethod
@@ -62,8 +62,8 @@ class Text(Field):
     def _read(self, value: Value) -> str:
         return f"if({value.is_object} OR {value.is_array}, NULL, {value.string})"
 
-    def spelling_test(self, parent: Value) -> str:
-        return parent.at(self.steps).is_fractional
+    def spelling_test(self, parent: Value, text: str) -> str:
+        return parent.at(self.steps).may_be_respelled(text)
 
 
 class TextBefore(Field):
@@ -117,7 +117,7 @@ class Uuid(Field):
 
     def _read(self, value: Value) -> str:
         pattern = sql_string(rf"\A{UUID_PATTERN}\z")
-        return f"if({value.string} RLIKE {pattern}, lower({value.string}), NULL)"
+        return f"lower(get(regexp_extract_all({value.string}, {pattern}, 0), 0))"
 
 
 class Time(Field):
@@ -185,8 +185,8 @@ class Struct(Field):
     def paths(self) -> list[Path]:
         return [self.steps + path for field in self.fields.values() for path in field.paths()]
 
-    def spelling_test(self, parent: Value) -> str | None:
-        tests = (field.spelling_test(parent.at(self.steps)) for field in self.fields.values())
+    def spelling_test(self, parent: Value, text: str) -> str | None:
+        tests = (field.spelling_test(parent.at(self.steps), text) for field in self.fields.values())
         return " OR ".join(filter(None, tests)) or None
 
     def _read(self, value: Value) -> str:
@@ -206,57 +206,54 @@ class Case(Struct):
         return f"CASE {self.column} {' '.join(cases)} END"
 
 
-class _Collection(Field):
-    """Reads the given fields from each part of a value."""
+class Each(Field):
+    """An array with one struct of the given fields per element of a list. Never null.
+
+    A lone object counts as a list of one. Anything else that is no array is an empty list.
+    """
 
     def __init__(self, path: str = "", /, **fields: Field):
         super().__init__(path)
-        self._struct = Struct(**fields)
-        self._part = Value("part", tuple(self._struct.paths()))
-
-    @abstractmethod
-    def _parts(self, value: Value) -> str:
-        """SQL for the array of the value's parts."""
-
-    def spelling_test(self, parent: Value) -> str | None:
-        test = self._struct.spelling_test(self._part)
-        return test and f"exists({self._parts(parent.at(self.steps))}, part -> {test})"
+        self.struct = Struct(**fields)
 
+    def paths(self) -> list[Path]:
+        return [(*self.steps, ..., *path) for path in self.struct.paths()]
 
-class Each(_Collection):
-    """One struct per element of a list. Never null.
+    def _list_and_part(self, value: Value) -> tuple[str, Value]:
+        listed = value.unpacked((..., *path) for path in self.struct.paths())
+        return listed.sql, Value("part", listed.layout.below(...))
 
-    A lone object counts as a list of one. Anything else that is no array is an empty list.
-    """
-
-    def _parts(self, value: Value) -> str:
-        part_type = self._part.sql_type
-        lone, elements = value.cast(part_type), value.cast(f"array<{part_type}>")
-        return f"if({value.is_object}, array({lone}), coalesce({elements}, array()))"
+    def spelling_test(self, parent: Value, text: str) -> str | None:
+        parts, part = self._list_and_part(parent.at(self.steps))
+        test = self.struct.spelling_test(part, text)
+        return test and f"exists({parts}, part -> {test})"
 
     def _read(self, value: Value) -> str:
-        return f"transform({self._parts(value)}, part -> {self._struct.sql(self._part)})"
+        parts, part = self._list_and_part(value)
+        return f"coalesce(transform({parts}, part -> {self.struct.sql(part)}), array())"
 
 
-class Members(_Collection):
-    """A map from each key of an object to one struct. Null for anything but an object.
+class Members(Field):
+    """A map from each key of an object to a struct of the given fields. Null for anything else.
 
     ``only`` is a SQL condition on ``key`` that saves reading the members which are not needed.
     """
 
     def __init__(self, path: str = "", /, *, only: str = "true", **fields: Field):
-        super().__init__(path, **fields)
+        super().__init__(path)
+        self.struct = Struct(**fields)
         self.only = only
 
     def _members(self, value: Value) -> str:
-        members = value.cast(f"map<string, {self._part.sql_type}>")
-        return f"map_filter({members}, (key, part) -> {self.only})"
+        return f"map_filter({value.cast('map<string, variant>')}, (key, part) -> {self.only})"
 
-    def _parts(self, value: Value) -> str:
-        return f"map_values({self._members(value)})"
+    def spelling_test(self, parent: Value, text: str) -> str | None:
+        members = self._members(parent.at(self.steps))
+        test = self.struct.spelling_test(Value("part"), text)
+        return test and f"exists(map_values({members}), part -> {test})"
 
     def _read(self, value: Value) -> str:
-        struct = self._struct.sql(self._part)
+        struct = self.struct.sql(Value("part"))
         return f"transform_values({self._members(value)}, (key, part) -> {struct})"
 
 
@@ -271,26 +268,30 @@ class Extraction:
 
     def __init__(self, column: str, fields: Mapping[str, Field]):
         wanted = Struct(**fields)
-        packed = Value(f"_{column}_packed")
-        parsed = Value(f"_{column}_parsed", (_SEAL, *((0, *path) for path in wanted.paths())))
+        packed, self.document = f"_{column}_packed", f"_{column}_document"
+        pair = Value(f"_{column}_pair", Layout((_SEAL, *((0, *path) for path in wanted.paths()))))
         self.parsing = [
-            f"{_parse(column)} AS {packed.sql}",
-            f"{packed.cast(parsed.sql_type)} AS {parsed.sql}",
+            f"{_parse(column)} AS {packed}",
+            f"{Value(packed).cast(pair.layout.sql_type)} AS {pair.sql}",
         ]
-        self.document = f"_{column}_document"
+        root = pair.at([0])
+        layout = root.layout
+        if layout.has_lists:
+            whole = f"if({root.lacks_a_list}, {layout.unpack(packed, '$[0]')}, {root.sql})"
+            root = Value(f"_{column}_root", layout)
+            self.parsing.append(f"{whole} AS {root.sql}")
 
         # Parsing turns 1.50 into 1.5. The few texts where that would show are parsed again.
-        root = parsed.at([0])
         content = root.sql
-        if respelled := wanted.spelling_test(root):
-            as_written = Value(f"try_parse_json({wrap_numbers(column)})").cast(root.sql_type)
+        if respelled := wanted.spelling_test(root, column):
+            as_written = layout.unpack_once(f"try_parse_json({wrap_numbers(column)})")
             content = f"if({respelled}, {as_written}, {content})"
-        generated = {self.document: f"if({is_readable(column, parsed)}, {content}, NULL)"}
+        generated = {self.document: f"if({is_readable(column, pair)}, {content}, NULL)"}
 
         self.select_list = []
         for position, (name, field) in enumerate(fields.items()):
-            sql = field.sql(Value(self.document, root.paths))
-            if isinstance(field, _Collection):
+            sql = field.sql(Value(self.document, layout))
+            if isinstance(field, Each | Members):
                 helper = f"_{column}_field_{position}"
                 generated[helper], sql = sql, helper
             self.select_list.append(f"{sql} AS {sql_identifier(name)}")

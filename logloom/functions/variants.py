@@ -7,11 +7,14 @@ to nested structs and arrays that hold just the wanted paths, with a small VARIA
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from types import EllipsisType
 
 from logloom.functions.text import sql_identifier, sql_string
 
-# The keys and positions that lead to a value.
-Path = tuple[str | int, ...]
+# A step leads to the member with a key, to the element at a position or, written ``...``, to
+# every element of a list. Only there does a lone object count as a list of one.
+Step = str | int | EllipsisType
+Path = tuple[Step, ...]
 
 _STEP = re.compile(r"\[(?P<position>\d+)\]|\['(?P<quoted>[^']*)'\]|\.?(?P<key>[^.\[\]]+)")
 
@@ -42,49 +45,102 @@ def unwrap_numbers(text: str) -> str:
     return f"regexp_replace({text}, {wrapped}, '$1')"
 
 
+def _get(variant: str, path: str, sql_type: str) -> str:
+    return f"try_variant_get({variant}, {sql_string(path)}, {sql_string(sql_type)})"
+
+
 @dataclass(frozen=True)
-class Value:
-    """The SQL of a JSON value that has been unpacked along ``paths``; without any, a VARIANT."""
+class Layout:
+    """The nested SQL type that holds the values at ``paths``."""
 
-    sql: str
     paths: tuple[Path, ...] = ()
 
     @property
-    def is_variant(self) -> bool:
-        """Whether it is wanted whole, or else by steps that no single SQL type can offer."""
-        steps = {path[0] for path in self.paths if path}
-        is_ambiguous = len({str(step).lower() for step in steps}) < len(steps)
-        return () in self.paths or len(set(map(type, steps))) != 1 or is_ambiguous
+    def steps(self) -> list[Step]:
+        """The first steps. It has none, and stays a VARIANT, if no one type can offer them all."""
+        steps = list(dict.fromkeys(path[0] for path in self.paths if path))
+        clash = len(set(map(type, steps))) > 1 or len({str(s).lower() for s in steps}) < len(steps)
+        return [] if clash or () in self.paths else steps
+
+    def below(self, step: Step) -> "Layout":
+        """What lies behind a step. All positions of an array share one layout."""
+        is_key = isinstance(step, str)
+        return Layout(tuple(path[1:] for path in self.paths if not is_key or path[0] == step))
+
+    @property
+    def has_lists(self) -> bool:
+        return any(step is ... or self.below(step).has_lists for step in self.steps)
 
     @property
     def sql_type(self) -> str:
-        """The type to cast a VARIANT to, for it to become this value."""
-        if self.is_variant:
+        if not self.steps:
             return "variant"
-        steps = list(dict.fromkeys(path[0] for path in self.paths))
-        if isinstance(steps[0], int):
-            return f"array<{self._child(0).sql_type}>"
-        members = (f"{sql_identifier(key)}: {self._child(key).sql_type}" for key in steps)
+        if not isinstance(self.steps[0], str):
+            return f"array<{self.below(...).sql_type}>"
+        members = (f"{sql_identifier(key)}: {self.below(key).sql_type}" for key in self.steps)
         return f"struct<{', '.join(members)}>"
 
+    def unpack(self, variant: str, path: str = "$") -> str:
+        """SQL that gives a VARIANT this type. Slower than a cast, but it keeps lone objects."""
+        if not self.has_lists:
+            return _get(variant, path, self.sql_type)
+        is_object = f"isnotnull({_get(variant, path, 'struct<>')})"
+        if isinstance(self.steps[0], str):
+            members = (
+                f"{sql_string(key)}, " + self.below(key).unpack(variant, f"{path}['{key}']")
+                for key in self.steps
+            )
+            return f"if({is_object}, named_struct({', '.join(members)}), NULL)"
+        parts = _get(variant, path, "array<variant>")
+        if self.steps == [...]:
+            parts = f"if({is_object}, array({_get(variant, path, 'variant')}), {parts})"
+        return f"transform({parts}, part -> {self.below(...).unpack('part')})"
+
+    def unpack_once(self, expression: str) -> str:
+        """Like ``unpack``, for a VARIANT that is too costly to compute more than once."""
+        if not self.has_lists:
+            return self.unpack(expression)
+        return f"transform(array({expression}), whole -> {self.unpack('whole')})[0]"
+
+
+@dataclass(frozen=True)
+class Value:
+    """The SQL of a JSON value, and the layout that it has; by default a plain VARIANT."""
+
+    sql: str
+    layout: Layout = Layout()
+
     def at(self, path: Iterable[str | int]) -> "Value":
         """The value that ``path`` leads to; null where it is missing."""
         value = self
         for step in path:
-            value = value._child(step)
+            value = value.unpacked([(step,)])
+            if isinstance(step, str):
+                value = Value(f"{value.sql}.{sql_identifier(step)}", value.layout.below(step))
+            else:
+                value = Value(f"get({value.sql}, {step})", value.layout.below(step))
         return value
 
-    def _child(self, step: str | int) -> "Value":
-        if self.is_variant:
-            unpacked = Value(self.sql, ((step,),))
-            return Value(self.cast(unpacked.sql_type), unpacked.paths)._child(step)
-        if isinstance(step, int):
-            return Value(f"get({self.sql}, {step})", tuple(path[1:] for path in self.paths))
-        below = tuple(path[1:] for path in self.paths if path[0] == step)
-        return Value(f"{self.sql}.{sql_identifier(step)}", below)
+    def unpacked(self, paths: Iterable[Path]) -> "Value":
+        """This value, unpacked along ``paths`` if it is still a VARIANT."""
+        if self.layout.steps:
+            return self
+        layout = Layout(tuple(paths))
+        return Value(layout.unpack(self.sql), layout)
+
+    @property
+    def lacks_a_list(self) -> str:
+        """Whether one of its lists is null, as that of a lone object is after a cast."""
+        steps, layout = self.layout.steps, self.layout
+        if isinstance(steps[0], str):
+            listing = (self.at([key]) for key in steps if layout.below(key).has_lists)
+            return " OR ".join(member.lacks_a_list for member in listing)
+        part = Value("part", layout.below(...))
+        deeper = f"exists({self.sql}, part -> {part.lacks_a_list})" if part.layout.has_lists else ""
+        return " OR ".join(filter(None, [f"{self.sql} IS NULL", deeper]))
 
     def cast(self, sql_type: str) -> str:
-        return f"try_variant_get({self.sql}, '$', {sql_string(sql_type)})"
+        return _get(self.sql, "$", sql_type)
 
     @property
     def string(self) -> str:
@@ -97,7 +153,7 @@ class Value:
 
     @property
     def is_object(self) -> str:
-        return f"isnotnull({self.cast('struct<>') if self.is_variant else self.sql})"
+        return f"isnotnull({self.sql if self.layout.steps else self.cast('struct<>')})"
 
     @property
     def is_array(self) -> str:
@@ -111,3 +167,11 @@ class Value:
     def is_fractional(self) -> str:
         """Whether it was written with a fraction or exponent, which makes a DECIMAL or DOUBLE."""
         return f"startswith(schema_of_variant({self.sql}), 'D')"
+
+    def may_be_respelled(self, text: str) -> str:
+        """Whether it may be a number that ``text`` spells with an exponent or trailing zeros."""
+        is_plain = (
+            f"schema_of_variant({self.sql}) != 'DOUBLE' AND {self.string} RLIKE '[.][0-9]+$'"
+            f" AND NOT contains({text}, {self.string} || '0')"
+        )
+        return f"if({self.is_fractional}, NOT ({is_plain}), false)"

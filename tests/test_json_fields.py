@@ -45,7 +45,11 @@ READINGS = {
         "true": "true",
         "12": "12",
         "1.50": "1.50",
+        "1.5": "1.5",
         "46.0": "46.0",
+        "-0.0": "-0.0",
+        "0.00000001": "0.00000001",
+        "15e-1": "15e-1",
         "-1E+3": "-1E+3",
         "9" * 50: "9" * 50,
         "null": None,
@@ -121,6 +125,15 @@ def test_a_lone_object_is_a_list_of_one(spark):
     ]
 
 
+@pytest.mark.parametrize("beside", [{"ok": IsObject()}, {"size": Size("a")}])
+def test_lone_objects_count_on_every_level(spark, beside):
+    texts = ['{"a": [{"b": [{"n": 1}, {"n": 2}]}]}', '{"a": [{"b": {"n": 3.0}}, {"b": 4}]}']
+    texts += ['{"a": {"b": {"n": 5}}}', "{}"]
+    found = read(spark, texts, outer=Each("a", inner=Each("b", n=Text("n"))), **beside)
+    numbers = [[[it["n"] for it in part["inner"]] for part in row["outer"]] for row in found]
+    assert numbers == [[["1", "2"]], [["3.0"], []], [["5"]], []]
+
+
 def test_keeping_one_spelling_leaves_the_other_fields_right(spark):
     [found] = read(
         spark,
