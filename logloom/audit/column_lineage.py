@@ -6,7 +6,7 @@ are joined back to the requests.
 
 This is pattern matching on generated SQL and not a parser. It does not follow columns through
 WITH clauses or derived tables, whose own blocks name the warehouse columns anyway, and it does
-not resolve a sub-query's references to the tables of an outer block.
+not resolve a sub-query's use of the tables of an outer block.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -77,20 +77,20 @@ def _columns_of(blocks: DataFrame) -> DataFrame:
         F.regexp_extract_all(from_list, F.lit(_SOURCE), 1),
         F.regexp_extract_all(from_list, F.lit(_SOURCE), 2),
     ).cast("array<struct<table_name: string, alias: string>>")
-    references = F.regexp_extract_all("body", F.lit(f"{_ALL_COLUMNS}|{_NAMED_COLUMN}"), 0)
-    owner, table = F.regexp_extract("reference", r"(.*)\.", 1), F.col("table_name")
+    mentions = F.regexp_extract_all("body", F.lit(f"{_ALL_COLUMNS}|{_NAMED_COLUMN}"), 0)
+    owner, table = F.regexp_extract("mention", r"(.*)\.", 1), F.col("table_name")
     return (
         blocks.withColumn("clauses", clauses)
         .select("block", sources.alias("sources"), F.inline("clauses"))
         .where(F.col("keyword").isin(*_USAGES))
-        .withColumn("reference", F.explode(references))
+        .withColumn("mention", F.explode(mentions))
         .select("*", F.inline("sources"))
         .where(owner.isin("", F.col("alias"), table, F.substring_index(table, ".", -1)))
         .where(table.contains("."))
         .select(
             "block",
             table,
-            F.substring_index("reference", ".", -1).alias("column_name"),
+            F.substring_index("mention", ".", -1).alias("column_name"),
             F.col("keyword").alias("usage"),
             ((owner != "") | (F.size("sources") == 1)).alias("certain"),
         )

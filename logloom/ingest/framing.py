@@ -7,16 +7,17 @@ next record. It never matches inside a string, where the quotes would be escaped
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import WHITE_SPACE_PATTERN, strip
 from logloom.sources.scratch import write_scratch
 
-# Larger files are read in blocks by many tasks.
+# Larger files are read in chunks by many tasks.
 WHOLE_FILE_BYTES = 64 * 2**20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -26,9 +27,6 @@ _UP_TO_NEXT_RECORD = (
     rf"(?:[^\n}}]+|\n(?!{_OPENING})|\}}(?!{WHITE_SPACE_PATTERN}*+{_OPENING}))*+[\n}}]?"
 )
 
-# SQL for the name of the file being read. Spark reports it URL-escaped, except for a plus sign.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-
 
 def frame_records(files: DataFrame) -> DataFrame:
     """(file_name, record_no, record_text) for each record of (file_name, file_text) rows.
@@ -38,8 +36,7 @@ def frame_records(files: DataFrame) -> DataFrame:
     """
     text = F.col("file_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    pieces = F.regexp_extract_all(unmarked, F.lit(_UP_TO_NEXT_RECORD), 0)
-    records = F.array_remove(F.transform(pieces, strip), "")
+    records = F.array_remove(F.transform(_pieces(unmarked), strip), "")
     return files.select("file_name", F.posexplode(records)).selectExpr(
         "file_name", "pos + 1L AS record_no", "col AS record_text"
     )
@@ -52,12 +49,21 @@ def read_records(
     parts = []
     if small := [_no_glob(path) for path, size in sizes.items() if size <= whole_file_bytes]:
         texts = spark.read.text(small, wholetext=True)
-        parts.append(frame_records(texts.selectExpr(FILE_NAME, "value AS file_text")))
+        parts.append(frame_records(texts.select(plain_file_name(), texts.value.alias("file_text"))))
     if large := [_no_glob(path) for path, size in sizes.items() if size > whole_file_bytes]:
-        parts.append(_join_fragments(write_scratch(_read_fragments(spark, large))[0]))
+        parts.append(_frame_chunks(_read_chunks(spark, large)))
     return reduce(DataFrame.unionByName, parts)
 
 
+def plain_file_name(reported: str = "_metadata.file_name") -> Column:
+    """The name of the file being read. Spark reports it URL-escaped, except for a plus sign."""
+    return F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _pieces(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_RECORD), 0)
+
+
 def _no_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -68,73 +74,90 @@ def _opens_record(text: Column) -> Column:
 
 def _allows_record(text: Column) -> Column:
     """Whether a record may begin right after ``text``."""
-    return text.endswith("\n") | strip(text).endswith("}")
-
-
-def _text_in_order(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
+    return text.endswith("\n") | text.endswith("}") | strip(text).endswith("}")
 
 
-def _read_fragments(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Cut each block of the files, as one task reads it, into fragments numbered from 0.
+def _read_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' texts in chunks of bounded size, each with a key ``chunk`` that orders them.
 
-    Reading with ``{`` as the line end makes any layout splittable. Each fragment after a block's
-    first begins a record; the first and the last may be parts of records that cross the block.
+    Reading with ``{`` as the line end lets Spark split a file of any layout among its tasks. A
+    task gets its pieces in order, so it can put them together again without a shuffle.
     """
     pieces = spark.read.text(list(paths), lineSep="{").selectExpr(
-        FILE_NAME,
-        "_metadata.file_size",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value",
+        "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start", "binary(value)"
     )
-    in_block = Window.partitionBy("file_name", "block").orderBy("position")
-    before = F.lag("value").over(in_block)
-    starts_file = (F.col("block") == 0) & before.isNull()
-    text = F.when(starts_file, F.col("value")).otherwise(F.concat(F.lit("{"), "value"))
-    return (
-        pieces.withColumns({"text": text, "begins": _opens_record(text) & _allows_record(before)})
-        .withColumn("fragment", F.count_if("begins").over(in_block))
-        .groupBy("file_name", "file_size", "block", "fragment")
-        .agg(_text_in_order("position").alias("text"))
+    *split, value = pieces.columns
+
+    def glue(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begun = set()
+        for number, batch in enumerate(batches):
+            for (name, size, offset), group in batch.groupby(split):
+                lead = b"{" if offset or name in begun else b""
+                begun.add(name)
+                yield pd.DataFrame([(name, size, offset, number, lead + b"{".join(group[value]))])
+
+    chunks = pieces.mapInPandas(glue, "name string, size long, offset long, number int, raw binary")
+    return chunks.select(
+        plain_file_name("name"),
+        F.col("size").alias("file_size"),
+        F.struct("offset", "number").alias("chunk"),
+        F.octet_length("raw").alias("bytes"),
+        F.col("raw").cast("string").alias("text"),
     )
 
 
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    """Number fragments through their files, and join those that a block border has parted."""
+def _cut_chunks(chunks: DataFrame) -> DataFrame:
+    """Each chunk's fragments, numbered from 0.
+
+    All but the first begin a record. The first and the last may be parts of records that reach
+    into other chunks.
+    """
+    kept = F.filter(_pieces("text"), lambda piece, index: (index == 0) | piece.rlike(r"[^ \t\r\n]"))
+    return chunks.select(*chunks.drop("text").columns, F.posexplode(kept).alias("fragment", "text"))
+
+
+def _number_chunks(fragments: DataFrame) -> DataFrame:
+    """Per chunk, the number of the record that its first fragment belongs to; 0 for none."""
     text, fragment, last = F.col("text"), F.col("fragment"), F.col("last_fragment")
-    blocks = fragments.groupBy("file_name", "file_size", "block").agg(
+    chunks = fragments.groupBy("file_name", "file_size", "chunk", "bytes").agg(
         F.max(fragment).alias("last_fragment"),
         F.bool_or((fragment == 0) & _opens_record(text)).alias("opens"),
         F.max_by(_allows_record(text), fragment).alias("allows"),
         F.bool_or((fragment == 0) & (strip(text) == "")).alias("blank_head"),
-        F.sum(F.octet_length(text)).alias("bytes"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
+    in_file = Window.partitionBy("file_name").orderBy("chunk")
     # The reader drops a byte order mark (3 bytes) and a "{" that ends the file (1 byte).
     unread = F.col("file_size") - F.sum("bytes").over(in_file)
-    lost_brace = F.lead("block").over(in_file).isNull() & unread.isin(1, 4)
+    lost_brace = F.lead("chunk").over(in_file).isNull() & unread.isin(1, 4)
     # A file's first text is a record whatever it looks like, unless it is only white space.
     nothing_before = F.lag(F.col("blank_head") & (last == 0), default=True).over(in_file)
     has_text = ~F.col("blank_head") | (lost_brace & (last == 0))
     at_beginning = F.col("opens") & F.lag("allows").over(in_file)
     head_begins = F.when(nothing_before, has_text).otherwise(at_beginning)
-    blocks = blocks.withColumn("begun", last + head_begins.cast("int")).select(
+    return chunks.withColumn("begun", last + head_begins.cast("int")).select(
         "file_name",
-        "block",
+        "chunk",
         last,
         (F.sum("begun").over(in_file) - last).alias("head_record_no"),
         lost_brace.alias("lost_brace"),
     )
+
+
+def _frame_chunks(chunks: DataFrame) -> DataFrame:
+    """The records in the chunks of files. Only fragments at a chunk's border are regrouped."""
+    fragments, _ = write_scratch(_cut_chunks(chunks))
+    numbers, _ = write_scratch(_number_chunks(fragments))
+    text, fragment, last = F.col("text"), F.col("fragment"), F.col("last_fragment")
     restored = F.when(F.col("lost_brace") & (fragment == last), F.concat(text, F.lit("{")))
-    numbered = fragments.join(write_scratch(blocks)[0], ["file_name", "block"]).withColumns(
+    numbered = fragments.join(numbers, ["file_name", "chunk"]).withColumns(
         {"record_no": F.col("head_record_no") + fragment, "text": restored.otherwise(text)}
     )
     at_border = (fragment == 0) | (fragment == last)
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "text")))
     joined = (
         numbered.where(at_border & (F.col("record_no") > 0))
         .groupBy("file_name", "record_no")
-        .agg(_text_in_order("block").alias("text"))
+        .agg(F.array_join(in_order["text"], "").alias("text"))
     )
     records = numbered.where(~at_border).select(*joined.columns).unionByName(joined)
     return records.select("file_name", "record_no", strip(text).alias("record_text"))

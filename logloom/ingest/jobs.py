@@ -13,10 +13,11 @@ from logloom.sources.results import publish
 from logloom.sources.scratch import new_folder
 from logloom.sources.tables import read_table, usage_log
 
+# The day on which the folders were listed, unless the caller names another.
+LISTED_ON = date(2024, 11, 10)
 
-def plan_file_selection(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 11, 10)
-) -> DataFrame:
+
+def plan_file_selection(spark: SparkSession, data_dir: str, today: date = LISTED_ON) -> DataFrame:
     """Say for each local and remote file whether a load on ``today`` takes it, or why not."""
     source, remote, archived = (
         read_table(spark, data_dir, name).select("file_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.ingest.folder_load import FolderLoad, LoadOptions
-from logloom.ingest.framing import FILE_NAME
+from logloom.ingest.framing import plain_file_name
 from logloom.ingest.selection import LOG_SUFFIX
 from logloom.sources.paths import StoragePath
 from logloom.sources.streams import run_batches
@@ -21,6 +21,7 @@ def watch_folder(
     A stream announces a file only once, but today's files must wait and empty ones are never
     announced. So the first batch of each day also takes up the files that were passed over.
     """
+    # Fails now, and not in the first batch, if the folder or the table is missing.
     FolderLoad(spark, options)
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -31,7 +32,7 @@ def watch_folder(
         # A batch that is repeated after a crash may find some files archived already.
         .option("ignoreMissingFiles", True)
         .load(options.source)
-        .selectExpr(FILE_NAME)
+        .select(plain_file_name())
     )
 
     def load(files: DataFrame) -> None:

@@ -12,7 +12,8 @@ from logloom.sources.results import ResultTable
 
 logger = logging.getLogger(__name__)
 
-PARTITION_COLUMNS = ("event_kind", "log_date")
+# With the day outermost, Spark lists the whole table in one parallel job.
+PARTITION_COLUMNS = ("log_date", "event_kind")
 
 
 def partition_log(log: DataFrame, message_kinds: DataFrame, target: ResultTable) -> DataFrame:
@@ -44,7 +45,7 @@ def _fingerprint(log: DataFrame) -> tuple:
 
 def partition_summary(partitioned: DataFrame) -> DataFrame:
     """How many entries and requests each partition holds, and over what time."""
-    return partitioned.groupBy(*PARTITION_COLUMNS).agg(
+    return partitioned.groupBy("event_kind", "log_date").agg(
         F.count("*").alias("entries"),
         F.count_distinct("request_id").alias("requests"),
         *time_span("first_logged_at", "last_logged_at"),

@@ -38,7 +38,7 @@ class StoredView:
         is_new = F.col("load_id") == load_id
         arrived = journal.where(is_new)
         messages = arrived.unionByName(_earlier_messages(journal.where(~is_new), arrived))
-        self._rows.upsert(self._view.over(messages))
+        self._rows.upsert(self._view.for_at_most(messages.count()).over(messages))
 
     def read(self) -> DataFrame:
         """What the view gives over all entries so far."""
@@ -55,6 +55,8 @@ def _earlier_messages(history: DataFrame, arrived: DataFrame) -> DataFrame:
     continued, found = write_scratch(
         skew_join(held, request_ids(arrived), "request_id", "semi"), loads=F.collect_set("load_id")
     )
+    if not found["rows"]:
+        return history.limit(0)
     in_those_loads = history.where(F.col("load_id").isin(found["loads"]))
     recalled = matching(in_those_loads, continued.select("request_id"))
     return write_scratch(recalled.join(arrived.select("entry_id"), "entry_id", "anti"))[0]

@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by an arbitrary one of its nodes. Each pass renames every node to the
     neighbour that comes first in a random order and drops the links that collapse, so the graph
     shrinks by a steady factor whatever its diameter (randomised contraction, Bögeholz, Brand and
-    Todor 2020). In every other pass a node may not keep its own name, which folds all the leaves
+    Todor 2020). In every other pass a node may not keep its own name, which folds all the spokes
     of a hub at once.
     """
     renamings = []

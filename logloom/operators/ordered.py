@@ -17,9 +17,12 @@ from logloom.sources.scratch import checkpoint
 
 # The session setting for the mean number of rows in a slice.
 SLICE_ROWS = "spark.logloom.sliceRows"
-_DEFAULT_SLICE_ROWS = 100_000
+_DEFAULT_SLICE_ROWS = 20_000
 
-# Bounds what reaches the driver and what is broadcast. Beyond it slices grow instead.
+# Rows that draw fewer cuts than this are too few to be worth slicing.
+_MIN_CUTS = 4
+
+# Bounds what is collected and broadcast. Beyond it slices grow instead.
 _MAX_CUTS = 2**15 - 1
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -69,6 +72,8 @@ def _choose_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
     positions = rows.sample(1 / slice_rows, seed=1).select(position.alias("position"))
     drawn = positions.orderBy(F.xxhash64("position")).limit(_MAX_CUTS)
     texts = {row[0] for row in drawn.select(F.to_json("position", _EXACT_TIMES)).collect()}
+    if len(texts) < _MIN_CUTS:
+        texts.clear()
     array_type = ArrayType(positions.schema["position"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), array_type, _EXACT_TIMES)
     return F.sort_array(cuts), len(texts)
@@ -76,9 +81,7 @@ def _choose_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
 
 def _cuts_up_to(position: Column, cuts: Column, cut_count: int) -> Column:
     """How many cuts lie at or before ``position``, by binary search."""
-    if not cut_count:
-        return F.lit(0)
-    strides = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
+    strides = F.lit([2**power for power in reversed(range(cut_count.bit_length() or 1))])
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride

@@ -15,6 +15,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Log entries compress well and are costly to parse, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Lets cached data have as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A load names thousands of files; by default each would be looked up in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }

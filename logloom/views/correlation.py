@@ -1,7 +1,7 @@
 """Views that join the messages of a request, spread over many tasks where one request is huge."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from logloom.functions.json import is_readable
 from logloom.functions.text import sql_name, sql_string
@@ -28,6 +28,10 @@ class RequestView(View):
 
     part_rows: int | None = 100_000
 
+    def for_at_most(self, entries: int) -> "RequestView":
+        """This view, without the search for huge requests if so few entries cannot hold one."""
+        return replace(self, part_rows=None) if entries < 2 * (self.part_rows or 0) else self
+
     def sql(self, table: str, table_columns: Sequence[str]) -> str:
         tables = {role: each.sql(table, table_columns) for role, each in self.messages.items()}
         key = "request_id"

@@ -8,7 +8,7 @@ from logloom.functions.json import Flag, Int, Text
 from logloom.sources.tables import current_path, is_small, usage_log
 from logloom.views import criteria, events, registry, requests
 from logloom.views.correlation import RequestView
-from logloom.views.declaration import Message, message_view
+from logloom.views.declaration import Message, View, message_view
 
 REQUEST_SERVED = message_view(
     "v_request_served",
@@ -28,8 +28,9 @@ REQUEST_SERVED = message_view(
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the usage table and its eleven views for SQL, and summarise what each view shows."""
     registry.attach_usage_log(spark, current_path(spark, data_dir, "usage_log"))
-    registry.create_views(spark)
-    return registry.summarise_views(spark, (view.name for view in registry.STANDARD_VIEWS))
+    views = [_fitted(view, spark, data_dir) for view in registry.STANDARD_VIEWS]
+    registry.create_views(spark, "usage_log", views)
+    return registry.summarise_views(spark, (view.name for view in views))
 
 
 def custom_message_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,11 @@ def v_export_redcap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_rows(view: RequestView, spark: SparkSession, data_dir: str) -> DataFrame:
-    if is_small(spark, data_dir, "usage_log"):
-        view = replace(view, part_rows=None)
-    return view.over(usage_log(spark, data_dir))
+    return _fitted(view, spark, data_dir).over(usage_log(spark, data_dir))
+
+
+def _fitted(view: View, spark: SparkSession, data_dir: str) -> View:
+    """The view, without its search for huge requests if the table is too small to need it."""
+    if isinstance(view, RequestView) and is_small(spark, data_dir, "usage_log"):
+        return replace(view, part_rows=None)
+    return view

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom import schema
 from logloom.functions.text import sql_name, sql_string
 from logloom.views import criteria, events, requests
+from logloom.views.declaration import View
 
 STANDARD_VIEWS = (
     requests.COUNT_QUERY,
@@ -33,11 +34,15 @@ def attach_usage_log(spark: SparkSession, path: str, name: str = "usage_log") ->
 
 
 def create_views(
-    spark: SparkSession, table: str = "usage_log", *, database: str | None = None
+    spark: SparkSession,
+    table: str = "usage_log",
+    views: Iterable[View] = STANDARD_VIEWS,
+    *,
+    database: str | None = None,
 ) -> None:
-    """Create or replace the standard views: in ``database`` for everyone, else in this session."""
+    """Create or replace views over ``table``: in ``database`` for all, else in this session."""
     schema.check_columns(spark.table(sql_name(table)), schema.USAGE_LOG, table)
-    for view in STANDARD_VIEWS:
+    for view in views:
         view.create(spark, table, database=database)
 
 

@@ -1,24 +1,26 @@
 """Every job with a fixed result, against the plain SQL that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logloom.crosscheck import expected_sql
 from logloom.job_index import all_jobs
+from logloom.operators.ordered import SLICE_ROWS
 from tests.compare import assert_matches_sql
 
-JOBS = [job for job in all_jobs().values() if expected_sql(job)]
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_on_sample_data(spark, sample_data, job):
-    assert_matches_sql(job, job(spark, sample_data), sample_data)
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_on_crowded_data_with_split_groups(spark, crowded_data, small_slices, job):
-    assert_matches_sql(job, job(spark, crowded_data), crowded_data)
-
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job, job(spark, empty_data), empty_data)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if expected_sql(job)])
+def test_job_matches_sql(spark, subtests, sample_data, crowded_data, empty_data, job):
+    def check(data_dir):
+        session = spark.newSession()
+        if data_dir == crowded_data:
+            session.conf.set(SLICE_ROWS, "7")
+        assert_matches_sql(job, job(session, data_dir), data_dir)
+
+    folders = {"sample": sample_data, "crowded": crowded_data, "empty": empty_data}
+    with ThreadPoolExecutor() as pool:
+        checks = {name: pool.submit(check, folder) for name, folder in folders.items()}
+    for name, outcome in checks.items():
+        with subtests.test(name):
+            outcome.result()

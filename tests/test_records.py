@@ -10,6 +10,7 @@ import pytest
 from logloom.ingest.framing import frame_records, read_records
 from logloom.ingest.lines import local_times
 from logloom.ingest.records import parse_records
+from logloom.session import temporary_settings
 from tests.builders import line, lines_of, record, rows_of
 
 TRICKY = record(Sql='x}{ "{" }{"Timestamp":1} größe', Probes=[{"Timestamp": 1}, {"Timestamp": 2}])
@@ -34,8 +35,8 @@ def test_framing_recovers_after_damage(spark):
     assert framed(spark, "\n".join(pieces)) == list(enumerate(pieces, 1))
 
 
-@pytest.mark.parametrize("block_bytes", [23, 400, 2**20])
-def test_large_files_give_the_same_records_in_blocks_as_whole(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "batch_rows"), [(23, 99), (400, 3), (9999, 1), (9999, 99)])
+def test_files_give_the_same_records_in_chunks_as_whole(spark, tmp_path, block_bytes, batch_rows):
     pick = random.Random(block_bytes).choice
     parts = ['{"Timestamp":1}', '{ "Timestamp"\n:', "{", "}", "\n", "\r\n ", "é", '"Timestamp":']
     texts = ["", "{", " \n", MARK, MARK + "{", "\n{", f"\n\n{record()}\n{{", f"  {{x}}{record()}"]
@@ -48,12 +49,15 @@ def test_large_files_give_the_same_records_in_blocks_as_whole(spark, tmp_path, b
         pieces = filter(None, map(str.strip, marked.split("\0")))
         expected += [(path.name, *numbered) for numbered in enumerate(pieces, 1)]
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-    try:
+    # Unlike a maximum size, a number of tasks does not shred the scratch tables as well.
+    settings = {
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": str(sum(sizes.values()) // block_bytes + 1),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+    }
+    with temporary_settings(spark, settings):
         assert rows_of(read_records(spark, sizes, whole_file_bytes=0)) == expected
         assert rows_of(read_records(spark, sizes)) == expected
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def parsed(spark, texts, *columns):
