@@ -26,6 +26,8 @@ _STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and monitors repeat their plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
