@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.ingest import LoadOptions, UsageTable, load_folder, watch_folder
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("logloom").setLevel(logging.INFO)
     try:
         return args.command(args) or 0
-    except (FileNotFoundError, MissingTableError, SchemaError) as error:
+    except (AnalysisException, FileNotFoundError, MissingTableError, SchemaError) as error:
         print(f"logloom: {error}", file=sys.stderr)
         return 1
 

@@ -13,6 +13,8 @@ from tests.builders import record, rows_of
 def test_a_missing_table_is_a_message_and_a_status(tmp_path, capsys):
     assert main(["load", "--source", str(tmp_path), "--table", "absent"]) == 1
     assert "absent does not exist" in capsys.readouterr().err
+    assert main(["run", "query_runs", "--data", str(tmp_path)]) == 1
+    assert "usage_log.parquet" in capsys.readouterr().err
 
 
 def test_from_log_files_to_reports(spark, tmp_path, capsys):
