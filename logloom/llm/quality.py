@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.frames import Batches, append_computed, whole_text
+from logloom.llm.frames import Batches, append_computed, broadcast_if, whole_text
 from logloom.llm.robust_covariance import chi_square_quantile, robust_distances
 from logloom.sources.scratch import write_scratch
 
@@ -51,6 +51,8 @@ _LOG_WORD_LENGTH_DEVIATION = 0.08
 # In a text of this many words, chance alone doubles the variance of the statistics.
 _NOISY_WORDS = 20
 
+_BROADCAST_GROUPS = 1_000_000
+
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
     """The ``STATISTICS`` of a UTF-8 text.
@@ -79,16 +81,21 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
 
 
 def judge_quality(
-    docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, confidence: float = 0.999
+    docs: DataFrame,
+    min_words: int = 10,
+    max_repeat_percent: int = 20,
+    confidence: float = 0.999,
+    min_group_docs: int = 30,
 ) -> DataFrame:
     """(doc_id, lang, source, the ``STATISTICS``, base_failed, distance, kept) for every row.
 
     A document fails the base rules with too few words or too many repeated ones. The others get
     the robust ``distance`` of their statistics within their (lang, source), discounted for short
-    texts, and are ``kept`` unless it exceeds the chi-square quantile at ``confidence``.
+    texts, and are ``kept`` unless it exceeds the chi-square quantile at ``confidence``. Where a
+    source has fewer than ``min_group_docs`` of them, they are held against their whole language.
 
     Texts of any length count whole, and a null text has no words. A null lang or source is a value
-    like any other. A document alone in its group is kept. Repeated rows each count, and equal
+    like any other. A document alone in its language is kept. Repeated rows each count, and equal
     statistics in a group get one verdict. Other columns are ignored, and an empty table gives an
     empty one.
     """
@@ -104,19 +111,30 @@ def judge_quality(
     words = F.col("n_words")
     failed = (words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     features = _features()
-    vectors = measured.withColumns(
-        {
-            "base_failed": failed,
-            "group": F.xxhash64(F.to_json(F.struct("lang", "source"))),
-            "features": F.when(~failed, F.array(*features)),
-        }
-    )
-    judged = robust_distances(write_scratch(vectors)[0], len(features))
+    vectors = {"base_failed": failed, "features": F.when(~failed, F.array(*features))}
+    vectors, _ = write_scratch(measured.withColumns(vectors))
+    judged = robust_distances(_in_groups(vectors, min_group_docs), len(features))
 
     distance = F.col("distance") * F.sqrt(words / (words + _NOISY_WORDS))
     cutoff = math.sqrt(chi_square_quantile(confidence, len(features)))
     verdict = {"distance": distance, "kept": F.coalesce(distance <= cutoff, F.lit(False))}
-    return judged.withColumns(verdict).drop("group", "features")
+    return judged.where("is_own").withColumns(verdict).drop("group", "is_own", "features")
+
+
+def _in_groups(vectors: DataFrame, min_group_docs: int) -> DataFrame:
+    """Each row in the ``group`` that judges it, and in its language's if a small source needs it."""
+    own, language = F.to_json(F.struct("lang", "source", F.lit(1))), F.to_json(F.struct("lang"))
+    keyed = vectors.withColumns({"own": F.xxhash64(own), "language": F.xxhash64(language)})
+    sizes = keyed.groupBy("language", "own").agg(F.count("features").alias("size"))
+    small, found = write_scratch(sizes.where(F.col("size").between(1, min_group_docs - 1)))
+    for key, flag in (("own", "is_small"), ("language", "is_needed")):
+        flags = small.select(key, F.lit(True).alias(flag)).distinct()
+        keyed = keyed.join(broadcast_if(found["rows"] <= _BROADCAST_GROUPS, flags), key, "left")
+    groups = """
+        CASE WHEN is_small THEN array(language)
+             WHEN is_needed THEN array(own, language) ELSE array(own) END"""
+    grouped = keyed.select(*vectors.columns, F.posexplode(F.expr(groups)).alias("is_own", "group"))
+    return write_scratch(grouped.withColumn("is_own", F.col("is_own") == 0))[0]
 
 
 def _features() -> list[Column]:

@@ -62,10 +62,11 @@ def test_verdicts_are_relative_to_the_group_and_cover_odd_rows(spark):
     def table(seed: int) -> str:
         return prose(seed, 200).replace(" ", " | ")
 
-    kept = [(seed, prose(seed, 12 + 9 * seed)) for seed in range(40)]
-    kept += [(50 + seed, table(seed), "en", "tables") for seed in range(10)]
+    kept = [(seed, prose(seed, 12 + 9 * seed)) for seed in range(55)]
+    kept += [(100 + seed, table(seed), "en", "tables") for seed in range(30)]
     kept += [(60, prose(0, 100_000)), *[(None, prose(1, 50), None, None)] * 2]
     outliers = [(70, table(1)), (71, prose(2, 200).upper()), (72, " ".join(map(str, range(99))))]
+    outliers += [(73, prose(3, 200).upper(), "en", "a source of one")]
     failed = [(80, None), (81, ""), (82, prose(1, 9)), (83, f"{prose(1, 20)} " * 2)]
     result = judge_quality(with_clashes(documents(spark, kept + outliers + failed)))
 
