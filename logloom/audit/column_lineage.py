@@ -1,121 +1,55 @@
 """Which warehouse columns each user has read or filtered on, told from the logged SQL.
 
-The service generates its SQL from a few kinds of SELECT block. So statements are cut into blocks
-with their literals removed, the columns are looked up once per distinct block, and the findings
-are joined back to the requests.
-
-This is pattern matching on generated SQL and not a parser. It does not follow columns through
-WITH clauses or derived tables, whose own blocks name the warehouse columns anyway, and it does
-not resolve a sub-query's use of the tables of an outer block.
+Statements are reduced to their shape, without comments and literals. The columns are looked up
+once per distinct shape, and the findings are joined back to the requests.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.audit.sql_scopes import column_uses
 from logloom.functions.aggregates import time_span
-from logloom.plans.statements import statement_shape, statements
+from logloom.functions.text import squeeze
+from logloom.operators.joins import skew_join
+from logloom.plans.statements import statements
 from logloom.sources.scratch import write_scratch
 
-# What a column is used for, by the keyword that opens its clause.
-_USAGES = {
-    "select": "read",
-    "on": "joined",
-    "where": "filtered",
-    "having": "filtered",
-    "group by": "grouped",
-    "order by": "sorted",
-}
-
-# SQL words that may stand where a column could.
-_KEYWORDS = (
-    "all and any as asc between by case cross desc distinct else end escape except exists false"
-    " full in inner intersect is left like not null or outer over partition right then top true"
-    " union when"
-).split()
-
-_MAX_NESTING = 12
-_CLAUSE_KEYWORD = rf"(?<![\w.@])(from|join|{'|'.join(_USAGES)})(?!\w)"
-_NOT_KEYWORD = rf"(?!(?:{'|'.join(_KEYWORDS)})\b)"
-_SOURCE = rf"(?:^|,) ?([\w.]+)(?: (?:as )?{_NOT_KEYWORD}(\w+))?"
-_NAMED_COLUMN = rf"(?<![\w.@])(?<!\bas ){_NOT_KEYWORD}[a-z_][\w.]*+(?<!\.)(?! ?\()"
-_ALL_COLUMNS = r"(?:[\w.]+\.)?\*(?= ?(?:,|$))"
-
-
-def _in_parentheses() -> str:
-    """A pattern for a parenthesis and all that is nested in it."""
-    pattern = r"\([^()]*+\)"
-    for _ in range(_MAX_NESTING):
-        pattern = rf"\((?:[^()]++|{pattern})*+\)"
-    return pattern
-
+_QUOTED_NAME = r'\[(?:[^\]]++|\]\])*+\]|"[^"]*+"'
+# Matched together, as each may hold the other's marks. Groups 1 and 2 are what remains.
+_NAME_LITERAL_OR_COMMENT = rf"(?s)({_QUOTED_NAME})|(?:\bn)?(')(?:[^']++|'')*+'?|--[^\n]*|/\*.*?\*/"
+_UP_TO_NUMBER = rf"\G((?:{_QUOTED_NAME}|[\p{{L}}_@#][\p{{L}}\w]*+|\D)*+)\d[\w.]*+"
+_USES = "array<struct<table_name: string, column_name: string, certain: boolean, usage: string>>"
 
-def _select_blocks(statement: str) -> Column:
-    """A statement's distinct SELECT blocks in lower case, each without its sub-queries."""
-    plain = F.translate(F.lower(statement_shape(statement)), '[]"', "")
-    group = _in_parentheses()
-    block = rf"\b(?=(select\b(?:[^\w()]++|(?!select\b)\w++|{group})*+))"
-    sub_query = rf"(?=\([( ]*select\b){group}"
-    blocks = F.regexp_extract_all(plain, F.lit(block), 1)
-    own_text = F.transform(blocks, lambda text: F.regexp_replace(text, sub_query, "?"))
-    return F.array_distinct(own_text)
 
+def _shape(statement: str) -> Column:
+    bare = F.regexp_replace(F.lower(statement), _NAME_LITERAL_OR_COMMENT, "$1$2 ")
+    return squeeze(F.regexp_replace(bare, _UP_TO_NUMBER, "$1'"))
 
-def _columns_of(blocks: DataFrame) -> DataFrame:
-    """(block, table_name, column_name, usage, certain) for each column that a block names."""
 
-    def clause(text: Column) -> Column:
-        pattern = f"^{_CLAUSE_KEYWORD}(.*)"
-        return F.struct(
-            F.regexp_extract(text, pattern, 1).alias("keyword"),
-            F.regexp_extract(text, pattern, 2).alias("body"),
-        )
+def _uses_in(shape: Column) -> Column:
+    @F.pandas_udf(_USES)
+    def look_up(shapes: pd.Series) -> pd.Series:
+        return shapes.map(lambda shape: sorted(column_uses(shape)))
 
-    clauses = F.transform(F.split("block", f"(?={_CLAUSE_KEYWORD})"), clause)
-    from_clauses = F.filter("clauses", lambda each: each["keyword"].isin("from", "join"))
-    from_list = F.array_join(from_clauses["body"], ",")
-    sources = F.arrays_zip(
-        F.regexp_extract_all(from_list, F.lit(_SOURCE), 1),
-        F.regexp_extract_all(from_list, F.lit(_SOURCE), 2),
-    ).cast("array<struct<table_name: string, alias: string>>")
-    mentions = F.regexp_extract_all("body", F.lit(f"{_ALL_COLUMNS}|{_NAMED_COLUMN}"), 0)
-    owner, table = F.regexp_extract("mention", r"(.*)\.", 1), F.col("table_name")
-    return (
-        blocks.withColumn("clauses", clauses)
-        .select("block", sources.alias("sources"), F.inline("clauses"))
-        .where(F.col("keyword").isin(*_USAGES))
-        .withColumn("mention", F.explode(mentions))
-        .select("*", F.inline("sources"))
-        .where(owner.isin("", F.col("alias"), table, F.substring_index(table, ".", -1)))
-        .where(table.contains("."))
-        .select(
-            "block",
-            table,
-            F.substring_index("mention", ".", -1).alias("column_name"),
-            F.col("keyword").alias("usage"),
-            ((owner != "") | (F.size("sources") == 1)).alias("certain"),
-        )
-        .replace(_USAGES, subset=["usage"])
-    )
+    return look_up(shape)
 
 
 def column_lineage(log: DataFrame) -> DataFrame:
     """One row per user, warehouse column and usage, with its requests and their time span.
 
-    The column ``*`` stands for all of a table's. A bare column in a block over several tables is
-    listed under each, since an audit had better show too much; ``certain`` is false for a row
-    that rests on such guesses alone.
+    Columns are followed through WITH names, derived tables and correlated sub-queries. The column
+    ``*`` stands for all of a table's. A bare column in a block over several tables is listed under
+    each, since an audit had better show too much; ``certain`` is false for a row that rests on
+    such guesses alone.
     """
-    uses, _ = write_scratch(
-        statements(log).select(
-            "user_name",
-            "request_id",
-            "logged_at",
-            F.explode(_select_blocks("statement")).alias("block"),
-        )
-    )
-    columns, _ = write_scratch(_columns_of(uses.select("block").distinct()))
+    shape = _shape("statement").alias("shape")
+    runs, _ = write_scratch(statements(log).select("user_name", "request_id", "logged_at", shape))
+    shape_id = F.unhex(F.md5("shape")).alias("shape_id")
+    uses = runs.select("shape").distinct().select(shape_id, _uses_in(F.col("shape")).alias("uses"))
     return (
-        uses.join(columns, "block")
+        skew_join(runs.select("*", shape_id), uses, "shape_id")
+        .select("user_name", "request_id", "logged_at", F.inline("uses"))
         .groupBy("user_name", "table_name", "column_name", "usage")
         .agg(
             F.bool_or("certain").alias("certain"),

@@ -1,9 +1,12 @@
 """Telling warehouse columns from SQL that is made up for the tests."""
 
+import random
+
 import pytest
 
 from logloom.audit.column_lineage import column_lineage
 from logloom.audit.jobs import sql_column_lineage
+from logloom.audit.sql_scopes import column_uses
 from logloom.health.jobs import sql_table_usage
 from logloom.messages import Kind
 from tests.builders import entry, log_of, rows_of
@@ -43,6 +46,35 @@ CASES = {
         "SELECT code, b.n FROM mart.a, mart.b",
         {"mart.a.code read?", "mart.b.code read?", "mart.b.n read"},
     ),
+    "correlated sub-query": (
+        "SELECT TOP 5 name FROM dbo.person p WHERE EXISTS (SELECT * FROM dbo.lab l WITH (NOLOCK)"
+        " WHERE l.mrn = p.mrn)",
+        {"dbo.person.name read", "dbo.lab.mrn filtered", "dbo.person.mrn filtered"},
+    ),
+    "comments, units and labels": (
+        "/* for the study */ SELECT N'--' note, CAST([home ward] AS INT) w -- don't JOIN a.b ON c\n"
+        "FROM dbo.stay WHERE DATEADD(DAY, 3, \"from\") > @p1 ORDER BY w;",
+        {"dbo.stay.home ward read", "dbo.stay.from filtered", "dbo.stay.home ward sorted"},
+    ),
+    "star in a WITH name": (
+        "WITH w AS (SELECT * FROM dbo.person) SELECT w.ssn FROM w WHERE w.hiv = 1",
+        {"dbo.person.ssn read", "dbo.person.hiv filtered"},
+    ),
+    "renamed through a union and a derived table": (
+        "WITH u (k, t) AS (SELECT id, born FROM m.a UNION ALL SELECT id, MAX(seen) FROM d.m.b)"
+        " SELECT COUNT(*) FROM (SELECT t AS day FROM u) AS x JOIN m.c ON c.at = x.day",
+        {"m.a.id read", "m.a.born read", "d.m.b.id read", "d.m.b.seen read"}
+        | {"m.a.born joined", "d.m.b.seen joined", "m.c.at joined"},
+    ),
+    **{
+        f"nested {depth} deep": (
+            f"SELECT 1 FROM dbo.person p WHERE {'(' * depth}p.ssn = 1{')' * depth} AND"
+            f" {'EXISTS (SELECT 1 WHERE ' * depth}p.hiv = 1{')' * depth}",
+            {"dbo.person.ssn filtered", "dbo.person.hiv filtered"},
+        )
+        for depth in (3, 50, 3000)
+    },
+    "cut off": ("SELECT a FROM m.t WHERE b IN (SELECT 'open", {"m.t.a read", "m.t.b filtered"}),
     "no SQL": (None, set()),
 }
 
@@ -58,3 +90,10 @@ def test_columns(spark, case):
 def test_every_table_in_the_log_has_columns(spark, sample_data):
     tables = set(rows_of(sql_column_lineage(spark, sample_data), "table_name"))
     assert tables == set(rows_of(sql_table_usage(spark, sample_data), "table_name"))
+
+
+def test_nonsense_never_raises():
+    words = "select from with as on join union where order by ( ( ) ) , * a a.b ' [ = top".split()
+    draw = random.Random(1)
+    for _ in range(20_000):
+        column_uses(" ".join(draw.choices(words, k=draw.randint(0, 14))))
