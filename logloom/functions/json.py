@@ -7,7 +7,9 @@ value there::
 
 Keys are case-sensitive and positions count from 0. Whatever is missing or does not fit reads as
 null. A text is *readable* if it is exactly one valid JSON object; otherwise all its paths are
-missing. Each text is parsed once, however many fields are read.
+missing. So it is also beyond the fixed limits of Spark's parser: nesting of 1,000 levels, a string
+of 20 million characters, a key of 50,000 or a number of 1,000. Each text is parsed once, however
+many fields are read.
 
 ``from_json`` cannot serve here: it does not tell an object from a string that looks like one, and
 it refuses a lone object where a list is declared. Fields are built on Spark's VARIANT instead.
@@ -54,10 +56,7 @@ class Field(ABC):
 
 
 class Text(Field):
-    """A string unescaped; a number, true or false as written. Objects and arrays give null.
-
-    The one spelling that is not kept is the integer ``-0``, which reads as ``0``.
-    """
+    """A string unescaped; a number, true or false as written. Objects and arrays give null."""
 
     def _read(self, value: Value) -> str:
         return f"if({value.is_object} OR {value.is_array}, NULL, {value.string})"

@@ -21,8 +21,10 @@ _STEP = re.compile(r"\[(?P<position>\d+)\]|\['(?P<quoted>[^']*)'\]|\.?(?P<key>[^
 # From the end of the last match, over whole strings, to the next number (group 2).
 _UP_TO_NUMBER = r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"|[^"\d-]+)*+)([\d-][\d.eE+-]*)'
 
-# A Unicode noncharacter, which tells wrapped numbers from a document's own strings.
-_NUMBER_MARK = chr(0xFDD0)
+# Tells wrapped numbers from a document's own strings: an arbitrary tag between two noncharacters.
+_NUMBER_MARK = "\ufdd0n7Qx2kVb9\ufdef"
+
+_NEGATIVE_ZERO = r"-0\s*[,}\]]"
 
 
 def parse_path(text: str) -> Path:
@@ -145,7 +147,7 @@ class Value:
     @property
     def string(self) -> str:
         """Any value as a string: a scalar's text, or else its JSON."""
-        return f"trim(LEADING '{_NUMBER_MARK}' FROM {self.cast('string')})"
+        return f"replace({self.cast('string')}, '{_NUMBER_MARK}')"
 
     def matched(self, pattern: str, group: int = 0) -> str:
         """The part of the value's text that ``pattern`` captures; empty if it does not match."""
@@ -169,9 +171,10 @@ class Value:
         return f"startswith(schema_of_variant({self.sql}), 'D')"
 
     def may_be_respelled(self, text: str) -> str:
-        """Whether it may be a number that ``text`` spells with an exponent or trailing zeros."""
+        """Whether ``text`` may spell it with an exponent, trailing zeros or as -0."""
         is_plain = (
             f"schema_of_variant({self.sql}) != 'DOUBLE' AND {self.string} RLIKE '[.][0-9]+$'"
             f" AND NOT contains({text}, {self.string} || '0')"
         )
-        return f"if({self.is_fractional}, NOT ({is_plain}), false)"
+        is_zero = f"{self.cast('string')} <=> '0' AND {text} RLIKE {sql_string(_NEGATIVE_ZERO)}"
+        return f"if({self.is_fractional}, NOT ({is_plain}), {is_zero})"

@@ -7,61 +7,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import time_span
+from logloom.functions.json import is_readable
+from logloom.session import configure
 
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
     str: "string",
-    float: "number",
+    int: "number",
     bool: "boolean",
     type(None): "null",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each pattern runs on from its last match, over whole strings, to the next value of one type.
+_BLANKS = (
+    (rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""'),
+    (rf'\G((?:{_STRING}|[^"\d-]++)*+)[\d-][\d.eE+-]*+', r"$1\0"),
+    (rf'\G((?:{_STRING}|[^"t]++)*+)true', "$1false"),
+)
 
-def _shape(text: Column) -> Column:
-    """The sorted [path, type] pairs in a JSON object, as JSON text; null if it is unreadable.
+
+def skeleton(text: Column) -> Column:
+    """Valid JSON text with every string, number and flag replaced by one blank of its type."""
+    for pattern, blank in _BLANKS:
+        text = F.regexp_replace(text, pattern, blank)
+    return text
+
+
+def _paths(text: Column) -> Column:
+    """The distinct (json_path, json_type) below the root of a JSON object.
 
     SQL expressions cannot recurse to any depth, so this one step runs in Python.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def shape(properties: str) -> str | None:
-        try:
-            root = json.loads(properties, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return None
-        found = set()
-        pending = [("$", root)] if isinstance(root, dict) else []
+    def walk(text: str) -> list[tuple[str, str]]:
+        found, pending = set(), [("$", json.loads(text))]
         while pending:
             path, value = pending.pop()
-            found.add((path, _TYPE_NAMES[type(value)]))
+            found.add((path.encode(errors="replace").decode(), _TYPE_NAMES[type(value)]))
             if isinstance(value, dict):
                 pending += [(f"{path}.{key}", member) for key, member in value.items()]
             elif isinstance(value, list):
                 pending += [(f"{path}[]", element) for element in value]
-        return json.dumps(sorted(found - {("$", "object")}))
+        return sorted(found - {("$", "object")})
 
-    @F.pandas_udf("string")
-    def shapes(texts: pd.Series) -> pd.Series:
-        return texts.map(shape, na_action="ignore")
+    @F.pandas_udf("array<struct<json_path: string, json_type: string>>")
+    def walk_all(texts: pd.Series) -> pd.Series:
+        return texts.map(walk)
 
-    return shapes(text)
+    return walk_all(text)
 
 
 def property_schema_catalog(log: DataFrame) -> DataFrame:
     """One row per template, json_path and json_type: in how many entries, and over what time.
 
-    Entries of the same shape are counted together first, and only the shapes are unfolded.
+    Entries with the same ``skeleton`` are counted together first, and only skeletons are unfolded.
     """
-    shapes = log.groupBy("message_template", _shape(F.col("properties_json")).alias("shape")).agg(
-        F.count("*").alias("entries"), *time_span("first_seen", "last_seen")
-    )
-    pair = F.col("pair")
+    configure(log.sparkSession)
     return (
-        shapes.withColumn("pair", F.explode(F.from_json("shape", "array<array<string>>")))
-        .groupBy("message_template", pair[0].alias("json_path"), pair[1].alias("json_type"))
+        log.where(is_readable("properties_json"))
+        .groupBy("message_template", skeleton(F.col("properties_json")).alias("skeleton"))
+        .agg(F.count("*").alias("entries"), *time_span("first_seen", "last_seen"))
+        .select("*", F.inline(_paths(F.col("skeleton"))))
+        .groupBy("message_template", "json_path", "json_type")
         .agg(
             F.sum("entries").alias("entries"),
             F.min("first_seen").alias("first_seen"),

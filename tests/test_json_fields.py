@@ -48,6 +48,9 @@ READINGS = {
         "1.5": "1.5",
         "46.0": "46.0",
         "-0.0": "-0.0",
+        "-0": "-0",
+        "0": "0",
+        '"\ufdd012"': "\ufdd012",
         "0.00000001": "0.00000001",
         "15e-1": "15e-1",
         "-1E+3": "-1E+3",
