@@ -9,7 +9,7 @@ from logloom.sources.tables import usage_log
 
 def user_audit_trail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one ordered timeline per user of everything they did."""
-    steps = trail.audit_trail(usage_log(spark, data_dir, spread=True))
+    steps = trail.audit_trail(usage_log(spark, data_dir))
     return publish(steps, output, "audit_trail")
 
 
@@ -60,4 +60,4 @@ def linked_session_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse columns that each user's queries read or filtered on."""
-    return column_lineage.column_lineage(usage_log(spark, data_dir, spread=True))
+    return column_lineage.column_lineage(usage_log(spark, data_dir))

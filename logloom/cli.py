@@ -15,12 +15,12 @@ from logloom.ingest import LoadOptions, UsageTable, load_folder, watch_folder
 from logloom.ingest.usage_table import MissingTableError
 from logloom.job_index import all_jobs
 from logloom.schema import SchemaError
-from logloom.session import build_session
+from logloom.session import SERVICE_NAME, build_session
 from logloom.sources.paths import StoragePath
 from logloom.sources.results import publish
 from logloom.sources.tables import stream_table, table_path
 from logloom.streaming import MONITORS
-from logloom.views import create_views
+from logloom.views import Days, create_views
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _setup(args: argparse.Namespace) -> None:
     """Create the usage table and the views over it."""
-    spark = build_session()
+    spark = _session(args)
     UsageTable(spark, args.table).create(args.location)
     database = args.table.rpartition(".")[0] or spark.catalog.currentDatabase()
     create_views(spark, args.table, database=database)
@@ -46,7 +46,7 @@ def _setup(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> int:
     """Load a folder's finished log files and archive them."""
     report = load_folder(_session_with_table(args), _load_options(args))
-    return 1 if report.files_not_fetched or report.files_not_archived else 0
+    return int(report.has_failures)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -59,7 +59,7 @@ def _sql(args: argparse.Namespace) -> None:
     """Run a SQL query over the usage table and its views."""
     spark = _session_with_table(args)
     UsageTable(spark, args.table).require()
-    create_views(spark, args.table)
+    create_views(spark, args.table, days=args.days and Days(*args.days))
     _deliver(spark.sql(args.query), args)
 
 
@@ -71,7 +71,7 @@ def _jobs(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a report, maintenance job or model over a data folder."""
-    job, spark = all_jobs()[args.job], build_session()
+    job, spark = all_jobs()[args.job], _session(args)
     parameters = inspect.signature(job).parameters
     options = {}
     for name, _, text in (option.partition("=") for option in args.option):
@@ -86,14 +86,18 @@ def _run(args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     """Follow a table of a data folder as a stream, and keep a monitor's table current."""
-    spark = build_session()
+    spark = _session(args)
     monitor = MONITORS[args.monitor](spark, args.state)
     monitor.start(stream_table(spark, args.data, monitor.source), args.interval).awaitTermination()
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session({SERVICE_NAME: args.service} if args.service else {})
+
+
 def _session_with_table(args: argparse.Namespace) -> SparkSession:
     """A session that knows the table, even if its catalog does not outlive a run."""
-    spark = build_session()
+    spark = _session(args)
     if args.location and StoragePath(spark, table_path(args.location, "usage_log")).is_folder():
         UsageTable(spark, args.table).create(args.location)
     return spark
@@ -126,6 +130,8 @@ def _load_arguments(parser: argparse.ArgumentParser) -> None:
     add("--today", type=date.fromisoformat, help="the day whose files are still being written")
     add("--copy-all", help="remote folder to fetch all new log files from")
     add("--copy-latest", help="remote folder to fetch the latest new log file from")
+    add("--zone", help="time zone of the stored times, such as America/Chicago (default: UTC)")
+    add("--line-mode", action="store_true", help="take each line as a record, in any key order")
 
 
 def _stream_arguments(parser: argparse.ArgumentParser) -> None:
@@ -144,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable) -> argparse.ArgumentParser:
         sub = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        sub.add_argument("--service", help="name under which the service logs (default: Portal)")
         sub.set_defaults(command=action)
         return sub
 
@@ -156,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql)
     sql.add_argument("query")
+    sql.add_argument("--days", nargs=2, type=date.fromisoformat, help="first and last day to view")
     _table_arguments(sql)
     _output_arguments(sql)
 

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.json import Uuid
+from logloom.functions.json import Each, Uuid
 from logloom.messages import Kind
 from logloom.operators.graph import shortest_paths
-from logloom.operators.ordered import accumulate
+from logloom.operators.ordered import accumulate, as_of_join
 from logloom.plans import cohorts
 from logloom.plans.entries import entries, known
+from logloom.plans.saved_queries import deletes, saves
+from logloom.session import service_of
 
 
 def complexity(log: DataFrame) -> DataFrame:
     """The size of each logged definition and the features that it uses. Needs no shuffle."""
-    starts = entries(log, Kind.COUNT_START, readable_only=True, panels=cohorts.MEASURED_DEFINITION)
+    panels = cohorts.measured_definition(service_of(log.sparkSession))
+    starts = entries(log, Kind.COUNT_START, readable_only=True, panels=panels)
     measures = (value.alias(name) for name, value in cohorts.measures().items())
     return starts.select("entry_id", "request_id", "user_name", *measures)
 
@@ -21,7 +24,7 @@ def complexity(log: DataFrame) -> DataFrame:
 def refinements(log: DataFrame) -> DataFrame:
     """Each count query of a session, with the concepts added and removed since the one before."""
     placed = log.where(known("session_id", "logged_at"))
-    starts = entries(placed, Kind.COUNT_START, readable_only=True, panels=cohorts.definition())
+    starts = entries(placed, Kind.COUNT_START, readable_only=True, panels=_panels(log))
     content = F.struct("entry_id", "request_id", cohorts.used_concepts().alias("concepts"))
     steps = starts.groupBy("session_id", "logged_at").agg(F.min(content).alias("kept"))
     walked = accumulate(
@@ -45,8 +48,37 @@ def refinements(log: DataFrame) -> DataFrame:
 
 def saved_query_dependencies(log: DataFrame) -> DataFrame:
     """Every saved query that a saved query builds on, at any depth, with the shortest distance."""
-    starts = entries(log, Kind.COUNT_START, source=Uuid("QueryId"), panels=cohorts.definition())
+    starts = entries(log, Kind.COUNT_START, source=Uuid("QueryId"), panels=_panels(log))
     links = starts.where(known("source")).select(
         "source", F.explode(cohorts.embedded_queries()).alias("target")
     )
     return shortest_paths(links).toDF("query_id", "depends_on", "distance")
+
+
+def deleted_queries_in_use(log: DataFrame, *carried: str) -> DataFrame:
+    """Each count query and saved query that it embeds while that is deleted, with the delete.
+
+    A query is deleted from just after a delete until its next successful save. ``carried`` names
+    further columns of the log to keep.
+    """
+    starts = entries(log.where(known("logged_at")), Kind.COUNT_START, panels=_panels(log))
+    query_id = F.explode(cohorts.embedded_queries()).alias("query_id")
+    uses = starts.select(
+        *carried, "entry_id", query_id, "logged_at", "user_name", "session_id", "request_id"
+    )
+    deleted = as_of_join(uses, deletes(log), "query_id", "deletion", same_time=False)
+    revivals = saves(log).select("query_id", "entry_id", "logged_at")
+    return (
+        as_of_join(deleted.where(known("deletion")), revivals, "query_id", "revival")
+        .where("(revival.logged_at > deletion.logged_at) IS NOT TRUE")
+        .selectExpr(
+            *uses.columns,
+            "deletion.logged_at AS deleted_at",
+            "deletion.user_name AS deleted_by",
+            "deletion.force",
+        )
+    )
+
+
+def _panels(log: DataFrame) -> Each:
+    return cohorts.definition(service_of(log.sparkSession))

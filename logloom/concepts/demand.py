@@ -9,6 +9,8 @@ from logloom.messages import Kind
 from logloom.operators.graph import shortest_paths
 from logloom.plans.cohorts import concept_uses, definition
 from logloom.plans.entries import entries, known
+from logloom.session import service_of
+from logloom.sources.scratch import write_scratch
 
 
 def concept_popularity(log: DataFrame, concepts: DataFrame) -> DataFrame:
@@ -17,8 +19,8 @@ def concept_popularity(log: DataFrame, concepts: DataFrame) -> DataFrame:
     Concepts that nobody uses are listed too, and so are logged ids that the tree has lost.
     """
     log = log.where(known("request_id"))
-    panels = definition({"panel_in": Flag("IncludePanel")}, {"sub_in": Flag("IncludeSubPanel")})
-    items = entries(log, Kind.COUNT_START, panels=panels)
+    flags = {"panel_in": Flag("IncludePanel")}, {"sub_in": Flag("IncludeSubPanel")}
+    items = entries(log, Kind.COUNT_START, panels=definition(service_of(log.sparkSession), *flags))
     for level in ("panels", "sub_panels", "items"):
         items = items.select("*", F.inline(level))
     excluded = ~F.col("panel_in") | ~F.col("sub_in")
@@ -64,15 +66,16 @@ def tree_rollup(log: DataFrame, concepts: DataFrame) -> DataFrame:
     root = F.col("root").alias("concept_id")
     depths = subtrees.groupBy("concept_id").agg((F.count("*") - 1).cast("int").alias("ancestors"))
     sizes = subtrees.groupBy(root).agg(F.count("*").alias("subtree_concepts"))
-    demand = (
-        concept_uses(log.where(known("request_id")))
-        .join(subtrees, "concept_id")
-        .withColumn("direct", F.col("root") == F.col("concept_id"))
+    uses = concept_uses(log.where(known("request_id")))
+    uses, _ = write_scratch(uses.select("concept_id", "request_id", "user_name"))
+    queries = (
+        uses.join(subtrees, "concept_id")
+        .groupBy("root", "request_id")
+        .agg(F.bool_or(F.col("root") == F.col("concept_id")).alias("direct"))
         .groupBy(root)
-        .agg(
-            count_distinct_if(F.col("direct"), "request_id").alias("direct_queries"),
-            F.count_distinct("request_id").alias("subtree_queries"),
-            F.count_distinct("user_name").alias("subtree_users"),
-        )
+        .agg(F.count_if("direct").alias("direct_queries"), F.count("*").alias("subtree_queries"))
     )
-    return depths.join(sizes, "concept_id").join(demand, "concept_id", "left").fillna(0)
+    users = uses.select("concept_id", "user_name").distinct().join(subtrees, "concept_id")
+    users = users.groupBy(root).agg(F.count_distinct("user_name").alias("subtree_users"))
+    tree = depths.join(sizes, "concept_id")
+    return tree.join(queries, "concept_id", "left").join(users, "concept_id", "left").fillna(0)

@@ -3,46 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.concepts import definitions, demand, together
+from logloom.schema import USAGE_LOG
 from logloom.sources.tables import read_table, usage_log
 
 
 def concept_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each concept is queried, excluded and browsed."""
     concepts = read_table(spark, data_dir, "concepts")
-    return demand.concept_popularity(usage_log(spark, data_dir, spread=True), concepts)
+    return demand.concept_popularity(usage_log(spark, data_dir), concepts)
 
 
 def concept_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for everything below each branch of the concept tree."""
     concepts = read_table(spark, data_dir, "concepts")
-    return demand.tree_rollup(usage_log(spark, data_dir, spread=True), concepts)
+    return demand.tree_rollup(usage_log(spark, data_dir), concepts)
 
 
 def concept_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which concepts are queried together, and how much more often than by chance."""
-    return together.concept_pairs(usage_log(spark, data_dir, spread=True))
+    return together.concept_pairs(usage_log(spark, data_dir))
 
 
 def concept_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each concept is among the concepts that are queried together."""
-    return together.concept_centrality(usage_log(spark, data_dir, spread=True))
+    return together.concept_centrality(usage_log(spark, data_dir))
 
 
 def frequent_concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four concepts that many sessions use together."""
-    return together.frequent_concept_sets(usage_log(spark, data_dir, spread=True))
+    return together.frequent_concept_sets(usage_log(spark, data_dir))
 
 
 def cohort_query_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and features of each cohort definition."""
-    return definitions.complexity(usage_log(spark, data_dir, spread=True))
+    return definitions.complexity(usage_log(spark, data_dir))
 
 
 def cohort_query_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts added and removed between successive count queries of a session."""
-    return definitions.refinements(usage_log(spark, data_dir, spread=True))
+    return definitions.refinements(usage_log(spark, data_dir))
 
 
 def saved_query_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved queries that each saved query builds on, to see what a delete would break."""
-    return definitions.saved_query_dependencies(usage_log(spark, data_dir, spread=True))
+    return definitions.saved_query_dependencies(usage_log(spark, data_dir))
+
+
+def deleted_queries_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count queries, on either server, that embed a saved query after it was deleted."""
+    main, analysts = (
+        read_table(spark, data_dir, name).selectExpr(*USAGE_LOG, f"'{name}' AS origin")
+        for name in ("usage_log", "analyst_log")
+    )
+    return definitions.deleted_queries_in_use(main.union(analysts), "origin")

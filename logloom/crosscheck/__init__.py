@@ -16,7 +16,8 @@ from pathlib import Path
 _LIBRARY = Path(__file__).parent.parent
 
 _TEXT = "if(json_type(@) IN ('OBJECT', 'ARRAY'), NULL, json_extract_string(@))"
-_CLOCK = r"^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,7})?)(Z|[+-]\d\d:\d\d)?$"
+_HOUR = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_CLOCK = rf"^(\d{{4}}-\d\d-\d\dT{_HOUR}:[0-5]\d(\.\d{{1,7}})?)(Z|[+-]{_HOUR})?$"
 
 # Each reading's SQL, in which @ stands for the document and the path.
 _READINGS = {

@@ -9,7 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How the service writes a time. Group 1 is the clock, group 2 the offset from UTC, if any.
-TIME_PATTERN = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,7})?)(Z|[+-]\d\d:\d\d)?\z"
+TIME_PATTERN = (
+    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,7})?)"
+    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+)
 
 MILLIS_PER_HOUR = 3_600_000
 
@@ -28,9 +31,11 @@ def written_offset_minutes(text: Column | str) -> Column:
     return F.when(offset.startswith("+"), minutes).when(offset.startswith("-"), -minutes)
 
 
-def to_utc(clock: Column, offset_minutes: Column) -> Column:
-    """The UTC time of a clock reading. A null offset means that it is UTC already."""
-    return clock - F.make_dt_interval(mins=F.coalesce(offset_minutes, F.lit(0)))
+def clock_in(zone: str, text: Column | str) -> Column:
+    """What the clocks in ``zone`` showed at a time text. One without an offset is local already."""
+    clock, offset = written_clock(text), written_offset_minutes(text)
+    utc = clock - F.make_dt_interval(mins=offset)
+    return F.coalesce(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc), clock)
 
 
 def epoch_micros(time: Column) -> Column:

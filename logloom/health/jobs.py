@@ -48,4 +48,4 @@ def sql_shape_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which warehouse tables the logged SQL reads, how often and for how many users."""
-    return warehouse_sql.table_usage(usage_log(spark, data_dir, spread=True))
+    return warehouse_sql.table_usage(usage_log(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from logloom.ingest.folder_load import FolderLoad, LoadOptions, LoadReport, load_folder
 from logloom.ingest.lines import load_lines, merge_lines
+from logloom.ingest.recovery import recover_records
 from logloom.ingest.usage_table import UsageTable
 from logloom.ingest.watch import watch_folder
 
@@ -13,5 +14,6 @@ __all__ = [
     "load_folder",
     "load_lines",
     "merge_lines",
+    "recover_records",
     "watch_folder",
 ]

@@ -1,8 +1,9 @@
 """The scheduled load: append a folder's finished log files to the usage table, then archive them.
 
-A load may stop at any point and simply be run again. Entries and rejected records have repeatable
-ids and are stored only if new. A file is noted as loaded only after both are stored, and is
-archived only after that.
+A load may stop at any point and simply be run again. A file is noted as begun, then its entries
+and rejected records are stored, then it is noted as loaded, and only then is it archived. Records
+have repeatable ids, and those of a file that was begun before are stored only if they are new.
+All other files are appended without a look at the table, so a load costs what is new.
 """
 
 import logging
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.ingest import selection
-from logloom.ingest.framing import WHOLE_FILE_BYTES, read_records
+from logloom.ingest.framing import RANGE_BYTES, read_records
 from logloom.ingest.records import LOADED, REJECTED, fate_counts, has_fate, prepare_records
 from logloom.ingest.usage_table import UsageTable
 from logloom.messages import IGNORED_TEMPLATES
@@ -46,7 +47,9 @@ class LoadOptions:
         copy_all: A remote folder whose new log files are all copied to ``source`` first.
         copy_latest: A remote folder whose latest new log file is copied to ``source`` first.
         files_per_batch: How many files are stored and archived together.
-        whole_file_bytes: The size above which a file is read by several tasks.
+        range_bytes: How much of a file one task reads.
+        zone: The time zone whose clock logged_at shows. Times without an offset are in it already.
+        line_mode: Take each line as one record, so that its keys may come in any order.
     """
 
     source: str
@@ -60,7 +63,9 @@ class LoadOptions:
     copy_all: str | None = None
     copy_latest: str | None = None
     files_per_batch: int = 20_000
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    range_bytes: int = RANGE_BYTES
+    zone: str = "UTC"
+    line_mode: bool = False
 
     @property
     def archive_folder(self) -> str:
@@ -88,12 +93,17 @@ class LoadReport:
     files_read: int = 0
     entries_copied: int = 0
     files_not_fetched: int = 0
+    files_not_read: int = 0
     files_not_archived: int = 0
 
+    @property
+    def has_failures(self) -> bool:
+        return bool(self.files_not_fetched or self.files_not_read or self.files_not_archived)
+
     def __str__(self) -> str:
         summary = f"Copied {self.entries_copied} entries from {self.files_read} files."
-        if self.files_not_fetched or self.files_not_archived:
-            summary += f" Not fetched: {self.files_not_fetched}."
+        if self.has_failures:
+            summary += f" Not fetched: {self.files_not_fetched}. Not read: {self.files_not_read}."
             summary += f" Not archived: {self.files_not_archived}."
         return summary
 
@@ -120,31 +130,45 @@ class FolderLoad:
         """Load all files that qualify, or just those among the file_name values of ``only``."""
         if not self.options.no_archive:
             self._archive.make_folder()
-        files = self._choose_files(self._fetch_remote_files())
-        if only is not None:
-            files = files.join(only, "file_name", "semi")
-        # Spark's readers take paths, so the names pass through here, a batch at a time.
+        files = self._choose_files(self._fetch_remote_files(), only)
         for batch in batched(checkpoint(files).toLocalIterator(), self.options.files_per_batch):
-            if unread := [file for file in batch if not file.is_stored]:
-                self.store(unread)
-            if not self.options.no_archive:
-                self.archive(batch)
-        if self.options.specific_file and not self.report.files_read:
+            stored = [file for file in batch if file.is_stored]
+            for is_begun in (True, False):
+                if unread := [f for f in batch if not f.is_stored and f.is_begun == is_begun]:
+                    stored += self.store(unread)
+            if stored and not self.options.no_archive:
+                self.archive(stored)
+        if self.options.specific_file and not self.report.files_read + self.report.files_not_read:
             logger.warning("The file %s is not in %s", self.options.specific_file, self._source)
         logger.info("%s", self.report)
         return self.report
 
-    def store(self, files: Sequence[Row]) -> None:
-        """Append the files' entries, quarantine their bad records and note them as loaded."""
-        source = str(self._source)
-        sizes = {f"{source}/{file.file_name}": file.size for file in files}
-        texts = read_records(self.spark, sizes, self.options.whole_file_bytes)
-        prepared = prepare_records(texts, ("file_name", "record_no"), self.options.ignored)
+    def store(self, files: Sequence[Row]) -> list[Row]:
+        """Append the files' entries, quarantine their bad records and note them as loaded.
+
+        Returns the files that are stored. One that cannot be read is reported and left for later.
+        """
+        options, may_repeat = self.options, any(file.is_begun for file in files)
+        texts = read_records(
+            self.spark,
+            self._source,
+            {file.file_name: file.size for file in files},
+            line_mode=options.line_mode,
+            range_bytes=options.range_bytes,
+        )
+        prepared = prepare_records(texts, ("file_name", "record_no"), options.ignored, options.zone)
         with cached(prepared) as records:
-            self.report.entries_copied += self.table.append(records.where(has_fate(LOADED)))
-            self.table.quarantine(records.where(has_fate(REJECTED)))
-            self.table.note_loaded(self._count_per_file(self._as_frame(files), records))
+            unreadable = self._report_unreadable(records)
+            records = records.where(~F.col("file_name").isin(*unreadable))
+            if files := [file for file in files if file.file_name not in unreadable]:
+                listing = self._as_frame(files).withColumn("load_id", F.lit(self.report.load_id))
+                self.table.note_begun(listing)
+                loaded, rejected = (records.where(has_fate(fate)) for fate in (LOADED, REJECTED))
+                self.report.entries_copied += self.table.append(loaded, may_repeat)
+                self.table.quarantine(rejected, may_repeat)
+                self.table.note_loaded(_count_per_file(listing, records))
         self.report.files_read += len(files)
+        return files
 
     def archive(self, files: Sequence[Row]) -> None:
         """Move stored files out of the source folder."""
@@ -158,50 +182,60 @@ class FolderLoad:
             if not folder:
                 continue
             remote = StoragePath(self.spark, folder)
-            new = self._qualifying(remote, self._list(self._source))
+            listing = folders.list_files(self.spark, remote)
+            new = self._qualifying(listing, folders.look_up(listing, self._source))
             wanted = new if take_all else selection.latest(new)
             copies = checkpoint(folders.copy_files(wanted, remote, self._source))
             self.report.files_not_fetched += _log_errors(copies, "fetched")
             outcomes.append(copies)
         return outcomes
 
-    def _choose_files(self, fetched: Sequence[DataFrame]) -> DataFrame:
-        """The files to handle: their size, origin, and whether an earlier run has stored them."""
-        if self.options.specific_file:
-            named = F.col("file_name") == self.options.specific_file
-            files = self._list(self._source).where(named).withColumn("is_stored", F.lit(False))
+    def _choose_files(self, fetched: Sequence[DataFrame], only: DataFrame | None) -> DataFrame:
+        """The files to handle: their size, origin, and how far an earlier run got with them."""
+        if name := self.options.specific_file:
+            named = self.spark.createDataFrame(pa.table({"file_name": [name]}))
+            files = folders.look_up(named, self._source)
+        elif only is not None:
+            files = self._qualifying(folders.look_up(only, self._source))
         else:
-            stored = self.table.loaded_files().selectExpr("file_name", "size", "true AS is_stored")
-            files = self._qualifying(self._source)
-            files = files.join(stored.distinct(), ["file_name", "size"], "left")
+            files = self._qualifying(folders.list_files(self.spark, self._source))
+
+        files = files.join(self.table.stored_sizes(files), "file_name", "left")
+        is_stored = F.array_contains("stored_sizes", F.col("size")) & F.lit(not name)
+        files = files.withColumns({"is_begun": F.isnotnull("stored_sizes"), "is_stored": is_stored})
         if fetched:
             remote = reduce(DataFrame.union, fetched).selectExpr("file_name", "'remote' AS origin")
             files = files.join(remote.distinct(), "file_name", "left")
             return files.fillna({"origin": "source"})
         return files.withColumn("origin", F.lit("source"))
 
-    def _qualifying(self, folder: StoragePath, local: DataFrame | None = None) -> DataFrame:
-        listing, archived = self._list(folder), self._list(self._archive)
+    def _qualifying(self, listing: DataFrame, local: DataFrame | None = None) -> DataFrame:
+        archived = folders.look_up(listing, self._archive)
         decided = selection.decide(listing, archived, self.options.day_to_skip, local)
         return selection.to_load(decided)
 
-    def _list(self, folder: StoragePath) -> DataFrame:
-        return folders.list_files(self.spark, folder)
+    def _report_unreadable(self, records: DataFrame) -> set[str]:
+        failed = records.where("read_error IS NOT NULL").select("file_name", "read_error")
+        errors = dict(failed.collect())
+        for name, error in errors.items():
+            logger.warning("%s could not be read: %s", name, error)
+        self.report.files_not_read += len(errors)
+        return set(errors)
 
     def _as_frame(self, files: Sequence[Row]) -> DataFrame:
         columns = {name: [file[name] for file in files] for name in ("file_name", "size", "origin")}
         return self.spark.createDataFrame(pa.table(columns))
 
-    def _count_per_file(self, files: DataFrame, records: DataFrame) -> DataFrame:
-        loaded_at = F.when(has_fate(LOADED), F.col("logged_at"))
-        counts = records.groupBy("file_name").agg(
-            F.count("*").alias("records"),
-            *fate_counts(),
-            F.min(loaded_at).alias("first_logged_at"),
-            F.max(loaded_at).alias("last_logged_at"),
-        )
-        counted = files.join(counts, "file_name", "left").fillna(0)
-        return counted.withColumn("load_id", F.lit(self.report.load_id))
+
+def _count_per_file(files: DataFrame, records: DataFrame) -> DataFrame:
+    loaded_at = F.when(has_fate(LOADED), F.col("logged_at"))
+    counts = records.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        *fate_counts(),
+        F.min(loaded_at).alias("first_logged_at"),
+        F.max(loaded_at).alias("last_logged_at"),
+    )
+    return files.join(counts, "file_name", "left").fillna(0)
 
 
 def _log_errors(outcomes: DataFrame, verb: str) -> int:

@@ -4,24 +4,28 @@ Records may stand one per line, side by side or indented. One begins at each ``{
 the key "Timestamp" and follows either a line feed or a ``}``. Counting braces would be fooled by
 braces in strings and lose everything behind a cut-off record; this rule picks up again at the
 next record. It never matches inside a string, where the quotes would be escaped.
+
+In *line mode* each line is one record instead, so its keys may come in any order.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import WHITE_SPACE_PATTERN, strip
-from logloom.sources.scratch import write_scratch
+from logloom.sources.folders import open_folder
+from logloom.sources.paths import StoragePath
 
-# Larger files are read in chunks by many tasks.
-WHOLE_FILE_BYTES = 64 * 2**20
+# A file is read in ranges of about this size, each by a task of its own.
+RANGE_BYTES = 16 * 2**20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPENING = rf'\{{{WHITE_SPACE_PATTERN}*"Timestamp"{WHITE_SPACE_PATTERN}*:'
+_BEFORE_RECORD = rf"(?:\n|\}}{WHITE_SPACE_PATTERN}*+)(?={_OPENING})"
 # Text up to and including the next line feed or "}" behind which a record begins.
 _UP_TO_NEXT_RECORD = (
     rf"(?:[^\n}}]+|\n(?!{_OPENING})|\}}(?!{WHITE_SPACE_PATTERN}*+{_OPENING}))*+[\n}}]?"
@@ -36,23 +40,53 @@ def frame_records(files: DataFrame) -> DataFrame:
     """
     text = F.col("file_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    records = F.array_remove(F.transform(_pieces(unmarked), strip), "")
-    return files.select("file_name", F.posexplode(records)).selectExpr(
+    return files.select("file_name", F.posexplode(_records(unmarked))).selectExpr(
         "file_name", "pos + 1L AS record_no", "col AS record_text"
     )
 
 
 def read_records(
-    spark: SparkSession, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: StoragePath,
+    sizes: Mapping[str, int],
+    *,
+    line_mode: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """The records, as from ``frame_records``, of the files whose paths and sizes are given."""
-    parts = []
-    if small := [_no_glob(path) for path, size in sizes.items() if size <= whole_file_bytes]:
-        texts = spark.read.text(small, wholetext=True)
-        parts.append(frame_records(texts.select(plain_file_name(), texts.value.alias("file_text"))))
-    if large := [_no_glob(path) for path, size in sizes.items() if size > whole_file_bytes]:
-        parts.append(_frame_chunks(_read_chunks(spark, large)))
-    return reduce(DataFrame.unionByName, parts)
+    """The records, as from ``frame_records``, in the first ``sizes`` bytes of the named files.
+
+    A file that cannot be read gives a row with a ``read_error``, and its other rows are not to be
+    trusted. No text is shuffled or stored: to number the records, all ranges but a file's last are
+    read once beforehand and counted.
+    """
+    ranges = [
+        {"file_name": name, "size": size, "start": start, "end": min(start + range_bytes, size)}
+        for name, size in sizes.items()
+        for start in range(0, max(size, 1), range_bytes)
+    ]
+    records = _records(F.col("content").cast("string"), line_mode)
+    counted = {}
+    if inner := [each for each in ranges if each["end"] < each["size"]]:
+        counts = _read_ranges(spark, folder, inner, line_mode)
+        counts = counts.select("file_name", "end", "read_error", F.size(records).alias("records"))
+        counted = {(row.file_name, row.end): row for row in counts.collect()}
+
+    so_far = Counter()
+    for each in ranges:
+        previous = counted.get((each["file_name"], each["start"]))
+        so_far[each["file_name"]] += previous.records if previous else 0
+        each["records_before"] = so_far[each["file_name"]]
+        each["count_error"] = previous and previous.read_error or ""
+
+    error = F.coalesce("read_error", F.nullif("count_error", F.lit(""))).alias("read_error")
+    return (
+        _read_ranges(spark, folder, ranges, line_mode)
+        .select("file_name", "records_before", error, F.posexplode_outer(records))
+        .where("pos IS NOT NULL OR read_error IS NOT NULL")
+        .selectExpr(
+            "file_name", "records_before + pos + 1 AS record_no", "col AS record_text", "read_error"
+        )
+    )
 
 
 def plain_file_name(reported: str = "_metadata.file_name") -> Column:
@@ -60,104 +94,55 @@ def plain_file_name(reported: str = "_metadata.file_name") -> Column:
     return F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _pieces(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_RECORD), 0)
-
-
-def _no_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _records(text: Column, line_mode: bool = False) -> Column:
+    pieces = F.regexp_extract_all(text, F.lit(r"[^\n]+" if line_mode else _UP_TO_NEXT_RECORD), 0)
+    return F.array_remove(F.transform(pieces, strip), "")
 
 
-def _opens_record(text: Column) -> Column:
-    return text.rlike(rf"\A{_OPENING}")
-
-
-def _allows_record(text: Column) -> Column:
-    """Whether a record may begin right after ``text``."""
-    return text.endswith("\n") | text.endswith("}") | strip(text).endswith("}")
-
-
-def _read_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' texts in chunks of bounded size, each with a key ``chunk`` that orders them.
-
-    Reading with ``{`` as the line end lets Spark split a file of any layout among its tasks. A
-    task gets its pieces in order, so it can put them together again without a shuffle.
-    """
-    pieces = spark.read.text(list(paths), lineSep="{").selectExpr(
-        "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start", "binary(value)"
-    )
-    *split, value = pieces.columns
-
-    def glue(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        begun = set()
-        for number, batch in enumerate(batches):
-            for (name, size, offset), group in batch.groupby(split):
-                lead = b"{" if offset or name in begun else b""
-                begun.add(name)
-                yield pd.DataFrame([(name, size, offset, number, lead + b"{".join(group[value]))])
-
-    chunks = pieces.mapInPandas(glue, "name string, size long, offset long, number int, raw binary")
-    return chunks.select(
-        plain_file_name("name"),
-        F.col("size").alias("file_size"),
-        F.struct("offset", "number").alias("chunk"),
-        F.octet_length("raw").alias("bytes"),
-        F.col("raw").cast("string").alias("text"),
-    )
-
-
-def _cut_chunks(chunks: DataFrame) -> DataFrame:
-    """Each chunk's fragments, numbered from 0.
+def _read_ranges(
+    spark: SparkSession, folder: StoragePath, ranges: list[dict], line_mode: bool
+) -> DataFrame:
+    """Each range with its ``content`` or ``read_error``. Both its ends move on to a record's start.
 
-    All but the first begin a record. The first and the last may be parts of records that reach
-    into other chunks.
+    Tasks open the files by name, as Spark's own readers hide some names and fail on others.
     """
-    kept = F.filter(_pieces("text"), lambda piece, index: (index == 0) | piece.rlike(r"[^ \t\r\n]"))
-    return chunks.select(*chunks.drop("text").columns, F.posexplode(kept).alias("fragment", "text"))
-
-
-def _number_chunks(fragments: DataFrame) -> DataFrame:
-    """Per chunk, the number of the record that its first fragment belongs to; 0 for none."""
-    text, fragment, last = F.col("text"), F.col("fragment"), F.col("last_fragment")
-    chunks = fragments.groupBy("file_name", "file_size", "chunk", "bytes").agg(
-        F.max(fragment).alias("last_fragment"),
-        F.bool_or((fragment == 0) & _opens_record(text)).alias("opens"),
-        F.max_by(_allows_record(text), fragment).alias("allows"),
-        F.bool_or((fragment == 0) & (strip(text) == "")).alias("blank_head"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("chunk")
-    # The reader drops a byte order mark (3 bytes) and a "{" that ends the file (1 byte).
-    unread = F.col("file_size") - F.sum("bytes").over(in_file)
-    lost_brace = F.lead("chunk").over(in_file).isNull() & unread.isin(1, 4)
-    # A file's first text is a record whatever it looks like, unless it is only white space.
-    nothing_before = F.lag(F.col("blank_head") & (last == 0), default=True).over(in_file)
-    has_text = ~F.col("blank_head") | (lost_brace & (last == 0))
-    at_beginning = F.col("opens") & F.lag("allows").over(in_file)
-    head_begins = F.when(nothing_before, has_text).otherwise(at_beginning)
-    return chunks.withColumn("begun", last + head_begins.cast("int")).select(
-        "file_name",
-        "chunk",
-        last,
-        (F.sum("begun").over(in_file) - last).alias("head_record_no"),
-        lost_brace.alias("lost_brace"),
-    )
-
-
-def _frame_chunks(chunks: DataFrame) -> DataFrame:
-    """The records in the chunks of files. Only fragments at a chunk's border are regrouped."""
-    fragments, _ = write_scratch(_cut_chunks(chunks))
-    numbers, _ = write_scratch(_number_chunks(fragments))
-    text, fragment, last = F.col("text"), F.col("fragment"), F.col("last_fragment")
-    restored = F.when(F.col("lost_brace") & (fragment == last), F.concat(text, F.lit("{")))
-    numbered = fragments.join(numbers, ["file_name", "chunk"]).withColumns(
-        {"record_no": F.col("head_record_no") + fragment, "text": restored.otherwise(text)}
-    )
-    at_border = (fragment == 0) | (fragment == last)
-    in_order = F.sort_array(F.collect_list(F.struct("chunk", "text")))
-    joined = (
-        numbered.where(at_border & (F.col("record_no") > 0))
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
-    )
-    records = numbered.where(~at_border).select(*joined.columns).unionByName(joined)
-    return records.select("file_name", "record_no", strip(text).alias("record_text"))
+    system, path = open_folder(folder)
+    before_record = re.compile(b"\n" if line_mode else _BEFORE_RECORD.encode())
+
+    def next_record(file: pa.NativeFile, offset: int, size: int) -> int:
+        if offset in (0, size):
+            return offset
+        reach = 0
+        while offset + reach < size:
+            reach = min(4 * reach + 2**16, size - offset)
+            if found := before_record.search(file.read_at(reach, offset)):
+                return offset + found.end()
+        return size
+
+    def content_of(part: dict) -> tuple[bytes, str | None]:
+        try:
+            with system.open_input_file(f"{path}/{part['file_name']}") as file:
+                start, end = (next_record(file, part[at], part["size"]) for at in ("start", "end"))
+                content = file.read_at(end - start, start)
+        except OSError as error:
+            return b"", str(error)
+        return content if start else content.removeprefix(_BYTE_ORDER_MARK.encode()), None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes, filled = [], 0
+            for done, part in enumerate(batch.to_pylist(), 1):
+                outcomes.append(content_of(part))
+                filled += len(outcomes[-1][0])
+                if filled >= 2**20 or done == len(batch):
+                    contents, errors = zip(*outcomes)
+                    parts = batch[done - len(outcomes) : done]
+                    parts = parts.append_column("content", pa.array(contents, pa.binary()))
+                    yield parts.append_column("read_error", pa.array(errors, pa.string()))
+                    outcomes, filled = [], 0
+
+    listed = spark.createDataFrame(pa.Table.from_pylist(ranges))
+    total = sum(part["end"] - part["start"] for part in ranges)
+    tasks = max(spark.sparkContext.defaultParallelism, total // RANGE_BYTES)
+    dealt = listed.repartition(min(tasks, len(ranges)))
+    return dealt.mapInArrow(read, f"{listed.schema.toDDL()}, content binary, read_error string")

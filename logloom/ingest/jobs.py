@@ -28,7 +28,7 @@ def plan_file_selection(spark: SparkSession, data_dir: str, today: date = LISTED
 
 def frame_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all files of the log folder into numbered records."""
-    return framing.frame_records(read_table(spark, data_dir, "source_files", spread=True))
+    return framing.frame_records(read_table(spark, data_dir, "source_files"))
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -86,12 +86,11 @@ def local_times(deliveries: DataFrame, zone: str) -> DataFrame:
 
     A time that was written without an offset is taken to be local already.
     """
-    valid = parse_records(distinct_lines(deliveries)).where(~has_fate(REJECTED))
-    offset = written_offset_minutes("timestamp_text")
-    shifted = F.convert_timezone(F.lit("UTC"), F.lit(zone), "logged_at")
+    valid = parse_records(distinct_lines(deliveries), zone=zone).where(~has_fate(REJECTED))
     return valid.select(
         "line_id",
         "timestamp_text",
-        offset.alias("offset_minutes"),
-        F.when(offset.isNull(), F.col("logged_at")).otherwise(shifted).alias("local_at"),
-    ).withColumn("local_date", day_of("local_at"))
+        written_offset_minutes("timestamp_text").alias("offset_minutes"),
+        F.col("logged_at").alias("local_at"),
+        day_of("logged_at").alias("local_date"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.json import IsObject, Json, Text, with_fields
 from logloom.functions.text import blank_to_null
-from logloom.functions.times import to_utc, written_clock, written_offset_minutes
+from logloom.functions.times import clock_in
 from logloom.functions.variants import unwrap_numbers, wrap_numbers
 from logloom.messages import IGNORED_TEMPLATES
 from logloom.schema import LIFTED_KEYS
@@ -31,18 +31,18 @@ RECORD = {
 }
 
 
-def parse_records(records: DataFrame, ignored: Collection[str] = IGNORED_TEMPLATES) -> DataFrame:
+def parse_records(
+    records: DataFrame, ignored: Collection[str] = IGNORED_TEMPLATES, zone: str = "UTC"
+) -> DataFrame:
     """Add to each record_text its ``fate``, the ``reason`` if rejected, and an entry's columns.
 
     A record is rejected as ``malformed``, ``no_properties``, ``properties_not_object`` or
     ``bad_timestamp``, whichever applies first. A valid one is ignored if its template is one of
-    ``ignored``, and otherwise loaded. logged_at is in UTC, and blank texts become null.
+    ``ignored``, and otherwise loaded. logged_at is in ``zone``, and blank texts become null.
     """
     parsed = with_fields(records, "record_text", RECORD).withColumns(
         {
-            "logged_at": to_utc(
-                written_clock("timestamp_text"), written_offset_minutes("timestamp_text")
-            ),
+            "logged_at": clock_in(zone, "timestamp_text"),
             "properties_json": _properties_text(),
             **{name: blank_to_null(F.col(name)) for name in _TEXT_COLUMNS},
         }
@@ -75,7 +75,10 @@ def _properties_text() -> Column:
 
 
 def prepare_records(
-    records: DataFrame, origin: Sequence[str], ignored: Collection[str] = IGNORED_TEMPLATES
+    records: DataFrame,
+    origin: Sequence[str],
+    ignored: Collection[str] = IGNORED_TEMPLATES,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Parsed records as a load stores them: with an entry_id, and the text only if rejected.
 
@@ -84,7 +87,7 @@ def prepare_records(
     """
     digest = F.sha2(F.concat_ws("\n", *origin, "record_text"), 256)
     entry_id = F.regexp_replace(digest, r"\A(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    return parse_records(records, ignored).withColumns(
+    return parse_records(records, ignored, zone).withColumns(
         {"entry_id": entry_id, "record_text": F.when(has_fate(REJECTED), F.col("record_text"))}
     )
 

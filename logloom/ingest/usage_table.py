@@ -3,17 +3,25 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schema
 from logloom.functions.text import sql_name, sql_string
 from logloom.functions.times import day_of
+from logloom.plans.entries import kind_label
+from logloom.sources.daily_table import finish_swaps, on_days, replace_days
 from logloom.sources.paths import StoragePath
 
 _ORIGIN = {"file_name": "string", "record_no": "bigint", "line_id": "bigint"}
 
-ENTRIES: schema.Columns = {**schema.USAGE_LOG, **_ORIGIN, "log_date": "date"}
+ENTRIES: schema.Columns = {
+    **schema.USAGE_LOG,
+    **_ORIGIN,
+    "part_no": "int",
+    "log_date": "date",
+    "event_kind": "string",
+}
 
 QUARANTINE: schema.Columns = {
     "entry_id": "string",
@@ -44,7 +52,7 @@ class UsageTable:
     """The table ``name``, and beside it ``<name>_quarantine`` and ``<name>_files``.
 
     Any table with the 14 usage columns will do. Tables made here also tell each entry's file and
-    position, and are partitioned by log_date. Only one load may write to a table at a time.
+    position, and are partitioned by day and kind. Only one job may write to a table at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str = "usage_log"):
@@ -88,55 +96,76 @@ class UsageTable:
     def entries(self) -> DataFrame:
         return self.spark.table(sql_name(self.name))
 
-    def entries_on(self, days: Collection[date]) -> DataFrame:
+    def entries_on(self, days: Collection[date | None]) -> DataFrame:
         """The entries logged on the given days, read from those partitions only."""
         entries = self.entries()
         day = F.col("log_date") if "log_date" in entries.columns else day_of("logged_at")
-        return entries.where(day.isin(list(days)))
+        return entries.where(on_days(day, days))
 
     def quarantined(self) -> DataFrame:
         return self.spark.table(sql_name(self._quarantine))
 
     def loaded_files(self) -> DataFrame:
-        return self.spark.table(sql_name(self._files))
-
-    def append(self, entries: DataFrame) -> int:
-        """Append the entries whose entry_id is new on their day, and return how many those are.
-
-        Files are sorted by template, so that Parquet's statistics let a view skip the others.
-        """
-        held = self.entries_on(days_of(entries)).select("entry_id")
-        dated = entries.join(held, "entry_id", "anti").withColumn("log_date", day_of("logged_at"))
+        return self.spark.table(sql_name(self._files)).where("records IS NOT NULL")
+
+    def stored_sizes(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` that any load began, with the ``stored_sizes`` that loads finished."""
+        noted = self.spark.table(sql_name(self._files)).join(files, "file_name", "semi")
+        sizes = F.collect_set(F.when(F.isnotnull("records"), F.col("size")))
+        return noted.groupBy("file_name").agg(sizes.alias("stored_sizes"))
+
+    def append(self, entries: DataFrame, may_repeat: bool = True) -> int:
+        """Append entries and return their number. If they ``may_repeat``, only those with new ids."""
+        if may_repeat:
+            held = self.entries_on(days_of(entries)).select("entry_id")
+            entries = entries.join(held, "entry_id", "anti")
+        partition = {"log_date": day_of("logged_at"), "event_kind": kind_label()}
         written = Observation()
-        self._insert(
-            self.name,
-            dated.hint("rebalance", "log_date")
-            .observe(written, F.count("*").alias("entries"))
-            .sortWithinPartitions("log_date", "message_template"),
-        )
+        balanced = entries.withColumns(partition).hint("rebalance", *partition)
+        self._insert(self.name, balanced.observe(written, F.count("*").alias("entries")))
         return written.get["entries"]
 
-    def quarantine(self, records: DataFrame) -> None:
-        """Keep rejected records for repair, each one once."""
-        first, last = records.agg(F.min("file_name"), F.max("file_name")).first()
-        if first is None:
-            return
-        # Names begin with their day, so Parquet's statistics rule out most of the quarantine.
-        held = self.quarantined().where(F.col("file_name").between(first, last))
-        unseen = records.join(held.select("entry_id"), "entry_id", "anti")
-        self._insert(self._quarantine, unseen.hint("rebalance", "file_name"))
+    def replace(self, entries: DataFrame, scope: Column) -> None:
+        """Make ``entries`` the whole content of the days that meet ``scope``, a test of log_date."""
+        rows = entries.select(*self.entries().columns)
+        replace_days(rows, self._location(), ["event_kind"], scope)
+        self.settle()
+
+    def settle(self) -> "UsageTable":
+        """Finish a ``replace`` that was stopped, and tell the catalog which partitions there are."""
+        schema.check_columns(self.open().entries(), ENTRIES, self.name)
+        finish_swaps(self.spark, self._location())
+        self.spark.sql(f"REPAIR TABLE {sql_name(self.name)} SYNC PARTITIONS")
+        return self
+
+    def quarantine(self, records: DataFrame, may_repeat: bool = True) -> None:
+        """Keep rejected records for repair. If they ``may_repeat``, only those with new ids."""
+        if may_repeat:
+            first, last = records.agg(F.min("file_name"), F.max("file_name")).first()
+            # Names begin with their day, so Parquet's statistics rule out most of the quarantine.
+            held = self.quarantined().where(F.col("file_name").between(first, last))
+            records = records.join(held.select("entry_id"), "entry_id", "anti")
+        self._insert(self._quarantine, records.hint("rebalance", "file_name"))
+
+    def note_begun(self, files: DataFrame) -> None:
+        """Record, without counts, that some records of these files may be stored from now on."""
+        self._insert(self._files, files.coalesce(1))
 
     def note_loaded(self, files: DataFrame) -> None:
         """Record that all records of these files are stored."""
         self._insert(self._files, files.hint("rebalance"))
 
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(self.name)}").collect()
+        return next(row.data_type for row in reversed(details) if row.col_name == "Location")
+
     def _declare(
         self, name: str, columns: schema.Columns, location: StoragePath | None = None
     ) -> None:
         statement = f"CREATE TABLE IF NOT EXISTS {sql_name(name)} ({schema.ddl(columns)})"
         statement += " USING parquet"
         if "log_date" in columns:
-            statement += " PARTITIONED BY (log_date)"
+            statement += " PARTITIONED BY (log_date, event_kind)"
         if location:
             location.make_folder()
             statement += f" LOCATION {sql_string(str(location))}"
@@ -152,6 +181,6 @@ class UsageTable:
         rows.selectExpr(*values).write.insertInto(table)
 
 
-def days_of(entries: DataFrame) -> list[date]:
-    """The distinct dates of some entries. The calendar bounds their number."""
-    return entries.agg(F.collect_set(day_of("logged_at"))).first()[0]
+def days_of(entries: DataFrame) -> list[date | None]:
+    """The distinct dates of some entries, and None if any has no time. The calendar bounds them."""
+    return [day for [day] in entries.select(day_of("logged_at")).distinct().collect()]

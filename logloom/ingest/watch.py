@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.ingest.folder_load import FolderLoad, LoadOptions
 from logloom.ingest.framing import plain_file_name
 from logloom.ingest.selection import LOG_SUFFIX
-from logloom.sources.paths import StoragePath
 from logloom.sources.streams import run_batches
 
 
@@ -18,8 +17,10 @@ def watch_folder(
     The stream looks for files at every ``interval``, such as "1 minute"; without one it takes
     what is there and ends. It remembers in ``state_folder`` which files it has seen.
 
-    A stream announces a file only once, but today's files must wait and empty ones are never
-    announced. So the first batch of each day also takes up the files that were passed over.
+    A stream announces a file only once, but today's files must wait. And it never announces empty
+    files, or names that begin with a dot or an underscore. So what is left in the folder is swept
+    up after each start and each change of day. A heartbeat makes sure that there is a batch to do
+    so, even if nothing arrives.
     """
     # Fails now, and not in the first batch, if the folder or the table is missing.
     FolderLoad(spark, options)
@@ -34,12 +35,17 @@ def watch_folder(
         .load(options.source)
         .select(plain_file_name())
     )
-
-    def load(files: DataFrame) -> None:
-        FolderLoad(spark, options).run(only=files)
-        caught_up = StoragePath(spark, f"{state_folder}/caught-up/{options.current_day}")
-        if not caught_up.exists():
+    heartbeat = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    swept_on = None
+
+    def load(batch: DataFrame) -> None:
+        nonlocal swept_on
+        files, today = batch.where("file_name IS NOT NULL"), options.current_day
+        if not files.isEmpty():
+            FolderLoad(spark, options).run(only=files)
+        if swept_on != today:
             FolderLoad(spark, options).run()
-            caught_up.create()
+            swept_on = today
 
-    return run_batches(arrivals, load, f"{state_folder}/progress", interval=interval)
+    events = arrivals.union(heartbeat.selectExpr("string(NULL) AS file_name"))
+    return run_batches(events, load, f"{state_folder}/progress", interval=interval)

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import earliest
 from logloom.functions.times import epoch_micros
-from logloom.operators.joins import skew_join
 from logloom.operators.ordered import accumulate
-from logloom.plans.entries import request_ids
-from logloom.plans.saved_queries import deletes, save_attempts, save_failures
+from logloom.plans.saved_queries import deletes, saves
 
 
 def saved_query_history(log: DataFrame) -> DataFrame:
@@ -17,9 +15,9 @@ def saved_query_history(log: DataFrame) -> DataFrame:
     A version begins with its first successful save. It ends with the next version or with the
     first delete at or after its beginning, whichever comes first; a delete wins a tie.
     """
-    saves = skew_join(save_attempts(log), request_ids(save_failures(log)), "request_id", "anti")
     versions = (
-        saves.where(F.col("version").isNotNull())
+        saves(log)
+        .where(F.col("version").isNotNull())
         .groupBy("query_id", "version")
         .agg(earliest("name", "category", "user_name").alias("first"))
         .select("query_id", "version", "first.*")

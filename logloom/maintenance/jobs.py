@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.maintenance import history, rewrite
-from logloom.sources.results import ResultTable, publish
+from logloom.sources.results import publish
 from logloom.sources.scratch import new_folder
 from logloom.sources.tables import read_table, usage_log
 
 
 def partition_usage_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the usage table by message kind and day, and summarise the partitions."""
-    target = ResultTable(spark, output or new_folder(spark, "partitioned_log"))
+    target = output or new_folder(spark, "partitioned_log")
     kinds = read_table(spark, data_dir, "message_kinds")
     partitioned = rewrite.partition_log(usage_log(spark, data_dir), kinds, target)
     return rewrite.partition_summary(partitioned)
@@ -20,9 +20,9 @@ def remove_reloaded_entries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a usage table without the copies that loading a file twice has left."""
-    target = ResultTable(spark, output or new_folder(spark, "repaired_log"))
-    rewrite.remove_reloaded(usage_log(spark, data_dir), target)
-    return target.read()
+    target = output or new_folder(spark, "repaired_log")
+    repaired, _ = rewrite.remove_reloaded(usage_log(spark, data_dir), target)
+    return repaired
 
 
 def saved_query_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,35 +7,29 @@ from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import time_span
 from logloom.functions.times import day_of
+from logloom.messages import OTHER_KIND
 from logloom.schema import USAGE_LOG
-from logloom.sources.results import ResultTable
+from logloom.sources.daily_table import replace_days
+from logloom.sources.scratch import write_scratch
 
 logger = logging.getLogger(__name__)
 
-# With the day outermost, Spark lists the whole table in one parallel job.
-PARTITION_COLUMNS = ("log_date", "event_kind")
 
+def partition_log(log: DataFrame, message_kinds: DataFrame, folder: str) -> DataFrame:
+    """Make the Parquet table in ``folder`` hold all entries, by day and kind, and return it.
 
-def partition_log(log: DataFrame, message_kinds: DataFrame, target: ResultTable) -> DataFrame:
-    """Replace ``target`` with all entries, partitioned by kind and day, and return it.
-
-    Views and reports that are given this table read only the partitions of their own kinds. The
-    new version is published only after its entry ids have been checked against the input's.
+    Views and reports that are given this table read only the partitions of their own kinds. Days
+    are replaced only if they have changed, and only after their entries have been checked.
     """
     log = log.select(*USAGE_LOG)
     labelled = log.join(message_kinds, "message_template", "left").select(
         *USAGE_LOG,
-        F.coalesce("event_kind", F.lit("other")).alias("event_kind"),
         day_of("logged_at").alias("log_date"),
+        F.coalesce("event_kind", F.lit(OTHER_KIND)).alias("event_kind"),
     )
-
-    def verify(written: DataFrame) -> None:
-        expected, found = _fingerprint(log), _fingerprint(written)
-        if found != expected:
-            raise RuntimeError(f"Entries were lost or doubled: read {expected}, wrote {found}")
-
-    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-    return target.replace(labelled.hint("rebalance", *PARTITION_COLUMNS), PARTITION_COLUMNS, verify)
+    if (found := _fingerprint(labelled)) != (expected := _fingerprint(log)):
+        raise RuntimeError(f"Entries would be lost or doubled: read {expected}, got {found}")
+    return replace_days(labelled, folder, ["event_kind"])
 
 
 def _fingerprint(log: DataFrame) -> tuple:
@@ -59,9 +53,10 @@ def distinct_entries(log: DataFrame) -> DataFrame:
     return kept.select(*USAGE_LOG, F.col("n").alias("copies"))
 
 
-def remove_reloaded(log: DataFrame, target: ResultTable) -> int:
-    """Replace ``target`` with the distinct entries, and return how many were left out."""
-    kept = target.replace(distinct_entries(log))
-    removed = kept.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+def remove_reloaded(log: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Make the table in ``folder`` hold the distinct entries; return it, and how many went."""
+    dated = distinct_entries(log).withColumn("log_date", day_of("logged_at"))
+    kept, found = write_scratch(dated, entries=F.sum("copies"))
+    table, removed = replace_days(kept, folder), (found["entries"] or 0) - found["rows"]
     logger.info("Removed %d reloaded entries", removed)
-    return removed
+    return table.drop("log_date"), removed

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.operators.joins import skew_join
 from logloom.plans.entries import known, request_ids, template_filter
 from logloom.schema import USAGE_LOG
-from logloom.sources.journal import append_to_journal, matching
+from logloom.sources.journal import Journal, matching
 from logloom.sources.results import ResultTable
 from logloom.sources.scratch import write_scratch
 from logloom.views.correlation import RequestView
@@ -24,7 +24,7 @@ class StoredView:
 
     def __init__(self, spark: SparkSession, folder: str, view: RequestView = COUNT_QUERY):
         self._view = view
-        self._journal = f"{folder}/messages"
+        self._journal = Journal(f"{folder}/messages", "load_id")
         self._rows = ResultTable(spark, f"{folder}/rows", ["request_id"])
 
     def refresh(self, load: DataFrame) -> None:
@@ -33,12 +33,13 @@ class StoredView:
         wanted = load.where(template_filter(templates, load.columns)).where(known("request_id"))
         load_id = f"load-{uuid.uuid4().hex}"
         labelled = wanted.select(*USAGE_LOG, F.lit(load_id).alias("load_id"))
-        journal = append_to_journal(labelled, self._journal, ["load_id"])
+        self._journal.append(labelled)
+        journal = self._journal.read(labelled)
 
         is_new = F.col("load_id") == load_id
         arrived = journal.where(is_new)
         messages = arrived.unionByName(_earlier_messages(journal.where(~is_new), arrived))
-        self._rows.upsert(self._view.for_at_most(messages.count()).over(messages))
+        self._rows.upsert(self._view.over(messages))
 
     def read(self) -> DataFrame:
         """What the view gives over all entries so far."""

@@ -30,6 +30,29 @@ class Kind(StrEnum):
     REDCAP_EXPORT = auto()
 
 
+# What stands for the kind of any other entry in a partition's name.
+OTHER_KIND = "other"
+
+
+@dataclass(frozen=True)
+class Service:
+    """The wordings that hold the name under which the service was installed."""
+
+    name: str = "Portal"
+
+    @property
+    def refusal_template(self) -> str:
+        return f"User is not authorized to use {self.name}. Error:{{Error}}"
+
+    @property
+    def refusal_phrase(self) -> str:
+        return f"is not a {self.name} user"
+
+    @property
+    def query_urn(self) -> str:
+        return f"urn:{self.name.lower()}:query:"
+
+
 # The exact message template that the service writes for each kind.
 TEMPLATES = {
     Kind.COUNT_START: "FullCount starting. DTO:{@DTO}",
@@ -53,7 +76,7 @@ TEMPLATES = {
     Kind.HINTS_FOUND: "Found hints. Hints:{Hints}",
     Kind.CONCEPT_CHILDREN: "Getting child concepts. Parent:{Parent}",
     Kind.LOGIN: "Created Access Token. Attestation:{@Attestation} Token:{Token}",
-    Kind.UNAUTHORIZED: "User is not authorized to use Portal. Error:{Error}",
+    Kind.UNAUTHORIZED: Service().refusal_template,
     Kind.REDCAP_EXPORT: "Creating REDCap Project. Project:{Project}",
 }
 
@@ -66,9 +89,7 @@ IGNORED_TEMPLATES = (
     "Refreshed ServerState",
 )
 
-# Fixed wordings inside property values.
-SAVED_QUERY_URN = "urn:portal:query:"
-REFUSAL_PHRASE = "is not a Portal user"
+# What the service writes where a date is not set.
 NO_DATE = "0001-01-01T00:00:00"
 
 # The kinds that open a request of a user.

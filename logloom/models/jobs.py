@@ -27,7 +27,7 @@ def predict_query_runtime(
 ) -> DataFrame:
     """Learn to predict a count query's run time from its cohort definition."""
     folder = run_folder(spark, output, "query_runtime")
-    log = usage_log(spark, data_dir, spread=True)
+    log = usage_log(spark, data_dir)
     return query_outcomes.train_runtime(log, test_from, f"{folder}/model").report(folder)
 
 
@@ -36,7 +36,7 @@ def predict_query_failure(
 ) -> DataFrame:
     """Learn which cohort definitions are likely to fail on the warehouse."""
     folder = run_folder(spark, output, "query_failure")
-    log = usage_log(spark, data_dir, spread=True)
+    log = usage_log(spark, data_dir)
     return query_outcomes.train_failure(log, test_from, f"{folder}/model").report(folder)
 
 
@@ -45,7 +45,7 @@ def recommend_concepts(
 ) -> DataFrame:
     """Suggest to each user ten concepts that they have not queried, but similar users have."""
     folder = run_folder(spark, output, "recommendations")
-    log = usage_log(spark, data_dir, spread=True)
+    log = usage_log(spark, data_dir)
     suggestions = recommendations.recommend_concepts(log, test_from).report(folder)
     return publish(suggestions, f"{folder}/suggestions")
 

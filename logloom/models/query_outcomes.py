@@ -20,6 +20,7 @@ from logloom.models.evaluation import Evaluated, before
 from logloom.plans import cohorts
 from logloom.plans.entries import entries, known
 from logloom.plans.runs import has_role, request_messages, timed_runs
+from logloom.session import service_of
 from logloom.sources.scratch import write_scratch
 
 _REGULARISATION = 0.01
@@ -30,10 +31,11 @@ _MAX_LOG_MILLIS = 27.6
 
 def definition_features(log: DataFrame) -> DataFrame:
     """(request_id, logged_at, features) from the earliest start of each count query."""
+    panels = cohorts.measured_definition(service_of(log.sparkSession))
     placed = log.where(known("request_id", "logged_at"))
     sizes = F.array(*(F.log1p(value) for value in cohorts.measures().values()))
     return (
-        entries(placed, Kind.COUNT_START, panels=cohorts.MEASURED_DEFINITION)
+        entries(placed, Kind.COUNT_START, panels=panels)
         .withColumn("sizes", sizes)
         .groupBy("request_id")
         .agg(earliest("sizes").alias("start"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.json import Flag, TextBefore, Time
-from logloom.messages import NO_DATE, REFUSAL_PHRASE, Kind
+from logloom.messages import NO_DATE, Kind, Service
 from logloom.plans.entries import entries, known
+from logloom.session import service_of
 
 # What an element of a login's Attestation says about access to identified data.
 APPROVAL = {
@@ -16,13 +17,17 @@ APPROVAL = {
 # The time that stands for "no date" in an attestation.
 NO_EXPIRY = f"TIMESTAMP_NTZ '{NO_DATE}'"
 
-REFUSED_NAME = TextBefore("Error", REFUSAL_PHRASE)
+
+def refused_name(service: Service) -> TextBefore:
+    """The field that cuts the user's name from a refusal."""
+    return TextBefore("Error", service.refusal_phrase)
 
 
 def refusals(log: DataFrame) -> DataFrame:
     """(refused_user, logged_at) for each timed refusal that names someone, in lower case."""
+    name = refused_name(service_of(log.sparkSession))
     return (
-        entries(log.where(known("logged_at")), Kind.UNAUTHORIZED, name=REFUSED_NAME)
+        entries(log.where(known("logged_at")), Kind.UNAUTHORIZED, name=name)
         .select(F.lower("name").alias("refused_user"), "logged_at")
         .where(F.col("refused_user") != "")
     )

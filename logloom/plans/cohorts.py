@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.json import Each, Field, Flag, HasText, IsObject, StartsWith, Uuid
-from logloom.messages import SAVED_QUERY_URN, Kind
+from logloom.messages import Kind, Service
 from logloom.plans.entries import entries
+from logloom.session import service_of
 
 # SQL for all sub-panels and all items in the column ``panels``.
 _SUB_PANELS = "flatten(panels.sub_panels)"
@@ -19,6 +20,7 @@ _ITEMS = f"flatten({_SUB_PANELS}.items)"
 
 
 def definition(
+    service: Service,
     panel: Mapping[str, Field] | None = None,
     sub_panel: Mapping[str, Field] | None = None,
     item: Mapping[str, Field] | None = None,
@@ -31,7 +33,7 @@ def definition(
     items = Each(
         "PanelItems",
         resource_id=Uuid("Resource.Id"),
-        embedded=StartsWith("Resource.UniversalId", SAVED_QUERY_URN),
+        embedded=StartsWith("Resource.UniversalId", service.query_urn),
         **(item or {}),
     )
     sub_panels = Each("SubPanels", items=items, **(sub_panel or {}))
@@ -55,19 +57,22 @@ def embedded_queries() -> Column:
 
 def concept_uses(log: DataFrame) -> DataFrame:
     """One row per count_start entry and concept_id that it uses."""
-    starts = entries(log, Kind.COUNT_START, panels=definition())
+    starts = entries(log, Kind.COUNT_START, panels=definition(service_of(log.sparkSession)))
     return starts.withColumn("concept_id", F.explode(used_concepts())).drop("panels")
 
 
-MEASURED_DEFINITION = definition(
-    panel={"included": Flag("IncludePanel"), "dated": IsObject("DateFilter")},
-    sub_panel={"sequenced": HasText("JoinSequence.SequenceType")},
-    item={"filtered": HasText("NumericFilter.Filter[0]")},
-)
+def measured_definition(service: Service) -> Each:
+    """A ``definition`` with all that ``measures`` needs."""
+    return definition(
+        service,
+        panel={"included": Flag("IncludePanel"), "dated": IsObject("DateFilter")},
+        sub_panel={"sequenced": HasText("JoinSequence.SequenceType")},
+        item={"filtered": HasText("NumericFilter.Filter[0]")},
+    )
 
 
 def measures() -> dict[str, Column]:
-    """The size and features of the column ``panels``, read as ``MEASURED_DEFINITION``."""
+    """The size and features of the column ``panels``, read as ``measured_definition``."""
 
     def how_many(parts: str, condition: str) -> Column:
         return F.expr(f"size(filter({parts}, it -> {condition}))")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from logloom.functions.json import Field, with_fields
 from logloom.functions.text import sql_list, sql_string
-from logloom.messages import KIND_OF_TEMPLATE, TEMPLATES, Kind
+from logloom.messages import KIND_OF_TEMPLATE, OTHER_KIND, TEMPLATES, Kind
 from logloom.operators.joins import skew_join
+from logloom.session import service_of
 
 
 def template_filter(templates: Sequence[str], table_columns: Sequence[str]) -> str:
@@ -23,13 +24,20 @@ def template_filter(templates: Sequence[str], table_columns: Sequence[str]) -> s
     return condition
 
 
+def kind_label(templates: Mapping[Kind, str] = TEMPLATES) -> Column:
+    """The name of an entry's kind, or ``other``."""
+    cases = " ".join(f"WHEN {sql_string(text)} THEN '{kind}'" for kind, text in templates.items())
+    return F.expr(f"CASE message_template {cases} ELSE '{OTHER_KIND}' END")
+
+
 def entries(
     log: DataFrame, *kinds: Kind, readable_only: bool = False, **properties: Field
 ) -> DataFrame:
     """The entries of the given kinds, with their event_kind and the named ``properties``."""
-    selected = log.where(template_filter([TEMPLATES[kind] for kind in kinds], log.columns))
-    cases = " ".join(f"WHEN {sql_string(TEMPLATES[kind])} THEN '{kind}'" for kind in kinds)
-    selected = selected.withColumn("event_kind", F.expr(f"CASE message_template {cases} END"))
+    templates = TEMPLATES | {Kind.UNAUTHORIZED: service_of(log.sparkSession).refusal_template}
+    templates = {kind: templates[kind] for kind in kinds}
+    selected = log.where(template_filter(list(templates.values()), log.columns))
+    selected = selected.withColumn("event_kind", kind_label(templates))
     if not properties and not readable_only:
         return selected
     return with_fields(selected, "properties_json", properties, readable_only=readable_only)

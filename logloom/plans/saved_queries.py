@@ -1,12 +1,16 @@
 """Saves and deletes of saved queries."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.json import Int, Text, Uuid
+from logloom.functions.json import Flag, Int, Text, Uuid
 from logloom.functions.text import UUID_PATTERN
-from logloom.messages import SAVED_QUERY_URN, Kind
-from logloom.plans.entries import entries, known
+from logloom.messages import Kind
+from logloom.operators.joins import skew_join
+from logloom.plans.entries import entries, known, request_ids
+from logloom.session import service_of
 
 PAYLOAD = {
     "query_id": Uuid("Query"),
@@ -28,11 +32,18 @@ def save_failures(log: DataFrame) -> DataFrame:
     return failures.select("entry_id", "logged_at", "request_id")
 
 
+def saves(log: DataFrame) -> DataFrame:
+    """The save attempts that no failure has undone."""
+    return skew_join(save_attempts(log), request_ids(save_failures(log)), "request_id", "anti")
+
+
 def deletes(log: DataFrame) -> DataFrame:
     """The timed entries that delete a query, with the query_id from its URN."""
-    query_id = F.regexp_extract("urn", rf"\A{SAVED_QUERY_URN}({UUID_PATTERN}):", 1)
+    prefix = re.escape(service_of(log.sparkSession).query_urn)
+    query_id = F.lower(F.regexp_extract("urn", rf"\A{prefix}({UUID_PATTERN}):", 1))
+    timed = log.where(known("logged_at"))
     return (
-        entries(log.where(known("logged_at")), Kind.QUERY_DELETE, urn=Text("Query"))
-        .select("entry_id", "logged_at", F.lower(query_id).alias("query_id"))
+        entries(timed, Kind.QUERY_DELETE, urn=Text("Query"), force=Flag("Force"))
+        .select("entry_id", "logged_at", "user_name", "force", query_id.alias("query_id"))
         .where(F.col("query_id") != "")
     )

@@ -1,5 +1,7 @@
 """Whether the stored log is complete and agrees with itself."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,17 @@ from logloom.schema import LIFTED_KEYS
 _LOG_NAME = r"-(\d{8})-(.+?)(?:_\d+)?\.log\z"
 
 
-def missing_days(listing: DataFrame) -> DataFrame:
-    """Each stretch of days on which a server has no log file, between two days that have one.
+def missing_days(listing: DataFrame, today: date) -> DataFrame:
+    """Each stretch of days without a log file, from a server's first file until yesterday.
 
-    An audit can vouch only for the days whose logs exist. Other names than logs' are passed over.
+    An audit can vouch only for the days whose logs exist. A server that has gone silent has a
+    stretch that ends yesterday. Other names than logs' are passed over.
     """
     day = F.try_to_date(F.regexp_extract("file_name", _LOG_NAME, 1), "yyyyMMdd")
     server = F.regexp_extract("file_name", _LOG_NAME, 2)
     days = listing.select(server.alias("server"), day.alias("day")).dropna().distinct()
-    next_day = F.lead("day").over(Window.partitionBy("server").orderBy("day"))
+    next_file = F.lead("day").over(Window.partitionBy("server").orderBy("day"))
+    next_day = F.least(next_file, F.lit(today))
     return days.select(
         "server",
         F.date_add("day", 1).alias("first_missing"),

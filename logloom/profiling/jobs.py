@@ -1,7 +1,10 @@
 """The profiling reports over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.ingest.jobs import LISTED_ON
 from logloom.profiling import completeness, integrity, properties, schema_catalog, templates
 from logloom.sources.tables import read_table, usage_log
 
@@ -14,22 +17,22 @@ def preview_template_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which templates no view reads, which just miss a view, and which never occur."""
     kinds = read_table(spark, data_dir, "message_kinds")
-    return templates.template_coverage(usage_log(spark, data_dir, spread=True), kinds)
+    return templates.template_coverage(usage_log(spark, data_dir), kinds)
 
 
 def flatten_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """All properties as searchable rows of key, type and value."""
-    return properties.flatten_properties(usage_log(spark, data_dir, spread=True))
+    return properties.flatten_properties(usage_log(spark, data_dir))
 
 
 def render_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry as a readable message."""
-    return properties.render_messages(usage_log(spark, data_dir, spread=True))
+    return properties.render_messages(usage_log(spark, data_dir))
 
 
 def property_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON paths and types of each template, to design views and spot drift."""
-    return schema_catalog.property_schema_catalog(usage_log(spark, data_dir, spread=True))
+    return schema_catalog.property_schema_catalog(usage_log(spark, data_dir))
 
 
 def request_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +42,18 @@ def request_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts, ids and flags that do not fit their declared type."""
-    return integrity.unconvertible_values(usage_log(spark, data_dir, spread=True))
+    return integrity.unconvertible_values(usage_log(spark, data_dir))
 
 
 def lifted_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each lifted column is filled, and whether it agrees with the properties."""
-    return completeness.lifted_column_quality(usage_log(spark, data_dir, spread=True))
+    return completeness.lifted_column_quality(usage_log(spark, data_dir))
 
 
-def missing_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_log_files(spark: SparkSession, data_dir: str, today: date = LISTED_ON) -> DataFrame:
     """The days on which a server has no log file in the source, remote or archive folder."""
     source, remote, archived = (
         read_table(spark, data_dir, name).select("file_name")
         for name in ("source_files", "remote_files", "archived_files")
     )
-    return completeness.missing_days(source.union(remote).union(archived))
+    return completeness.missing_days(source.union(remote).union(archived), today)

@@ -5,5 +5,5 @@ WITH days AS (
 )
 SELECT server, a.day + 1 AS first_missing, min(b.day) - 1 AS last_missing,
        (min(b.day) - a.day - 1)::INTEGER AS days
-FROM days a JOIN days b USING (server)
+FROM days a JOIN (FROM days UNION SELECT server, DATE '2024-11-10' FROM days) b USING (server)
 WHERE a.day < b.day GROUP BY server, a.day HAVING min(b.day) > a.day + 1

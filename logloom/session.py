@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from logloom.messages import Service
+
+# The session setting for the name under which the service logs, if it is not the default.
+SERVICE_NAME = "spark.logloom.serviceName"
+
 # Needed for right results: a JSON object that repeats a key is still a readable one.
 _REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -17,7 +22,7 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Lets cached data have as many partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A load names thousands of files; by default each would be looked up in a task of its own.
+    # A table has thousands of folders; by default each would be listed in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
@@ -31,6 +36,11 @@ _STARTUP = {
 }
 
 
+def service_of(spark: SparkSession) -> Service:
+    """The service whose logs the session's views and reports read."""
+    return Service(spark.conf.get(SERVICE_NAME, Service.name))
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that neither the cluster nor the user has set."""
     for name, value in settings.items():

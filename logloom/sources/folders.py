@@ -1,7 +1,7 @@
 """Listing, copying and moving log files.
 
-Copies and moves run in Spark tasks, on Arrow's file systems, so no file passes through the
-application's main process. Both are safe to repeat when a task is retried.
+Lookups, copies and moves run in Spark tasks, on Arrow's file systems, so no file passes through
+the application's main process. All are safe to repeat when a task is retried.
 """
 
 import shutil
@@ -26,13 +26,10 @@ def open_folder(folder: StoragePath) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: StoragePath) -> DataFrame:
-    """(file_name, size) of the files directly in ``folder``; no rows if it is missing.
-
-    Names that start with a dot or an underscore are hidden, as they are from Spark's readers.
-    """
+    """(file_name, size) of all files directly in ``folder``; no rows if it is missing."""
     system, path = open_folder(folder)
     found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    files = [info for info in found if info.is_file and not info.base_name.startswith((".", "_"))]
+    files = [info for info in found if info.is_file]
     listing = {
         "file_name": pa.array([info.base_name for info in files], pa.string()),
         "size": pa.array([info.size for info in files], pa.int64()),
@@ -40,6 +37,19 @@ def list_files(spark: SparkSession, folder: StoragePath) -> DataFrame:
     return spark.createDataFrame(pa.table(listing), LISTING)
 
 
+def look_up(names: DataFrame, folder: StoragePath) -> DataFrame:
+    """The part of the folder's listing that has these file_name values, without listing it."""
+    system, path = open_folder(folder)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = system.get_file_info([f"{path}/{name}" for name in batch[0].to_pylist()])
+            sizes = pa.array([info.size if info.is_file else None for info in found], pa.int64())
+            yield batch.append_column("size", sizes).filter(sizes.is_valid())
+
+    return names.select("file_name").mapInArrow(probe, LISTING)
+
+
 def copy_files(files: DataFrame, origin: StoragePath, target: StoragePath) -> DataFrame:
     """Copy the listed files when the result is computed; it holds each file's ``error`` or null.
 

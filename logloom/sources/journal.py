@@ -1,21 +1,38 @@
-"""The messages that an incremental job has seen, kept to match them with later arrivals.
+"""The rows that an incremental job has seen, kept to match them with later arrivals.
 
-A journal is an append-only Parquet folder of rows with an entry_id. A batch that is appended
-again after a crash does no harm, because ``matching`` takes each entry once.
+A journal is an append-only Parquet folder. A batch may be appended again after a crash, so readers
+must not mind repeats; ``matching`` takes each entry once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from logloom.operators.joins import skew_join
+from logloom.sources.paths import StoragePath
 
 
-def append_to_journal(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append ``rows``, and return all rows so far with any repeats still among them."""
-    balanced = rows.hint("rebalance", *partition_by)
-    balanced.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@dataclass(frozen=True)
+class Journal:
+    """The journal in ``folder``, divided by the column ``partition``."""
+
+    folder: str
+    partition: str
+
+    def append(self, rows: DataFrame) -> None:
+        balanced = rows.hint("rebalance", self.partition)
+        balanced.write.mode("append").partitionBy(self.partition).parquet(self.folder)
+
+    def read(self, like: DataFrame, partitions: Iterable | None = None) -> DataFrame:
+        """The rows, with the columns of ``like``. Other ``partitions`` are not even listed."""
+        spark, paths = like.sparkSession, [self.folder]
+        if partitions is not None:
+            wanted = {f"{self.partition}={value}" for value in partitions}
+            present = wanted.intersection(StoragePath(spark, self.folder).names())
+            paths = [f"{self.folder}/{name}" for name in sorted(present)]
+        reader = spark.read.schema(like.schema).option("basePath", self.folder)
+        return reader.parquet(*paths).select(*like.columns) if paths else like.limit(0)
 
 
 def matching(journal: DataFrame, keys: DataFrame) -> DataFrame:

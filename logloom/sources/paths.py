@@ -29,10 +29,6 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def is_file_below(self, size: int) -> bool:
-        """Whether this is a single file of fewer than ``size`` bytes."""
-        return self._fs.isFile(self._path) and self._fs.getFileStatus(self._path).getLen() < size
-
     def shares_file_system(self, other: "StoragePath") -> bool:
         return self._fs.getUri().equals(other._fs.getUri())
 
@@ -49,6 +45,11 @@ class StoragePath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def rename(self, target: "StoragePath") -> None:
+        """Move this to a free path on the same file system."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
+
     def names(self) -> list[str]:
         """The sorted names in a small folder; none if the folder is missing."""
         if not self.exists():

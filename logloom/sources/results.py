@@ -12,7 +12,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +40,9 @@ class ResultTable:
     def exists(self) -> bool:
         return bool(self._markers.names())
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Make ``rows`` the whole table and return it, unless ``verify`` raises on the files."""
-        return self._write(rows, _FULL, partition_by, verify)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return it."""
+        return self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Replace all rows of the keys in ``rows``; other keys in ``touched`` lose theirs.
@@ -82,11 +77,6 @@ class ResultTable:
         superseded = [F.struct(*self.key) == F.col("_key"), F.col("_version") < F.col("_newest")]
         return skew_join(rows, newest, superseded, "anti").drop("_version")
 
-    def snapshot_folder(self) -> str | None:
-        """The plain Parquet folder of the current rows, if no upsert has followed its writing."""
-        full, changed = self._current()
-        return f"{self._folder}/{full[0]}" if full and not changed else None
-
     def obsolete_folders(self) -> list[str]:
         """Published folders that no new reader needs, for a retention job to clear."""
         full, changed = self._current()
@@ -108,21 +98,12 @@ class ResultTable:
         rows = reader.parquet(*(f"{self._folder}/{name}" for name in names))
         return rows if only is None else rows.join(only.distinct(), only.columns, "semi")
 
-    def _write(
-        self,
-        rows: DataFrame,
-        content: str,
-        partition_by: Sequence[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, content: str) -> DataFrame:
         name = f"{self._next_version():010d}-{content}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/{name}")
+        rows.write.parquet(f"{self._folder}/{name}")
         (self._folder / f"{name}/_schema.json").create(rows.schema.json())
-        written = self._scan([name])
-        if verify is not None:
-            verify(written)
         (self._markers / name).create()
-        return written
+        return self._scan([name])
 
 
 def publish(rows: DataFrame, folder: str | None, purpose: str = "result") -> DataFrame:

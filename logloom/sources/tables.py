@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom import schema
 from logloom.session import configure
-from logloom.sources.paths import StoragePath
-from logloom.sources.results import ResultTable
 
 TABLES = {
     "usage_log": schema.USAGE_LOG,
+    "analyst_log": schema.USAGE_LOG,
     "source_files": schema.FILE_TEXTS,
     "remote_files": schema.FILE_TEXTS,
     "archived_files": schema.FILE_LISTING,
@@ -17,41 +16,21 @@ TABLES = {
     "concepts": schema.CONCEPTS,
 }
 
-_SMALL_FILE_BYTES = 128 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table lies: a single Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def current_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the table's rows lie, also if a maintenance job has published it in versions."""
-    path = table_path(data_dir, name)
-    return ResultTable(spark, path).snapshot_folder() or path
-
-
-def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the table is a single file that one task could read."""
-    return StoragePath(spark, table_path(data_dir, name)).is_file_below(_SMALL_FILE_BYTES)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """An input table with its declared schema, plus any columns that it is partitioned by.
-
-    Jobs that do much work per row ask to ``spread`` it. A small table is then dealt out to all
-    cores; larger ones are never shuffled for this.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema, plus any columns that it is partitioned by."""
     reader = configure(spark).read.schema(schema.ddl(TABLES[name]))
-    table = reader.parquet(current_path(spark, data_dir, name))
-    if spread and is_small(spark, data_dir, name):
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+    return reader.parquet(table_path(data_dir, name))
 
 
-def usage_log(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage table: one row per log entry."""
-    return read_table(spark, data_dir, "usage_log", spread=spread)
+    return read_table(spark, data_dir, "usage_log")
 
 
 def stream_table(

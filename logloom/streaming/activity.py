@@ -1,13 +1,18 @@
 """Monitors of activity over time: log levels, bursts of refusals, and visits."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import time_span
+from logloom.functions.times import day_of
 from logloom.messages import Kind
 from logloom.plans.access import refusals
 from logloom.plans.entries import is_kind, known
-from logloom.sources.results import ResultTable
+from logloom.sources.journal import Journal
+from logloom.sources.scratch import cached
 from logloom.streaming.monitor import Monitor
 
 
@@ -47,18 +52,15 @@ class UserVisits(Monitor):
     """Each user's visits: stretches of activity with no pause of more than 30 minutes.
 
     The stream reduces entries to one row per user and half hour, within which no visit can end.
-    Visits are then rebuilt from these slots for the users of the batch, so a late entry can join
-    two visits. Even the busiest user has only 48 slots a day, where a session window would send
-    all of their entries to one task.
+    Even the busiest user has only 48 such slots a day, where a session window would send all of
+    their entries to one task. Slots are journalled by day. A batch rebuilds just the visits that
+    hold one of its slots, so a late entry can join two visits. It reads the days around those
+    slots, and further ones only as long as a visit runs on into them.
     """
 
-    key = ("user_name",)
+    key = ("user_name", "first_slot")
     max_pause = "30 minutes"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._slots = ResultTable(spark, f"{folder}/slots", ["user_name", "window"])
-
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(known("user_name"))
@@ -69,21 +71,60 @@ class UserVisits(Monitor):
                 F.count_if(is_kind(Kind.COUNT_START)).alias("count_starts"),
                 F.count_if(is_kind(Kind.REDCAP_EXPORT)).alias("exports"),
             )
+            .selectExpr("window.start AS slot", "* EXCEPT (window)")
+            .withColumn("day", day_of("slot"))
         )
 
     def store(self, batch: DataFrame) -> None:
-        changed = self._slots.upsert(batch)
-        slots = self._slots.read(only=changed.select("user_name"))
-        in_order = Window.partitionBy("user_name").orderBy("first_at")
+        journal = Journal(f"{self.folder}/slots", "day")
+        with cached(batch) as changed:
+            journal.append(changed)
+            days = self._days_around(changed, F.col("first_at"), F.col("last_at"))
+            for attempt in count():
+                with cached(self._visits(journal.read(changed, days), changed)) as visits:
+                    unread = self._days_around(visits, visits.visit_start, visits.visit_end) - days
+                    if not unread:
+                        absorbed = visits.selectExpr("user_name", "explode(slots) AS first_slot")
+                        self.table.upsert(visits.drop("slots"), absorbed)
+                        return
+                reach = range(1 - 2**attempt, 2**attempt)
+                days |= {day + timedelta(step) for day in unread for step in reach}
+
+    def read(self) -> DataFrame:
+        return super().read().drop("first_slot")
+
+    def _days_around(self, spans: DataFrame, start: Column, end: Column) -> set:
+        """The days on which an entry would prolong one of the spans."""
+        pause = F.expr(f"INTERVAL {self.max_pause}")
+        edges = spans.select(F.explode(F.array(start - pause, end + pause)).alias("edge"))
+        return set(edges.agg(F.collect_set(day_of("edge"))).first()[0])
+
+    def _visits(self, journalled: DataFrame, changed: DataFrame) -> DataFrame:
+        """The visits that hold a changed slot. A slot only grows, so its fullest version counts."""
+        totals = ("entries", "count_starts", "exports")
+        slots = (
+            journalled.join(changed.select("user_name").distinct(), "user_name", "semi")
+            .unionByName(changed.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+            .groupBy("user_name", "slot")
+            .agg(
+                F.min("first_at").alias("first_at"),
+                *(F.max(name).alias(name) for name in ("last_at", "changed", *totals)),
+            )
+        )
+        in_order = Window.partitionBy("user_name").orderBy("slot")
         pause = F.col("first_at") - F.lag("last_at").over(in_order)
-        visits = (
+        return (
             slots.withColumn("returns", pause > F.expr(f"INTERVAL {self.max_pause}"))
             .withColumn("visit_no", F.count_if("returns").over(in_order))
             .groupBy("user_name", "visit_no")
             .agg(
                 F.min("first_at").alias("visit_start"),
                 F.max("last_at").alias("visit_end"),
-                *(F.sum(name).alias(name) for name in ("entries", "count_starts", "exports")),
+                *(F.sum(name).alias(name) for name in totals),
+                F.min("slot").alias("first_slot"),
+                F.collect_list("slot").alias("slots"),
+                F.max("changed").alias("changed"),
             )
+            .where("changed")
+            .drop("visit_no", "changed")
         )
-        self.table.upsert(visits.drop("visit_no"))

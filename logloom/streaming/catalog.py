@@ -1,13 +1,13 @@
 """The live catalog of saved queries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import latest
 from logloom.operators.joins import skew_join
 from logloom.plans.entries import known
 from logloom.plans.saved_queries import deletes, save_attempts, save_failures
-from logloom.sources.journal import append_to_journal
+from logloom.sources.journal import Journal
 from logloom.sources.scratch import cached
 from logloom.streaming.monitor import Monitor
 
@@ -16,10 +16,12 @@ class SavedQueryCatalog(Monitor):
     """Each saved query as of its latest successful save, and whether it was deleted since.
 
     A failure that arrives later undoes its save and brings back the one before. So all events are
-    kept in a journal, and each batch works out anew the queries that it touches.
+    kept, and each batch works out anew the queries that it touches. Events are journalled under a
+    hash of their query and again of their request, and a batch reads only its own hashes.
     """
 
     key = ("query_id",)
+    buckets = 16
 
     def changes(self, stream: DataFrame) -> DataFrame:
         events = save_attempts(stream).withColumn("event", F.lit("save"))
@@ -30,25 +32,38 @@ class SavedQueryCatalog(Monitor):
 
     def store(self, batch: DataFrame) -> None:
         with cached(batch) as arrived:
-            journal = append_to_journal(arrived, f"{self.folder}/events")
-            undone = _only(journal, "save").join(_only(arrived, "failure"), "request_id", "semi")
-            named = arrived.unionByName(undone).where(known("query_id"))
-            with cached(named.select("query_id").distinct()) as touched:
-                self.table.upsert(_catalog(journal, touched), touched)
+            for key in ("query_id", "request_id"):
+                keyed = arrived.where(known(key)).withColumn("bucket", self._bucket(key))
+                self._journal(key).append(keyed)
+            undone = _only(self._events_sharing("request_id", _only(arrived, "failure")), "save")
+            with cached(self._events_sharing("query_id", arrived.unionByName(undone))) as events:
+                failures = _only(self._events_sharing("request_id", events), "failure")
+                self.table.upsert(_catalog(events, failures), events.select("query_id").distinct())
+
+    def _events_sharing(self, key: str, events: DataFrame) -> DataFrame:
+        """All events so far that have the ``key`` of one of ``events``."""
+        keys = events.where(known(key)).select(key)
+        buckets = keys.agg(F.collect_set(self._bucket(key))).first()[0]
+        held = self._journal(key).read(events, buckets)
+        return skew_join(held, keys.distinct(), key, "semi")
+
+    def _journal(self, key: str) -> Journal:
+        return Journal(f"{self.folder}/events_by_{key}", "bucket")
+
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets))
 
 
 def _only(events: DataFrame, event: str) -> DataFrame:
     return events.where(F.col("event") == event)
 
 
-def _catalog(journal: DataFrame, queries: DataFrame) -> DataFrame:
-    """The catalog's rows for some queries. Repeats in the journal make no difference to them."""
-    failed = _only(journal, "failure").select("request_id").distinct()
-    events = skew_join(journal, queries, "query_id", "semi")
-    events = skew_join(events, failed, "request_id", "anti")
+def _catalog(events: DataFrame, failures: DataFrame) -> DataFrame:
+    """The catalog's rows from all events of some queries. Repeats make no difference to them."""
     is_save = F.col("event") == "save"
     return (
-        events.groupBy("query_id")
+        skew_join(events, failures.select("request_id").distinct(), "request_id", "anti")
+        .groupBy("query_id")
         .agg(
             latest("version", "name", "category", "user_name", where=is_save).alias("save"),
             F.max(F.when(~is_save, F.col("logged_at"))).alias("deleted_at"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import earliest
 from logloom.functions.json import Case, Int, Text
-from logloom.functions.times import elapsed_millis, week_of
+from logloom.functions.times import MILLIS_PER_HOUR, day_of, elapsed_millis, epoch_millis
 from logloom.messages import COUNT, END_ROLES, Kind
 from logloom.operators.joins import skew_join
 from logloom.plans.entries import entries, known
 from logloom.plans.runs import first_time, has_role, request_messages
-from logloom.sources.journal import append_to_journal, matching
+from logloom.sources.journal import Journal, matching
 from logloom.sources.scratch import cached
 from logloom.streaming.monitor import Monitor
 
@@ -59,8 +59,9 @@ class FinishedCountQueries(Monitor):
     """Each count query once its start, its SQL and an end within an hour have all arrived.
 
     A join of streams without a watermark would keep every SQL text in its state for ever. Here
-    the messages go to a journal by week instead. As matches lie within an hour of each other, a
-    batch reads only the weeks around its own entries, however late those are.
+    the messages go to a journal by day instead. As matches lie within an hour of each other, a
+    batch reads only the days around its own entries, however late those are. And messages are
+    joined by request and clock hour, so an id that is reused over time forms no large product.
     """
 
     key = ("start_entry_id", "sql_entry_id", "end_entry_id")
@@ -76,32 +77,35 @@ class FinishedCountQueries(Monitor):
         return (
             entries(placed, *COUNT.roles.values(), **fields)
             .select("entry_id", "event_kind", "request_id", "user_name", "logged_at", *fields)
-            .withColumn("week", week_of("logged_at"))
+            .withColumn("day", day_of("logged_at"))
+            .withColumn("hour", F.floor(epoch_millis(F.col("logged_at")) / MILLIS_PER_HOUR))
         )
 
     def store(self, batch: DataFrame) -> None:
         with cached(batch) as arrived:
-            journal = append_to_journal(arrived, f"{self.folder}/messages", ["week"])
+            journal = Journal(f"{self.folder}/messages", "day")
+            journal.append(arrived)
             reach = f"explode(array(logged_at - {self.horizon}, logged_at + {self.horizon})) AS at"
-            weeks = arrived.selectExpr(reach).agg(F.collect_set(week_of("at"))).first()[0]
-            nearby = journal.where(F.col("week").isin(weeks))
-            with cached(matching(nearby, arrived.select("request_id"))) as messages:
+            days = arrived.selectExpr(reach).agg(F.collect_set(day_of("at"))).first()[0]
+            touched = arrived.selectExpr("request_id", "explode(sequence(hour - 1, hour + 1)) hour")
+            with cached(matching(journal.read(arrived, days), touched)) as messages:
                 self.table.upsert(self._combine(messages))
 
     def _combine(self, messages: DataFrame) -> DataFrame:
         def in_role(role: str, *kinds: Kind) -> DataFrame:
+            """The messages, under each clock hour in which their start may lie."""
+            hours = "array(hour)" if role == "start" else "array(hour - 1, hour)"
             chosen = messages.where(F.col("event_kind").isin(*kinds))
-            return chosen.select("request_id", F.struct("*").alias(role))
+            return chosen.selectExpr("request_id", f"explode({hours}) begun", f"struct(*) {role}")
 
         def in_time(role: str) -> str:
             return f"{role}.logged_at BETWEEN start.logged_at AND start.logged_at + {self.horizon}"
 
-        begun = in_role("start", Kind.COUNT_START).join(
-            in_role("detail", Kind.COUNT_SQL), "request_id"
-        )
+        slot = ["request_id", "begun"]
+        begun = in_role("start", Kind.COUNT_START).join(in_role("detail", Kind.COUNT_SQL), slot)
         endings = in_role("ending", Kind.COUNT_COMPLETE, Kind.COUNT_FAILED)
         return (
-            skew_join(endings, begun.where(in_time("detail")), "request_id")
+            skew_join(endings, begun.where(in_time("detail")), slot)
             .where(in_time("ending"))
             .withColumn(
                 "duration_ms", elapsed_millis(F.col("detail.logged_at"), F.col("ending.logged_at"))

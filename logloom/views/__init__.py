@@ -1,6 +1,14 @@
 """Named SQL views over the usage table: the eleven standard ones, and any that users declare."""
 
-from logloom.views.declaration import Message, View, message_view
-from logloom.views.registry import STANDARD_VIEWS, attach_usage_log, create_views
+from logloom.views.declaration import Days, Message, View, message_view
+from logloom.views.registry import attach_usage_log, create_views, standard_views
 
-__all__ = ["STANDARD_VIEWS", "Message", "View", "attach_usage_log", "create_views", "message_view"]
+__all__ = [
+    "Days",
+    "Message",
+    "View",
+    "attach_usage_log",
+    "create_views",
+    "message_view",
+    "standard_views",
+]

@@ -1,7 +1,7 @@
 """Views that join the messages of a request, spread over many tasks where one request is huge."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from logloom.functions.json import is_readable
 from logloom.functions.text import sql_name, sql_string
@@ -10,10 +10,6 @@ from logloom.views.declaration import View
 
 _REQUIRED_ROLES = ("start", "detail")
 
-# These bound the broadcast and the copying. Any further requests are joined unsplit.
-_MAX_HOT_REQUESTS = 1000
-_MAX_PARTS = 4096
-
 
 @dataclass(frozen=True)
 class RequestView(View):
@@ -22,27 +18,20 @@ class RequestView(View):
     ``select`` is only the SELECT clause. A request with at least twice ``part_rows`` messages of
     one template is joined in parts: those messages are dealt out by their entry_id, and its other
     messages are copied to every part. Spark cannot do this by itself, as it never splits the
-    optional side of an outer join. Finding such requests takes one more pass over the table,
-    which ``part_rows=None`` saves on a table that is known to be small.
+    optional side of an outer join. The list of such requests is broadcast; it cannot have more
+    than five rows per million messages.
     """
 
-    part_rows: int | None = 100_000
-
-    def for_at_most(self, entries: int) -> "RequestView":
-        """This view, without the search for huge requests if so few entries cannot hold one."""
-        return replace(self, part_rows=None) if entries < 2 * (self.part_rows or 0) else self
+    part_rows: int = 100_000
 
-    def sql(self, table: str, table_columns: Sequence[str]) -> str:
-        tables = {role: each.sql(table, table_columns) for role, each in self.messages.items()}
-        key = "request_id"
-        if self.part_rows:
-            in_parts = {role: self._in_parts(role, query) for role, query in tables.items()}
-            tables = {"hot": self._hot_requests(table, table_columns), **in_parts}
-            key += ", part"
+    def _query(self, leading: str, related: str, table_columns: Sequence[str]) -> str:
+        messages = self._message_queries(leading, related, table_columns)
+        tables = {role: self._in_parts(role, query) for role, query in messages.items()}
+        tables = {"hot": self._hot_requests(related, table_columns), **tables}
         named = ", ".join(f"{name} AS ({query})" for name, query in tables.items())
         others = [role for role in self.messages if role != "start"]
         joins = (
-            f"{'INNER' if role in _REQUIRED_ROLES else 'LEFT'} JOIN {role} USING ({key})"
+            f"{'INNER' if role in _REQUIRED_ROLES else 'LEFT'} JOIN {role} USING (request_id, part)"
             for role in others
         )
         # All sides grow with the log, and their estimated sizes are too rough to broadcast by.
@@ -73,9 +62,7 @@ class RequestView(View):
             for text in map(sql_string, templates)
         )
         return f"""
-            SELECT request_id, most.template AS largest,
-                   int(least(most.size DIV {self.part_rows}, {_MAX_PARTS})) AS parts
+            SELECT request_id, most.template AS largest, int(most.size DIV {self.part_rows}) AS parts
             FROM (SELECT request_id, greatest({", ".join(sizes)}) AS most FROM {sql_name(table)}
                   WHERE {" AND ".join(conditions)} GROUP BY request_id)
-            WHERE most.size >= {2 * self.part_rows}
-            ORDER BY parts DESC, request_id LIMIT {_MAX_HOT_REQUESTS}"""
+            WHERE most.size >= {2 * self.part_rows}"""

@@ -1,7 +1,7 @@
 """The view that unnests cohort definitions into single criteria, without a shuffle."""
 
 from logloom.functions.json import Field, Flag, Int, Text, Time
-from logloom.messages import NO_DATE, TEMPLATES, Kind
+from logloom.messages import NO_DATE, TEMPLATES, Kind, Service
 from logloom.plans.cohorts import definition
 from logloom.views.declaration import Message, View, in_context
 
@@ -36,7 +36,10 @@ _NUMERIC_FILTER = {
     "numeric_filter_value2": Text("NumericFilter.Filter[1]"),
 }
 
-_PANELS = definition(_PANEL | _DATE_FILTER, _SUB_PANEL | _SEQUENCE, _ITEM | _NUMERIC_FILTER)
+# The view shows no column that depends on the service's name.
+_PANELS = definition(
+    Service(), _PANEL | _DATE_FILTER, _SUB_PANEL | _SEQUENCE, _ITEM | _NUMERIC_FILTER
+)
 
 COUNT_QUERY_DETAIL = View(
     "v_count_query_detail",

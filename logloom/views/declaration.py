@@ -6,6 +6,7 @@ does Spark look the table up anew for every query, so that later loads show.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,41 +64,88 @@ class Message:
         return query
 
 
+@dataclass(frozen=True)
+class Days:
+    """The days from ``first`` to ``last``, both included."""
+
+    first: date
+    last: date
+
+    def sql(self, table_columns: Sequence[str]) -> str:
+        """The condition on an entry. On a table that is partitioned by day, it prunes."""
+        if "log_date" in table_columns:
+            return f"log_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
+        end = self.last + timedelta(1)
+        return f"logged_at >= TIMESTAMP_NTZ '{self.first}' AND logged_at < TIMESTAMP_NTZ '{end}'"
+
+
 @dataclass(frozen=True)
 class View:
-    """A named query, in which each of ``messages`` is available as a table under its key."""
+    """A named query, in which each of ``messages`` is available as a table under its key.
+
+    The first message gives the rows their time, and any others are tied to it by request_id.
+    """
 
     name: str
     purpose: str
     messages: Mapping[str, Message]
     select: str
 
-    def sql(self, table: str, table_columns: Sequence[str]) -> str:
-        """The view's whole query over ``table``."""
-        parts = (
-            f"{name} AS ({message.sql(table, table_columns)})"
-            for name, message in self.messages.items()
-        )
-        return f"WITH {', '.join(parts)} {self.select}"
-
-    def over(self, log: DataFrame) -> DataFrame:
+    def sql(self, table: str, table_columns: Sequence[str], days: Days | None = None) -> str:
+        """The view's whole query over ``table``, or just its rows of some ``days``.
+
+        Only those days are then read for the first message. The others may have been logged at any
+        time, and are narrowed to its requests before their JSON is parsed.
+        """
+        tables = {"_all": f"TABLE {sql_name(table)}"}
+        leading = related = "_all"
+        if days:
+            first = template_filter([next(iter(self.messages.values())).template], table_columns)
+            leading, related = "_dated", "_related"
+            tables[leading] = f"SELECT * FROM _all WHERE {first} AND {days.sql(table_columns)}"
+            tables[related] = "SELECT * FROM _all SEMI JOIN _dated USING (request_id)"
+        named = ", ".join(f"{name} AS ({query})" for name, query in tables.items())
+        return f"WITH {named} SELECT * FROM ({self._query(leading, related, table_columns)})"
+
+    def over(self, log: DataFrame, days: Days | None = None) -> DataFrame:
         """The view's rows for any DataFrame of entries."""
-        query = self.sql("entries", log.columns).replace("{", "{{").replace("}", "}}")
+        query = self.sql("entries", log.columns, days).replace("{", "{{").replace("}", "}}")
         # Spark uncaches the DataFrame that it is handed here, so it gets a projection.
         return configure(log.sparkSession).sql(
             f"WITH entries AS (TABLE {{log}}) SELECT * FROM ({query})", log=log.select("*")
         )
 
-    def create(self, spark: SparkSession, table: str, *, database: str | None = None) -> None:
+    def create(
+        self,
+        spark: SparkSession,
+        table: str,
+        *,
+        database: str | None = None,
+        days: Days | None = None,
+    ) -> None:
         """Make the view available by name: in ``database`` for everyone, else in this session."""
         if database is None:
             target = f"TEMPORARY VIEW {sql_name(self.name)}"
         else:
             target = f"VIEW {sql_name(database)}.{sql_name(self.name)}"
-        query = self.sql(table, spark.table(sql_name(table)).columns)
+        query = self.sql(table, spark.table(sql_name(table)).columns, days)
         comment = sql_string(self.purpose)
         configure(spark).sql(f"CREATE OR REPLACE {target} COMMENT {comment} AS {query}")
 
+    def _query(self, leading: str, related: str, table_columns: Sequence[str]) -> str:
+        messages = self._message_queries(leading, related, table_columns)
+        named = ", ".join(f"{name} AS ({query})" for name, query in messages.items())
+        return f"WITH {named} {self.select}"
+
+    def _message_queries(
+        self, leading: str, related: str, table_columns: Sequence[str]
+    ) -> dict[str, str]:
+        """The first message from the table ``leading``, and the others from ``related``."""
+        return {
+            name: message.sql(related if place else leading, table_columns)
+            for place, (name, message) in enumerate(self.messages.items())
+        }
+
 
 def message_view(name: str, message: Message, purpose: str = "") -> View:
     """A view with one row per entry of ``message``: its id, context and declared fields."""

@@ -1,9 +1,11 @@
 """Views of single events: browsing, searching, logging in, deleting and exporting."""
 
+import re
+
 from logloom.functions.json import Each, Flag, Size, Text, Uuid
 from logloom.functions.text import sql_string
-from logloom.messages import SAVED_QUERY_URN, TEMPLATES, Kind
-from logloom.plans.access import APPROVAL, NO_EXPIRY, REFUSED_NAME
+from logloom.messages import TEMPLATES, Kind, Service
+from logloom.plans.access import APPROVAL, NO_EXPIRY, refused_name
 from logloom.views.declaration import REQUEST, Message, View, in_context
 
 CONCEPT_CHILDREN = View(
@@ -50,36 +52,32 @@ LOGIN = View(
     + " FROM login",
 )
 
-UNAUTHORIZED_LOGIN = View(
-    "v_unauthorized_login",
-    "Refused logins, with the user's name cut from the error text.",
-    {"refusal": Message(TEMPLATES[Kind.UNAUTHORIZED], {"name": REFUSED_NAME}, readable_only=False)},
-    f"SELECT logged_at, name AS user_name, session_id, {', '.join(REQUEST)} FROM refusal",
-)
-
-# The id lies between the prefix and the last colon, which introduces the host.
-_ID_IN_URN = sql_string(f"(?s){SAVED_QUERY_URN}(.*):")
-
-QUERY_DELETE = View(
-    "v_query_delete",
-    "Who deleted which saved query, with its id cut from the URN.",
-    {
-        "deletion": Message(
-            TEMPLATES[Kind.QUERY_DELETE], {"universal_id": Text("Query"), "force": Flag("Force")}
-        )
-    },
-    in_context(
-        "deletion",
-        "universal_id",
-        f"nullif(trim(regexp_extract(universal_id, {_ID_IN_URN}, 1)), '') AS query_id",
-        "force",
-    )
-    + " FROM deletion",
-)
-
 EXPORT_REDCAP = View(
     "v_export_redcap",
     "Who exported data to a study database, and when.",
     {"export": Message(TEMPLATES[Kind.REDCAP_EXPORT], readable_only=False)},
     in_context("export") + " FROM export",
 )
+
+
+def unauthorized_login(service: Service) -> View:
+    fields = {"name": refused_name(service)}
+    return View(
+        "v_unauthorized_login",
+        "Refused logins, with the user's name cut from the error text.",
+        {"refusal": Message(service.refusal_template, fields, readable_only=False)},
+        f"SELECT logged_at, name AS user_name, session_id, {', '.join(REQUEST)} FROM refusal",
+    )
+
+
+def query_delete(service: Service) -> View:
+    fields = {"universal_id": Text("Query"), "force": Flag("Force")}
+    # The id lies between the prefix and the last colon, which introduces the host.
+    id_in_urn = sql_string(f"(?s){re.escape(service.query_urn)}(.*):")
+    query_id = f"nullif(trim(regexp_extract(universal_id, {id_in_urn}, 1)), '') AS query_id"
+    return View(
+        "v_query_delete",
+        "Who deleted which saved query, with its id cut from the URN.",
+        {"deletion": Message(TEMPLATES[Kind.QUERY_DELETE], fields)},
+        in_context("deletion", "universal_id", query_id, "force") + " FROM deletion",
+    )

@@ -1,14 +1,12 @@
 """The views over the usage table of a data folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.json import Flag, Int, Text
-from logloom.sources.tables import current_path, is_small, usage_log
+from logloom.session import service_of
+from logloom.sources.tables import table_path, usage_log
 from logloom.views import criteria, events, registry, requests
-from logloom.views.correlation import RequestView
-from logloom.views.declaration import Message, View, message_view
+from logloom.views.declaration import Message, message_view
 
 REQUEST_SERVED = message_view(
     "v_request_served",
@@ -27,37 +25,35 @@ REQUEST_SERVED = message_view(
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the usage table and its eleven views for SQL, and summarise what each view shows."""
-    registry.attach_usage_log(spark, current_path(spark, data_dir, "usage_log"))
-    views = [_fitted(view, spark, data_dir) for view in registry.STANDARD_VIEWS]
-    registry.create_views(spark, "usage_log", views)
-    return registry.summarise_views(spark, (view.name for view in views))
+    table = registry.attach_usage_log(spark, table_path(data_dir, "usage_log"))
+    return registry.summarise_views(spark, registry.create_views(spark, table))
 
 
 def custom_message_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a declared view beside the standard ones: served requests with status and time taken."""
-    registry.attach_usage_log(spark, current_path(spark, data_dir, "usage_log"))
-    REQUEST_SERVED.create(spark, "usage_log")
+    table = registry.attach_usage_log(spark, table_path(data_dir, "usage_log"))
+    REQUEST_SERVED.create(spark, table)
     return spark.table(REQUEST_SERVED.name)
 
 
 def v_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort count queries: who ran them, their SQL, patient count, run time and error."""
-    return _request_rows(requests.COUNT_QUERY, spark, data_dir)
+    return requests.COUNT_QUERY.over(usage_log(spark, data_dir))
 
 
 def v_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset fetches: who ran them, their SQL, date range, counts, run time and error."""
-    return _request_rows(requests.DATASET_QUERY, spark, data_dir)
+    return requests.DATASET_QUERY.over(usage_log(spark, data_dir))
 
 
 def v_demographics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographics fetches: who ran them, their counts, run time and error."""
-    return _request_rows(requests.DEMOGRAPHICS_QUERY, spark, data_dir)
+    return requests.DEMOGRAPHICS_QUERY.over(usage_log(spark, data_dir))
 
 
 def v_count_query_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single criteria of all cohort count queries."""
-    return criteria.COUNT_QUERY_DETAIL.over(usage_log(spark, data_dir, spread=True))
+    return criteria.COUNT_QUERY_DETAIL.over(usage_log(spark, data_dir))
 
 
 def v_concept_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,30 +73,19 @@ def v_login(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def v_unauthorized_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused logins under the name that was refused."""
-    return events.UNAUTHORIZED_LOGIN.over(usage_log(spark, data_dir))
+    return events.unauthorized_login(service_of(spark)).over(usage_log(spark, data_dir))
 
 
 def v_query_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves of queries, with name, version and outcome."""
-    return _request_rows(requests.QUERY_SAVE, spark, data_dir)
+    return requests.QUERY_SAVE.over(usage_log(spark, data_dir))
 
 
 def v_query_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes of saved queries."""
-    return events.QUERY_DELETE.over(usage_log(spark, data_dir))
+    return events.query_delete(service_of(spark)).over(usage_log(spark, data_dir))
 
 
 def v_export_redcap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports to a study database."""
     return events.EXPORT_REDCAP.over(usage_log(spark, data_dir))
-
-
-def _request_rows(view: RequestView, spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fitted(view, spark, data_dir).over(usage_log(spark, data_dir))
-
-
-def _fitted(view: View, spark: SparkSession, data_dir: str) -> View:
-    """The view, without its search for huge requests if the table is too small to need it."""
-    if isinstance(view, RequestView) and is_small(spark, data_dir, "usage_log"):
-        return replace(view, part_rows=None)
-    return view

@@ -5,45 +5,64 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom import schema
-from logloom.functions.text import sql_name, sql_string
+from logloom.functions.text import sql_identifier, sql_name, sql_string
+from logloom.messages import Service
+from logloom.session import service_of
 from logloom.views import criteria, events, requests
-from logloom.views.declaration import View
-
-STANDARD_VIEWS = (
-    requests.COUNT_QUERY,
-    requests.DATASET_QUERY,
-    requests.DEMOGRAPHICS_QUERY,
-    criteria.COUNT_QUERY_DETAIL,
-    events.CONCEPT_CHILDREN,
-    events.CONCEPT_SEARCH,
-    events.LOGIN,
-    events.UNAUTHORIZED_LOGIN,
-    requests.QUERY_SAVE,
-    events.QUERY_DELETE,
-    events.EXPORT_REDCAP,
-)
-
-
-def attach_usage_log(spark: SparkSession, path: str, name: str = "usage_log") -> None:
-    """Check the Parquet data at ``path`` against the usage schema and name it in this session.
-
-    As with any Parquet table, files that another application adds show after ``REFRESH TABLE``.
+from logloom.views.declaration import Days, View
+
+
+def standard_views(service: Service = Service()) -> list[View]:
+    """The eleven views, for the logs of ``service``."""
+    return [
+        requests.COUNT_QUERY,
+        requests.DATASET_QUERY,
+        requests.DEMOGRAPHICS_QUERY,
+        criteria.COUNT_QUERY_DETAIL,
+        events.CONCEPT_CHILDREN,
+        events.CONCEPT_SEARCH,
+        events.LOGIN,
+        events.unauthorized_login(service),
+        requests.QUERY_SAVE,
+        events.query_delete(service),
+        events.EXPORT_REDCAP,
+    ]
+
+
+def attach_usage_log(spark: SparkSession, path: str, name: str = "usage_log") -> str:
+    """Check the Parquet data at ``path`` and declare it in this session as the table ``name``.
+
+    Spark remembers a table's files, so ``name`` shows what is inserted into it, and what others add
+    only after ``REFRESH TABLE``. The returned ``<name>_current`` looks at the folder anew for each
+    query. Views over that show every later entry, whoever appends it and however.
     """
     schema.check_columns(spark.read.parquet(path), schema.USAGE_LOG, path)
-    spark.read.schema(schema.ddl(schema.USAGE_LOG)).parquet(path).createOrReplaceTempView(name)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW {sql_name(name)} ({schema.ddl(schema.USAGE_LOG)})"
+        f" USING parquet OPTIONS (path {sql_string(path)})"
+    )
+    current, folder = f"{name}_current", f"parquet.{sql_identifier(path)}"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sql_name(current)} AS TABLE {folder}")
+    return current
 
 
 def create_views(
     spark: SparkSession,
     table: str = "usage_log",
-    views: Iterable[View] = STANDARD_VIEWS,
+    views: Iterable[View] | None = None,
     *,
     database: str | None = None,
-) -> None:
-    """Create or replace views over ``table``: in ``database`` for all, else in this session."""
+    days: Days | None = None,
+) -> list[str]:
+    """Create or replace views over ``table``: in ``database`` for all, else in this session.
+
+    By default they are the standard views of the session's service. Returns their names.
+    """
     schema.check_columns(spark.table(sql_name(table)), schema.USAGE_LOG, table)
+    views = standard_views(service_of(spark)) if views is None else list(views)
     for view in views:
-        view.create(spark, table, database=database)
+        view.create(spark, table, database=database, days=days)
+    return [view.name for view in views]
 
 
 def summarise_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:

@@ -204,6 +204,11 @@ def write_tables(folder: Path, requests: int, seed: int = 1) -> str:
     parents = {0: None, 1: 0, 2: 1, 3: 2, 4: 2, 5: 99, 6: 7, 7: 8, 8: 6, 9: 8, 20: 20}
     tables = {
         "usage_log": [{**entry, "entry_id": f"{n:08x}"} for n, entry in enumerate(entries)],
+        "analyst_log": [
+            {**entry, "entry_id": f"a{number}-{n}"}
+            for number in range(requests // 4)
+            for n, entry in enumerate(_Maker(-number).request(number))
+        ],
         "source_files": files(requests // 10),
         "remote_files": files(requests // 10),
         "archived_files": files(requests // 40),

@@ -1,8 +1,10 @@
 """Loading folders and lines into the usage table. The damaged records are made up."""
 
+import json
+import time
 import uuid
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -13,9 +15,12 @@ from logloom.ingest import (
     load_folder,
     load_lines,
     merge_lines,
+    recover_records,
     watch_folder,
 )
+from logloom.ingest.jobs import merge_lines_into_usage_log
 from logloom.ingest.lines import LineReport
+from logloom.ingest.recovery import RecoveryReport
 from logloom.ingest.usage_table import MissingTableError
 from logloom.schema import USAGE_LOG, SchemaError, ddl
 from logloom.sources import folders
@@ -130,7 +135,7 @@ def test_a_specific_file_bypasses_the_rules(spark, source, table, options, caplo
     load_folder(spark, replace(options, specific_file="missing.log"))
     assert "missing.log is not in" in caplog.text
 
-    load_folder(spark, replace(options, specific_file="20241110.txt", whole_file_bytes=10))
+    load_folder(spark, replace(options, specific_file="20241110.txt", range_bytes=10))
     assert loaded_names(table) == ["20241110.txt"] * 2
     assert files_in(source) == ["a.log"]
     assert (source / "archive/20241110.txt").read_text() == "earlier"
@@ -183,9 +188,26 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, source, table, o
 
     assert watch(TODAY, "a.log", "z-20241110.log") == ["a.log"]
     assert watch(TODAY) == ["a.log"]
-    assert watch(TODAY, "b.log") == ["a.log", "b.log"]
-    assert watch(date(2024, 11, 11), "z-20241111.log") == ["a.log", "b.log", "z-20241110.log"]
-    assert files_in(source) == ["z-20241111.log"]
+    assert watch(TODAY, "_c.log", "b:1.log") == ["_c.log", "a.log", "b:1.log"]
+    assert watch(date(2024, 11, 11)) == ["_c.log", "a.log", "b:1.log", "z-20241110.log"]
+    assert files_in(source) == []
+
+
+def test_a_running_watcher_notices_a_new_day(spark, tmp_path, source, options, monkeypatch):
+    def wait_until_only(*names):
+        deadline = time.monotonic() + 120
+        while files_in(source) != list(names) and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert files_in(source) == list(names)
+
+    fill(source, "_swept.log", "z-20241110.log")
+    query = watch_folder(spark, options, str(tmp_path / "state"), "1 second")
+    try:
+        wait_until_only("z-20241110.log")
+        monkeypatch.setattr(LoadOptions, "current_day", date(2024, 11, 11))
+        wait_until_only()
+    finally:
+        query.stop()
 
 
 def test_lines_load_once_per_line_id(spark, table):
@@ -211,3 +233,67 @@ def test_a_merge_that_stopped_half_way_ends_as_a_whole_one(spark, table):
     assert set(merge(shipped).values()) == {"present"}
     assert rows_of(table.entries(), "message_template") == ["Known", "New", "New"]
     assert rows_of(table.quarantined(), "line_id") == [4]
+
+
+def test_a_repeated_merge_does_not_double_untimed_entries(spark, tmp_path):
+    log_of(spark, entry("x"), entry("x", None)).write.parquet(str(tmp_path / "usage_log.parquet"))
+    lines_of(spark, line(1, record())).write.parquet(str(tmp_path / "log_lines.parquet"))
+    for _ in range(2):
+        merge_lines_into_usage_log(spark, str(tmp_path), str(tmp_path / "merged"))
+    ids = rows_of(spark.read.parquet(str(tmp_path / "merged/usage_log.parquet")), "entry_id")
+    assert len(ids) == len(set(ids)) == 3
+
+
+def test_any_name_loads_without_a_look_at_the_archive_or_table(
+    spark, source, table, options, monkeypatch
+):
+    names, listed, list_files = [".c.log", "_b.log", "api-10:00 [1]*.log"], [], folders.list_files
+    monkeypatch.setattr(folders, "list_files", lambda *at: listed.append(at[1]) or list_files(*at))
+    monkeypatch.delattr(UsageTable, "entries_on")
+    fill(source, *names)
+
+    load_folder(spark, options)
+    assert loaded_names(table)[::2] == files_in(source / "archive") == names
+    assert list(map(str, listed)) == [f"file:{source}"]
+
+
+def test_an_unreadable_file_is_reported_and_the_others_load(
+    spark, source, table, options, monkeypatch, caplog
+):
+    fill(source, "a.log")
+    listing = spark.createDataFrame([("a.log", len(TEXT)), ("gone.log", 900)], folders.LISTING)
+    monkeypatch.setattr(folders, "list_files", lambda *at: listing)
+
+    report = load_folder(spark, replace(options, range_bytes=100))
+    assert (report.files_not_read, report.files_read, report.has_failures) == (1, 1, True)
+    assert "gone.log could not be read" in caplog.text
+    assert rows_of(table.loaded_files(), "file_name") == ["a.log"]
+
+
+def test_line_mode_takes_any_key_order_and_a_zone_sets_the_clock(spark, source, table, options):
+    times = ["2024-11-03T06:30:00Z", "2024-11-03T08:30:00+01:00", "2024-11-03T06:30:00"]
+    lines = [json.dumps({"Properties": {}, "Timestamp": written}) for written in times]
+    fill(source, "a.log", text="\r\n".join([*lines, "", record() * 2]))
+
+    load_folder(spark, replace(options, line_mode=True, zone="America/Chicago", range_bytes=70))
+    clocks = [datetime(2024, 11, 3, hour, 30) for hour in (1, 1, 6)]
+    assert rows_of(table.entries(), "record_no", "logged_at") == list(enumerate(clocks, 1))
+    assert rows_of(table.quarantined(), "record_no") == [4]
+
+
+def test_intact_records_are_recovered_from_the_quarantine_once(spark, table):
+    nested = record("Outer", Inner=json.loads(record("Inner")))
+    undated = record("Undated", "2024-02-30T00:00:00", Inner=json.loads(record("Freed")))
+    texts = [
+        f'{{"a": "cut {record("Refreshed ServerState")} junk {nested}',
+        f"{undated}, {record(None)}",
+        record()[:-1],
+        None,
+    ]
+    load_lines(lines_of(spark, *(line(number, text) for number, text in enumerate(texts))), table)
+
+    assert recover_records(table) == RecoveryReport(entries_recovered=3, records_without_any=2)
+    assert recover_records(table).entries_recovered == 0
+    found = rows_of(table.entries(), "record_no", "part_no", "message_template")
+    assert found == [(0, 2, "Outer"), (1, 1, "Freed"), (1, 2, None)]
+    assert table.quarantined().count() == 4

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.ingest import UsageTable
 from logloom.maintenance import history, rewrite
+from logloom.maintenance.retention import ExpiryReport, expire_entries
 from logloom.maintenance.stored_view import StoredView
 from logloom.messages import Kind
-from logloom.sources.results import ResultTable
+from logloom.sources.paths import StoragePath
 from logloom.sources.tables import read_table, usage_log
 from logloom.views import events, requests
 from tests.builders import at, entry, log_of, rows_of, uuid_of
@@ -14,30 +16,64 @@ from tests.plans import plan_of
 
 
 def test_partitioning_again_replaces_and_lets_views_prune(spark, tmp_path, empty_data):
-    log = log_of(spark, entry(Kind.REDCAP_EXPORT), entry(Kind.LOGIN), entry(None, None))
-    target = ResultTable(spark, str(tmp_path / "usage_log.parquet"))
+    log = log_of(spark, entry(Kind.REDCAP_EXPORT), entry(Kind.LOGIN, 86_400), entry(None, None))
+    kinds, target = read_table(spark, empty_data, "message_kinds"), tmp_path / "usage_log.parquet"
     for _ in range(2):
-        rewrite.partition_log(log, read_table(spark, empty_data, "message_kinds"), target)
-    assert rows_of(target.read(), *log.columns) == rows_of(log)
+        rewrite.partition_log(log, kinds, str(target))
+        assert rows_of(spark.read.parquet(str(target)), *log.columns) == rows_of(log)
+        assert len(list(target.rglob("part-*"))) == 3
 
     exports = events.EXPORT_REDCAP.over(usage_log(spark, str(tmp_path)))
     assert exports.count() == 1
     assert "redcap_export" in plan_of(exports).partition("PartitionFilters")[2].splitlines()[0]
 
+    changed = log.where("logged_at IS NOT NULL").union(log_of(spark, entry("x")))
+    rewrite.partition_log(changed, kinds, str(target))
+    assert rows_of(spark.read.parquet(str(target)), *log.columns) == rows_of(changed)
+    assert len(list(target.glob("_rewrites/*/old/*"))) == 2
+
 
 def test_a_rewrite_that_doubles_entries_is_not_published(spark, tmp_path, empty_data):
     kinds = read_table(spark, empty_data, "message_kinds")
-    target = ResultTable(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="lost or doubled"):
-        rewrite.partition_log(log_of(spark, entry(Kind.LOGIN)), kinds.union(kinds), target)
-    assert not target.exists()
+        rewrite.partition_log(log_of(spark, entry(Kind.LOGIN)), kinds.union(kinds), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_folder_with_other_content_is_not_rewritten(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="notes.txt"):
+        rewrite.remove_reloaded(log_of(spark, entry("x")), str(tmp_path))
 
 
 def test_removing_reloads_a_second_time_removes_nothing(spark, tmp_path):
     log = log_of(spark, *(entry(None, None) for _ in range(3)), entry(None, None, "{ }"))
-    target = ResultTable(spark, str(tmp_path))
-    assert rewrite.remove_reloaded(log, target) == 2
-    assert rewrite.remove_reloaded(target.read(), target) == 0
+    repaired, removed = rewrite.remove_reloaded(log, str(tmp_path))
+    again, removed_again = rewrite.remove_reloaded(repaired, str(tmp_path))
+    assert (removed, removed_again, again.count()) == (2, 0, 2)
+
+
+def test_expiry_moves_whole_requests_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    midnight = 43_200
+    old = [entry("x", time, request_id="over") for time in (-86_400, None, midnight - 0.000001)]
+    old += [entry("x", 0, request_id=None)]
+    young = [entry("x", time, request_id="going") for time in (0, midnight)]
+    young += [entry("x", None, request_id=name) for name in (None, "untimed")]
+    live, cold = (UsageTable(spark, name).create(str(tmp_path / name)) for name in ("live", "cold"))
+    live.append(log_of(spark, *old, *young))
+    today, rename = at(midnight + 3 * 86_400).date(), StoragePath.rename
+
+    def stop_half_way(path, target):
+        if "/new/" in str(path):
+            raise InterruptedError
+        rename(path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "rename", stop_half_way)
+        expire_entries(live, cold, today, days=3)
+    assert expire_entries(live, cold, today, days=3) == ExpiryReport(moved=0, kept=4)
+    for table, rows in ((cold, log_of(spark, *old)), (live, log_of(spark, *young))):
+        assert rows_of(table.entries(), *rows.columns) == rows_of(rows)
 
 
 @pytest.mark.parametrize("view", [requests.COUNT_QUERY, requests.QUERY_SAVE], ids=lambda v: v.name)

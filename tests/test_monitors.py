@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from logloom import streaming
 from logloom.messages import Kind
+from logloom.sources.journal import Journal
 from logloom.sources.tables import stream_table, table_path
 from tests.builders import at, entry, line, lines_of, log_of, record, rows_of, uuid_of
 
@@ -75,7 +76,7 @@ def test_a_timely_end_that_arrives_late_withdraws_the_alert(feed):
     assert states == {"late": "ended_late", "never": "never_ended"}
 
 
-def test_messages_match_across_batches_and_weeks(feed):
+def test_messages_match_across_batches_and_days(feed):
     sunday_night = -12 * 3600 - 5
     end = entry(Kind.COUNT_COMPLETE, sunday_night + 3600, {"Cohort": {"Count": 8}})
     too_late = entry(Kind.COUNT_FAILED, sunday_night + 3601)
@@ -112,3 +113,40 @@ def test_redeliveries_are_recognised_across_batches(feed):
     more = [line(1, late), line(2, timely), line(9, timely, line_no=2)]
     monitor = feed(streaming.FeedHealth, *more, crash=True)
     assert rows_of(monitor.read()) == [("feed.log", 5, 4, 1, 0, 1, 3, at(-600))]
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The journal folders that monitors open."""
+    opened, read = set(), Journal.read
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        opened.update(file.rsplit("/", 1)[0] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Journal, "read", watched)
+    return opened
+
+
+@pytest.mark.parametrize(
+    "monitor_type",
+    [streaming.FinishedCountQueries, streaming.SavedQueryCatalog, streaming.UserVisits],
+)
+def test_a_small_batch_reads_little_of_the_history(feed, partitions_read, monitor_type):
+    def day(number):
+        kinds = (Kind.COUNT_START, Kind.COUNT_SQL, Kind.COUNT_COMPLETE)
+        payload, time = {"Query": uuid_of(number)}, 86_400 * number
+        save = entry(Kind.SAVE_PAYLOAD, time, payload, request_id=f"save {number}")
+        return [save, *(entry(kind, time, request_id="reused") for kind in kinds)]
+
+    feed(monitor_type, *(row for number in range(12) for row in day(number)))
+    partitions_read.clear()
+    assert feed(monitor_type, *day(12)).read().count() == 13
+    assert 1 <= len(partitions_read) <= 2
+
+
+def test_a_visit_is_followed_over_many_days(feed):
+    feed(streaming.UserVisits, *(entry("x", 1800 * slot) for slot in range(200)))
+    monitor = feed(streaming.UserVisits, entry("x", -1800))
+    assert rows_of(monitor.read(), "visit_start", "entries") == [(at(-1800), 201)]

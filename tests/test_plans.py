@@ -10,7 +10,7 @@ from logloom.profiling.templates import preview_entries
 from logloom.sources.tables import usage_log
 from logloom.usage.adoption import daily_summary
 from logloom.usage.journeys import session_funnel
-from logloom.views import STANDARD_VIEWS
+from logloom.views import standard_views
 from logloom.views.criteria import COUNT_QUERY_DETAIL
 from tests.plans import plan_of
 
@@ -24,7 +24,7 @@ def lines_with(label, frame):
     return [line for line in plan_of(frame).splitlines() if line.startswith(label)]
 
 
-@pytest.mark.parametrize("view", STANDARD_VIEWS, ids=lambda view: view.name)
+@pytest.mark.parametrize("view", standard_views(), ids=lambda view: view.name)
 def test_views_filter_in_the_scan_and_stay_in_the_jvm(log, view):
     rows = view.over(log)
     filters = lines_with("PushedFilters", rows)

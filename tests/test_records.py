@@ -10,7 +10,7 @@ import pytest
 from logloom.ingest.framing import frame_records, read_records
 from logloom.ingest.lines import local_times
 from logloom.ingest.records import parse_records
-from logloom.session import temporary_settings
+from logloom.sources.paths import StoragePath
 from tests.builders import line, lines_of, record, rows_of
 
 TRICKY = record(Sql='x}{ "{" }{"Timestamp":1} größe', Probes=[{"Timestamp": 1}, {"Timestamp": 2}])
@@ -35,29 +35,22 @@ def test_framing_recovers_after_damage(spark):
     assert framed(spark, "\n".join(pieces)) == list(enumerate(pieces, 1))
 
 
-@pytest.mark.parametrize(("block_bytes", "batch_rows"), [(23, 99), (400, 3), (9999, 1), (9999, 99)])
-def test_files_give_the_same_records_in_chunks_as_whole(spark, tmp_path, block_bytes, batch_rows):
-    pick = random.Random(block_bytes).choice
+@pytest.mark.parametrize("range_bytes", [1, 23, 400, 9999])
+def test_files_give_the_same_records_in_ranges_of_any_size(spark, tmp_path, range_bytes):
+    pick = random.Random(range_bytes).choice
     parts = ['{"Timestamp":1}', '{ "Timestamp"\n:', "{", "}", "\n", "\r\n ", "é", '"Timestamp":']
     texts = ["", "{", " \n", MARK, MARK + "{", "\n{", f"\n\n{record()}\n{{", f"  {{x}}{record()}"]
     texts += ["".join(pick(parts) for _ in range(30)) for _ in range(12)] + [INDENTED * 2]
     sizes, expected = {}, []
     for number, text in enumerate(texts):
         path = tmp_path / f"{number:02d} a+b%20[1].log"
-        sizes[str(path)] = path.write_bytes(text.encode())
+        sizes[path.name] = path.write_bytes(text.encode())
         marked = re.sub(r'(\n|\}\s*)(?=\{\s*"Timestamp"\s*:)', "\\1\0", text.removeprefix(MARK))
         pieces = filter(None, map(str.strip, marked.split("\0")))
         expected += [(path.name, *numbered) for numbered in enumerate(pieces, 1)]
 
-    # Unlike a maximum size, a number of tasks does not shred the scratch tables as well.
-    settings = {
-        "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.files.minPartitionNum": str(sum(sizes.values()) // block_bytes + 1),
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
-    }
-    with temporary_settings(spark, settings):
-        assert rows_of(read_records(spark, sizes, whole_file_bytes=0)) == expected
-        assert rows_of(read_records(spark, sizes)) == expected
+    found = read_records(spark, StoragePath(spark, str(tmp_path)), sizes, range_bytes=range_bytes)
+    assert rows_of(found.drop("read_error")) == expected
 
 
 def parsed(spark, texts, *columns):
@@ -75,6 +68,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         '{"Properties": "{}"}': ("rejected", "properties_not_object"),
         '{"Properties": {}}': ("rejected", "bad_timestamp"),
         record("Refreshed ServerState", "2024-11-31T00:00:00"): ("rejected", "bad_timestamp"),
+        record(time="2024-11-01T10:00:00+99:99"): ("rejected", "bad_timestamp"),
         record("Refreshed ServerState"): ("ignored", None),
         record("refreshed serverstate"): ("loaded", None),
         record(None): ("loaded", None),

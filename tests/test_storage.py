@@ -38,17 +38,12 @@ def test_replacing_keeps_old_versions_readable(spark, tmp_path, rows):
     assert rows_of(spark.read.parquet(*table.obsolete_folders())) == [("a", 1)]
 
 
-def test_a_failed_or_refused_write_changes_nothing(spark, tmp_path, rows):
+def test_a_failed_write_changes_nothing(spark, tmp_path, rows):
     table = ResultTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows(("a", 1)))
 
-    def refuse(written):
-        raise ValueError(written.count())
-
-    with pytest.raises(ValueError):
-        table.replace(rows(("b", 2)), verify=refuse)
     with pytest.raises(PySparkException):
         table.replace(rows(("c", 3)).withColumn("value", F.col("key").cast("int")))
     assert rows_of(table.read()) == [("a", 1)]

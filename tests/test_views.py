@@ -8,12 +8,17 @@ import pytest
 
 from logloom.functions.json import Int, Text
 from logloom.ingest import UsageTable
-from logloom.messages import COUNT, Kind
+from logloom.messages import COUNT, Kind, Service
+from logloom.plans.access import refusals
+from logloom.plans.saved_queries import deletes
 from logloom.schema import SchemaError
-from logloom.session import temporary_settings
+from logloom.session import SERVICE_NAME, temporary_settings
 from logloom.views import Message, attach_usage_log, create_views, events, message_view, requests
 from logloom.views.criteria import COUNT_QUERY_DETAIL
-from tests.builders import at, entry, log_of, rows_of
+from logloom.views.declaration import Days
+from logloom.views.jobs import register_views
+from tests.builders import START, at, entry, log_of, rows_of, uuid_of
+from tests.plans import plan_of
 
 # Properties that were cut off, made up for the tests.
 BROKEN = '{"Cohort": {"Cou'
@@ -51,7 +56,7 @@ def test_a_huge_request_is_joined_in_parts_with_the_same_result(spark, kind):
     unreadable = [entry(Kind.COUNT_FAILED, 4, BROKEN, request_id="noisy") for _ in range(200)]
     others = [*count_query("hot"), *count_query("noisy"), *count_query("calm", (kind, 5, {}))]
     log = log_of(spark, *copies, *unreadable, *others)
-    split, whole = (replace(requests.COUNT_QUERY, part_rows=n).over(log) for n in (25, None))
+    split, whole = (replace(requests.COUNT_QUERY, part_rows=n).over(log) for n in (25, 1000))
     assert rows_of(split) == rows_of(whole)
 
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -82,13 +87,15 @@ def test_the_id_of_a_deleted_query_is_cut_from_its_urn(spark):
     prefix = "urn:portal:query:"
     ids = {f"{prefix} A:b :h": "A:b", f"{prefix}a": None, f"{prefix}:h": None}
     log = log_of(spark, *(entry(Kind.QUERY_DELETE, 0, {"Query": urn}) for urn in ids))
-    assert dict(rows_of(events.QUERY_DELETE.over(log), "universal_id", "query_id")) == ids
+    deleted = events.query_delete(Service()).over(log)
+    assert dict(rows_of(deleted, "universal_id", "query_id")) == ids
 
 
 def test_a_refused_name_is_cut_from_the_error(spark):
     errors = [" DOM\\Bo  is not a Portal user.", "is not a Portal user.", "No identity was sent."]
     log = log_of(spark, *(entry(Kind.UNAUTHORIZED, 0, {"Error": error}) for error in errors))
-    assert rows_of(events.UNAUTHORIZED_LOGIN.over(log), "user_name") == [None, "", "DOM\\Bo"]
+    refused = events.unauthorized_login(Service()).over(log)
+    assert rows_of(refused, "user_name") == [None, "", "DOM\\Bo"]
 
 
 @pytest.mark.parametrize("database", [None, "default"])
@@ -121,3 +128,101 @@ def test_a_declared_view_takes_any_template(spark):
 def test_a_field_may_not_hide_a_context_column():
     with pytest.raises(ValueError, match="user_name"):
         Message("x", {"User_Name": Text("User")})
+
+
+def test_registered_views_show_entries_however_they_are_appended(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "usage_log.parquet")
+    export = log_of(session, entry(Kind.REDCAP_EXPORT))
+    export.write.parquet(path)
+    register_views(session, str(tmp_path))
+    export.write.insertInto("usage_log")
+    assert session.table("usage_log").count() == session.table("v_export_redcap").count() == 2
+    export.write.mode("append").parquet(path)
+    assert session.table("v_export_redcap").count() == 3
+
+
+def test_a_date_range_prunes_the_starts_but_keeps_ends_of_other_days(spark, tmp_path):
+    late_end = (Kind.COUNT_COMPLETE, 9 * 86_400, {})
+    next_day = [entry(kind, 43_200, request_id="next") for kind in (COUNT.start, COUNT.detail)]
+    log = log_of(spark, *count_query("slow", late_end), *next_day)
+    table = UsageTable(spark, "ranged").create(str(tmp_path))
+    table.append(log)
+
+    for entries in (log, table.entries()):
+        rows = requests.COUNT_QUERY.over(entries, Days(START.date(), START.date()))
+        assert rows_of(rows, "request_id", "query_end_time") == [("slow", at(9 * 86_400))]
+    pruning = [line for line in plan_of(rows).splitlines() if line.startswith("PartitionFilters")]
+    assert len(pruning) == plan_of(rows).count("ReadSchema")
+    assert all("event_kind" in line for line in pruning)
+    assert {"log_date" in line for line in pruning if "= count_start" in line} == {True}
+
+
+def test_one_setting_names_the_service_for_views_and_reports(spark):
+    session = spark.newSession()
+    session.conf.set(SERVICE_NAME, "Harbor")
+    refusal = "User is not authorized to use Harbor. Error:{Error}"
+    log = log_of(
+        session,
+        entry(refusal, 0, {"Error": "bo is not a Harbor user."}),
+        entry(Kind.QUERY_DELETE, 0, {"Query": f"urn:harbor:query:{uuid_of(1)}:h"}),
+    )
+    log.createTempView("usage_log")
+    create_views(session)
+    assert rows_of(session.table("v_unauthorized_login"), "user_name") == ["bo"]
+    assert rows_of(refusals(log), "refused_user") == ["bo"]
+    assert rows_of(session.table("v_query_delete"), "query_id") == [uuid_of(1)]
+    assert rows_of(deletes(log), "query_id") == [uuid_of(1)]
+
+
+def test_a_login_gives_one_row_per_attestation(spark):
+    unset, dated = "0001-01-01T00:00:00", "2025-01-31T23:00:00-05:00"
+    several = [
+        {"SessionType": 2, "IsIdentified": "1", "Documentation": {"ExpirationDate": dated}},
+        {"SessionType": "QI", "IsIdentified": "yes", "Documentation": {"ExpirationDate": unset}},
+    ]
+    logins = (entry(Kind.LOGIN, 0, {"Attestation": each}) for each in ({}, several, [], None, "x"))
+    found = events.LOGIN.over(log_of(spark, *logins, entry(Kind.LOGIN, 0, BROKEN)))
+    assert rows_of(found, "session_type", "is_identified", "doc_expiration_date") == [
+        (None, None, None),
+        ("2", True, datetime(2025, 1, 31, 23)),
+        ("QI", None, None),
+    ]
+
+
+def test_a_save_fails_only_with_an_error_text(spark):
+    payload = {"Query": uuid_of(1).upper(), "Payload": {"Name": "", "Ver": "3"}}
+    messages = {
+        "failed": [(Kind.SAVE_PAYLOAD, -5, payload), (Kind.SAVE_FAILED, 1, {"Error": "no"})],
+        "mute": [(Kind.SAVE_PAYLOAD, 1, {}), (Kind.SAVE_FAILED, 1, BROKEN)],
+        "unreadable": [(Kind.SAVE_PAYLOAD, 1, BROKEN)],
+        None: [(Kind.SAVE_PAYLOAD, 1, payload)],
+    }
+    rows = [
+        entry(*message, request_id=request_id)
+        for request_id, own in messages.items()
+        for message in [(Kind.SAVE_START, 0, BROKEN), *own]
+    ]
+    found = requests.QUERY_SAVE.over(log_of(spark, *rows))
+    assert rows_of(found, "request_id", "query_id", "name", "version", "success") == [
+        ("failed", uuid_of(1), "", 3, False),
+        ("mute", None, None, None, True),
+    ]
+
+
+def test_demographics_are_timed_from_each_compiled_context(spark):
+    log = log_of(
+        spark,
+        entry(Kind.DEMOGRAPHICS_START, 0, BROKEN),
+        entry(Kind.DEMOGRAPHICS_COMPILED, 1, {"Context": [{"Shape": "a"}, {}]}),
+        entry(Kind.DEMOGRAPHICS_COMPILED, None, {"Context": {"Shape": "untimed"}}),
+        entry(Kind.DEMOGRAPHICS_COMPILED, 1, {"Context": "scalar"}),
+        entry(Kind.DEMOGRAPHICS_COMPLETE, 9, {"Exported": "7", "Total": 2**31}),
+        entry(Kind.DATASET_FAILED, 1.0159, {}),
+    )
+    columns = ["shape", "exported_count", "total_aggregated_count", "success"]
+    found = requests.DEMOGRAPHICS_QUERY.over(log)
+    assert rows_of(found, *columns, "query_execution_time_in_seconds") == [
+        (None, 7, None, True, Decimal("0.2")),
+        ("a", 7, None, True, Decimal("0.2")),
+        ("untimed", 7, None, True, None),
+    ]
