@@ -47,12 +47,13 @@ class ShardLimits:
 
     A first holder is split into parts of ``part_bytes``, each with a shard for the anchors that
     at most ``passage_holders`` documents hold. An anchor is crowded beyond ``anchor_holders``
-    documents in all, or beyond ``block_holders`` in one task's block of 16 MB.
+    documents in all. One task's block of 16 MB can tell so by itself, if it has more than its share
+    of that number and more than ``block_holders``.
     """
 
     part_bytes: int = 8192
     passage_holders: int = 256
-    anchor_holders: int = 30_000
+    anchor_holders: int = 5000
     block_holders: int = 16
 
 
@@ -62,13 +63,14 @@ class Anchoring:
 
     window: int
     buckets: int
+    corpus_bytes: int
 
     @classmethod
     def sized_for(cls, docs: DataFrame, window: int) -> "Anchoring":
         """With so many buckets that each holds the anchors of about one block."""
-        [total] = docs.agg(F.sum(F.octet_length(whole_text()))).first()
+        total = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        return cls(window, 8 * cores + (total or 0) // _BLOCK_BYTES)
+        return cls(window, 8 * cores + total // _BLOCK_BYTES, total)
 
     def segments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(row, start, end, anchor) of the bytes under each run of windows with one anchor.
@@ -144,7 +146,8 @@ def _holders_in_block(block: pa.RecordBatch, anchoring: Anchoring, limits: Shard
     order = order[(np.diff(anchors[order], prepend=-1) | np.diff(rows[order], prepend=-1)) != 0]
     firsts = arrays.run_starts(anchors[order])
     holders = np.diff(firsts, append=len(order))
-    salted = np.repeat(holders > limits.block_holders, holders)
+    share = limits.anchor_holders * block["text"].nbytes / anchoring.corpus_bytes
+    salted = np.repeat(holders > max(limits.block_holders, share), holders)
     parts[order[salted]] = CROWDED
     salted[firsts] = False
 

@@ -76,7 +76,8 @@ def test_removal_is_exact_however_shards_are_formed(spark, window, limits):
 
 def test_a_passage_in_many_documents_is_not_sent_to_one_shard(spark):
     docs = documents(spark, [(number, f"{prose(0, 30)} {prose(number, 5)}") for number in range(90)])
-    routes = shard_routes(docs, Anchoring(50, 4), ShardLimits()).selectExpr("inline(routes)")
+    part_of_a_terabyte = Anchoring(window=50, buckets=4, corpus_bytes=10**12)
+    routes = shard_routes(docs, part_of_a_terabyte, ShardLimits()).selectExpr("inline(routes)")
     widespread = routes.groupBy("anchor", "shard").count().where("count = 90").collect()
     assert {row.shard for row in widespread} == {CROWDED}
 
