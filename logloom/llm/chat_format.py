@@ -110,10 +110,11 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
     and ``accepted``: whether the template's machine allows the role in the state before it. After
     a turn that it does not allow, the machine goes on from that turn's role. No turn is dropped.
 
-    Turns are ordered by turn, null last, then by role and text. Repeated rows are repeated turns.
-    A null text or role is empty, and a role that the template lacks is written out, not accepted
-    and not learned. Rows with a null conv_id form one conversation. Other columns are ignored, and
-    an empty table gives an empty one. A conversation of any length is spread over many tasks.
+    Turns are ordered by turn, null last, and ties by role, the text's beginning and its hash.
+    Repeated rows are repeated turns. A null text or role is empty, and a role that the template
+    lacks is written out, not accepted and not learned. Rows with a null conv_id form one
+    conversation. Other columns are ignored, and an empty table gives an empty one. A conversation
+    of any length is spread over many tasks.
     """
     rows = turns.select(
         "conv_id",
@@ -122,9 +123,13 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    order = ["unnumbered", "turn", "role", "text"]
+    # A sample of the sort keys is broadcast, so a key must not hold a whole text.
     walked = accumulate(
-        rows, ["conv_id"], order, sums={"position": F.lit(1)}, previous={"state": F.col("role")}
+        rows.withColumn("tie", F.struct(F.left("text", F.lit(40)), F.xxhash64("text"))),
+        ["conv_id"],
+        ["unnumbered", "turn", "role", "tie"],
+        sums={"position": F.lit(1)},
+        previous={"state": F.col("role")},
     )
 
     role = F.col("role")
@@ -147,10 +152,9 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
 
 
 def assemble(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """One row per conversation: conv_id, ``formatted``, ``loss_spans`` and ``valid``.
+    """One row per conversation: conv_id, ``formatted``, its (segment, loss) ``segments``, ``valid``.
 
-    The spans are the (start, length) of each learned segment, in code points from 0. A
-    conversation is valid if the machine accepted every turn and stopped in a state that may end.
+    A conversation is valid if the machine accepted every turn and stopped in a state that may end.
     A whole conversation becomes one value here; use the segments for any that cannot be.
     """
     ends = [name for name, rule in template.roles.items() if rule.may_end]
@@ -159,19 +163,10 @@ def assemble(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE)
         F.sort_array(F.collect_list(segment)).alias("segments"),
         (F.bool_and("accepted") & F.max_by("role", "position").isin(ends)).alias("valid"),
     )
-
-    def advance(mask: Column, segment: Column) -> Column:
-        length = F.length(segment["segment"])
-        span = F.struct(mask["end"].alias("start"), length.alias("length"))
-        spans = F.when(segment["loss"], F.array_append(mask["spans"], span)).otherwise(mask["spans"])
-        return F.struct((mask["end"] + length).alias("end"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    blank = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
     return conversations.select(
         "conv_id",
         F.array_join("segments.segment", "").alias("formatted"),
-        F.aggregate("segments", blank, advance)["spans"].alias("loss_spans"),
+        F.arrays_zip("segments.segment", "segments.loss").alias("segments"),
         "valid",
     )
 

@@ -43,8 +43,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     template = chat_format.INSTRUCTION_TEMPLATE
     conversations = chat_format.assemble(chat_format.format_segments(turns, template), template)
 
-    def masked(span: Column) -> Column:
-        return template.unescape(F.substring("formatted", span["start"] + 1, span["length"]))
+    def masked(part: Column) -> Column:
+        return F.when(part["loss"], template.unescape(part["segment"]))
 
     def written(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
@@ -52,7 +52,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     read_back = conversations.withColumns(
         {
             "turns": template.read_turns(F.col("formatted")),
-            "learned": F.array_join(F.transform("loss_spans", masked), ""),
+            "learned": F.array_join(F.transform("segments", masked), ""),
         }
     )
     return read_back.select(

@@ -41,7 +41,7 @@ def test_layout_and_mask(spark):
         template = replace(INSTRUCTION_TEMPLATE, loss_on_end=loss_on_end)
         [row] = assemble(format_segments(turns, template), template).collect()
         assert row.formatted == "<s><|user|>\n[\\INST]</s>\n<|assistant|>\na\\b<\\/s></s>\n"
-        assert [row.formatted[start : start + size] for start, size in row.loss_spans] == learned
+        assert [segment for segment, loss in row.segments if loss] == learned
 
 
 def test_the_machine_checks_turn_order(spark):
