@@ -1,10 +1,13 @@
 """Identifying languages in two steps: first the family, then the language within it.
 
-Both steps are tournaments of one-versus-one linear support vector machines over hashed character
-n-grams. A machine that sees only two close relatives spends all its weights on what parts them.
+Both steps use linear support vector machines over hashed character n-grams. Each family has one
+against all other languages. Within a family the machines are one-versus-one, since a machine that
+sees only two close relatives spends all its weights on what parts them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -39,6 +42,9 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 # Each training text also gives excerpts of these many words, so that short texts are learned.
 _EXCERPT_WORDS = (3, 12)
 
+# A side of more languages than this gives only a share of each, which bounds a training task.
+_LANGUAGES_PER_SIDE = 6
+
 # A text on a machine's margin wins that duel with a confidence of 0.95.
 _CONFIDENCE_SLOPE = 3.0
 
@@ -56,6 +62,9 @@ _PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 Side = tuple[str, ...]
 Vector = tuple[np.ndarray, np.ndarray]
 
+# The side of all languages that are not on the other one.
+OTHERS: Side = ()
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -69,20 +78,31 @@ class LanguageModel:
         if not self.families or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         vector = ngram_vector(text)
-        family, family_confidence = self._tournament(self.families, vector)
-        [language], confidence = self._tournament([(member,) for member in family], vector)
-        return language, family_confidence * confidence
-
-    def _tournament(self, sides: Sequence[Side], vector: Vector) -> tuple[Side, float]:
-        """The side with most wins, then the best worst duel; that duel gives the confidence."""
+        family, family_margin = self._family(vector)
+        language, margin = self._member(family, vector)
+        return language, _confidence(family_margin) * _confidence(margin)
+
+    def _family(self, vector: Vector) -> tuple[Side, float]:
+        """The family with the widest margin, and half its lead over the next."""
+        if len(self.families) == 1:
+            return self.families[0], math.inf
+        margins = {family: self._margin(family, OTHERS, vector) for family in self.families}
+        best, second, *_ = sorted(margins, key=margins.get, reverse=True)
+        return best, (margins[best] - margins[second]) / 2
+
+    def _member(self, family: Side, vector: Vector) -> tuple[str, float]:
+        """The language with most wins, then with the best worst duel, and that duel's margin."""
+        wins, worst = dict.fromkeys(family, 0), dict.fromkeys(family, math.inf)
+        for one, other in combinations(family, 2):
+            margin = self._margin((one,), (other,), vector)
+            wins[one if margin >= 0 else other] += 1
+            worst[one], worst[other] = min(worst[one], margin), min(worst[other], -margin)
+        winner = max(family, key=lambda language: (wins[language], worst[language]))
+        return winner, worst[winner]
+
+    def _margin(self, first: Side, second: Side, vector: Vector) -> float:
         features, values = vector
-        wins, worst = dict.fromkeys(sides, 0), dict.fromkeys(sides, np.inf)
-        for first, second in combinations(sides, 2):
-            margin = float(self.machines[first, second][features] @ values)
-            wins[first if margin >= 0 else second] += 1
-            worst[first], worst[second] = min(worst[first], margin), min(worst[second], -margin)
-        winner = max(sides, key=lambda side: (wins[side], worst[side]))
-        return winner, (1 + np.tanh(_CONFIDENCE_SLOPE * worst[winner] / 2)) / 2
+        return float(self.machines[first, second].take(features) @ values)
 
 
 def ngram_vector(text: str) -> Vector:
@@ -126,21 +146,24 @@ def fit_language_model(
     for language in sorted(sizes):
         relatives.setdefault(family_of.get(language, (language,)), []).append(language)
     learned = [tuple(members) for members in relatives.values()]
-    rounds = [learned, *([(member,) for member in family] for family in learned)]
-    duels = [duel for sides in rounds for duel in combinations(sides, 2)]
+    duels = [(family, OTHERS) for family in learned if len(learned) > 1]
+    duels += [((one,), (other,)) for family in learned for one, other in combinations(family, 2)]
     if not duels:
         return LanguageModel(learned, {})
 
     sample = _draw_sample(labelled, sizes, texts_per_language)
     examples = map_batches(sample, _examples, _EXAMPLES)
-    entered = examples.select("*", F.inline(_duels_by_language(duels)[F.col("lang")]))
+    entered = examples.select("*", F.inline(_duels_by_language(duels, sizes)[F.col("lang")]))
+    entered = entered.where(F.xxhash64("draw") % F.col("one_in") == 0)
 
     def train(examples: pa.Table) -> pa.Table:
-        weights = _train_machine(examples.sort_by([("draw", "ascending"), ("lang", "ascending")]), cost)
+        in_order = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
+        weights = _train_machine(in_order, cost)
         return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
     trained = entered.groupBy("duel").applyInArrow(train, "duel int, weights binary").collect()
-    machines = {duels[duel]: np.frombuffer(weights, np.float32) for duel, weights in trained}
+    machines = dict.fromkeys(duels, np.zeros(_FEATURES, np.float32))
+    machines |= {duels[duel]: np.frombuffer(weights, np.float32) for duel, weights in trained}
     return LanguageModel(learned, machines)
 
 
@@ -169,16 +192,20 @@ def _draw_sample(labelled: DataFrame, sizes: Mapping[str, int], wanted: int) ->
     return thinned.withColumn("rank", rank).where(F.col("rank") <= wanted).drop("rank")
 
 
-def _duels_by_language(duels: Sequence[tuple[Side, Side]]) -> Column:
-    """A map from each language to the (duel, sign) pairs in which its texts take part."""
-    entries = {}
-    for number, sides in enumerate(duels):
-        for side, sign in zip(sides, (1, -1)):
+def _confidence(margin: float) -> float:
+    return (1 + math.tanh(_CONFIDENCE_SLOPE * margin / 2)) / 2
+
+
+def _duels_by_language(duels: Sequence[tuple[Side, Side]], languages: Collection[str]) -> Column:
+    """A map from each language to the duels in which ``one_in`` of its examples take part."""
+    entries = {language: [] for language in languages}
+    for number, (first, second) in enumerate(duels):
+        for side, sign in ((first, 1), (second or entries.keys() - first, -1)):
+            one_in = math.ceil(len(side) / _LANGUAGES_PER_SIDE)
             for language in side:
-                entry = F.struct(F.lit(number).alias("duel"), F.lit(sign).alias("sign"))
-                entries.setdefault(language, []).append(entry)
-    listed = F.array(*(F.array(*own) for own in entries.values()))
-    return F.map_from_arrays(F.lit(list(entries)), listed)
+                entries[language].append({"duel": number, "sign": sign, "one_in": one_in})
+    listed = "map<string, array<struct<duel: int, sign: int, one_in: int>>>"
+    return F.from_json(F.lit(json.dumps(entries)), listed)
 
 
 def _examples(batches: Batches) -> Batches:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from logloom.llm import jobs
-from logloom.llm.language_id import LanguageModel, fit_language_model, identify_language
+from logloom.llm.language_id import OTHERS, LanguageModel, fit_language_model, identify_language
 from tests.llm.corpora import by_id, documents, prose, sample_rows, with_clashes
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -22,7 +22,7 @@ def model(spark) -> LanguageModel:
 
 def test_machines_part_families_and_then_relatives(model):
     germanic, romance, greek = ("de", "en"), ("es", "fr"), ("el",)
-    between = {(germanic, greek), (germanic, romance), (greek, romance)}
+    between = {(family, OTHERS) for family in (germanic, romance, greek)}
     assert set(model.machines) == between | {(("de",), ("en",)), (("es",), ("fr",))}
 
 
