@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from logloom.llm.frames import Batches, append_computed, map_batches, whole_text
 from logloom.llm.html_tokens import (
-    CONTENT,
+    ARTICLE,
     FURNITURE,
     INLINE,
     LINK_WORD,
+    MAIN,
     PLAIN,
+    TEXT_LINK,
     WORD,
     Token,
     block_texts,
@@ -31,11 +33,12 @@ from logloom.llm.html_tokens import (
 # A token's context: its zone, its kind, and the nearest class name or None for any name.
 Context = tuple[str, str, str | None]
 
-# The zone of plain tokens on a page that declares its main content elsewhere.
-_OUTSIDE = "outside"
+# On a page that declares its main content, tokens are weighted as in it or outside it.
+_CONTENT, _OUTSIDE = "content", "outside"
+_UNDECLARED = {ARTICLE: PLAIN, MAIN: PLAIN, PLAIN: PLAIN, FURNITURE: FURNITURE}
 
 # The tags that running text is made of.
-_TEXT_TAGS = INLINE - {"a"} | {"blockquote", "br", "h1", "h2", "h3", "h4", "li", "p", "pre"}
+_TEXT_TAGS = INLINE | {TEXT_LINK, "blockquote", "br", "h1", "h2", "h3", "h4", "li", "p", "pre"}
 
 _PRIOR_TOKENS = 20
 _MAX_CONTEXTS = 50_000
@@ -74,9 +77,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
 
     def label(batches: Iterator[pa.Array]) -> Batches:
         for pages in batches:
-            declared = ([t for t in tokenize(p) if t.zone == CONTENT] for p in pages.to_pylist())
-            texts = ["\n".join(block_texts(tokens).values()) for tokens in declared]
-            yield pa.record_batch([texts], schema)
+            yield pa.record_batch([[_declared_text(page) for page in pages.to_pylist()]], schema)
 
     schema = pa.schema({"main_text": pa.string()})
     pages = pages.select(whole_text("html").alias("html"))
@@ -151,16 +152,26 @@ def best_region(scores: Sequence[float]) -> slice:
 
 
 def _zones(tokens: list[Token]) -> dict[str, str]:
-    declares_content = any(token.zone == CONTENT and token.text.strip() for token in tokens)
-    return {CONTENT: CONTENT, FURNITURE: FURNITURE, PLAIN: _OUTSIDE if declares_content else PLAIN}
+    """How each zone counts on this page. Articles declare the content, or else the main element."""
+    worded = {token.zone for token in tokens if token.text and token.count}
+    for declared in (ARTICLE, MAIN):
+        if declared in worded:
+            return dict.fromkeys(_UNDECLARED, _OUTSIDE) | {declared: _CONTENT, FURNITURE: FURNITURE}
+    return _UNDECLARED
+
+
+def _declared_text(html: str) -> str:
+    tokens = tokenize(html)
+    zones = _zones(tokens)
+    return "\n".join(block_texts([t for t in tokens if zones[t.zone] == _CONTENT]).values())
 
 
 def _prior(zone: str, kind: str) -> float:
     if zone in (FURNITURE, _OUTSIDE):
         return 0.05
-    if zone == CONTENT or kind == WORD or kind in _TEXT_TAGS:
-        return 0.9
-    return 0.2 if kind in ("a", LINK_WORD) else 0.05
+    if kind in ("a", LINK_WORD):
+        return 0.3
+    return 0.9 if zone == _CONTENT or kind == WORD or kind in _TEXT_TAGS else 0.05
 
 
 def _count_contexts(tokens: list[Token], lines: set[str], counts: Counter) -> None:
@@ -168,8 +179,7 @@ def _count_contexts(tokens: list[Token], lines: set[str], counts: Counter) -> No
     candidates = block_texts([token for token in tokens if token.zone != FURNITURE])
     blocks = {block for block, text in candidates.items() if text in lines}
     among = range(min(blocks), max(blocks) + 2) if blocks else ()
-    disguised = {CONTENT: PLAIN, FURNITURE: FURNITURE, PLAIN: PLAIN}
-    for zones in (_zones(tokens), disguised):
+    for zones in (_zones(tokens), _UNDECLARED):
         for token in tokens:
             inside = token.block in (blocks if token.text else among)
             counts[zones[token.zone], token.kind, token.name, inside] += token.count

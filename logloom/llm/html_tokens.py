@@ -4,9 +4,11 @@ import re
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# A token's zone: in declared main content, in page furniture, or in neither.
-CONTENT, FURNITURE, PLAIN = "content", "furniture", "plain"
-WORD, LINK_WORD = "#word", "#link word"
+# A token's zone: in an article, elsewhere in the main element, in page furniture, or in none.
+ARTICLE, MAIN, FURNITURE, PLAIN = "article", "main", "furniture", "plain"
+
+# Kinds other than tag names. A link in a paragraph or title is text; any other may be navigation.
+WORD, LINK_WORD, TEXT_LINK = "#word", "#link word", "a in text"
 
 # HTML elements that do not break a line, that have no end tag, and whose content is never shown.
 INLINE = frozenset(
@@ -122,7 +124,8 @@ class _Reader(HTMLParser):
     def _add_tag(self, element: _Element) -> None:
         if not element.unseen:
             self._block += element.tag not in INLINE
-            self.tokens.append(Token(element.zone, element.tag, element.name, 1, self._block, ""))
+            kind = TEXT_LINK if element.tag == "a" and not element.in_link else element.tag
+            self.tokens.append(Token(element.zone, kind, element.name, 1, self._block, ""))
 
 
 def _enter(parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
@@ -134,12 +137,13 @@ def _enter(parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
 
     is_header = tag == "header" or "header" in names
     if tag == "main" or attrs.get("role") == "main":
-        zone = CONTENT
+        zone = MAIN
     elif parent.zone == FURNITURE or tag in _FURNITURE_TAGS or _FURNITURE_NAMES.intersection(names):
         zone = FURNITURE
     elif tag == "article" or attrs.get("itemprop") == "articleBody":
-        zone = CONTENT
+        zone = ARTICLE
     else:
-        zone = FURNITURE if is_header and parent.zone != CONTENT else parent.zone
+        zone = FURNITURE if is_header and parent.zone == PLAIN else parent.zone
     name = names[0][:32] if names else parent.name
-    return _Element(tag, zone, name, parent.in_link or tag == "a", unseen)
+    in_link = parent.in_link or (tag == "a" and parent.tag not in ("h1", "p"))
+    return _Element(tag, zone, name, in_link, unseen)
