@@ -5,7 +5,6 @@ grow chunk by chunk. So a record may be far larger than a task's memory. Tasks w
 files themselves, through Arrow's file systems.
 """
 
-import base64
 import gzip
 import io
 import uuid
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.frames import Batches, map_batches, whole_text
-from logloom.llm.warc_format import RecordWriter, read_chunks
+from logloom.llm.warc_format import RecordWriter, read_chunks, stated_digest
 from logloom.operators.joins import skew_join
 from logloom.sources.folders import open_folder
 from logloom.sources.paths import StoragePath
@@ -26,7 +25,9 @@ from logloom.sources.scratch import write_scratch
 CHUNK_BYTES = 1 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _MANIFEST = pa.schema({"file_name": pa.string(), "size": pa.int64(), "records": pa.int64()})
 _CHUNKS = pa.schema(
     {
@@ -37,6 +38,7 @@ _CHUNKS = pa.schema(
         "payload_end": pa.int64(),
         "digest": pa.string(),
         "fields": pa.map_(pa.string(), pa.string()),
+        "intact": pa.bool_(),
     }
 )
 _BATCH_BYTES = 4 << 20
@@ -98,9 +100,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_chunk_table(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The payloads of the archives that ``files`` lists by ``file_name``, gzipped or not.
 
-    The columns are file_name, record_id, chunk_number, data, payload_end, digest and fields. The
-    ``digest`` is the SHA-1 of the payload's first ``payload_end`` bytes, and ``fields`` is null
-    before a record's last chunk. An empty payload is one empty chunk. A damaged file fails the job.
+    The columns are file_name, record_id, chunk_number, data, payload_end, digest, fields and
+    intact. ``digest`` is the SHA-1 of the payload's first ``payload_end`` bytes. The last two are
+    null before a record's last chunk. An empty payload is one empty chunk. A file that is cut off
+    or is no WARC fails the job.
     """
     spark = files.sparkSession
     system, path = open_folder(StoragePath(spark, folder))
@@ -125,9 +128,9 @@ def read_chunk_table(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
 def index_records(chunks: DataFrame) -> DataFrame:
     """One row per record, with the size and digest of its payload as they were read.
 
-    The columns are file_name, record_id, record_type, url, page_id, payload_bytes, payload_digest
-    and refers_to. A revisit has the payload of the response that it names, and that response's
-    page_id as refers_to; all three are null if the response is not among the chunks.
+    The columns are file_name, record_id, record_type, url, page_id, payload_bytes, payload_digest,
+    intact and refers_to. A revisit has the payload of the response that it names, and that
+    response's page_id as refers_to; all three are null if the response is not among the chunks.
     """
     fields = F.col("fields")
     records = chunks.where(fields.isNotNull()).select(
@@ -138,6 +141,7 @@ def index_records(chunks: DataFrame) -> DataFrame:
         fields["page-id"].try_cast("long").alias("page_id"),
         F.col("payload_end").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"),
+        "intact",
         fields["warc-refers-to"].alias("response_id"),
     )
     records, _ = write_scratch(records)
@@ -199,7 +203,7 @@ def _write_chunk(writer: RecordWriter, chunk: dict, date: str) -> None:
             "WARC-Record-ID": _record_id(capture, digest, date),
             "WARC-Date": date,
             "WARC-Target-URI": capture["url"],
-            "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+            "WARC-Payload-Digest": stated_digest(bytes.fromhex(digest)),
             "WARC-Profile": response and _REVISIT_PROFILE,
             "WARC-Refers-To": response and _record_id(response, digest, date),
             "WARC-Refers-To-Target-URI": response and response["url"],

@@ -3,6 +3,7 @@
 Neither direction ever holds more of a record than one chunk.
 """
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator, Mapping
@@ -42,7 +43,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """One row per chunk of each record's payload, and one empty chunk if there is none.
 
     ``digest`` and ``payload_end`` cover the payload up to and including the chunk. The record's
-    ``fields``, under lower-case names, come with its last chunk.
+    ``fields``, under lower-case names, come with its last chunk, and so does ``intact``: whether the
+    payload has the SHA-1 that the record states. It is null for revisits, and if none is stated.
     """
     while line := stream.readline(_LONGEST_HEADER_LINE):
         if line.isspace():
@@ -71,9 +73,22 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
                 "payload_end": payload_end,
                 "digest": digest.hexdigest(),
                 "fields": fields if payload_end == left else None,
+                "intact": _is_intact(fields, digest.digest()) if payload_end == left else None,
             }
 
 
+def stated_digest(sha1: bytes) -> str:
+    """A digest as WARC fields spell it."""
+    return f"sha1:{base64.b32encode(sha1).decode()}"
+
+
+def _is_intact(fields: Mapping[str, str], sha1: bytes) -> bool | None:
+    stated = fields.get("warc-payload-digest", "").lower()
+    if fields.get("warc-type") == "revisit" or not stated.startswith("sha1:"):
+        return None
+    return stated in (stated_digest(sha1).lower(), f"sha1:{sha1.hex()}")
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while (line := stream.readline(_LONGEST_HEADER_LINE).decode(errors="replace")).strip():

@@ -64,6 +64,10 @@ def test_a_file_is_standard_warc(spark, tmp_path):
     assert base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex() == sha1("<p>hi")
     assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith(b"\r\n\r\n<p>hi\r\n\r\n")
     assert int(fields["Content-Length"]) == len(block) - 4
+    # The second copy is altered on purpose.
+    for payload, intact in ((b"<p>hi", True), (b"<p>ho", False)):
+        content = gzip.decompress(file.read_bytes()).replace(b"<p>hi", payload)
+        assert [row["intact"] for row in read_chunks(io.BytesIO(content), 3)] == [None, intact]
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(tmp_path))
 
