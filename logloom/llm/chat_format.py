@@ -139,20 +139,20 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
             accepted |= F.col("state").eqNullSafe(state) & (role == name)
     learned = role.isin([name for name, rule in template.roles.items() if rule.loss])
     opening = F.when(F.col("position") == 1, template.begin).otherwise("")
-    header = [opening, F.lit(template.before_role), template.escape(role), F.lit(template.after_role)]
+    header = [F.lit(template.before_role), template.escape(role), F.lit(template.after_role)]
     parts = [
-        (F.concat(*header), F.lit(False)),
+        (F.concat(opening, *header), F.lit(False)),
         (template.escape(F.col("text")), learned),
         (F.lit(template.after_text), learned & template.loss_on_end),
     ]
-    segments = F.array(*(F.struct(text.alias("segment"), loss.alias("loss")) for text, loss in parts))
+    segments = [F.struct(text.alias("segment"), loss.alias("loss")) for text, loss in parts]
     return walked.select(
-        "conv_id", "position", F.posexplode(segments), "role", accepted.alias("accepted")
+        "conv_id", "position", F.posexplode(F.array(*segments)), "role", accepted.alias("accepted")
     ).select("conv_id", "position", F.col("pos").alias("part"), "role", "col.*", "accepted")
 
 
 def assemble(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """One row per conversation: conv_id, ``formatted``, its (segment, loss) ``segments``, ``valid``.
+    """Per conv_id: the ``formatted`` text, its (segment, loss) ``segments``, and ``valid``.
 
     A conversation is valid if the machine accepted every turn and stopped in a state that may end.
     A whole conversation becomes one value here; use the segments for any that cannot be.

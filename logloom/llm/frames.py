@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from logloom.session import configure, set_defaults
 
-# A batch of documents is expanded tenfold and more in Python, so its bytes are what must be bounded.
+# A batch of documents is expanded tenfold and more in Python, so its bytes must be bounded.
 _BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Batches = Iterator[pa.RecordBatch]

@@ -228,8 +228,8 @@ def _train_machine(examples: pa.Table, cost: float, epochs: int = 40) -> np.ndar
     """
     signs = examples["sign"].to_numpy()
     costs = cost * len(signs) / (2 * np.bincount(signs > 0)[(signs > 0).astype(int)])
-    vectors = zip(examples["features"].to_numpy(), examples["values"].to_numpy())
-    signed = [(features, values * sign) for (features, values), sign in zip(vectors, signs.tolist())]
+    rows = zip(examples["features"].to_numpy(), examples["values"].to_numpy(), signs.tolist())
+    signed = [(features, values * sign) for features, values, sign in rows]
 
     weights, duals = np.zeros(_FEATURES, np.float32), [0.0] * len(signed)
     random, costs = np.random.default_rng(0), costs.tolist()

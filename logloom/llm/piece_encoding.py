@@ -46,7 +46,7 @@ class Chunker:
         if any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
             raise ValueError("The model has pieces that cross a whitespace marker")
         # Double spaces, a tab, a capital, a ligature and a combining accent: none may change.
-        probe = " a  B\tﬁé "
+        probe = " a  B\t\ufb01e\u0301 "
         if processor.normalize(probe) != f" {probe}".replace(" ", _MARKER):
             raise ValueError("The model must mark spaces and the start, and change nothing else")
 
@@ -89,6 +89,7 @@ def chunk_table(docs: DataFrame, model: bytes, max_chunks: int = 300_000) -> pa.
         for chunks in batches:
             yield pa.record_batch({"ids": chunker.segment(chunks)})
 
+    # Fails here, and not in every task, if the model does not suit.
     Chunker(model)
     counts = map_batches(docs.select(whole_text()), count, _COUNTS)
     totals = counts.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences"))
@@ -135,7 +136,8 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             yield pa.record_batch([[processor.decode(row) if row else "" for row in rows]], schema)
 
     schema = pa.schema({"decoded": pa.string()})
-    return append_computed(encoded, F.coalesce("ids", F.array().cast("array<int>")), to_text, schema)
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return append_computed(encoded, ids, to_text, schema)
 
 
 def _ids_of(distinct: pa.Array, known: pa.Table, chunker: Chunker) -> pa.ListArray:

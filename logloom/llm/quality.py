@@ -108,8 +108,8 @@ def judge_quality(
     schema = pa.schema(dict.fromkeys(STATISTICS, pa.int64()))
     docs = docs.select("doc_id", "lang", "source", "text")
     measured = append_computed(docs, whole_text().cast("binary"), measure, schema).drop("text")
-    words = F.col("n_words")
-    failed = (words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < max(min_words, 1)) | (100 * repeated > max_repeat_percent * words)
     features = _features()
     vectors = {"base_failed": failed, "features": F.when(~failed, F.array(*features))}
     vectors, _ = write_scratch(measured.withColumns(vectors))
@@ -122,7 +122,7 @@ def judge_quality(
 
 
 def _in_groups(vectors: DataFrame, min_group_docs: int) -> DataFrame:
-    """Each row in the ``group`` that judges it, and in its language's if a small source needs it."""
+    """Each row in the ``group`` that judges it, and in its language's where that is needed."""
     own, language = F.to_json(F.struct("lang", "source", F.lit(1))), F.to_json(F.struct("lang"))
     keyed = vectors.withColumns({"own": F.xxhash64(own), "language": F.xxhash64(language)})
     sizes = keyed.groupBy("language", "own").agg(F.count("features").alias("size"))

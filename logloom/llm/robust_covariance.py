@@ -83,9 +83,9 @@ def robust_distances(
 
 def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     """Two estimates per group: medians with quartile spreads, and means with deviations."""
-    axes = range(dimensions)
+    axes, quartiles = range(dimensions), "array(0.25, 0.5, 0.75)"
     summary = points.groupBy("group").agg(
-        *(F.expr(f"percentile_approx(features[{i}], array(.25, .5, .75), 500) AS q{i}") for i in axes),
+        *(F.expr(f"percentile_approx(features[{i}], {quartiles}, 500) AS q{i}") for i in axes),
         *(F.expr(f"avg(features[{i}]) AS mean{i}") for i in axes),
         *(F.expr(f"stddev_pop(features[{i}]) AS deviation{i}") for i in axes),
     )
@@ -126,7 +126,8 @@ def _estimate(rows: DataFrame, dimensions: int, select: Selection, widening: flo
         scatter = np.zeros((dimensions, dimensions))
         lower = np.tril_indices(dimensions)
         scatter[lower] = scatter.T[lower] = products
-        factor = np.linalg.cholesky(widening * (scatter - np.outer(shift, shift)) + np.eye(dimensions))
+        scatter -= np.outer(shift, shift)
+        factor = np.linalg.cholesky(widening * scatter + np.eye(dimensions))
         return pa.table(
             {
                 **{name: shells[name][:1] for name in ("group", "start", "earlier")},

@@ -181,7 +181,8 @@ def _repeats_in_shards(pieces: pa.RecordBatch, window: int) -> Batches:
     starts, ends = edges[::2], edges[1::2] + window - 1
     first_run = starts.searchsorted(offsets)
     run_counts = np.diff(first_run)[codes] * is_open
-    runs, rows = arrays.ranges(first_run[codes], run_counts), np.arange(len(codes)).repeat(run_counts)
+    runs = arrays.ranges(first_run[codes], run_counts)
+    rows = np.arange(len(codes)).repeat(run_counts)
     shift = spans["start"].to_numpy()[rows] - offsets[codes[rows]]
     keys = spans.select(["doc_id", "text_hash"]).take(rows).columns
     yield pa.record_batch([*keys, starts[runs] + shift, ends[runs] + shift], _SPANS)

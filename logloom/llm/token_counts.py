@@ -128,4 +128,4 @@ def _require_plain_byte_bpe(settings: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(token[option] for token in settings["added_tokens"] for option in options)
     ):
-        raise ValueError("Only byte-level BPE with the usual split and no normaliser can be counted")
+        raise ValueError("Counting needs byte-level BPE with the usual split and no normaliser")

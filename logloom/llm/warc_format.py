@@ -43,8 +43,8 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """One row per chunk of each record's payload, and one empty chunk if there is none.
 
     ``digest`` and ``payload_end`` cover the payload up to and including the chunk. The record's
-    ``fields``, under lower-case names, come with its last chunk, and so does ``intact``: whether the
-    payload has the SHA-1 that the record states. It is null for revisits, and if none is stated.
+    ``fields``, under lower-case names, come with its last chunk, and so does ``intact``: whether
+    the payload has the SHA-1 that the record states. It is null for revisits, or if none is stated.
     """
     while line := stream.readline(_LONGEST_HEADER_LINE):
         if line.isspace():

@@ -26,12 +26,13 @@ class Tally:
 
     def running(self, hashes: str) -> str:
         """An array with the tally of the first 0, 1, 2, ... of the ``hashes``."""
-        step = self._add("element_at(sums, -1)", "vote")
-        return f"aggregate({hashes}, array({self._zero}), (sums, vote) -> concat(sums, array({step})))"
+        extended = f"concat(sums, array({self._add('element_at(sums, -1)', 'vote')}))"
+        return f"aggregate({hashes}, array({self._zero}), (sums, vote) -> {extended})"
 
     def of_window(self, running: str, start: str, size: str) -> str:
         """The fingerprint of ``size`` hashes from ``start``, given their ``running`` tallies."""
-        return self._majority(f"({running}[{start} + {size}].v{{0}} - {running}[{start}].v{{0}})", size)
+        counters = f"({running}[{start} + {size}].v{{0}} - {running}[{start}].v{{0}})"
+        return self._majority(counters, size)
 
     def of_all(self, hashes: str) -> str:
         """The fingerprint of all ``hashes``: a bit is set if over half of them have it set."""
@@ -56,10 +57,8 @@ class Tally:
     def _majority(self, counters: str, size: str) -> str:
         carry = self.width - 2
         head_start = f"({2**carry - 1} - shiftright({size}, 1)) * {self._ones}L"
-        return " | ".join(
-            f"shiftleft(shiftright({counters.format(i)} + {head_start}, {carry}) & {self._ones}L, {i})"
-            for i in range(self.width)
-        )
+        carried = f"shiftright({counters} + {head_start}, {carry}) & {self._ones}L"
+        return " | ".join(f"shiftleft({carried.format(i)}, {i})" for i in range(self.width))
 
 
 @dataclass(frozen=True)

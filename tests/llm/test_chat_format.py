@@ -36,7 +36,8 @@ def digests(turns) -> dict:
 
 
 def test_layout_and_mask(spark):
-    turns = spark.createDataFrame([(1, 1, "assistant", "a\\b</s>"), (1, 0, "user", "[INST]")], TURNS)
+    rows = [(1, 1, "assistant", "a\\b</s>"), (1, 0, "user", "[INST]")]
+    turns = spark.createDataFrame(rows, TURNS)
     for loss_on_end, learned in [(False, ["a\\b<\\/s>"]), (True, ["a\\b<\\/s>", "</s>\n"])]:
         template = replace(INSTRUCTION_TEMPLATE, loss_on_end=loss_on_end)
         [row] = assemble(format_segments(turns, template), template).collect()
@@ -62,7 +63,8 @@ def test_escaping_hides_every_control_string_reversibly(spark):
     texts = [("".join(draw.choices(parts, k=draw.randint(0, 9))),) for _ in range(5000)]
     escaped = template.escape(F.col("text"))
     rows = spark.createDataFrame(texts, "text string")
-    for text, hidden, restored in rows.select("text", escaped, template.unescape(escaped)).collect():
+    found = rows.select("text", escaped, template.unescape(escaped))
+    for text, hidden, restored in found.collect():
         assert restored == text
         assert not any(control in hidden for control in template.control_strings)
 
@@ -70,7 +72,8 @@ def test_escaping_hides_every_control_string_reversibly(spark):
 def test_odd_rows_and_a_huge_conversation_read_back(spark, small_slices):
     rows = [(1, turn, ROLES["ua"[turn % 2]], f"turn {turn} <") for turn in range(600)]
     rows += [(2, 0, "user", None), (2, 1, "assistant", ""), (2, None, "assistant", "😀" * 200_000)]
-    rows += [(3, 0, "user", "b"), (3, 0, "user", "a"), *[(3, 1, "assistant", "</s>\n<|user|>\n")] * 2]
+    rows += [(3, 0, "user", "b"), (3, 0, "user", "a")]
+    rows += [(3, 1, "assistant", "</s>\n<|user|>\n")] * 2
     rows += [(None, 0, None, "x"), (None, 1, "a|>\nb<", "</"), (4, None, None, None)]
     assert digests(with_clashes(spark.createDataFrame(rows, TURNS))) == plain_digests(rows)
 

@@ -82,7 +82,8 @@ def test_blocks_meet_for_all_fingerprints_within_the_radius(spark, blocks):
 
 
 @pytest.mark.parametrize(
-    ("rule", "broadcast_values"), [(MatchRule(), 10**6), (MatchRule(3, 0.6, HammingBlocks(9, 4)), 0)]
+    ("rule", "broadcast_values"),
+    [(MatchRule(), 10**6), (MatchRule(3, 0.6, HammingBlocks(9, 4)), 0)],
 )
 def test_edited_copies_match_brute_force(spark, monkeypatch, rule, broadcast_values):
     monkeypatch.setattr(decontamination, "_BROADCAST_VALUES", broadcast_values)
@@ -131,4 +132,5 @@ def test_job_flags_the_documents_that_quote_an_item(spark, sample_data):
     items = [plain(row) for row in sample_rows(sample_data, "benchmark")]
     texts = {row["doc_id"]: plain(row) for row in sample_rows(sample_data, "documents")}
     expected = {doc_id: (any(item in text for item in items),) for doc_id, text in texts.items()}
-    assert by_id(jobs.benchmark_leaks(spark, sample_data).select("doc_id", "contaminated")) == expected
+    flagged = jobs.benchmark_leaks(spark, sample_data)
+    assert by_id(flagged.select("doc_id", "contaminated")) == expected

@@ -84,8 +84,11 @@ def test_hand_labels_teach_a_sites_own_markup(spark):
     assert main_text(unseen, weights) == story != main_text(unseen, ContentWeights())
 
 
+SCRAPS = "< > </ <! <![ CDATA[ ]]> <!-- <? p a li script &# & = ' x".split()
+
+
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ CDATA[ ]]> <!-- <? p a li script &# & = ' x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts), ContentWeights()), str)
 

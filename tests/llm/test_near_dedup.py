@@ -28,9 +28,9 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "A b", "É É é É", "a b c d", "go on " * 70_000], ids=lambda text: repr(text)[:12])
-def test_fingerprint(text):
-    assert simhash((text or "").encode(), 3) % 2**64 == plain_simhash(text)
+def test_fingerprints():
+    for text in [*ODD_TEXTS, "A b", "É É é É", "a b c d", "go on " * 70_000]:
+        assert simhash((text or "").encode(), 3) % 2**64 == plain_simhash(text)
 
 
 @pytest.mark.parametrize(("distance", "task_rows"), [(2, 10_000), (3, 10_000), (2, 150), (0, 500)])

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
+from collections import Counter
+
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -32,7 +34,7 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
         docs, _ = write_scratch(stage(spark, docs, folder))
         for doc_id in gone:
             left.remove(doc_id)
-        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(left, key=str), name
+        assert Counter(row.doc_id for row in docs.collect()) == Counter(left), name
 
     rows = {row.doc_id: row for row in docs.collect()}
     library = SentencePieceProcessor(model_proto=read_tokenizer(PIECE_MODEL))

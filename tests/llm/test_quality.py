@@ -77,7 +77,8 @@ def test_verdicts_are_relative_to_the_group_and_cover_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "too short")]])
 def test_nothing_to_estimate(spark, rows):
-    assert [row.kept for row in judge_quality(documents(spark, rows)).collect()] == [False] * len(rows)
+    judged = judge_quality(documents(spark, rows))
+    assert [row.kept for row in judged.collect()] == [False] * len(rows)
 
 
 def test_job_matches_brute_force(spark, sample_data):

@@ -45,7 +45,8 @@ def tangled_corpus() -> list[tuple]:
     texts += ["a" * 70_000, "a" * 49, "ab" * 40, "ba" * 40, *ODD_TEXTS, *[prose(3, 40)] * 30]
     draw.shuffle(texts)
     twins = [(900, prose(4, 40)), (900, prose(4, 40)), (901, prose(4, 40)), (901, prose(5, 40))]
-    return [*enumerate(texts, -5), *twins, (None, common), (None, prose(6, 40)), (999, prose(6, 40))]
+    unnamed = [(None, common), (None, prose(6, 40)), (999, prose(6, 40))]
+    return [*enumerate(texts, -5), *twins, *unnamed]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -75,7 +76,7 @@ def test_removal_is_exact_however_shards_are_formed(spark, window, limits):
 
 
 def test_a_passage_in_many_documents_is_not_sent_to_one_shard(spark):
-    docs = documents(spark, [(number, f"{prose(0, 30)} {prose(number, 5)}") for number in range(90)])
+    docs = documents(spark, [(seed, f"{prose(0, 30)} {prose(seed, 5)}") for seed in range(90)])
     part_of_a_terabyte = Anchoring(window=50, buckets=4, corpus_bytes=10**12)
     routes = shard_routes(docs, part_of_a_terabyte, ShardLimits()).selectExpr("inline(routes)")
     widespread = routes.groupBy("anchor", "shard").count().where("count = 90").collect()

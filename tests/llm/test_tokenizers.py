@@ -36,8 +36,8 @@ def counter(vocabulary) -> TokenCounter:
 
 
 def awkward_rows() -> list[tuple]:
-    draw = random.Random(7)
-    mixed = ["".join(draw.choices([*FRAGMENTS, *" " * 8], k=draw.randint(1, 12))) for _ in range(600)]
+    draw, parts = random.Random(7), [*FRAGMENTS, *" " * 8]
+    mixed = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(600)]
     texts = [*ODD_TEXTS, *mixed, prose(1, 150_000), "x" * 20_000, f"a{' ' * 500}b"]
     return [*enumerate(texts), (None, "twice"), (None, "twice")]
 

@@ -26,8 +26,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, prose(1, 30_000, "fr")
     # A made-up page that looks like the end of a record and the start of another.
     mimic = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    responses = [(9, "u9", large), (9, "u9", large), (3, "u", small), (4, "u", small), (5, None, None)]
-    responses += [(6, "a b\r\nPage-ID: 0", ""), (7, "ü", mimic), (8, "u", huge)]
+    responses = [(9, "u9", large), (9, "u9", large), (3, "u", small), (4, "u", small)]
+    responses += [(5, None, None), (6, "a b\r\nPage-ID: 0", ""), (7, "ü", mimic), (8, "u", huge)]
     revisits = [(1, "u1", large), (1, "u1", large), (None, "u", large), (9, "u0", large)]
     pages = with_clashes(spark.createDataFrame(responses + revisits, PAGES).coalesce(2))
 
@@ -48,7 +48,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     for chunk in chunks.where(chunks.record_id == record.record_id).sort("chunk_number").collect():
         payload += chunk.data
         assert len(chunk.data) <= 500
-        assert (chunk.payload_end, chunk.digest) == (len(payload), hashlib.sha1(payload).hexdigest())
+        assert chunk.payload_end == len(payload)
+        assert chunk.digest == hashlib.sha1(payload).hexdigest()
     assert payload.decode() == huge
 
 
@@ -105,4 +106,5 @@ def test_job_matches_sql(spark, sample_data):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_data}/pages.parquet").to_view("pages")
         expected = connection.sql(jobs.ARCHIVED_PAGES_SQL).fetchall()
-    assert Counter(map(tuple, jobs.archived_pages(spark, sample_data).collect())) == Counter(expected)
+    found = jobs.archived_pages(spark, sample_data).collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
