@@ -89,7 +89,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. They are stored in the cluster's shared folder."""
+    """Apply all stages to the folder's documents. Their results go to the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs, _ = write_scratch(stage(spark, docs, sf_dir))
@@ -105,7 +105,8 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def _unwrapped(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The columns of ``docs`` again, with some ``changed`` or added."""
     columns = {name.lower(): F.col("others")[name].alias(name) for name in docs.columns}
-    columns |= {name: value.alias(name) for name, value in {"text": F.col("text"), **changed}.items()}
+    columns["text"] = F.col("text")
+    columns |= {name: value.alias(name) for name, value in changed.items()}
     return rows.select(*columns.values())
 
 
