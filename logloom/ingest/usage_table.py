@@ -115,7 +115,7 @@ class UsageTable:
         return noted.groupBy("file_name").agg(sizes.alias("stored_sizes"))
 
     def append(self, entries: DataFrame, may_repeat: bool = True) -> int:
-        """Append entries and return their number. If they ``may_repeat``, only those with new ids."""
+        """Append entries and count them. If they ``may_repeat``, only those with new ids."""
         if may_repeat:
             held = self.entries_on(days_of(entries)).select("entry_id")
             entries = entries.join(held, "entry_id", "anti")
@@ -126,13 +126,13 @@ class UsageTable:
         return written.get["entries"]
 
     def replace(self, entries: DataFrame, scope: Column) -> None:
-        """Make ``entries`` the whole content of the days that meet ``scope``, a test of log_date."""
+        """Make ``entries`` all that the days in ``scope``, a condition on log_date, hold."""
         rows = entries.select(*self.entries().columns)
         replace_days(rows, self._location(), ["event_kind"], scope)
         self.settle()
 
     def settle(self) -> "UsageTable":
-        """Finish a ``replace`` that was stopped, and tell the catalog which partitions there are."""
+        """Finish a ``replace`` that was stopped, and bring the catalog up to date."""
         schema.check_columns(self.open().entries(), ENTRIES, self.name)
         finish_swaps(self.spark, self._location())
         self.spark.sql(f"REPAIR TABLE {sql_name(self.name)} SYNC PARTITIONS")

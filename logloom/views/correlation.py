@@ -62,7 +62,8 @@ class RequestView(View):
             for text in map(sql_string, templates)
         )
         return f"""
-            SELECT request_id, most.template AS largest, int(most.size DIV {self.part_rows}) AS parts
+            SELECT request_id, most.template AS largest,
+                   int(most.size DIV {self.part_rows}) AS parts
             FROM (SELECT request_id, greatest({", ".join(sizes)}) AS most FROM {sql_name(table)}
                   WHERE {" AND ".join(conditions)} GROUP BY request_id)
             WHERE most.size >= {2 * self.part_rows}"""

@@ -74,7 +74,8 @@ def test_counts_are_close_from_one_to_nine_apart(report):
 
 def test_a_refused_user_is_admitted_only_by_a_later_login(report):
     names = [(0, " Ann "), (0, "ANN"), (DAY, "ann"), (None, "bo"), (0, "")]
-    refusals = [entry(Kind.UNAUTHORIZED, t, {"Error": f"{n} is not a Portal user"}) for t, n in names]
+    errors = [(seconds, {"Error": f"{name} is not a Portal user"}) for seconds, name in names]
+    refusals = [entry(Kind.UNAUTHORIZED, *error) for error in errors]
     logins = [entry(Kind.LOGIN, seconds, user_name="aNN") for seconds in (-1, 0, 7, 8)]
     columns = "refused_user attempts refusal_days admitted_at"
     assert report("refused_user_report", columns, *refusals, *logins) == [("ann", 2, 2, at(7))]
@@ -121,7 +122,8 @@ def test_sessions_are_linked_by_chains_but_not_by_nulls(report):
 
 def test_a_user_counts_for_28_days_and_quiet_days_have_rows(report):
     entries = [entry("x", 0), entry("x", 28 * DAY, user_name="bo"), entry("x", None)]
-    assert report("daily_usage_summary", "users users_28d", *entries) == [(0, 1)] * 27 + [(1, 1)] * 2
+    found = report("daily_usage_summary", "users users_28d", *entries)
+    assert found == [(0, 1)] * 27 + [(1, 1)] * 2
 
 
 def test_weeks_begin_on_monday(report):
@@ -161,8 +163,12 @@ def test_a_nameless_dataset_is_no_subtotal(report):
 
 def test_a_search_is_followed_within_five_minutes(report):
     terms = {0: " Heart\t FAILURE", -0.000001: "heart failure", 300: "heart failure", 1: " "}
-    searches = [entry(Kind.HINTS_SEARCH, t, {"Terms": x}, request_id=str(t)) for t, x in terms.items()]
-    others = [entry(Kind.COUNT_START, 300), entry(Kind.HINTS_FOUND, 1, {"Hints": [1]}, request_id="0")]
+    searches = [
+        entry(Kind.HINTS_SEARCH, seconds, {"Terms": text}, request_id=str(seconds))
+        for seconds, text in terms.items()
+    ]
+    others = [entry(Kind.COUNT_START, 300)]
+    others += [entry(Kind.HINTS_FOUND, 1, {"Hints": [1]}, request_id="0")]
     columns = "term searches empty_searches followed_searches"
     assert report("search_term_report", columns, *searches, *others) == [("heart failure", 3, 2, 1)]
 
@@ -170,7 +176,7 @@ def test_a_search_is_followed_within_five_minutes(report):
 def test_a_branch_counts_each_query_once(report):
     tree = [{"concept_id": A, "parent_id": uuid_of(9)}]
     tree += [{"concept_id": child, "parent_id": A} for child in (B, C)]
-    entries = [entry(Kind.COUNT_START, 0, cohort(2, 3, 8), user_name=name) for name in ("ann", None)]
+    entries = [entry(Kind.COUNT_START, 0, cohort(2, 3, 8), user_name=who) for who in ("ann", None)]
     entries += [entry(Kind.COUNT_START, 0, cohort(1), request_id=None)]
     columns = "ancestors direct_queries subtree_queries subtree_users"
     rolled = report("concept_tree_rollup", columns, *entries, concepts=tree)
@@ -181,8 +187,9 @@ def test_a_branch_counts_each_query_once(report):
 
 def test_a_pair_needs_two_queries(report):
     cohorts = [cohort(1, 2, 2), cohort(1, 2, 3), cohort(3), cohort(embeds=(1, 3))]
-    entries = [entry(Kind.COUNT_START, n, each, request_id=str(n)) for n, each in enumerate(cohorts)]
-    assert report("concept_pairs", "concept_a concept_b together lift", *entries) == [(A, B, 2, 1.5)]
+    entries = [entry(Kind.COUNT_START, n, it, request_id=str(n)) for n, it in enumerate(cohorts)]
+    pairs = report("concept_pairs", "concept_a concept_b together lift", *entries)
+    assert pairs == [(A, B, 2, 1.5)]
     steps = report("cohort_query_refinements", "step_no added removed kept", *entries)
     assert steps == [(1, [A, B], [], 0), (2, [C], [], 2), (3, [], [A, B], 1), (4, [], [C], 0)]
 
@@ -257,7 +264,8 @@ def test_a_template_in_another_case_is_a_near_miss(report):
 
 
 def test_only_texts_that_do_not_convert_are_reported(report):
-    entries = [entry(Kind.DATASET_COMPLETE, 0, {"Records": n}) for n in (2**31, "", "12", [1], None)]
+    values = (2**31, "", "12", [1], None)
+    entries = [entry(Kind.DATASET_COMPLETE, 0, {"Records": value}) for value in values]
     entries += [entry(Kind.COUNT_START, 0, {"QueryId": ""})]
     assert report("unconvertible_values", "raw_text", *entries) == ["", "2147483648"]
 
