@@ -20,7 +20,8 @@ from logloom.llm.near_dedup import drop_near_duplicates
 from logloom.llm.substring_dedup import remove_repeated_passages
 from logloom.sources.scratch import write_scratch
 
-MIN_LANGUAGE_SCORE = 0.4
+# A text on the fence between both families and languages scores 0.25.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
