@@ -28,7 +28,7 @@ _ROUNDING = 1e-9
 class MatchRule:
     """When a window is a copy of an item.
 
-    Words are runs of letters, marks and digits, in lower case. A shingle weighs one over the number
+    Words are runs of letters, marks and digits, in any case. A shingle weighs one over the number
     of distinct items that hold it, so shared instructions count for little. The similarity is a
     weighted Jaccard index: the weight of the item's shingles that the window holds, over the weight
     of all the item's shingles plus the number of other shingles in the window.
@@ -113,7 +113,8 @@ def _once(value: Column) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """In upper case, so that a shouted copy with SS for ß has the same words."""
+    return F.regexp_extract_all(F.upper(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _weighted_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:

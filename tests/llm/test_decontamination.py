@@ -18,7 +18,7 @@ ITEMS = "item_id long, text string"
 
 
 def words_of(text: str) -> list[str]:
-    return re.findall(r"\w+", text.lower())
+    return re.findall(r"\w+", text.upper())
 
 
 def shingles_of(words: list[str], width: int) -> list[int]:
@@ -106,9 +106,9 @@ def test_edited_copies_match_brute_force(spark, monkeypatch, rule, broadcast_val
 
 
 def test_odd_rows(spark):
-    item = prose(1, 20)
+    item = f"{prose(1, 10)} größe {prose(5, 10)}"
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "two spaces")]
-    leaking = [(None, item), (7, item), (7, item), (8, f"{prose(2, 100_000)} {item} and {item}")]
+    leaking = [(None, item.upper()), (7, item), (7, item), (8, f"{prose(2, 10**5)} {item} {item}")]
     clean = [(7, prose(3, 50)), (None, prose(4, 50)), *enumerate(ODD_TEXTS, 20)]
     docs = with_clashes(documents(spark, leaking + clean))
     found = flag_contaminated(docs, with_clashes(spark.createDataFrame(items, ITEMS))).collect()
