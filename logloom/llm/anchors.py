@@ -24,6 +24,9 @@ from logloom.llm.frames import Batches, map_batches, whole_text
 
 CROWDED = -1
 
+# Texts are cut at multiples of this, so that an endless repetition becomes short, equal pieces.
+LONGEST_RUN = 1024
+
 _HOLDERS = pa.schema(
     {
         "bucket": pa.int64(),
@@ -89,7 +92,9 @@ class Anchoring:
                 minima.append(least[starts])
         changes, minima = np.concatenate(changes), np.concatenate(minima)
 
-        borders = np.sort(np.concatenate([changes, offsets, stops]))
+        runs = -(-np.diff(offsets) // LONGEST_RUN)
+        regular = offsets[:-1].repeat(runs) + LONGEST_RUN * arrays.ranges(0 * runs, runs)
+        borders = np.sort(np.concatenate([changes, offsets, stops, regular]))
         borders = borders[arrays.run_starts(borders)]
         rows = offsets.searchsorted(borders[:-1], "right") - 1
         fits = borders[:-1] < stops[rows]

@@ -14,8 +14,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.text import sql_identifier
 from logloom.llm import arrays
-from logloom.llm.anchors import CROWDED, Anchoring, ShardLimits, shard_routes
+from logloom.llm.anchors import CROWDED, LONGEST_RUN, Anchoring, ShardLimits, shard_routes
 from logloom.llm.frames import Batches, append_computed, map_batches, whole_text
 from logloom.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 
@@ -53,9 +54,10 @@ def remove_repeated_passages(
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
+    docs = docs.drop(*_REMAINS.names)
     found = repeated_spans(docs, min_bytes, limits).groupBy("doc_id")
     found = found.agg(F.collect_set(F.struct("start", "end", "text_hash")).alias("removed_spans"))
-    marked = docs.drop(*_REMAINS.names).join(found, "doc_id", "left")
+    marked = docs.join(found, "doc_id", "left")
     source = F.struct(whole_text(), F.xxhash64(whole_text()), F.sort_array("removed_spans"))
     return append_computed(marked, source, _cut_spans, _REMAINS)
 
@@ -74,12 +76,16 @@ def repeated_spans(docs: DataFrame, min_bytes: int, limits: ShardLimits) -> Data
         for shards in arrays.whole_groups(parts, "shard"):
             yield from _repeats_in_shards(shards, min_bytes)
 
-    routed = docs.join(shard_routes(docs, anchoring, limits).alias("found"), "doc_id", "left")
+    routes = shard_routes(docs, anchoring, limits).alias("found")
+    # Asking for every column lets this join and the final one share a single shuffle of the texts.
+    unused = F.array(*(F.isnull(f"docs.{sql_identifier(name)}") for name in docs.columns))
+    routed = docs.alias("docs").join(routes, "doc_id", "left")
     routed = routed.select(
         F.col("doc_id").cast("long"),
         F.xxhash64(whole_text()).alias("text_hash"),
         whole_text().alias("text"),
         "found.routes",
+        unused.alias("unused"),
     )
     pieces = map_batches(routed, cut, _PIECES).repartition("shard").sortWithinPartitions("shard")
     return map_batches(pieces, search, _SPANS)
@@ -100,8 +106,9 @@ class _PieceCutter:
     def pieces(self) -> Batches:
         rows, starts, ends, anchors = self._anchoring.segments(self._batch["text"])
         shards, is_routed = self._shards_of(anchors)
-        continues = np.append(False, (np.diff(shards) | np.diff(rows) | np.diff(is_routed)) == 0)
-        firsts = np.flatnonzero(~continues | (shards == CROWDED))
+        continues = (shards == np.roll(shards, 1)) & (is_routed == np.roll(is_routed, 1))
+        continues &= (shards != CROWDED) & ((starts - self._offsets[rows]) % LONGEST_RUN != 0)
+        firsts = np.flatnonzero(~continues)
         lasts = np.append(firsts[1:], len(rows))[: len(firsts)] - 1
         firsts, lasts = firsts[is_routed[firsts]], lasts[is_routed[firsts]]
         starts, ends, shards = starts[firsts], ends[lasts], shards[firsts]

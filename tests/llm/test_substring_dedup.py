@@ -12,10 +12,12 @@ from hypothesis import strategies as st
 
 from logloom.llm import jobs
 from logloom.llm.anchors import CROWDED, Anchoring, ShardLimits, shard_routes
+from logloom.llm.inputs import read_corpus_table
 from logloom.llm.substring_dedup import remove_repeated_passages
 from logloom.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from logloom.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashes
+from tests.plans import plan_of
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -83,6 +85,20 @@ def test_a_passage_in_many_documents_is_not_sent_to_one_shard(spark):
     assert {row.shard for row in widespread} == {CROWDED}
 
 
+def test_texts_are_shuffled_whole_only_once(spark, sample_data):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeated_passages(read_corpus_table(spark, sample_data, "documents"))
+        result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
+def test_megabytes_of_repetition(spark):
+    texts = ["a" * 2_000_000, "a" * 10**6 + "b", "so it goes. " * 200_000, "it goes. so " * 10**5]
+    found = remove_repeated_passages(documents(spark, list(enumerate(texts))))
+    kept = by_id(found.selectExpr("doc_id", "length(kept_text)"))
+    assert kept == {0: (2_000_000,), 1: (1,), 2: (2_400_000,), 3: (0,)}
+
+
 def test_kept_text_drops_characters_that_were_cut_through(spark):
     docs = documents(spark, [(1, "Ġ" + "x" * 60 + "è"), (2, "aà" + "x" * 60 + "éz")])
     [row] = remove_repeated_passages(docs).where("doc_id = 2").collect()
