@@ -33,13 +33,17 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, task_rows: int) ->
     fitting = None
     for depth in count(_LEVELS_PER_STEP, _LEVELS_PER_STEP):
         members = _descend(members, depth, max_distance)
-        sizes = members.groupBy(*_PAIR).agg(F.count("*").alias("size"))
+        path = F.shiftright("fingerprint", _BITS - depth)
+        has_both_nodes = (F.col("differing") == 0) | (F.min(path) != F.max(path))
+        pairs = members.groupBy(*_PAIR)
+        sizes = pairs.agg(F.count("*").alias("size"), has_both_nodes.alias("has_both_nodes"))
         oversized, found = write_scratch(sizes.where(F.col("size") > max(task_rows, 2)))
         fit = skew_join(members, oversized, _PAIR, "anti")
         fitting = fit if fitting is None else fitting.unionByName(fit)
         if not found["rows"]:
             break
-        members, _ = write_scratch(skew_join(members, oversized, _PAIR, "semi"))
+        deeper = skew_join(members, oversized.where("has_both_nodes"), _PAIR, "semi")
+        members, _ = write_scratch(deeper)
 
     def finish(pair: pa.Table) -> pa.Table:
         return _walk_pair(pair, max_distance)
