@@ -36,6 +36,7 @@ FAMILIES = {
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
+_CHARACTERS_AT_ONCE = 1 << 18
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -112,11 +113,15 @@ def ngram_vector(text: str) -> Vector:
     """
     words = text.lower().encode().translate(_LETTERS_ONLY).split()
     characters = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), "<u4")
-    grams, buckets = np.zeros(len(characters) + 1, np.uint32), []
-    for size in range(_LONGEST_GRAM):
-        grams = (grams[:-1] ^ (grams[:-1] >> 15) ^ characters[size:]) * _HASH_MULTIPLIER
-        buckets.append((grams >> (32 - _FEATURE_BITS)).astype(np.int32))
-    features, counts = np.unique(np.concatenate(buckets), return_counts=True)
+    counts = np.zeros(_FEATURES, np.uint32)
+    for at in range(0, len(characters), _CHARACTERS_AT_ONCE):
+        piece = characters[at : at + _CHARACTERS_AT_ONCE + _LONGEST_GRAM - 1]
+        grams = np.zeros(len(piece) + 1, np.uint32)
+        for size in range(_LONGEST_GRAM):
+            grams = (grams[:-1] ^ (grams[:-1] >> 15) ^ piece[size:]) * _HASH_MULTIPLIER
+            np.add.at(counts, grams[:_CHARACTERS_AT_ONCE] >> (32 - _FEATURE_BITS), np.uint32(1))
+    features = np.flatnonzero(counts > 0).astype(np.int32)
+    counts = counts[features]
     return features, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
