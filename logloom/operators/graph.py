@@ -10,18 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.joins import skew_join
-from logloom.session import temporary_settings
-from logloom.sources.scratch import cached, write_scratch
+from logloom.sources.scratch import write_scratch
 
 _RANK_STEPS_PER_WRITE = 6
-_LINKS_PER_TASK = 2_000_000
-
-# Adaptive execution would forget how cached links are partitioned, and deriving constraints
-# through a chain of joins takes longer than running it.
-_FIXED_PLANS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.constraintPropagation.enabled": "false",
-}
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -90,10 +81,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     Each link is given once. Iteration stops when no node's equation is off by more than
     ``tolerance`` times the jump probability, which bounds every score's relative error by
-    ``tolerance``. The links are partitioned once, and each step shuffles only partial sums.
+    ``tolerance``. Several steps share one shuffle of the links, in which a hub's can be split.
     """
-    spark = links.sparkSession
-    links, size = write_scratch(links)
+    links, _ = write_scratch(links)
     links = both_ways(links)
     degrees = links.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
@@ -104,17 +94,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     guess = jump + damping * F.col("strength") / F.lit(totals["strength"])
     ranks = nodes.select(F.col("id").alias("source"), guess.alias("score"), guess.alias("earlier"))
 
-    tasks = max(spark.sparkContext.defaultParallelism, size["rows"] // _LINKS_PER_TASK)
-    with (
-        temporary_settings(spark, {**_FIXED_PLANS, "spark.sql.shuffle.partitions": str(tasks)}),
-        cached(_moves(links, nodes).repartition("source")) as moves,
-    ):
-        while True:
-            for _ in range(_RANK_STEPS_PER_WRITE):
-                ranks = _rank_step(moves, ranks, jump, damping)
-            ranks, figures = write_scratch(ranks, worst=F.max("earlier_residual"))
-            if not figures["rows"] or figures["worst"] < tolerance * jump:
-                break
+    moves, _ = write_scratch(_moves(links, nodes))
+    while True:
+        for _ in range(_RANK_STEPS_PER_WRITE):
+            ranks = _rank_step(moves, ranks, jump, damping)
+        ranks, figures = write_scratch(ranks, worst=F.max("earlier_residual"))
+        if not figures["rows"] or figures["worst"] < tolerance * jump:
+            break
     scores = ranks.selectExpr("source AS id", "earlier AS score")
     return nodes.join(scores, "id").select("node", "neighbours", "score")
 
@@ -142,7 +128,7 @@ def _rank_step(moves: DataFrame, ranks: DataFrame, jump: float, damping: float)
     """
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
     arrived = (
-        moves.join(ranks.hint("shuffle_hash"), "source")
+        skew_join(moves, ranks, "source")
         .groupBy("target")
         .agg(
             F.expr(f"{jump}D + {damping}D * sum(share * score) AS walked"),
