@@ -52,7 +52,7 @@ def append_computed(
 
     @F.arrow_udf(from_arrow_schema(schema))
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in compute(batches):
+        for batch in _then_release(compute(batches)):
             yield batch.to_struct_array()
 
     return append_struct(rows, computed(source), schema.names)
@@ -63,9 +63,15 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(transform, from_arrow_schema(schema))
+    return rows.mapInArrow(lambda part: _then_release(transform(part)), from_arrow_schema(schema))
 
 
 def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
     """Broadcast a side whose size was found to be ``small``; leave any other to a shuffle join."""
     return F.broadcast(rows) if small else rows
+
+
+def _then_release(batches: Batches) -> Batches:
+    """Workers outlive their tasks, and Arrow would let each keep its peak memory while idle."""
+    yield from batches
+    pa.default_memory_pool().release_unused()

@@ -116,8 +116,8 @@ def piece_round_trip(
 ) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = read_tokenizer(PIECE_MODEL, tokenizer_dir)
-    encoded = piece_encoding.encode(read_corpus_table(spark, data_dir, "documents"), model)
-    return piece_encoding.decode(encoded, model).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return piece_encoding.encode(docs, model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -12,6 +12,7 @@ batch, and neither texts nor positions are shuffled.
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from logloom.sources.scratch import write_scratch
 
 _MARKER = "▁"
 _IDS = pa.list_(pa.int32())
+_DECODED = {"decoded": pa.string()}
 _COUNTS = pa.schema({"chunk": pa.string(), "occurrences": pa.int64()})
 
 _LONGEST_SHARED_BYTES = 64
@@ -40,7 +42,7 @@ class Chunker:
     """
 
     def __init__(self, model: bytes):
-        self._processor = processor = SentencePieceProcessor(model_proto=model)
+        self.processor = processor = SentencePieceProcessor(model_proto=model)
         self._border = re.compile("(?<=[^ ]) ")
         pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
         if any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
@@ -60,8 +62,8 @@ class Chunker:
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk. The library restores the first marker, unless nothing follows."""
-        lone_marker = [self._processor.piece_to_id(_MARKER)]
-        encoded = self._processor.encode(chunks.to_pylist(), num_threads=1)
+        lone_marker = [self.processor.piece_to_id(_MARKER)]
+        encoded = self.processor.encode(chunks.to_pylist(), num_threads=1)
         return pa.array([ids or lone_marker for ids in encoded], _IDS)
 
     def _chunks_of(self, text: str) -> list[str]:
@@ -103,12 +105,16 @@ def chunk_table(docs: DataFrame, model: bytes, max_chunks: int = 300_000) -> pa.
     return append_computed(frequent, F.col("chunk"), segment, pa.schema({"ids": _IDS})).toArrow()
 
 
-def encode(docs: DataFrame, model: bytes, table: pa.Table | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, table: pa.Table | None = None, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``: each whole ``text`` as the library encodes it, without begin or end ids.
 
     ``model`` is the content of a model file. ``table`` defaults to the ``chunk_table`` of docs,
     and the ids do not depend on it. Null and empty texts get no ids. Repeated rows stay, and other
     columns pass through, except one named ids. An empty table gives an empty one.
+
+    ``round_trip`` also applies ``decode``, within the same Python worker to save memory.
     """
     table = chunk_table(docs, model) if table is None else table
     shared = docs.sparkSession.sparkContext.broadcast(table.combine_chunks())
@@ -120,9 +126,11 @@ def encode(docs: DataFrame, model: bytes, table: pa.Table | None = None) -> Data
             positions = chunks.flatten().dictionary_encode()
             ids = _ids_of(positions.dictionary, known, chunker).take(positions.indices)
             joined = pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
-            yield pa.record_batch({"ids": joined})
+            decoded = [_decoded(joined, chunker.processor)] if round_trip else []
+            yield pa.record_batch([joined, *decoded], schema)
 
-    return append_computed(docs, whole_text(), join_by_position, pa.schema({"ids": _IDS}))
+    schema = pa.schema({"ids": _IDS, **(_DECODED if round_trip else {})})
+    return append_computed(docs, whole_text(), join_by_position, schema)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -131,13 +139,16 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def to_text(batches: Iterator[pa.ListArray]) -> Batches:
         processor = SentencePieceProcessor(model_proto=model)
         for ids in batches:
-            values, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
-            rows = (values[start:end].tolist() for start, end in zip(offsets, offsets[1:]))
-            yield pa.record_batch([[processor.decode(row) if row else "" for row in rows]], schema)
+            yield pa.record_batch({"decoded": _decoded(ids, processor)})
 
-    schema = pa.schema({"decoded": pa.string()})
     ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return append_computed(encoded, ids, to_text, schema)
+    return append_computed(encoded, ids, to_text, pa.schema(_DECODED))
+
+
+def _decoded(ids: pa.ListArray, processor: SentencePieceProcessor) -> pa.Array:
+    values, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
+    rows = (values[start:end].tolist() for start, end in pairwise(offsets))
+    return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
 
 
 def _ids_of(distinct: pa.Array, known: pa.Table, chunker: Chunker) -> pa.ListArray:
