@@ -70,7 +70,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     These replace any columns of the same names. Every row stays.
     """
     model = read_tokenizer(PIECE_MODEL)
-    decoded = piece_encoding.decode(piece_encoding.encode(_wrapped(docs), model), model)
+    decoded = piece_encoding.encode(_wrapped(docs), model, round_trip=True)
     return _unwrapped(
         decoded,
         docs,
