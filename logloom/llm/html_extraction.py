@@ -23,6 +23,7 @@ from logloom.llm.html_tokens import (
     LINK_WORD,
     MAIN,
     PLAIN,
+    REMOTE,
     TEXT_LINK,
     WORD,
     Token,
@@ -35,7 +36,7 @@ Context = tuple[str, str, str | None]
 
 # On a page that declares its main content, tokens are weighted as in it or outside it.
 _CONTENT, _OUTSIDE = "content", "outside"
-_UNDECLARED = {ARTICLE: PLAIN, MAIN: PLAIN, PLAIN: PLAIN, FURNITURE: FURNITURE}
+_UNDECLARED = {ARTICLE: PLAIN, MAIN: PLAIN, PLAIN: PLAIN, REMOTE: REMOTE, FURNITURE: FURNITURE}
 
 # The tags that running text is made of.
 _TEXT_TAGS = INLINE | {TEXT_LINK, "blockquote", "br", "h1", "h2", "h3", "h4", "li", "p", "pre"}
@@ -167,7 +168,7 @@ def _declared_text(html: str) -> str:
 
 
 def _prior(zone: str, kind: str) -> float:
-    if zone in (FURNITURE, _OUTSIDE):
+    if zone in (FURNITURE, REMOTE, _OUTSIDE):
         return 0.05
     if kind in ("a", LINK_WORD):
         return 0.3

@@ -1,11 +1,13 @@
 """Reading a page as a sequence of tags and runs of words, each with the context it stands in."""
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # A token's zone: in an article, elsewhere in the main element, in page furniture, or in none.
-ARTICLE, MAIN, FURNITURE, PLAIN = "article", "main", "furniture", "plain"
+# The last are remote outside titles and the element that holds the most paragraph text.
+ARTICLE, MAIN, FURNITURE, PLAIN, REMOTE = "article", "main", "furniture", "plain", "remote"
 
 # Kinds other than tag names. A link in a paragraph or title is text; any other may be navigation.
 WORD, LINK_WORD, TEXT_LINK = "#word", "#link word", "a in text"
@@ -20,6 +22,7 @@ _UNSEEN = frozenset("canvas iframe noscript object script style svg template tit
 
 # The open elements that a start tag closes by itself.
 _CLOSED_BY = {
+    "h1": {"h1"},
     "li": {"li"},
     "dt": {"dt", "dd"},
     "dd": {"dt", "dd"},
@@ -57,20 +60,22 @@ class Token(NamedTuple):
     text: str
 
 
-class _Element(NamedTuple):
+@dataclass
+class _Element:
     tag: str
     zone: str
     name: str
     in_link: bool
     unseen: bool
+    tokens: range = range(0)
+    paragraph_words: float = 0
 
 
 def tokenize(html: str) -> list[Token]:
     """The page's visible tokens. Broken markup is read as far as it makes sense."""
     reader = _Reader()
     reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<!", html)))
-    reader.close()
-    return reader.tokens
+    return reader.finish()
 
 
 def block_texts(tokens: list[Token]) -> dict[int, str]:
@@ -86,20 +91,34 @@ def block_texts(tokens: list[Token]) -> dict[int, str]:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.tokens = []
+        self._tokens = []
         self._open = [_Element("", PLAIN, "", False, False)]
-        self._open_counts = {}
+        self._open_blocks = self._open.copy()
+        self._open_counts = {"": 1}
+        self._closed_blocks = []
         self._block = 0
 
+    def finish(self) -> list[Token]:
+        self.close()
+        self._close("")
+        densest = max(self._closed_blocks, key=lambda element: element.paragraph_words).tokens
+        titles = {at for each in self._closed_blocks if each.tag == "h1" for at in each.tokens}
+        for at, token in enumerate(self._tokens):
+            if token.zone == PLAIN and at not in densest and at not in titles:
+                self._tokens[at] = token._replace(zone=REMOTE)
+        return self._tokens
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag not in _UNSEEN and tag not in ("br", "button"):
             self._close("p")
         while self._open[-1].tag in _CLOSED_BY.get(tag, ()):
             self._close(self._open[-1].tag)
         element = _enter(self._open[-1], tag, {name: value or "" for name, value in attrs})
+        element.tokens = range(len(self._tokens), len(self._tokens))
         self._add_tag(element)
         if tag not in _VOID:
             self._open.append(element)
+            self._open_blocks += [] if tag in INLINE else [element]
             self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,7 +129,11 @@ class _Reader(HTMLParser):
         if not parent.unseen:
             kind = LINK_WORD if parent.in_link else WORD
             words = len(data.split())
-            self.tokens.append(Token(parent.zone, kind, parent.name, words, self._block, data))
+            self._tokens.append(Token(parent.zone, kind, parent.name, words, self._block, data))
+            if kind == WORD and parent.zone != FURNITURE:
+                # A block's words count fully for the element around it, and half for the next.
+                for around, share in zip(self._open_blocks[-2:-4:-1] or self._open[:1], (1, 0.5)):
+                    around.paragraph_words += share * words
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if there is one, and all that was left open in it."""
@@ -118,6 +141,9 @@ class _Reader(HTMLParser):
             element = self._open.pop()
             self._open_counts[element.tag] -= 1
             self._add_tag(element)
+            element.tokens = range(element.tokens.start, len(self._tokens))
+            if element.tag not in INLINE:
+                self._closed_blocks.append(self._open_blocks.pop())
             if element.tag == tag:
                 return
 
@@ -125,7 +151,7 @@ class _Reader(HTMLParser):
         if not element.unseen:
             self._block += element.tag not in INLINE
             kind = TEXT_LINK if element.tag == "a" and not element.in_link else element.tag
-            self.tokens.append(Token(element.zone, kind, element.name, 1, self._block, ""))
+            self._tokens.append(Token(element.zone, kind, element.name, 1, self._block, ""))
 
 
 def _enter(parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:

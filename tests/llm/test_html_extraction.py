@@ -31,6 +31,8 @@ LAYOUTS = {
     "class names": f"<div class='page has-sidebar'><div id=cookieNotice>{CHATTER}</div>"
     f"<div class=post>{STORY}</div><div class=sidebar><p>{CHATTER}</p></div></div>",
     "bare": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<div>All rights kept</div></div>",
+    "nameless comments": f"<div class=a1>{CHATTER}</div><div class=b2>{STORY}</div>"
+    f"<div class=c3><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div>",
     "main": f"<p>Welcome</p><main>{LINKS}{STORY}{LINKS}</main>",
     "article in main": f"<main><p>You are here<article>{STORY}</article><p>Read on</main>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table>",
