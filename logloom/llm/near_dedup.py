@@ -6,10 +6,10 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.frames import Batches, append_computed, document_key, whole_text
+from logloom.llm.frames import Batches, append_computed, broadcast_if, document_key, whole_text
 from logloom.llm.hamming_trie import hamming_links
 from logloom.operators.graph import connected_components
 from logloom.operators.joins import skew_join
@@ -17,6 +17,7 @@ from logloom.sources.scratch import write_scratch
 
 _HASH_SEED = 42
 _VOTES_AT_ONCE = 1 << 15
+_BROADCAST_KEYS = 300_000
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -89,10 +90,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: the first, with all its columns."""
+    """Exactly one row of each of the ``near_duplicate_groups``: the first, with all its columns.
+
+    Texts are shuffled only if the documents to drop are too many to broadcast.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
+    counted = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "is_first").count()
+    surplus, found = write_scratch(
+        counted.where("count > 1 OR NOT is_first"), repeated_firsts=F.count_if("is_first")
+    )
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    copies = Window.partitionBy("key").orderBy("key")
-    single = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return single.join(firsts.distinct(), "key", "semi").select("row.*")
+    kept = rows.join(broadcast_if(found["rows"] <= _BROADCAST_KEYS, surplus), "key", "anti")
+    if repeated := found["repeated_firsts"]:
+        firsts = broadcast_if(repeated <= _BROADCAST_KEYS, surplus.where("is_first"))
+        kept = kept.unionByName(rows.join(firsts, "key", "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
