@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.text import sql_identifier
 from logloom.llm import language_id, piece_encoding
 from logloom.llm.decontamination import flag_contaminated
 from logloom.llm.frames import whole_text
@@ -33,9 +34,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.fit_language_model(docs)
     if not model.families:
         return docs.where(language_id.has_letter())
-    identified = language_id.identify_language(_wrapped(docs), model)
+    identified = language_id.identify_language(_shielded(docs), model)
     clear = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unwrapped(clear, docs, lang=F.coalesce("others.lang", "lang_pred"))
+    return _restored(clear, docs, lang=F.coalesce("given_lang", "lang_pred"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,20 +49,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the text. Rows that lose nothing, such as those without an id, stay as is.
     """
-    remains = remove_repeated_passages(_wrapped(docs), min_bytes=50)
+    remains = remove_repeated_passages(_shielded(docs), min_bytes=50)
     is_cut = F.size("removed_spans") > 0
-    return _unwrapped(
+    return _restored(
         remains.where(~is_cut | F.col("kept_text").rlike(r"\S")),
         docs,
         text=F.when(is_cut, F.col("kept_text")).otherwise(F.col("text")),
-        n_chars=F.when(is_cut, F.length("kept_text")).otherwise(F.col("others.n_chars")),
+        n_chars=F.when(is_cut, F.length("kept_text")).otherwise(F.col("given_n_chars")),
     )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row, repeated or not, whose text holds an item of the folder's benchmark."""
-    flagged = flag_contaminated(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return _unwrapped(flagged.where("NOT contaminated"), docs)
+    flagged = flag_contaminated(_shielded(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return _restored(flagged.where("NOT contaminated"), docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     These replace any columns of the same names. Every row stays.
     """
     model = read_tokenizer(PIECE_MODEL)
-    decoded = piece_encoding.encode(_wrapped(docs), model, round_trip=True)
-    return _unwrapped(
+    decoded = piece_encoding.encode(_shielded(docs), model, round_trip=True)
+    return _restored(
         decoded,
         docs,
         ids=F.col("ids"),
@@ -97,19 +98,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """doc_id and text, with all ``others`` in one struct, out of the way of operators' columns."""
-    others = (F.col(_quoted(name)) for name in docs.drop("doc_id", "text").columns)
-    return docs.select("doc_id", "text", F.struct("doc_id", *others).alias("others"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """All columns but doc_id and text get a prefix, out of the way of the operators' columns."""
+    return docs.toDF(*map(_shielded_name, docs.columns))
 
 
-def _unwrapped(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The columns of ``docs`` again, with some ``changed`` or added."""
-    columns = {name.lower(): F.col("others")[name].alias(name) for name in docs.columns}
-    columns["text"] = F.col("text")
+    columns = {
+        name.lower(): F.col(sql_identifier(_shielded_name(name))).alias(name)
+        for name in docs.columns
+    }
     columns |= {name: value.alias(name) for name, value in changed.items()}
     return rows.select(*columns.values())
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
+def _shielded_name(name: str) -> str:
+    return name if name.lower() in ("doc_id", "text") else f"given_{name}"
