@@ -70,10 +70,12 @@ class Anchoring:
 
     @classmethod
     def sized_for(cls, docs: DataFrame, window: int) -> "Anchoring":
-        """With so many buckets that each holds the anchors of about one block."""
+        """With buckets for all tasks, and so many that each holds a block's anchors at most."""
         total = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 1
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        return cls(window, 8 * cores + total // _BLOCK_BYTES, total)
+        spark = docs.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(partitions, 8 * spark.sparkContext.defaultParallelism)
+        return cls(window, max(tasks, total // _BLOCK_BYTES), total)
 
     def segments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(row, start, end, anchor) of the bytes under each run of windows with one anchor.
