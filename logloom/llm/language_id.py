@@ -166,7 +166,8 @@ def fit_language_model(
         weights = _train_machine(in_order, cost)
         return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
-    trained = entered.groupBy("duel").applyInArrow(train, "duel int, weights binary").collect()
+    one_task_each = entered.repartitionById(len(duels), "duel").groupBy("duel")
+    trained = one_task_each.applyInArrow(train, "duel int, weights binary").collect()
     machines = dict.fromkeys(duels, np.zeros(_FEATURES, np.float32))
     machines |= {duels[duel]: np.frombuffer(weights, np.float32) for duel, weights in trained}
     return LanguageModel(learned, machines)
