@@ -180,16 +180,19 @@ def _windows(regions: DataFrame, sizes: list[int], tally: Tally, rule: MatchRule
     """(key, first_word, size, fingerprint, shingles) of the windows with enough known shingles."""
     needed = f"int(ceil({rule.min_similarity - _ROUNDING}D * size))"
     hits_before = f"transform(sequence(0, {sizes[-1] - 1}), at -> size(filter(hits, h -> h < at)))"
+    # Looking these up once keeps the generated method small enough for the JVM to compile.
+    ends = f"tallies[start] before, tallies[start + size] after, {tally.head_start('size')} lead"
     return (
         regions.withColumn("tallies", _once(F.expr(tally.running("hashes"))))
         .selectExpr("*", f"posexplode({hits_before}) AS (start, passed)")
         .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS size")
         .where(f"get(hits, passed + {needed} - 1) < start + size")
+        .selectExpr("*", f"inline(array(struct({ends})))")
         .selectExpr(
             "key",
             "origin + start AS first_word",
             "size",
-            f"explode(array({tally.of_window('tallies', 'start', 'size')})) AS fingerprint",
+            f"explode(array({tally.between('before', 'after', 'lead')})) AS fingerprint",
             "slice(hashes, start + 1, size) AS shingles",
         )
     )

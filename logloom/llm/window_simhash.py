@@ -29,14 +29,17 @@ class Tally:
         extended = f"concat(sums, array({self._add('element_at(sums, -1)', 'vote')}))"
         return f"aggregate({hashes}, array({self._zero}), (sums, vote) -> {extended})"
 
-    def of_window(self, running: str, start: str, size: str) -> str:
-        """The fingerprint of ``size`` hashes from ``start``, given their ``running`` tallies."""
-        counters = f"({running}[{start} + {size}].v{{0}} - {running}[{start}].v{{0}})"
-        return self._majority(counters, size)
+    def between(self, before: str, after: str, head_start: str) -> str:
+        """The fingerprint of the hashes between two ``running`` tallies."""
+        return self._majority(f"({after}.v{{0}} - {before}.v{{0}})", head_start)
+
+    def head_start(self, votes: str) -> str:
+        """What to add to the counters so that just those with a majority of ``votes`` carry."""
+        return f"({2 ** (self.width - 2) - 1} - shiftright({votes}, 1)) * {self._ones}L"
 
     def of_all(self, hashes: str) -> str:
         """The fingerprint of all ``hashes``: a bit is set if over half of them have it set."""
-        finish = self._majority("tally.v{0}", f"size({hashes})")
+        finish = self._majority("tally.v{0}", self.head_start(f"size({hashes})"))
         step = self._add("tally", "vote")
         return f"aggregate({hashes}, {self._zero}, (tally, vote) -> {step}, tally -> {finish})"
 
@@ -54,10 +57,8 @@ class Tally:
     def _struct(self, field: str) -> str:
         return f"struct({', '.join(f'{field.format(i)} AS v{i}' for i in range(self.width))})"
 
-    def _majority(self, counters: str, size: str) -> str:
-        carry = self.width - 2
-        head_start = f"({2**carry - 1} - shiftright({size}, 1)) * {self._ones}L"
-        carried = f"shiftright({counters} + {head_start}, {carry}) & {self._ones}L"
+    def _majority(self, counters: str, head_start: str) -> str:
+        carried = f"shiftright({counters} + {head_start}, {self.width - 2}) & {self._ones}L"
         return " | ".join(f"shiftleft({carried.format(i)}, {i})" for i in range(self.width))
 
 

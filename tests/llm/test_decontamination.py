@@ -65,7 +65,8 @@ def test_packed_tallies_give_the_majority(spark, width):
     tally = Tally(width)
     row = spark.createDataFrame([(hashes.view(np.int64).tolist(),)], "hashes array<long>")
     row = row.selectExpr("hashes", f"{tally.running('hashes')} AS sums")
-    found = row.selectExpr(tally.of_all("hashes"), tally.of_window("sums", "7", "10")).first()
+    window = tally.between("sums[7]", "sums[17]", tally.head_start("10"))
+    found = row.selectExpr(tally.of_all("hashes"), window).first()
     expected = [fingerprint(hashes.tolist()), fingerprint(hashes[7:17].tolist())]
     assert [value % 2**64 for value in found] == expected
 
