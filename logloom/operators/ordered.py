@@ -8,7 +8,7 @@ corrected by what the group's earlier slices carry over. The result does not dep
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,6 +28,11 @@ _MAX_CUTS = 2**15 - 1
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The mean number of rows in a slice. A group with fewer needs no splitting."""
+    return int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -68,8 +73,8 @@ def accumulate(
 
 def _choose_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
     """The sorted positions at which slices begin, as a constant array, and their number."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
-    positions = rows.sample(1 / slice_rows, seed=1).select(position.alias("position"))
+    sampled = rows.sample(1 / slice_rows(rows.sparkSession), seed=1)
+    positions = sampled.select(position.alias("position"))
     drawn = positions.orderBy(F.xxhash64("position")).limit(_MAX_CUTS)
     texts = {row[0] for row in drawn.select(F.to_json("position", _EXACT_TIMES)).collect()}
     if len(texts) < _MIN_CUTS:
