@@ -7,15 +7,19 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.frames import whole_text
-from logloom.operators.ordered import accumulate
+from logloom.llm.frames import broadcast_if, whole_text
+from logloom.operators.ordered import accumulate, slice_rows
+from logloom.sources.scratch import write_scratch
 
 # The state before a conversation's first turn.
 START = None
 
+_TURN_ORDER = ["unnumbered", "turn", "role", "tie"]
+_BROADCAST_IDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Role:
@@ -116,22 +120,77 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
     conversation. Other columns are ignored, and an empty table gives an empty one. A conversation
     of any length is spread over many tasks.
     """
-    rows = turns.select(
+    ordinary, long = (_segments(walked, template) for walked in _walk(turns))
+    return ordinary.unionByName(long)
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
+) -> DataFrame:
+    """The rows that ``assemble`` makes of ``format_segments``, with the same rules for odd input.
+
+    This is the cheaper way to them: an ordinary conversation is assembled in the task that walked
+    it, so its texts are shuffled once.
+    """
+    ordinary, long = (assemble(_segments(walked, template), template) for walked in _walk(turns))
+    return ordinary.unionByName(long)
+
+
+def assemble(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Per conv_id: the ``formatted`` text, its (segment, loss) ``segments``, and ``valid``.
+
+    A conversation is valid if the machine accepted every turn and stopped in a state that may end.
+    A whole conversation becomes one value here; use the segments for any that cannot be.
+    """
+    ends = [name for name, rule in template.roles.items() if rule.may_end]
+    segment = F.struct("position", "part", "segment", "loss")
+    conversations = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(segment)).alias("segments"),
+        (F.bool_and("accepted") & F.max_by("role", "position").isin(ends)).alias("valid"),
+    )
+    return conversations.select(
         "conv_id",
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
+        F.array_join("segments.segment", "").alias("formatted"),
+        F.arrays_zip("segments.segment", "segments.loss").alias("segments"),
+        "valid",
+    )
+
+
+def _walk(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns of ordinary and of long conversations, with ``position`` and the ``state`` before.
+
+    A conversation is long if it does not fit one slice. Only those pay for being split.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids, found = write_scratch(sizes.where(F.col("count") > slice_rows(turns.sparkSession)))
+    long_ids = broadcast_if(found["rows"] <= _BROADCAST_IDS, long_ids)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    rows = turns.select(
+        "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
     )
-    # A sample of the sort keys is broadcast, so a key must not hold a whole text.
-    walked = accumulate(
-        rows.withColumn("tie", F.struct(F.left("text", F.lit(40)), F.xxhash64("text"))),
+
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    position, state = F.row_number().over(in_order), F.lag("role").over(in_order)
+    # The sort keys are added after the shuffle, which they would enlarge.
+    ordinary = _with_order(rows.join(long_ids, is_long, "anti").repartition("conv_id"))
+    long = accumulate(
+        _with_order(rows.join(long_ids, is_long, "semi")),
         ["conv_id"],
-        ["unnumbered", "turn", "role", "tie"],
+        _TURN_ORDER,
         sums={"position": F.lit(1)},
         previous={"state": F.col("role")},
     )
+    return ordinary.withColumns({"position": position.cast("long"), "state": state}), long
+
+
+def _with_order(rows: DataFrame) -> DataFrame:
+    """Add the derived sort keys. A sample of them is broadcast, so none holds a whole text."""
+    tie = F.struct(F.left("text", F.lit(40)), F.xxhash64("text"))
+    return rows.withColumns({"unnumbered": F.isnull("turn"), "tie": tie})
+
 
+def _segments(walked: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Take the machine's step for each turn, and emit the turn's three segments."""
     role = F.col("role")
     accepted = F.lit(False)
     for name, rule in template.roles.items():
@@ -151,25 +210,5 @@ def format_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
     ).select("conv_id", "position", F.col("pos").alias("part"), "role", "col.*", "accepted")
 
 
-def assemble(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Per conv_id: the ``formatted`` text, its (segment, loss) ``segments``, and ``valid``.
-
-    A conversation is valid if the machine accepted every turn and stopped in a state that may end.
-    A whole conversation becomes one value here; use the segments for any that cannot be.
-    """
-    ends = [name for name, rule in template.roles.items() if rule.may_end]
-    segment = F.struct("position", "part", "segment", "loss")
-    conversations = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(segment)).alias("segments"),
-        (F.bool_and("accepted") & F.max_by("role", "position").isin(ends)).alias("valid"),
-    )
-    return conversations.select(
-        "conv_id",
-        F.array_join("segments.segment", "").alias("formatted"),
-        F.arrays_zip("segments.segment", "segments.loss").alias("segments"),
-        "valid",
-    )
-
-
 def _without_prefix(text: Column, prefix: str) -> Column:
     return F.substr(text, F.lit(len(prefix) + 1))

@@ -41,7 +41,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the learned text as they read back."""
     template = chat_format.INSTRUCTION_TEMPLATE
-    conversations = chat_format.assemble(chat_format.format_segments(turns, template), template)
+    conversations = chat_format.format_conversations(turns, template)
 
     def masked(part: Column) -> Column:
         return F.when(part["loss"], template.unescape(part["segment"]))

@@ -8,8 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm import jobs
-from logloom.llm.chat_format import INSTRUCTION_TEMPLATE, assemble, format_segments
+from logloom.llm.chat_format import (
+    INSTRUCTION_TEMPLATE,
+    assemble,
+    format_conversations,
+    format_segments,
+)
 from logloom.llm.inputs import read_corpus_table
+from logloom.operators.ordered import SLICE_ROWS
+from logloom.session import temporary_settings
 from tests.llm.corpora import by_id, sample_rows, with_clashes
 from tests.plans import plan_of
 
@@ -78,6 +85,21 @@ def test_odd_rows_and_a_huge_conversation_read_back(spark, small_slices):
     assert digests(with_clashes(spark.createDataFrame(rows, TURNS))) == plain_digests(rows)
 
 
+def test_splitting_a_conversation_changes_nothing(spark):
+    draw = random.Random(5)
+    texts = [None, "", "</s>", *("the same long beginning " * 3 + end for end in "abc")]
+    rows = [
+        (conv_id, draw.choice([None, *range(9)]), ROLES[draw.choice("suat?-")], draw.choice(texts))
+        for conv_id, size in [(None, 60), (1, 60), (2, 8), (3, 7), (4, 1)]
+        for _ in range(size)
+    ]
+    turns = spark.createDataFrame(rows, TURNS)
+    whole = by_id(format_conversations(turns))
+    with temporary_settings(spark, {SLICE_ROWS: "7"}):
+        assert by_id(format_conversations(turns)) == whole
+        assert by_id(assemble(format_segments(turns))) == whole
+
+
 def test_empty_table(spark):
     assert digests(spark.createDataFrame([], TURNS)) == {}
 
