@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.audit.sql_scopes import column_uses
+from logloom.audit.sql_scopes import column_uses, without_block_comments
 from logloom.functions.aggregates import time_span
 from logloom.functions.text import squeeze
 from logloom.operators.joins import skew_join
@@ -18,21 +18,26 @@ from logloom.sources.scratch import write_scratch
 _QUOTED_NAME = r'\[(?:[^\]]++|\]\])*+\]|"[^"]*+"'
 # Matched together, as each may hold the other's marks. Groups 1 and 2 are what remains.
 _NAME_LITERAL_OR_COMMENT = rf"(?s)({_QUOTED_NAME})|(?:\bn)?(')(?:[^']++|'')*+'?|--[^\n]*|/\*.*?\*/"
+_NESTED_COMMENT = r"/\*(?:[^*/]++|\*(?!/)|/(?!\*))*+/\*"
 _UP_TO_NUMBER = rf"\G((?:{_QUOTED_NAME}|[\p{{L}}_@#][\p{{L}}\w]*+|\D)*+)\d[\w.]*+"
 _USES = "array<struct<table_name: string, column_name: string, certain: boolean, usage: string>>"
 
 
-def _shape(statement: str) -> Column:
+def _shape(statement: Column) -> Column:
     bare = F.regexp_replace(F.lower(statement), _NAME_LITERAL_OR_COMMENT, "$1$2 ")
     return squeeze(F.regexp_replace(bare, _UP_TO_NUMBER, "$1'"))
 
 
-def _uses_in(shape: Column) -> Column:
+def _uses_in(shape: Column, is_whole: Column) -> Column:
+    @F.pandas_udf("string")
+    def uncomment(texts: pd.Series) -> pd.Series:
+        return texts.map(without_block_comments, na_action="ignore")
+
     @F.pandas_udf(_USES)
     def look_up(shapes: pd.Series) -> pd.Series:
         return shapes.map(lambda shape: sorted(column_uses(shape)))
 
-    return look_up(shape)
+    return look_up(F.coalesce(_shape(uncomment(F.when(is_whole, shape))), shape))
 
 
 def column_lineage(log: DataFrame) -> DataFrame:
@@ -43,10 +48,16 @@ def column_lineage(log: DataFrame) -> DataFrame:
     each, since an audit had better show too much; ``certain`` is false for a row that rests on
     such guesses alone.
     """
-    shape = _shape("statement").alias("shape")
-    runs, _ = write_scratch(statements(log).select("user_name", "request_id", "logged_at", shape))
-    shape_id = F.unhex(F.md5("shape")).alias("shape_id")
-    uses = runs.select("shape").distinct().select(shape_id, _uses_in(F.col("shape")).alias("uses"))
+    # No pattern finds the end of a nested comment, so a statement with one stays whole for now.
+    statement = F.col("statement")
+    is_whole = statement.rlike(_NESTED_COMMENT)
+    shape = F.when(is_whole, statement).otherwise(_shape(statement))
+    runs = statements(log).withColumns({"shape": shape, "is_whole": is_whole})
+    runs, _ = write_scratch(runs.drop("family", "statement"))
+
+    shape_id = F.struct(F.unhex(F.md5("shape")), "is_whole").alias("shape_id")
+    shapes = runs.select("shape", "is_whole").distinct()
+    uses = shapes.select(shape_id, _uses_in(F.col("shape"), F.col("is_whole")).alias("uses"))
     return (
         skew_join(runs.select("*", shape_id), uses, "shape_id")
         .select("user_name", "request_id", "logged_at", F.inline("uses"))

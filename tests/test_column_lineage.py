@@ -56,6 +56,11 @@ CASES = {
         "FROM dbo.stay WHERE DATEADD(DAY, 3, \"from\") > @p1 ORDER BY w;",
         {"dbo.stay.home ward read", "dbo.stay.from filtered", "dbo.stay.home ward sorted"},
     ),
+    "nested comments": (
+        "SELECT a /* was: /* it's old */ , ssn FROM m.old /*/**/*/ */ FROM m.t -- /* no\n"
+        "WHERE b = '/* /*' AND [c /* d] = 1 /* cut /* off */ AND hiv = 1",
+        {"m.t.a read", "m.t.b filtered", "m.t.c /* d filtered"},
+    ),
     "star in a WITH name": (
         "WITH w AS (SELECT * FROM dbo.person) SELECT w.ssn FROM w WHERE w.hiv = 1",
         {"dbo.person.ssn read", "dbo.person.hiv filtered"},
