@@ -7,7 +7,8 @@ In every stage a null text is empty, texts of any length count whole, further co
 whatever their names, and an empty table gives an empty one.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from logloom.llm.frames import whole_text
 from logloom.llm.inputs import PIECE_MODEL, read_corpus_table, read_tokenizer
 from logloom.llm.near_dedup import drop_near_duplicates
 from logloom.llm.substring_dedup import remove_repeated_passages
+from logloom.session import build_session
+from logloom.sources.results import ResultTable
 from logloom.sources.scratch import write_scratch
 
 # A text on the fence between both families and languages scores 0.25.
@@ -98,6 +101,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage as the ``ResultTable`` of its name in ``output``.
+
+    A stage that is finished there is not computed again, so a build that was stopped goes on where
+    it was. Other input therefore needs another ``output``. Returns the stages' results by name.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = ResultTable(spark, f"{output}/{name}")
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+        results[name] = docs
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="where stages are kept, and resumed from")
+    options = parser.parse_args(arguments)
+    for name, docs in build(build_session(), options.data, options.output).items():
+        print(f"{name}: {docs.count()} documents")
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """All columns but doc_id and text get a prefix, out of the way of the operators' columns."""
     return docs.toDF(*map(_shielded_name, docs.columns))
@@ -115,3 +142,7 @@ def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 
 def _shielded_name(name: str) -> str:
     return name if name.lower() in ("doc_id", "text") else f"given_{name}"
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -46,3 +47,27 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
 def test_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, write_benchmark(spark, tmp_path)).collect() == []
+
+
+def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch, capsys):
+    begun = []
+
+    def keeping(name: str, condition: str) -> tuple:
+        def stage(spark, docs, sf_dir):
+            begun.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    docs = documents(spark, [(doc_id, prose(doc_id, 5)) for doc_id in range(6)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = ["--data", str(tmp_path), "--output", str(tmp_path / "corpus")]
+    stages = [keeping("first", "doc_id > 0"), keeping("second", "isnull(assert_true(doc_id < 5))")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments)
+
+    stages[1] = keeping("second", "doc_id < 3")
+    corpus_pipeline.main(arguments)
+    assert begun == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines() == ["first: 5 documents", "second: 2 documents"]
