@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm import arrays
@@ -33,11 +33,12 @@ _HOLDERS = pa.schema(
         "salt": pa.int64(),
         "fingerprints": pa.list_(pa.int32()),
         "doc_ids": pa.list_(pa.int64()),
+        "variants": pa.list_(pa.int64()),
         "parts": pa.list_(pa.int32()),
     }
 )
 _ROUTE = pa.struct({"anchor": pa.int64(), "shard": pa.int32()})
-_ROUTES = pa.schema({"doc_id": pa.int64(), "routes": pa.list_(_ROUTE)})
+_ROUTES = pa.schema({"doc_id": pa.int64(), "variant": pa.int64(), "routes": pa.list_(_ROUTE)})
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_BYTES = 1 << 15
@@ -118,10 +119,13 @@ class Anchoring:
         return hashes
 
 
-def shard_routes(docs: DataFrame, anchoring: Anchoring, limits: ShardLimits) -> DataFrame:
-    """(doc_id, routes): the (anchor, shard) of every anchor that a document shares with another.
+def shard_routes(
+    docs: DataFrame, anchoring: Anchoring, limits: ShardLimits, variant: Column | int = 0
+) -> DataFrame:
+    """(doc_id, variant, routes): the (anchor, shard) of every anchor that a document shares.
 
-    Anchors travel in one packed row per block and bucket, at about five bytes each.
+    ``variant`` tells apart the texts under one doc_id. Anchors travel in one packed row per block
+    and bucket, at about five bytes each.
     """
 
     def list_holders(batches: Batches) -> Batches:
@@ -132,11 +136,15 @@ def shard_routes(docs: DataFrame, anchoring: Anchoring, limits: ShardLimits) ->
         for buckets in arrays.whole_groups(batches, "bucket"):
             yield _assign_shards(buckets, limits)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.lit(variant).cast("long").alias("variant"),
+        whole_text().alias("text"),
+    )
     holders = map_batches(texts.where("doc_id IS NOT NULL"), list_holders, _HOLDERS)
     dealt = holders.repartition("bucket", "salt").sortWithinPartitions("bucket")
-    routes = map_batches(dealt, assign, _ROUTES)
-    return routes.groupBy("doc_id").agg(F.flatten(F.collect_set("routes")).alias("routes"))
+    routes = map_batches(dealt, assign, _ROUTES).groupBy("doc_id", "variant")
+    return routes.agg(F.flatten(F.collect_set("routes")).alias("routes"))
 
 
 def _holders_in_block(block: pa.RecordBatch, anchoring: Anchoring, limits: ShardLimits) -> Batches:
@@ -147,7 +155,7 @@ def _holders_in_block(block: pa.RecordBatch, anchoring: Anchoring, limits: Shard
     """
     rows, starts, _, anchors = anchoring.segments(block["text"])
     parts = (starts - arrays.bytes_of(block["text"])[1][rows]) // limits.part_bytes
-    doc_ids = block["doc_id"].to_numpy()[rows]
+    doc_ids, variants = (block[name].to_numpy()[rows] for name in ("doc_id", "variant"))
 
     order = anchors.argsort(kind="stable")
     order = order[(np.diff(anchors[order], prepend=-1) | np.diff(rows[order], prepend=-1)) != 0]
@@ -158,6 +166,7 @@ def _holders_in_block(block: pa.RecordBatch, anchoring: Anchoring, limits: Shard
     parts[order[salted]] = CROWDED
     salted[firsts] = False
 
+    fields = ((anchors, np.int32), (doc_ids, np.int64), (variants, np.int64), (parts, np.int32))
     for salt, chosen in ((0, order[~salted]), (int(doc_ids.sum()) | 1, order[salted])):
         chosen.sort()
         chosen = chosen[arrays.stable_order(anchors[chosen] >> 32)]
@@ -165,14 +174,15 @@ def _holders_in_block(block: pa.RecordBatch, anchoring: Anchoring, limits: Shard
         cuts = arrays.run_starts(buckets)
         packed = [
             pa.ListArray.from_arrays(np.append(cuts, len(chosen)), values[chosen].astype(kind))
-            for values, kind in ((anchors, np.int32), (doc_ids, np.int64), (parts, np.int32))
+            for values, kind in fields
         ]
         yield pa.record_batch([buckets[cuts], np.full(len(cuts), salt), *packed], _HOLDERS)
 
 
 def _assign_shards(buckets: pa.RecordBatch, limits: ShardLimits) -> pa.RecordBatch:
-    fingerprints, doc_ids, parts = (
-        buckets[name].flatten().to_numpy() for name in ("fingerprints", "doc_ids", "parts")
+    fingerprints, doc_ids, variants, parts = (
+        buckets[name].flatten().to_numpy()
+        for name in ("fingerprints", "doc_ids", "variants", "parts")
     )
     anchors = np.repeat(buckets["bucket"].to_numpy() << 32, buckets["parts"].value_lengths())
     anchors |= fingerprints.view(np.uint32)
@@ -189,12 +199,20 @@ def _assign_shards(buckets: pa.RecordBatch, limits: ShardLimits) -> pa.RecordBat
     shards = np.where(crowded, CROWDED, (arrays.mix(homes) >> np.uint64(33)).astype(np.int32))
 
     shared = np.flatnonzero(np.repeat(crowded | (holders > 1), holders))
-    shared = shared[doc_ids[shared].argsort()]
-    distinct = (np.diff(doc_ids[shared], prepend=0) | np.diff(anchors[shared], prepend=-1)) != 0
-    shared = shared[distinct]
-    cuts = arrays.run_starts(doc_ids[shared])
-    routes = pa.StructArray.from_arrays(
-        [anchors[shared], shards.repeat(holders)[shared]], fields=list(_ROUTE)
+    return _routes_by_document(
+        doc_ids[shared], variants[order[shared]], anchors[shared], shards.repeat(holders)[shared]
     )
-    listed = pa.ListArray.from_arrays(np.append(cuts, len(shared)), routes)
-    return pa.record_batch([doc_ids[shared][cuts], listed], _ROUTES)
+
+
+def _routes_by_document(
+    doc_ids: np.ndarray, variants: np.ndarray, anchors: np.ndarray, shards: np.ndarray
+) -> pa.RecordBatch:
+    """One row per document, with each of its routes once. ``anchors`` must ascend."""
+    order = np.lexsort((variants, doc_ids))
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(doc_ids[order]) | np.diff(variants[order])) != 0
+    distinct = is_first | (np.diff(anchors[order], prepend=-1) != 0)
+    order, cuts = order[distinct], np.flatnonzero(is_first[distinct])
+    routes = pa.StructArray.from_arrays([anchors[order], shards[order]], fields=list(_ROUTE))
+    listed = pa.ListArray.from_arrays(np.append(cuts, len(order)), routes)
+    return pa.record_batch([doc_ids[order[cuts]], variants[order[cuts]], listed], _ROUTES)

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from logloom.functions.text import sql_identifier
 from logloom.llm import arrays
 from logloom.llm.anchors import CROWDED, LONGEST_RUN, Anchoring, ShardLimits, shard_routes
-from logloom.llm.frames import Batches, append_computed, map_batches, whole_text
+from logloom.llm.frames import Batches, append_computed, broadcast_if, map_batches, whole_text
 from logloom.llm.suffix_arrays import permuted_common_prefixes, suffix_array
+from logloom.sources.scratch import write_scratch
 
-# The hash tells rows apart that share a doc_id. A piece without bytes is known to be a repeat.
-_SPAN = {"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+# The variant tells texts apart that share a doc_id. A piece without bytes is known to be a repeat.
+_SPAN = {"doc_id": pa.int64(), "variant": pa.int64(), "start": pa.int64(), "end": pa.int64()}
 _SPANS = pa.schema(_SPAN)
 _PIECES = pa.schema({**_SPAN, "shard": pa.int64(), "piece": pa.binary()})
 _REMAINS = pa.schema(
@@ -34,6 +35,7 @@ _REMAINS = pa.schema(
 
 _SORTED_BYTES = 1 << 20
 _WINDOWS_PER_BATCH = 1 << 16
+_BROADCAST_IDS = 1_000_000
 
 
 def remove_repeated_passages(
@@ -55,16 +57,36 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     docs = docs.drop(*_REMAINS.names)
-    found = repeated_spans(docs, min_bytes, limits).groupBy("doc_id")
-    found = found.agg(F.collect_set(F.struct("start", "end", "text_hash")).alias("removed_spans"))
-    marked = docs.join(found, "doc_id", "left")
-    source = F.struct(whole_text(), F.xxhash64(whole_text()), F.sort_array("removed_spans"))
+    anchoring = Anchoring.sized_for(docs, min_bytes)
+    # Longer than the name of any given column, so it clashes with none.
+    variant = "variant" + "_" * max(map(len, docs.columns))
+    docs = _with_variants(docs, variant)
+
+    found = _repeated_spans(docs, variant, anchoring, limits)
+    found = found.groupBy("doc_id", F.col("variant").alias(variant))
+    found = found.agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
+    marked = docs.join(found, ["doc_id", variant], "left").drop(variant)
+    source = F.struct(whole_text(), F.sort_array("removed_spans"))
     return append_computed(marked, source, _cut_spans, _REMAINS)
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int, limits: ShardLimits) -> DataFrame:
-    """(doc_id, text_hash, start, end) of repeated byte ranges, which may overlap."""
-    anchoring = Anchoring.sized_for(docs, min_bytes)
+def _with_variants(docs: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the text's hash where a doc_id is null or repeated, and else zero.
+
+    All that is gathered per document then belongs to one text, however many share an id. The
+    zeros cost next to nothing in a shuffle.
+    """
+    counted = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias(name))
+    repeated, found = write_scratch(counted.where(F.col(name) > 1))
+    flagged = docs.join(broadcast_if(found["rows"] <= _BROADCAST_IDS, repeated), "doc_id", "left")
+    is_ambiguous = F.isnull("doc_id") | F.isnotnull(name)
+    return flagged.withColumn(name, F.when(is_ambiguous, F.xxhash64(whole_text())).otherwise(0))
+
+
+def _repeated_spans(
+    docs: DataFrame, variant: str, anchoring: Anchoring, limits: ShardLimits
+) -> DataFrame:
+    """(doc_id, variant, start, end) of repeated byte ranges, which may overlap."""
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
@@ -74,15 +96,16 @@ def repeated_spans(docs: DataFrame, min_bytes: int, limits: ShardLimits) -> Data
     def search(batches: Batches) -> Batches:
         parts = (b[part] for b in batches for part in arrays.slices(b["piece"], _SORTED_BYTES))
         for shards in arrays.whole_groups(parts, "shard"):
-            yield from _repeats_in_shards(shards, min_bytes)
+            yield from _repeats_in_shards(shards, anchoring.window)
 
-    routes = shard_routes(docs, anchoring, limits).alias("found")
+    routes = shard_routes(docs, anchoring, limits, F.col(variant))
+    routes = routes.withColumnRenamed("variant", variant).alias("found")
     # Asking for every column lets this join and the final one share a single shuffle of the texts.
     unused = F.array(*(F.isnull(f"docs.{sql_identifier(name)}") for name in docs.columns))
-    routed = docs.alias("docs").join(routes, "doc_id", "left")
+    routed = docs.alias("docs").join(routes, ["doc_id", variant], "left")
     routed = routed.select(
         F.col("doc_id").cast("long"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        F.col(variant).alias("variant"),
         whole_text().alias("text"),
         "found.routes",
         unused.alias("unused"),
@@ -155,7 +178,7 @@ class _PieceCutter:
         self, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray, pieces: pa.Array
     ) -> pa.RecordBatch:
         rows = self._row_at(starts)
-        keys = self._batch.select(["doc_id", "text_hash"]).take(rows).columns
+        keys = self._batch.select(["doc_id", "variant"]).take(rows).columns
         origins = self._offsets[rows]
         return pa.record_batch([*keys, starts - origins, ends - origins, shards, pieces], _PIECES)
 
@@ -191,7 +214,7 @@ def _repeats_in_shards(pieces: pa.RecordBatch, window: int) -> Batches:
     runs = arrays.ranges(first_run[codes], run_counts)
     rows = np.arange(len(codes)).repeat(run_counts)
     shift = spans["start"].to_numpy()[rows] - offsets[codes[rows]]
-    keys = spans.select(["doc_id", "text_hash"]).take(rows).columns
+    keys = spans.select(["doc_id", "variant"]).take(rows).columns
     yield pa.record_batch([*keys, starts[runs] + shift, ends[runs] + shift], _SPANS)
 
 
@@ -212,16 +235,14 @@ def _repeated_windows(
 
 def _cut_spans(batches: Iterator[pa.StructArray]) -> Batches:
     for batch in batches:
-        texts, hashes, spans = batch.flatten()
-        rows = zip(texts.cast(pa.binary()).to_pylist(), hashes.to_pylist(), spans.to_pylist())
+        texts, spans = batch.flatten()
+        rows = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())
         yield pa.RecordBatch.from_pylist([_remains(*row) for row in rows], _REMAINS)
 
 
-def _remains(text: bytes, text_hash: int, ascending_spans: list[dict] | None) -> dict:
+def _remains(text: bytes, ascending_spans: list[dict] | None) -> dict:
     removed = []
     for span in ascending_spans or ():
-        if span["text_hash"] != text_hash:
-            continue
         if removed and span["start"] <= removed[-1]["end"]:
             removed[-1]["end"] = max(removed[-1]["end"], span["end"])
         else:

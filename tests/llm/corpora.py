@@ -20,7 +20,7 @@ _SYLLABLES = {
 CLASHING_NAMES = (
     "key row others fingerprint component_id routes removed_spans kept_text ids decoded n_tokens"
     " score lang_pred draw rank copy group features kept distance words similarity contaminated"
-    " digest size payload position state segment chunk n_words main_text"
+    " digest size payload position state segment chunk n_words main_text variant count long_id"
 ).split()
 
 ODD_TEXTS = [None, "", " ", " \t\r\n ", "a", "  two  spaces  ", "12 + 3!", "\x00", "😀 漢字 ñ x"]

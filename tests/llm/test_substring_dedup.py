@@ -85,6 +85,24 @@ def test_a_passage_in_many_documents_is_not_sent_to_one_shard(spark):
     assert {row.shard for row in widespread} == {CROWDED}
 
 
+def test_texts_under_one_id_are_spread_over_tasks(spark):
+    rows = [
+        (doc_id, f"{prose(seed % 40, 20)} {prose(1000 * place + seed, 20)}")
+        for seed in range(100)
+        for place, doc_id in enumerate([None, 20, seed], 1)
+    ]
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, shuffled):
+        result = remove_repeated_passages(documents(spark, rows))
+        found = result.selectExpr("*", "spark_partition_id() AS task").collect()
+    outcomes = [(r.doc_id, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in found]
+    assert Counter(outcomes) == Counter(brute_force(rows, 50))
+    assert max(Counter((row.doc_id, row.task) for row in found).values()) < 50
+
+
 def test_texts_are_shuffled_whole_only_once(spark, sample_data):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = remove_repeated_passages(read_corpus_table(spark, sample_data, "documents"))
