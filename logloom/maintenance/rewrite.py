@@ -9,11 +9,18 @@ from logloom.functions.aggregates import time_span
 from logloom.functions.times import day_of
 from logloom.messages import OTHER_KIND
 from logloom.schema import USAGE_LOG
+from logloom.session import temporary_settings
 from logloom.sources.daily_table import replace_days
 from logloom.sources.scratch import write_scratch
 
 logger = logging.getLogger(__name__)
 
+# How much of the log, uncompressed, one task searches for copies.
+SLICE_BYTES = 128 * 2**20
+
+# Stored slices are small files. Spark would pack more of them into a task than it can sort.
+_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 def partition_log(log: DataFrame, message_kinds: DataFrame, folder: str) -> DataFrame:
     """Make the Parquet table in ``folder`` hold all entries, by day and kind, and return it.
@@ -46,8 +53,30 @@ def partition_summary(partitioned: DataFrame) -> DataFrame:
     )
 
 
-def distinct_entries(log: DataFrame) -> DataFrame:
-    """Of entries that differ only in entry_id, the one with the smallest, and its ``copies``."""
+def distinct_entries(log: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Of entries that differ only in entry_id, the one with the smallest, and its ``copies``.
+
+    Copies share their time, so they meet when the log is cut into stretches of time, each of about
+    ``slice_bytes``. Such a slice is sorted in memory, spans few days and compresses well. Instants
+    that would overfill a slice are merged before the shuffle and spread by content instead.
+    """
+    total_bytes, crowded = _weigh_times(log, slice_bytes)
+    slices = max(log.sparkSession.sparkContext.defaultParallelism, total_bytes // slice_bytes + 1)
+    is_crowded = F.xxhash64("logged_at").isin(crowded)
+    sliced = log.select(*USAGE_LOG).where(~is_crowded).repartitionByRange(slices, "logged_at")
+    return _merge_copies(sliced).union(_merge_copies(log.where(is_crowded)))
+
+
+def _weigh_times(log: DataFrame, slice_bytes: int) -> tuple[int, list[int]]:
+    """The log's size, and hashes of the instants larger than a slice: at most one per slice."""
+    texts = [name for name, sql_type in USAGE_LOG.items() if sql_type == "string"]
+    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 * len(USAGE_LOG)))
+    instants = log.groupBy("logged_at").agg(F.sum(size).alias("size"))
+    crowded = F.when(F.col("size") > slice_bytes, F.xxhash64("logged_at"))
+    return tuple(instants.agg(F.zeroifnull(F.sum("size")), F.collect_list(crowded)).first())
+
+
+def _merge_copies(log: DataFrame) -> DataFrame:
     content = [name for name in USAGE_LOG if name != "entry_id"]
     kept = log.groupBy(*content).agg(F.min("entry_id").alias("entry_id"), F.count("*").alias("n"))
     return kept.select(*USAGE_LOG, F.col("n").alias("copies"))
@@ -57,6 +86,8 @@ def remove_reloaded(log: DataFrame, folder: str) -> tuple[DataFrame, int]:
     """Make the table in ``folder`` hold the distinct entries; return it, and how many went."""
     dated = distinct_entries(log).withColumn("log_date", day_of("logged_at"))
     kept, found = write_scratch(dated, entries=F.sum("copies"))
-    table, removed = replace_days(kept, folder), (found["entries"] or 0) - found["rows"]
+    with temporary_settings(log.sparkSession, _TASK_PER_FILE):
+        table = replace_days(kept, folder, rebalance=False)
+    removed = (found["entries"] or 0) - found["rows"]
     logger.info("Removed %d reloaded entries", removed)
     return table.drop("log_date"), removed

@@ -23,12 +23,18 @@ _DAY = "log_date"
 
 
 def replace_days(
-    rows: DataFrame, folder: str, below_day: Sequence[str] = (), scope: Column | None = None
+    rows: DataFrame,
+    folder: str,
+    below_day: Sequence[str] = (),
+    scope: Column | None = None,
+    *,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Make the table in ``folder`` hold exactly ``rows``, which may come from it, and return it.
 
     ``below_day`` names further partition columns. With a ``scope``, a condition on log_date that
-    all rows meet, days outside it are neither read nor changed.
+    all rows meet, days outside it are neither read nor changed. Rows that lie together by day
+    already need no ``rebalance``, and are then written without a shuffle.
     """
     spark = rows.sparkSession
     table = StoragePath(spark, folder)
@@ -46,9 +52,11 @@ def replace_days(
     outdated = [day for day, sums in held.items() if sums != wanted.get(day)]
     if changed or outdated:
         rewrite = table / f"_rewrites/{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        balanced = rows.where(on_days(F.col(_DAY), changed)).hint("rebalance", _DAY, *below_day)
-        balanced.write.partitionBy(_DAY, *below_day).parquet(str(rewrite / "new"))
+        new_rows = rows.where(on_days(F.col(_DAY), changed))
+        if rebalance:
+            # This gives a small partition one file, and splits a large one over many tasks.
+            new_rows = new_rows.hint("rebalance", _DAY, *below_day)
+        new_rows.write.partitionBy(_DAY, *below_day).parquet(str(rewrite / "new"))
         if _checksums(read(rewrite / "new")) != changed:
             raise RuntimeError(f"Entries were lost or doubled on their way to {rewrite}")
         incoming, present = list(map(_folder_of, changed)), set(table.names())

@@ -1,12 +1,30 @@
-"""Looking at physical plans."""
+"""Looking at physical plans, and at the stages that ran."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, Spark's figures of each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def latest_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else jobs.head().jobId()
+
+    before = latest_job()
+    yield stages
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(before + 1, latest_job() + 1))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += map(context.statusStore().lastStageAttempt, sorted(numbers))

@@ -1,5 +1,7 @@
 """Rewriting the usage table and keeping derived tables current."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from logloom.sources.paths import StoragePath
 from logloom.sources.tables import read_table, usage_log
 from logloom.views import events, requests
 from tests.builders import at, entry, log_of, rows_of, uuid_of
-from tests.plans import plan_of
+from tests.plans import plan_of, stages_run
 
 
 def test_partitioning_again_replaces_and_lets_views_prune(spark, tmp_path, empty_data):
@@ -53,6 +55,27 @@ def test_removing_reloads_a_second_time_removes_nothing(spark, tmp_path):
     assert (removed, removed_again, again.count()) == (2, 0, 2)
 
 
+def test_removing_reloads_shuffles_the_texts_once(spark, tmp_path):
+    # Made-up random texts, which no shuffle can compress.
+    texts = [Random(number).randbytes(2_000).hex() for number in range(300)]
+    log = log_of(spark, *(entry("x", 1_000 * number, text) for number, text in enumerate(texts)))
+    with stages_run(spark) as stages:
+        repaired, _ = rewrite.remove_reloaded(log, str(tmp_path))
+    assert rows_of(repaired, *log.columns) == rows_of(log)
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert shuffled == pytest.approx(sum(map(len, texts)), rel=0.25)
+
+
+@pytest.mark.parametrize("slice_bytes", [1_000, rewrite.SLICE_BYTES])
+def test_copies_are_found_in_any_slice_and_at_crowded_instants(spark, slice_bytes):
+    sizes = {(seconds, text): 1 + seconds % 3 for seconds in range(20) for text in ("{}", "{ }")}
+    sizes |= {(7, "{}"): 40, (None, "{}"): 30, (None, "{ }"): 1}
+    groups = [[entry("x", *content) for _ in range(size)] for content, size in sizes.items()]
+    log = log_of(spark, *(copy for group in groups for copy in reversed(group)))
+    found = rows_of(rewrite.distinct_entries(log, slice_bytes), "entry_id", "copies")
+    assert found == [(group[0]["entry_id"], len(group)) for group in groups]
+
+
 def test_expiry_moves_whole_requests_and_survives_a_stop(spark, tmp_path, monkeypatch):
     midnight = 43_200
     old = [entry("x", time, request_id="over") for time in (-86_400, None, midnight - 0.000001)]
