@@ -196,7 +196,7 @@ class FolderLoad:
             named = self.spark.createDataFrame(pa.table({"file_name": [name]}))
             files = folders.look_up(named, self._source)
         elif only is not None:
-            files = self._qualifying(folders.look_up(only, self._source))
+            files = self._qualifying(checkpoint(folders.look_up(only, self._source)))
         else:
             files = self._qualifying(folders.list_files(self.spark, self._source))
 

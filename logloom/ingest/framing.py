@@ -143,6 +143,8 @@ def _read_ranges(
 
     listed = spark.createDataFrame(pa.Table.from_pylist(ranges))
     total = sum(part["end"] - part["start"] for part in ranges)
-    tasks = max(spark.sparkContext.defaultParallelism, total // RANGE_BYTES)
+    # Each core gets as many tasks, so that none idles while the last few run.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * (total // (cores * RANGE_BYTES) + 1)
     dealt = listed.repartition(min(tasks, len(ranges)))
     return dealt.mapInArrow(read, f"{listed.schema.toDDL()}, content binary, read_error string")

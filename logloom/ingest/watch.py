@@ -40,7 +40,9 @@ def watch_folder(
 
     def load(batch: DataFrame) -> None:
         nonlocal swept_on
-        files, today = batch.where("file_name IS NOT NULL"), options.current_day
+        # Spark plans a task per few files, as if it were to read them. Only names are needed here.
+        names = batch.coalesce(spark.sparkContext.defaultParallelism)
+        files, today = names.where("file_name IS NOT NULL"), options.current_day
         if not files.isEmpty():
             FolderLoad(spark, options).run(only=files)
         if swept_on != today:

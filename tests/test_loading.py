@@ -23,8 +23,10 @@ from logloom.ingest.lines import LineReport
 from logloom.ingest.recovery import RecoveryReport
 from logloom.ingest.usage_table import MissingTableError
 from logloom.schema import USAGE_LOG, SchemaError, ddl
+from logloom.session import temporary_settings
 from logloom.sources import folders
 from tests.builders import START, entry, line, lines_of, log_of, record, rows_of
+from tests.plans import stages_run
 
 TODAY = date(2024, 11, 10)
 TEXT = "\n".join([record(User="ann"), record()[:30], record("Refreshed ServerState"), record(None)])
@@ -193,6 +195,18 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, source, table, o
     assert files_in(source) == []
 
 
+def test_many_arrivals_do_not_make_many_tasks(spark, tmp_path, source, table, options):
+    listing_tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    most_tasks = max(listing_tasks, spark.sparkContext.defaultParallelism)
+    names = [f"{number:04d}.log" for number in range(2 * most_tasks)]
+    fill(source, *names)
+    task_per_file = {"spark.sql.files.openCostInBytes": "1g"}
+    with temporary_settings(spark, task_per_file), stages_run(spark) as stages:
+        watch_folder(spark, options, str(tmp_path / "state")).awaitTermination()
+    assert loaded_names(table)[::2] == files_in(source / "archive") == names
+    assert max(stage.numTasks() for stage in stages) <= most_tasks
+
+
 def test_a_running_watcher_notices_a_new_day(spark, tmp_path, source, options, monkeypatch):
     def wait_until_only(*names):
         deadline = time.monotonic() + 120
