@@ -25,6 +25,8 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
 
     before = latest_job()
     yield stages
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(before + 1, latest_job() + 1))
-    numbers = {number for job in jobs for number in job.stageIds}
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(before + 1, latest_job() + 1))
+    # A long session forgets skipped stages first.
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
     stages += map(context.statusStore().lastStageAttempt, sorted(numbers))
