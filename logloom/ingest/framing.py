@@ -23,6 +23,7 @@ from logloom.sources.paths import StoragePath
 # A file is read in ranges of about this size, each by a task of its own.
 RANGE_BYTES = 16 * 2**20
 
+_SEARCH_BYTES = 2**16
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPENING = rf'\{{{WHITE_SPACE_PATTERN}*"Timestamp"{WHITE_SPACE_PATTERN}*:'
 _BEFORE_RECORD = rf"(?:\n|\}}{WHITE_SPACE_PATTERN}*+)(?={_OPENING})"
@@ -110,14 +111,15 @@ def _read_ranges(
     before_record = re.compile(b"\n" if line_mode else _BEFORE_RECORD.encode())
 
     def next_record(file: pa.NativeFile, offset: int, size: int) -> int:
-        if offset in (0, size):
-            return offset
-        reach = 0
-        while offset + reach < size:
-            reach = min(4 * reach + 2**16, size - offset)
-            if found := before_record.search(file.read_at(reach, offset)):
+        # Windows overlap and end at fixed places, so searches from any offset see the same starts.
+        # One that is padded too widely for a window only makes a range longer.
+        while 0 < offset < size:
+            following = (offset // _SEARCH_BYTES + 1) * _SEARCH_BYTES
+            window = file.read_at(min(following + _SEARCH_BYTES, size) - offset, offset)
+            if found := before_record.search(window):
                 return offset + found.end()
-        return size
+            offset = following
+        return min(offset, size)
 
     def content_of(part: dict) -> tuple[bytes, str | None]:
         try:

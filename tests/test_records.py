@@ -3,8 +3,10 @@
 import json
 import random
 import re
+import tracemalloc
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from logloom.ingest.framing import frame_records, read_records
@@ -53,6 +55,55 @@ def test_files_give_the_same_records_in_ranges_of_any_size(spark, tmp_path, rang
     assert rows_of(found.drop("read_error")) == expected
 
 
+@pytest.fixture
+def refuse_spare_memory(spark, monkeypatch):
+    """Fails any task whose Python holds over 1 MB more than the largest batch that it gives out."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def traced(function, batches):
+        # Arrow imports pandas with its first array, which is no cost of the files.
+        pa.array([0])
+        largest = 0
+        tracemalloc.start()
+        try:
+            for batch in function(batches):
+                largest = max(largest, batch.nbytes)
+                yield batch
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        if peak > largest + 2**20:
+            raise ValueError(f"Python held {peak} bytes to give out {largest}")
+
+    def map_traced(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: traced(function, batches), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_traced)
+
+
+def read_back(spark, folder, text, **options):
+    sizes = {"a.log": (folder / "a.log").write_bytes(text.encode())}
+    found = read_records(spark, StoragePath(spark, str(folder)), sizes, **options)
+    return rows_of(found, "record_no", "record_text")
+
+
+@pytest.mark.parametrize("line_mode", [False, True])
+def test_a_far_record_is_found_in_little_memory(spark, tmp_path, refuse_spare_memory, line_mode):
+    pieces = ["x" * 2**22, record()]
+    found = read_back(spark, tmp_path, "\n".join(pieces), line_mode=line_mode, range_bytes=2**20)
+    assert found == list(enumerate(pieces, 1))
+
+
+@pytest.mark.parametrize("range_bytes", [9999, 2**16, 100_000])
+def test_widely_padded_records_come_back_once(spark, tmp_path, range_bytes):
+    pieces, text = [], ""
+    for width in (2**16 - 20, 0, 2**16, 2**17, 3, 2**18, 2**15, 0):
+        pieces += [record().replace("{", "{" + " " * width, 1), record()]
+        text += (" " * width).join(pieces[-2:])
+    assert read_back(spark, tmp_path, text, range_bytes=range_bytes) == list(enumerate(pieces, 1))
+
+
 def parsed(spark, texts, *columns):
     records = spark.createDataFrame(list(enumerate(texts)), "number int, record_text string")
     return [row[1:] for row in rows_of(parse_records(records), "number", *columns)]
