@@ -10,7 +10,8 @@ In *line mode* each line is one record instead, so its keys may come in any orde
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from logloom.sources.paths import StoragePath
 RANGE_BYTES = 16 * 2**20
 
 _SEARCH_BYTES = 2**16
+_BATCH_BYTES = 2**20
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _OPENING = rf'\{{{WHITE_SPACE_PATTERN}*"Timestamp"{WHITE_SPACE_PATTERN}*:'
 _BEFORE_RECORD = rf"(?:\n|\}}{WHITE_SPACE_PATTERN}*+)(?={_OPENING})"
@@ -109,6 +111,7 @@ def _read_ranges(
     """
     system, path = open_folder(folder)
     before_record = re.compile(b"\n" if line_mode else _BEFORE_RECORD.encode())
+    mark = _BYTE_ORDER_MARK.encode()
 
     def next_record(file: pa.NativeFile, offset: int, size: int) -> int:
         # Windows overlap and end at fixed places, so searches from any offset see the same starts.
@@ -121,14 +124,15 @@ def _read_ranges(
             offset = following
         return min(offset, size)
 
-    def content_of(part: dict) -> tuple[bytes, str | None]:
+    def content_of(part: dict) -> tuple[memoryview, str | None]:
         try:
             with system.open_input_file(f"{path}/{part['file_name']}") as file:
                 start, end = (next_record(file, part[at], part["size"]) for at in ("start", "end"))
                 content = file.read_at(end - start, start)
         except OSError as error:
-            return b"", str(error)
-        return content if start else content.removeprefix(_BYTE_ORDER_MARK.encode()), None
+            return memoryview(b""), str(error)
+        skipped = len(mark) if not start and content.startswith(mark) else 0
+        return memoryview(content)[skipped:], None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,11 +140,8 @@ def _read_ranges(
             for done, part in enumerate(batch.to_pylist(), 1):
                 outcomes.append(content_of(part))
                 filled += len(outcomes[-1][0])
-                if filled >= 2**20 or done == len(batch):
-                    contents, errors = zip(*outcomes)
-                    parts = batch[done - len(outcomes) : done]
-                    parts = parts.append_column("content", pa.array(contents, pa.binary()))
-                    yield parts.append_column("read_error", pa.array(errors, pa.string()))
+                if filled >= _BATCH_BYTES or done == len(batch):
+                    yield from _with_contents(batch[done - len(outcomes) : done], outcomes)
                     outcomes, filled = [], 0
 
     listed = spark.createDataFrame(pa.Table.from_pylist(ranges))
@@ -150,3 +151,19 @@ def _read_ranges(
     tasks = cores * (total // (cores * RANGE_BYTES) + 1)
     dealt = listed.repartition(min(tasks, len(ranges)))
     return dealt.mapInArrow(read, f"{listed.schema.toDDL()}, content binary, read_error string")
+
+
+def _with_contents(
+    parts: pa.RecordBatch, outcomes: Sequence[tuple[memoryview, str | None]]
+) -> Iterator[pa.RecordBatch]:
+    """The parts with their outcomes. The last may be large; then it goes alone and uncopied."""
+    contents, errors = zip(*outcomes)
+    if len(contents) > 1 and len(contents[-1]) > _BATCH_BYTES:
+        yield from _with_contents(parts[:-1], outcomes[:-1])
+        yield from _with_contents(parts[-1:], outcomes[-1:])
+        return
+    data = pa.py_buffer(b"".join(contents) if len(contents) > 1 else contents[0])
+    offsets = pa.array(accumulate(map(len, contents), initial=0), pa.int32()).buffers()[1]
+    content = pa.Array.from_buffers(pa.binary(), len(contents), [None, offsets, data])
+    parts = parts.append_column("content", content)
+    yield parts.append_column("read_error", pa.array(errors, pa.string()))

@@ -64,13 +64,14 @@ def refuse_spare_memory(spark, monkeypatch):
     def traced(function, batches):
         # Arrow imports pandas with its first array, which is no cost of the files.
         pa.array([0])
-        largest = 0
+        largest, in_arrow = 0, [pa.total_allocated_bytes()]
         tracemalloc.start()
         try:
             for batch in function(batches):
                 largest = max(largest, batch.nbytes)
+                in_arrow.append(pa.total_allocated_bytes())
                 yield batch
-            _, peak = tracemalloc.get_traced_memory()
+            peak = tracemalloc.get_traced_memory()[1] + max(in_arrow) - in_arrow[0]
         finally:
             tracemalloc.stop()
         if peak > largest + 2**20:
@@ -104,6 +105,16 @@ def test_widely_padded_records_come_back_once(spark, tmp_path, range_bytes):
     assert read_back(spark, tmp_path, text, range_bytes=range_bytes) == list(enumerate(pieces, 1))
 
 
+@pytest.mark.parametrize("mark", ["", MARK])
+def test_a_large_range_is_held_only_once(spark, tmp_path, refuse_spare_memory, mark):
+    count = 8 * spark.sparkContext.defaultParallelism
+    texts = {f"{number}.log": record(Number=number) for number in range(count)}
+    texts["large.log"] = record(Sql="x" * 2**22)
+    sizes = {name: (tmp_path / name).write_bytes((mark + texts[name]).encode()) for name in texts}
+    found = read_records(spark, StoragePath(spark, str(tmp_path)), sizes)
+    assert rows_of(found, "file_name", "record_text") == sorted(texts.items())
+
+
 def parsed(spark, texts, *columns):
     records = spark.createDataFrame(list(enumerate(texts)), "number int, record_text string")
     return [row[1:] for row in rows_of(parse_records(records), "number", *columns)]
