property_schema_catalog: go over each entry's text fewer times

Symptom: Cataloguing 900,000 entries took 1,090 CPU seconds per GB.
Evidence: The scan stage took 50 of 62 CPU seconds. Its filter parsed every entry twice, and the patterns that blank out values read each string value twice and searched every entry for flags.
Fix: Parse each entry once, use cheaper patterns that do not try a value as a key, and look for flags only in texts that contain "true". Entries are grouped as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 593 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 72 -> 39 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4741 -> 2539 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 119 -> 69 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 1 GB of input CPU 1024 -> 518 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import time_span
-from logloom.functions.json import is_readable
+from logloom.functions.json import with_fields
 from logloom.session import configure
 
 _TYPE_NAMES = {
@@ -19,20 +19,22 @@ _TYPE_NAMES = {
     type(None): "null",
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Java runs over a character class much faster when it is greedy than when it is possessive.
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
+# What follows a colon is a value, and need not be read to its end to find that it is no key.
+_KEY = rf"(?<!: ?){_STRING}\s*+:"
 # Each pattern runs on from its last match, over whole strings, to the next value of one type.
-_BLANKS = (
-    (rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""'),
-    (rf'\G((?:{_STRING}|[^"\d-]++)*+)[\d-][\d.eE+-]*+', r"$1\0"),
-    (rf'\G((?:{_STRING}|[^"t]++)*+)true', "$1false"),
-)
+_UP_TO_STRING = rf'\G((?:[^"]+|{_KEY})*+){_STRING}'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]+|{_STRING})*+)[\d-][\d.eE+-]*'
+_UP_TO_TRUE = rf'\G((?:[^"t]+|{_STRING})*+)true'
 
 
 def skeleton(text: Column) -> Column:
     """Valid JSON text with every string, number and flag replaced by one blank of its type."""
-    for pattern, blank in _BLANKS:
-        text = F.regexp_replace(text, pattern, blank)
-    return text
+    blanked = F.regexp_replace(text, _UP_TO_STRING, '$1""')
+    blanked = F.regexp_replace(blanked, _UP_TO_NUMBER, r"$1\0")
+    all_false = F.regexp_replace(blanked, _UP_TO_TRUE, "$1false")
+    return F.when(text.contains("true"), all_false).otherwise(blanked)
 
 
 def _paths(text: Column) -> Column:
@@ -66,7 +68,7 @@ def property_schema_catalog(log: DataFrame) -> DataFrame:
     """
     configure(log.sparkSession)
     return (
-        log.where(is_readable("properties_json"))
+        with_fields(log, "properties_json", {}, readable_only=True)
         .groupBy("message_template", skeleton(F.col("properties_json")).alias("skeleton"))
         .agg(F.count("*").alias("entries"), *time_span("first_seen", "last_seen"))
         .select("*", F.inline(_paths(F.col("skeleton"))))

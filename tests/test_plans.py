@@ -6,6 +6,7 @@ from logloom.concepts.definitions import complexity
 from logloom.health.runs import query_runs
 from logloom.plans.runs import timed_runs
 from logloom.profiling.properties import flatten_properties, render_messages
+from logloom.profiling.schema_catalog import property_schema_catalog
 from logloom.profiling.templates import preview_entries
 from logloom.sources.tables import usage_log
 from logloom.usage.adoption import daily_summary
@@ -41,6 +42,10 @@ def test_reports_on_single_entries_parse_once_and_never_shuffle(log, report):
     assert plan.count("parseJson(concat([, properties_json") == 1
 
 
+def test_the_schema_catalog_parses_each_entry_once(log):
+    assert plan_of(property_schema_catalog(log)).count("parseJson(") == 1
+
+
 @pytest.mark.parametrize("report", [timed_runs, daily_summary, session_funnel])
 def test_reports_without_properties_do_not_read_them(log, report):
     assert not any("_json" in columns for columns in lines_with("ReadSchema", report(log)))

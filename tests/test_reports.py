@@ -286,6 +286,30 @@ def test_entries_that_differ_only_in_values_share_a_skeleton(spark, report):
     ]
 
 
+def test_a_skeleton_keeps_its_keys_in_any_layout(spark):
+    skeletons = {
+        '{"a:":":","b: ": ": ","c"\t:  "true"}': '{"a:":"","b: ": "","c"\t:  ""}',
+        r'{"\\":"\\","\":":["\":",-1.5e+3,true,null]}': r'{"\\":"","\":":["",0,false,null]}',
+        '{"true":true,"-1":{"":"' + r"é\n" * 50_000 + '"}}': '{"true":false,"-1":{"":""}}',
+    }
+    texts = spark.createDataFrame([(text,) for text in skeletons], "text string")
+    assert dict(texts.select("text", skeleton(F.col("text"))).collect()) == skeletons
+
+
+def test_the_catalog_skips_unreadable_entries_and_keeps_odd_ones(report):
+    # Texts that are damaged on purpose, made up for the test.
+    damaged = ["", '[{"b": 1}]', '{"b": 1', '{"b": 1} junk', '{"b": 1},{"_": 1}', '{"b": 01}']
+    damaged += ['{"b": "\n"}', r'{"b": "\x"}', '{"b": ' + "1" * 1001 + "}", "null", '"{}"']
+    entries = [entry("x", 0, text) for text in (*damaged, "{}")]
+    entries += [entry("x", properties_json=None), entry("x", None, ' {"_": 1, "_": null} ')]
+    entries += [entry(None, 1, {"a": 1})] * 2 + [entry(None, None, {"a": 2})]
+    columns = "message_template json_path json_type entries first_seen last_seen"
+    assert report("property_schema_catalog", columns, *entries) == [
+        (None, "$.a", "number", 3, at(1), at(1)),
+        ("x", "$._", "null", 1, None, None),
+    ]
+
+
 def test_a_lifted_column_must_agree_with_its_property(report):
     pairs = [("ann", "ann"), (" ", None), ("bo", None), (None, "ann")]
     entries = [entry("x", 0, {"User": logged}, user_name=stored) for logged, stored in pairs]
