@@ -76,7 +76,9 @@ def merge_lines(
                 "line_id", "event.*", "if(merged OR seen, 'present', 'inserted') AS outcome"
             )
         )
-        table.append(lines.join(outcomes.where("outcome = 'inserted'"), "line_id", "semi"))
+        inserted = lines.join(outcomes.where("outcome = 'inserted'"), "line_id", "semi")
+        # A line whose entry_id the table holds is ``present``, so these need no second check.
+        table.append(inserted, may_repeat=False)
         table.quarantine(records.where(has_fate(REJECTED)))
     return outcomes
 

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ class UsageTable:
 
     def append(self, entries: DataFrame, may_repeat: bool = True) -> int:
         """Append entries and count them. If they ``may_repeat``, only those with new ids."""
-        if may_repeat:
+        if may_repeat and self._may_hold_entries():
             held = self.entries_on(days_of(entries)).select("entry_id")
             entries = entries.join(held, "entry_id", "anti")
         partition = {"log_date": day_of("logged_at"), "event_kind": kind_label()}
@@ -155,6 +156,14 @@ class UsageTable:
         """Record that all records of these files are stored."""
         self._insert(self._files, files.hint("rebalance"))
 
+    def _may_hold_entries(self) -> bool:
+        """False if the catalog alone shows the table to be empty. No file is listed or read."""
+        try:
+            return not self.spark.sql(f"SHOW PARTITIONS {sql_name(self.name)}").isEmpty()
+        except AnalysisException:
+            # The table is not partitioned, or the catalog does not track its partitions.
+            return True
+
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(self.name)}").collect()
         return next(row.data_type for row in reversed(details) if row.col_name == "Location")

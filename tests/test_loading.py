@@ -258,6 +258,45 @@ def test_a_repeated_merge_does_not_double_untimed_entries(spark, tmp_path):
     assert len(ids) == len(set(ids)) == 3
 
 
+def test_entries_for_an_empty_table_are_read_once(spark, tmp_path, table):
+    log_of(spark, *(entry("x") for _ in range(500))).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    with stages_run(spark) as stages:
+        assert table.append(log) == 500
+    assert sum(stage.inputRecords() for stage in stages) == 500
+    assert table.append(log) == 0
+
+
+def test_entries_are_not_doubled_in_a_taken_over_or_unpartitioned_table(spark, tmp_path, table):
+    log = log_of(spark, entry("x"), entry("x", None))
+    table.append(log)
+    assert UsageTable(spark, "taken_over_usage").create(str(tmp_path / "tables")).append(log) == 0
+    spark.sql(f"CREATE TABLE flat_usage ({ddl(USAGE_LOG)}) USING parquet")
+    assert [UsageTable(spark, "flat_usage").append(log) for _ in range(2)] == [2, 0]
+
+
+def test_a_merge_reads_the_held_entries_only_to_find_the_outcomes(spark, table):
+    table.append(log_of(spark, *(entry("Known") for _ in range(500))))
+    with stages_run(spark) as stages:
+        merge_lines(lines_of(spark, line(1, record("New", START.isoformat()))), table)
+    # They are read once for their ids and once for their events.
+    assert sum(stage.inputRecords() for stage in stages) // 500 == 2
+    assert table.entries().count() == 501
+
+
+def test_a_merge_takes_null_and_repeated_ids(spark, table):
+    twice, unnamed = entry(None, request_id=None), entry("x", None, entry_id=None)
+    assert table.append(log_of(spark, twice, twice, unnamed)) == 3
+    known, new = (record(template, START.isoformat()) for template in (None, "New"))
+    shipped = lines_of(spark, line(1, known), *[line(2, new), line(None, new), line(3, None)] * 2)
+    for outcome in ("inserted", "present"):
+        outcomes = rows_of(merge_lines(shipped, table), "line_id", "outcome")
+        assert outcomes == [(None, "inserted"), (1, "present"), (2, outcome)]
+        assert rows_of(table.entries(), "line_id") == [None, None, None, 2]
+        assert rows_of(table.quarantined(), "line_id") == [3]
+    assert merge_lines(lines_of(spark), table).isEmpty()
+
+
 def test_any_name_loads_without_a_look_at_the_archive_or_table(
     spark, source, table, options, monkeypatch
 ):
