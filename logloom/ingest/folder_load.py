@@ -8,14 +8,15 @@ All other files are appended without a look at the table, so a load costs what i
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from itertools import batched
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.ingest import selection
@@ -131,7 +132,7 @@ class FolderLoad:
         if not self.options.no_archive:
             self._archive.make_folder()
         files = self._choose_files(self._fetch_remote_files(), only)
-        for batch in batched(checkpoint(files).toLocalIterator(), self.options.files_per_batch):
+        for batch in _in_batches(files, self.options.files_per_batch):
             stored = [file for file in batch if file.is_stored]
             for is_begun in (True, False):
                 if unread := [f for f in batch if not f.is_stored and f.is_begun == is_begun]:
@@ -157,16 +158,20 @@ class FolderLoad:
             range_bytes=options.range_bytes,
         )
         prepared = prepare_records(texts, ("file_name", "record_no"), options.ignored, options.zone)
+        listing = self._as_frame(files).withColumn("load_id", F.lit(self.report.load_id))
+        failure = F.when(F.isnotnull("read_error"), F.struct("file_name", "read_error"))
         with cached(prepared) as records:
-            unreadable = self._report_unreadable(records)
-            records = records.where(~F.col("file_name").isin(*unreadable))
+            per_file = _count_per_file(listing, records)
+            counts, failures = _checkpoint_with(per_file, F.collect_list(failure))
+            unreadable = self._report_unreadable(failures)
+            is_read = ~F.col("file_name").isin(*unreadable)
+            records = records.where(is_read)
             if files := [file for file in files if file.file_name not in unreadable]:
-                listing = self._as_frame(files).withColumn("load_id", F.lit(self.report.load_id))
-                self.table.note_begun(listing)
+                self.table.note_begun(listing.where(is_read))
                 loaded, rejected = (records.where(has_fate(fate)) for fate in (LOADED, REJECTED))
                 self.report.entries_copied += self.table.append(loaded, may_repeat)
                 self.table.quarantine(rejected, may_repeat)
-                self.table.note_loaded(_count_per_file(listing, records))
+                self.table.note_loaded(counts.where(is_read))
         self.report.files_read += len(files)
         return files
 
@@ -214,9 +219,8 @@ class FolderLoad:
         decided = selection.decide(listing, archived, self.options.day_to_skip, local)
         return selection.to_load(decided)
 
-    def _report_unreadable(self, records: DataFrame) -> set[str]:
-        failed = records.where("read_error IS NOT NULL").select("file_name", "read_error")
-        errors = dict(failed.collect())
+    def _report_unreadable(self, failures: Sequence[Row]) -> set[str]:
+        errors = dict(failures)
         for name, error in errors.items():
             logger.warning("%s could not be read: %s", name, error)
         self.report.files_not_read += len(errors)
@@ -227,9 +231,23 @@ class FolderLoad:
         return self.spark.createDataFrame(pa.table(columns))
 
 
+def _checkpoint_with(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """A checkpoint of ``frame``, and the value of ``aggregate`` over it at no further pass."""
+    observed = Observation()
+    return checkpoint(frame.observe(observed, aggregate.alias("value"))), observed.get["value"]
+
+
+def _in_batches(files: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
+    """The files as they stand before any is loaded, ``size`` at a time."""
+    chosen, count = _checkpoint_with(files, F.count("*"))
+    # Each partition is fetched by a job of its own, and even a short listing has one per core.
+    return batched(chosen.coalesce(count // size + 1).toLocalIterator(), size)
+
+
 def _count_per_file(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per file. Only an unreadable one may have more: one for each ``read_error``."""
     loaded_at = F.when(has_fate(LOADED), F.col("logged_at"))
-    counts = records.groupBy("file_name").agg(
+    counts = records.groupBy("file_name", "read_error").agg(
         F.count("*").alias("records"),
         *fate_counts(),
         F.min(loaded_at).alias("first_logged_at"),

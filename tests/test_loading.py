@@ -18,6 +18,7 @@ from logloom.ingest import (
     recover_records,
     watch_folder,
 )
+from logloom.ingest.framing import read_records
 from logloom.ingest.jobs import merge_lines_into_usage_log
 from logloom.ingest.lines import LineReport
 from logloom.ingest.recovery import RecoveryReport
@@ -323,6 +324,46 @@ def test_an_unreadable_file_is_reported_and_the_others_load(
     assert rows_of(table.loaded_files(), "file_name") == ["a.log"]
 
 
+def test_a_partly_read_file_leaves_no_trace(spark, source, table, options, monkeypatch):
+    def read_with_failures(*args, **kwargs):
+        records = read_records(*args, **kwargs)
+        failures = [("b.log", None, None, error) for error in ("lost", "lost", "timed out")]
+        return records.union(spark.createDataFrame(failures, records.schema))
+
+    fill(source, "a.log", "b.log")
+    fill(source, "empty.log", text="")
+    monkeypatch.setattr("logloom.ingest.folder_load.read_records", read_with_failures)
+
+    for files_read in (2, 0):
+        report = load_folder(spark, options)
+        assert (report.files_not_read, report.files_read) == (1, files_read)
+    notes = rows_of(spark.table(f"{table.name}_files"), "file_name", "records")
+    assert notes == [("a.log", None), ("a.log", 4), ("empty.log", None), ("empty.log", 0)]
+    assert loaded_names(table) == ["a.log"] * 2
+    assert rows_of(table.quarantined(), "file_name") == ["a.log"]
+    assert files_in(source) == ["b.log"]
+
+
+def test_a_load_passes_over_its_records_once_per_table(spark, source, options):
+    fill(source, "a.log", "b.log")
+    with stages_run(spark) as stages:
+        assert load_folder(spark, options).entries_copied == 4
+    assert sum(stage.inputRecords() > 0 for stage in stages) == 3
+
+
+def test_a_listing_in_many_parts_takes_no_more_fetches(spark, source, options, monkeypatch):
+    def fetches_with(parts):
+        fill(source, *(f"{parts}-{number}.log" for number in range(12)))
+        monkeypatch.setattr(folders, "list_files", lambda *at: list_files(*at).repartition(parts))
+        with stages_run(spark) as stages:
+            assert load_folder(spark, options).files_read == 12
+        ran = (stage.name() for stage in stages if stage.numCompleteTasks())
+        return sum(name.startswith("toLocalIterator") for name in ran)
+
+    list_files = folders.list_files
+    assert fetches_with(12) == fetches_with(2) > 0
+
+
 def test_line_mode_takes_any_key_order_and_a_zone_sets_the_clock(spark, source, table, options):
     times = ["2024-11-03T06:30:00Z", "2024-11-03T08:30:00+01:00", "2024-11-03T06:30:00"]
     lines = [json.dumps({"Properties": {}, "Timestamp": written}) for written in times]
