property_schema_catalog: convert the found paths only once

Symptom: Listing the paths of the distinct JSON shapes took 141 Python seconds per GB.
Evidence: A path was encoded again for every value found under it, and pandas then converted each result on its way back to Spark.
Fix: Encode only a shape's distinct paths, and return them directly as an Arrow array.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 593 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 72 -> 39 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4741 -> 2539 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 119 -> 69 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 1 GB of input CPU 1024 -> 518 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,7 +2,7 @@
 
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,16 +47,19 @@ def _paths(text: Column) -> Column:
         found, pending = set(), [("$", json.loads(text))]
         while pending:
             path, value = pending.pop()
-            found.add((path.encode(errors="replace").decode(), _TYPE_NAMES[type(value)]))
-            if isinstance(value, dict):
+            kind = type(value)
+            found.add((path, _TYPE_NAMES[kind]))
+            if kind is dict:
                 pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
+            elif kind is list:
                 pending += [(f"{path}[]", element) for element in value]
-        return sorted(found - {("$", "object")})
+        found.remove(("$", "object"))
+        return list({(path.encode(errors="replace").decode(), name) for path, name in found})
 
-    @F.pandas_udf("array<struct<json_path: string, json_type: string>>")
-    def walk_all(texts: pd.Series) -> pd.Series:
-        return texts.map(walk)
+    @F.arrow_udf("array<struct<json_path: string, json_type: string>>")
+    def walk_all(texts: pa.Array) -> pa.Array:
+        pair = pa.struct({"json_path": pa.string(), "json_type": pa.string()})
+        return pa.array(map(walk, texts.to_pylist()), pa.list_(pair))
 
     return walk_all(text)
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a large table."""
 
 import pytest
+from pyspark.sql.functions import ArrowUDFType
 
 from logloom.concepts.definitions import complexity
 from logloom.health.runs import query_runs
@@ -46,6 +47,11 @@ def test_the_schema_catalog_parses_each_entry_once(log):
     assert plan_of(property_schema_catalog(log)).count("parseJson(") == 1
 
 
+def test_the_schema_catalog_returns_its_paths_without_pandas(log):
+    [step] = lines_with("Arguments: [walk_all(", property_schema_catalog(log))
+    assert step.endswith(f", {ArrowUDFType.SCALAR}")
+
+
 @pytest.mark.parametrize("report", [timed_runs, daily_summary, session_funnel])
 def test_reports_without_properties_do_not_read_them(log, report):
     assert not any("_json" in columns for columns in lines_with("ReadSchema", report(log)))

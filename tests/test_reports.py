@@ -310,6 +310,13 @@ def test_the_catalog_skips_unreadable_entries_and_keeps_odd_ones(report):
     ]
 
 
+def test_keys_that_spell_the_same_path_count_once(report):
+    # Keys with half a surrogate pair, made up for the test.
+    properties = {"a.b": 1, "a": {"b": 2}, "\ud800": "", "\udc00": "", "?": "", "": {}}
+    found = report("property_schema_catalog", "json_path entries", entry("x", 0, properties))
+    assert found == [("$.", 1), ("$.?", 1), ("$.a", 1), ("$.a.b", 1)]
+
+
 def test_a_lifted_column_must_agree_with_its_property(report):
     pairs = [("ann", "ann"), (" ", None), ("bo", None), (None, "ann")]
     entries = [entry("x", 0, {"User": logged}, user_name=stored) for logged, stored in pairs]
